@@ -1,0 +1,59 @@
+"""Coordinate descent for tables too wide for a matrix of all cross-products.
+
+A sweep takes the predictors in blocks. One Spark pass per block returns the block's products with
+itself and with the residual, which is enough to update its coefficients one after another. The
+iterates equal those of ``descent.coordinate_descent`` on the standardised predictors.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from stratafit.models.design import VectorDesign
+from stratafit.models.moments import ColumnMoments, column_moments
+from stratafit.models.quadratic import NO_PENALTY, Penalty, sweep
+from stratafit.models.trace import Trace
+from stratafit.operators.blocks import reduce_blocks
+from stratafit.operators.layout import cached
+
+
+def coordinate_descent_by_blocks(
+    df: DataFrame,
+    design: VectorDesign,
+    sweeps: int,
+    penalty: Penalty = NO_PENALTY,
+    block_width: int = 2000,
+    tolerance: float = 0.0,
+) -> Trace:
+    """Sweep over the standardised predictors with memory for one block's products at a time."""
+    trace = Trace(np.zeros(design.width))
+    strengths = np.broadcast_to(penalty.strength, design.width)
+    with cached(design.usable(df).select(design.features, design.response)) as rows:
+        moments = column_moments(rows, design)
+        while moments.n and len(trace) < sweeps and not trace.converged:
+            slopes = trace.coefficients.copy()
+            for first in range(0, design.width, block_width):
+                block = slice(first, min(first + block_width, design.width))
+                products = _block_products(rows, design, moments, slopes, block)
+                own_penalty = Penalty(strengths[block], penalty.mixing)
+                slopes[block] = sweep(products[:, :-1], products[:, -1], slopes[block], own_penalty)
+            trace.converged = trace.record(slopes).change < tolerance
+    return trace
+
+
+def _block_products(
+    rows: DataFrame, design: VectorDesign, moments: ColumnMoments, slopes: np.ndarray, block: slice
+) -> np.ndarray:
+    """Mean products of a block of standardised predictors with each other and with the residual."""
+    mean, scale = moments.mean, moments.scale
+    weights = np.append(-slopes * scale, 1.0)
+    nonzero = np.flatnonzero(weights)
+
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = design.matrix(batch)
+        residual = (matrix[:, nonzero] - mean[nonzero]) @ weights[nonzero]
+        standardised = (matrix[:, block] - mean[block]) * scale[block]
+        return standardised.T @ np.column_stack([standardised, residual])
+
+    size = block.stop - block.start
+    return reduce_blocks(rows, summarise, (size, size + 1)) / moments.n

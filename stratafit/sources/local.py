@@ -1,0 +1,56 @@
+"""The border between Spark tables and local Python data, crossed only by data of checked size."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+MAX_LOCAL_ROWS = 5_000_000
+
+
+class TooManyRows(ValueError):
+    """A table is too large to be held as local data."""
+
+
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A small list of rows, such as a model's coefficients, as a table.
+
+    Going through Arrow gives a table of known size that needs no Python worker to be read.
+    """
+    struct = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(struct)), struct)
+
+
+def fetch(df: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> pa.Table:
+    """All rows of ``df`` as local data. A larger table is an error; it is never cut short."""
+    table = df.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
+        raise TooManyRows(f"more than {max_rows} rows of {df.columns}")
+    return table
+
+
+@dataclass(frozen=True)
+class Subset:
+    """Selected rows, which stay on the cluster until the caller asks for them."""
+
+    rows: DataFrame
+
+    @cached_property
+    def size(self) -> int:
+        return self.rows.count()
+
+    def to_pandas(self, max_rows: int = MAX_LOCAL_ROWS) -> pd.DataFrame:
+        """The whole subset in memory, after a check that it has at most ``max_rows`` rows."""
+        if self.size > max_rows:
+            raise TooManyRows(f"{self.size} rows exceed {max_rows}; iterate over them instead")
+        return self.rows.toArrow().to_pandas()
+
+    def __iter__(self) -> Iterator[Row]:
+        """The whole subset, of any size, with one partition in memory at a time."""
+        return self.rows.toLocalIterator()
