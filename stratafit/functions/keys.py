@@ -12,6 +12,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 # Spark escapes a folder's name once more; this length stays below the usual 255-byte limit.
 _MAX_FOLDER_NAME = 120
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DIGEST_MARK = "~"
 
 
@@ -38,12 +39,12 @@ def utc_day(moment: Column) -> Column:
 def to_folder_name(key: Column) -> Column:
     """A short ASCII folder name for any non-null text key.
 
-    Keys are URL-encoded, which leaves plain codes as they are. Empty and very long keys cannot
-    be spelt out in a path, so they are named by their digest.
+    Keys are URL-encoded, which leaves plain codes as they are. Those that cannot be spelt out in
+    a path are named by their digest: empty and very long ones, and Spark's word for null.
     """
     spelt = F.url_encode(key)
-    digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(key, 256))
-    return F.when(F.length(spelt).between(1, _MAX_FOLDER_NAME), spelt).otherwise(digest)
+    fits = F.length(spelt).between(1, _MAX_FOLDER_NAME) & (key != _NULL_FOLDER)
+    return F.when(fits, spelt).otherwise(F.concat(F.lit(_DIGEST_MARK), F.sha2(key, 256)))
 
 
 def from_folder_name(name: Column, if_digest: Column) -> Column:

@@ -69,6 +69,8 @@ def read_by_key(spark: SparkSession, folder: str, name: str, key: Column) -> Dat
     with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
         lines = spark.read.schema(f"line string, {FOLDER} string").text(folder)
     files = Counter(map(_folder_name, lines.inputFiles()))
+    if not files:
+        return local_table(spark, f"{name} string, line string, n_files bigint")
     file_counts = local_table(spark, f"{FOLDER} string, n_files bigint", files.items())
     return attach(lines, file_counts, [FOLDER]).select(
         from_folder_name(F.col(FOLDER), key).alias(name), "line", "n_files"
