@@ -46,16 +46,23 @@ def to_text(text: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """The lines of a text. They end at LF, CRLF or CR; a final line end starts no new line."""
-    pieces = F.split(F.regexp_replace(text, r"(?:\r\n?|\n)\z", ""), r"\r\n?|\n")
-    return F.when(text != "", pieces).otherwise(F.array())
+    pieces = F.split(_replace_each(text, ["\r\n", "\r"], "\n"), "\n")
+    is_closed = (text == "") | text.endswith("\n") | text.endswith("\r")
+    return F.slice(pieces, 1, F.size(pieces) - is_closed.cast("int"))
 
 
 def without_delimiters(text: Column) -> Column:
     """The text with a blank for each character that would end a field or a line."""
-    return F.regexp_replace(text, rf"[{SEPARATOR}\r\n]", " ")
+    return _replace_each(text, [SEPARATOR, "\r", "\n"], " ")
 
 
 def join_fields(values: Sequence[Column], separator: str = SEPARATOR) -> Column:
     """The values as one text, with the missing-value marker in the place of nulls."""
     missing = F.lit(MISSING)
     return F.concat_ws(separator, *(F.coalesce(value.cast("string"), missing) for value in values))
+
+
+def _replace_each(text: Column, searches: Sequence[str], replacement: str) -> Column:
+    for search in searches:
+        text = F.replace(text, F.lit(search), F.lit(replacement))
+    return text

@@ -4,7 +4,6 @@ The values are found in the data, and no indicator column is ever built. Rows ar
 per combination of values, and each Newton iteration is one Spark pass over that cached table.
 """
 
-import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -13,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.models.design import INTERCEPT
@@ -42,16 +41,20 @@ class AdditiveModel:
     effects: Mapping[str, Mapping[str, float]]
     logistic: bool
 
-    def predict(self) -> Column:
-        """The predicted response or probability, defined for null and unseen values too."""
-        total = F.lit(self.intercept)
-        for factor, effects in self.effects.items():
-            lookup = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
-            total += F.coalesce(F.try_element_at(lookup, F.col(factor).cast("string")), F.lit(0.0))
+    def score(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the predicted response or probability, which null and unseen values have too."""
+        model, scored = self.table(df.sparkSession), df.withColumn(name, F.lit(self.intercept))
+        total = F.col(name) + F.coalesce("_effect", F.lit(0.0))
+        for factor in self.effects:
+            value = F.col("factor_value").try_cast(df.schema[factor].dataType)
+            lookup = model.where(F.col("factor") == factor).select(value, "estimate")
+            # Fitting and loading both refuse a model of more than MAX_WIDTH effects.
+            scored = scored.join(F.broadcast(lookup.toDF(factor, "_effect")), factor, "left")
+            scored = scored.select(*df.columns, total.alias(name))
         if not self.logistic:
-            return total
-        bounded = F.greatest(F.least(total, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-        return 1.0 / (1.0 + F.exp(-bounded))
+            return scored
+        bounded = F.greatest(F.least(name, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
+        return scored.withColumn(name, 1.0 / (1.0 + F.exp(-bounded)))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The model as rows that can be stored. The intercept is the one without a value."""
@@ -115,7 +118,6 @@ def fit_additive(
         df.where(F.isnotnull(response))
         .groupBy(*factors)
         .agg(F.count("*").alias("_n"), F.sum(response).alias("_total"))
-        .select(*(F.col(factor).cast("string") for factor in factors), "_n", "_total")
     )
     with working_set(combos, "_n", "_total") as (cells, n, total):
         if n == 0:
@@ -155,7 +157,8 @@ def fit_additive(
 
 def _count_levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     return (
-        cells.unpivot("_n", list(factors), "factor", "factor_value")
+        cells.select("_n", *(F.col(factor).cast("string") for factor in factors))
+        .unpivot("_n", list(factors), "factor", "factor_value")
         .where(F.isnotnull("factor_value"))
         .groupBy("factor", "factor_value")
         .agg(F.sum("_n").alias("n_used"))
@@ -164,15 +167,16 @@ def _count_levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Coding:
-    """Coefficient positions: 0 for the intercept, then each factor's values, the commonest first."""
+    """Coefficient positions: 0 for the intercept, then each factor's values in order."""
 
     values: Mapping[str, list[str]]
 
     @classmethod
     def of(cls, factors: Sequence[str], levels: DataFrame) -> "_Coding":
-        rows = [Row(**row) for row in fetch(levels, MAX_WIDTH).to_pylist()]
-        rows.sort(key=lambda row: (-row.n_used, row.factor_value))
-        return cls({f: [row.factor_value for row in rows if row.factor == f] for f in factors})
+        values: dict[str, list[str]] = {factor: [] for factor in factors}
+        for level in fetch(levels, MAX_WIDTH).sort_by("factor_value").to_pylist():
+            values[level["factor"]].append(level["factor_value"])
+        return cls(values)
 
     @property
     def size(self) -> int:
@@ -182,7 +186,8 @@ class _Coding:
         """Each cell's position for the intercept and per factor; ``size`` stands for no effect."""
         positions, first = [np.zeros(len(batch), dtype=np.int64)], 1
         for factor, values in self.values.items():
-            found = pc.index_in(batch[factor], value_set=pa.array(values, batch[factor].type))
+            known = pa.array(values, pa.string()).cast(batch[factor].type)
+            found = pc.index_in(batch[factor], value_set=known)
             positions.append(found.fill_null(self.size - first).to_numpy().astype(np.int64) + first)
             first += len(values)
         return positions

@@ -5,10 +5,11 @@ moments of a single scan. Without rows there are no iterations.
 """
 
 import logging
+from collections.abc import Callable
 
 import numpy as np
 
-from stratafit.models.moments import Moments
+from stratafit.models.moments import ColumnMoments, Moments
 from stratafit.models.quadratic import NO_PENALTY, Penalty, sweep
 from stratafit.models.trace import Trace
 
@@ -27,10 +28,8 @@ def coordinate_descent(
     The terms are the intercept and the predictors, or else the ``standardised`` predictors alone.
     """
     trace = Trace(np.zeros(len(moments.mean) - standardised))
-    if moments.n == 0:
-        return trace
     problem = moments.standardised_problem() if standardised else moments.problem()
-    while len(trace) < sweeps and not trace.converged:
+    while moments.n and len(trace) < sweeps and not trace.converged:
         swept = sweep(problem.xx, problem.pull(trace.coefficients), trace.coefficients, penalty)
         trace.converged = trace.record(swept, rmse=problem.rmse(swept)).change < tolerance
     return trace
@@ -51,23 +50,34 @@ def gradient_descent(
     The terms are the intercept and the predictors, ``standardised`` on request. The fit stops
     early if a step changes less than ``tolerance``.
     """
+    problem = moments.problem(scaling=moments if standardised else None)
+    pull = problem.pull(moments.mean_only())
+    return follow_gradient(moments, pull, problem.xx.dot, steps, step_size, downhill_only, tolerance)
+
+
+def follow_gradient(
+    moments: ColumnMoments,
+    pull: np.ndarray,
+    times_xx: Callable[[np.ndarray], np.ndarray],
+    steps: int,
+    step_size: float,
+    downhill_only: bool,
+    tolerance: float,
+) -> Trace:
+    """The steps of ``gradient_descent``, given the first ``pull`` and a way to multiply by xx'."""
     if step_size <= 0:
         raise ValueError(f"step_size must be positive, not {step_size}")
-    trace = Trace(np.append(moments.mean[-1], np.zeros(len(moments.mean) - 1)))
-    if moments.n == 0:
-        return trace
-    problem = moments.problem(scaling=moments if standardised else None)
-    error = moments.squares[-1] / moments.n
+    trace, error = Trace(moments.mean_only()), moments.sd[-1] ** 2
     with np.errstate(over="ignore", invalid="ignore"):
-        while len(trace) < steps and not trace.converged:
-            pull = problem.pull(trace.coefficients)
+        while moments.n and len(trace) < steps and not trace.converged:
+            turn = times_xx(pull)
             # A step of size s changes the error by exactly s * (s * bend - 2 * slope).
-            slope, bend = pull @ pull, pull @ problem.xx @ pull
+            slope, bend = pull @ pull, pull @ turn
             while downhill_only and step_size * bend > 2 * slope:
                 step_size /= 2
             trace.diverged |= bool(step_size * bend > 2 * slope)
             error = np.maximum(error + step_size * (step_size * bend - 2 * slope), 0.0)
-            moved = trace.coefficients + step_size * pull
+            moved, pull = trace.coefficients + step_size * pull, pull - step_size * turn
             step = trace.record(moved, rmse=float(np.sqrt(error)), step_size=step_size)
             trace.converged = step.change < tolerance
     if trace.diverged:

@@ -1,6 +1,7 @@
 """What a linear model is made of: which columns give its terms and its response."""
 
 import operator
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -65,10 +66,23 @@ class Factor:
 
 
 @dataclass(frozen=True)
-class Design:
+class _LinearDesign(ABC):
+    response: str
+
+    @abstractmethod
+    def predict(self, coefficients: Sequence[float]) -> Column:
+        """The linear predictor for coefficients in the order of ``terms``; null if a term is."""
+
+    def score(self, df: DataFrame, coefficients: Sequence[float]) -> DataFrame:
+        """Add ``predicted`` and ``residual`` to every row."""
+        scored = df.withColumn("predicted", self.predict(coefficients))
+        return scored.withColumn("residual", F.col(self.response) - F.col("predicted"))
+
+
+@dataclass(frozen=True)
+class Design(_LinearDesign):
     """A response, an intercept and a few predictors that are ordinary columns."""
 
-    response: str
     predictors: tuple[Numeric | Factor, ...]
 
     @property
@@ -94,22 +108,15 @@ class Design:
         return [value.alias(term) for term, value in zip(self.terms, values)]
 
     def predict(self, coefficients: Sequence[float]) -> Column:
-        """The linear predictor for coefficients in the order of ``terms``; null if a term is."""
         by_term = dict(zip(self.terms, map(float, coefficients), strict=True))
         effects = (p.effect([by_term[name] for name in p.names]) for p in self.predictors)
         return sum(effects, F.lit(by_term[INTERCEPT]))
 
-    def score(self, df: DataFrame, coefficients: Sequence[float]) -> DataFrame:
-        """Add ``predicted`` and ``residual`` to every row."""
-        scored = df.withColumn("predicted", self.predict(coefficients))
-        return scored.withColumn("residual", F.col(self.response) - F.col("predicted"))
-
 
 @dataclass(frozen=True)
-class VectorDesign:
+class VectorDesign(_LinearDesign):
     """A response, an intercept and ``width`` predictors, ``x0`` onwards, in an array column."""
 
-    response: str
     features: str
     width: int
 
@@ -128,6 +135,16 @@ class VectorDesign:
             & ~F.array_contains(self.features, -np.inf)
         )
 
+    def predict(self, coefficients: Sequence[float]) -> Column:
+        """Only the predictors with a non-zero coefficient are looked at."""
+        slopes = zip(range(self.width), coefficients[1:], strict=True)
+        parts = [F.lit(float(coefficients[0]))]
+        parts += [F.get(self.features, j) * float(slope) for j, slope in slopes if slope]
+        # Adding in pairs keeps the expression shallow, as thousands of terms require.
+        while len(parts) > 1:
+            parts = [reduce(operator.add, parts[k : k + 2]) for k in range(0, len(parts), 2)]
+        return F.when(F.size(self.features) == self.width, parts[0])
+
     def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
         """A block of usable rows as a matrix: the predictors, then the response."""
         predictors = as_matrix(batch[self.features], self.width)

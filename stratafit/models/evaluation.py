@@ -1,8 +1,11 @@
 """How well predictions meet held-out outcomes, next to predicting one constant."""
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratafit.sources.local import fetch, local_table
+
 # Probabilities closer than one part in this many count as tied in the area under the ROC curve.
 ROC_STEPS = 100_000
 
@@ -23,8 +26,7 @@ def regression_quality(df: DataFrame, prediction: str, outcome: str, baseline: f
 def classifier_quality(df: DataFrame, probability: str, label: str, baseline: float) -> DataFrame:
     """One row: ``n_test``, ``log_loss``, ``baseline_log_loss`` and ``auc``, for labels 0 and 1.
 
-    The rows are counted per step of probability first, so the ROC curve is traced over at most
-    ``ROC_STEPS`` rows and the predictions are never sorted.
+    One scan counts the labels per step of probability, so the predictions are never sorted.
     """
 
     def loss(p: Column) -> Column:
@@ -34,17 +36,16 @@ def classifier_quality(df: DataFrame, probability: str, label: str, baseline: fl
         df.where(F.isnotnull(label))
         .groupBy(F.floor(F.col(probability) * ROC_STEPS).alias("step"))
         .agg(
-            F.count("*").alias("n"),
-            F.count_if(F.col(label) == 1).cast("double").alias("ones"),
-            F.count_if(F.col(label) != 1).cast("double").alias("zeros"),
+            F.count_if(F.col(label) == 1).alias("ones"),
+            F.count_if(F.col(label) != 1).alias("zeros"),
             loss(F.col(probability)).alias("loss"),
             loss(F.lit(baseline)).alias("baseline_loss"),
         )
     )
-    zeros_below = F.sum("zeros").over(Window.orderBy("step")) - F.col("zeros") / 2
-    return steps.withColumn("in_order", F.col("ones") * zeros_below).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n_test"),
-        (F.sum("loss") / F.sum("n")).alias("log_loss"),
-        (F.sum("baseline_loss") / F.sum("n")).alias("baseline_log_loss"),
-        F.try_divide(F.sum("in_order"), F.sum("ones") * F.sum("zeros")).alias("auc"),
-    )
+    curve = fetch(steps, ROC_STEPS + 1).sort_by("step").drop_columns("step")
+    ones, zeros, *losses = (column.to_numpy().astype(float) for column in curve.columns)
+    n, n_pairs = int(ones.sum() + zeros.sum()), ones.sum() * zeros.sum()
+    auc = ones @ (np.cumsum(zeros) - zeros / 2) / n_pairs if n_pairs else None
+    row = n, *(each.sum() / n if n else None for each in losses), auc
+    schema = "n_test bigint, log_loss double, baseline_log_loss double, auc double"
+    return local_table(df.sparkSession, schema, [row])

@@ -152,9 +152,9 @@ def leave_one_period_out(spark: SparkSession, periods: Mapping[int, Moments]) ->
     rows = []
     for (period, test), train in zip(periods.items(), complements(list(periods.values()))):
         estimates = _estimates(train)
-        mean_only = np.append(train.mean[-1], np.zeros(len(estimates) - 1))
         error = None if None in estimates else test.rmse(np.array(estimates))
-        rows.append((period, train.n, test.n, error, test.rmse(mean_only) if train.n else None))
+        baseline = test.rmse(train.mean_only()) if train.n else None
+        rows.append((period, train.n, test.n, error, baseline))
     schema = "period int, n_train bigint, n_test bigint, test_rmse double, baseline_rmse double"
     return local_table(spark, schema, rows)
 

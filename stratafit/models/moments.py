@@ -20,7 +20,7 @@ from stratafit.models.quadratic import Quadratic
 from stratafit.operators.blocks import reduce_blocks
 from stratafit.sources.local import fetch
 
-# A matrix for this many predictors takes 200 MB. Wider tables are fitted by ``column_blocks``.
+# A matrix for this many predictors takes 200 MB. Wider tables are fitted by ``very_wide``.
 MAX_WIDTH = 5000
 MAX_LOCAL_CELLS = 200_000
 
@@ -79,6 +79,10 @@ class ColumnMoments:
     def unpack(cls, packed: np.ndarray) -> Self:
         return cls(int(packed[0, 0]), packed[1], packed[2:])
 
+    def mean_only(self) -> np.ndarray:
+        """Intercept and slopes of the model that always predicts the mean response."""
+        return np.append(self.mean[-1], np.zeros(len(self.mean) - 1))
+
     def unstandardise(self, slopes: np.ndarray, level: float | None = None) -> np.ndarray:
         """Intercept and slopes on the original scale, for slopes of the standardised predictors.
 
@@ -110,13 +114,13 @@ class Moments(ColumnMoments):
             shift[:-1], scale[:-1] = scaling.mean[:-1], scaling.scale
         mean = np.append(1.0, (self.mean - shift) * scale)
         products = np.outer(mean, mean)
-        products[1:, 1:] += self.scatter * np.outer(scale, scale) / self.n
+        products[1:, 1:] += self.scatter * np.outer(scale, scale) / max(self.n, 1)
         return Quadratic(products[:-1, :-1], products[:-1, -1], products[-1, -1])
 
     def standardised_problem(self) -> Quadratic:
         """Least squares of the centred response on the standardised predictors."""
         scale = np.append(self.scale, 1.0)
-        products = self.scatter * np.outer(scale, scale) / self.n
+        products = self.scatter * np.outer(scale, scale) / max(self.n, 1)
         return Quadratic(products[:-1, :-1], products[:-1, -1], products[-1, -1])
 
     def mean_squared_error(self, coefficients: np.ndarray) -> float:
@@ -242,7 +246,7 @@ def subset_moments(
 
 def _empty(design: VectorDesign) -> Moments:
     if design.width > MAX_WIDTH:
-        raise ValueError(f"over {MAX_WIDTH} predictors: fit them with models.column_blocks")
+        raise ValueError(f"over {MAX_WIDTH} predictors: fit them with models.very_wide")
     return Moments.empty(design.width + 1)
 
 

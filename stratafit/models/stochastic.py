@@ -52,7 +52,7 @@ def fit_sgd(
     table = next(summaries)
     if table.n == 0:
         return None
-    trace = descend(summaries, table, table.unstandardise(np.zeros(design.width)))
+    trace = descend(summaries, table, table.mean_only())
     averaged = np.mean([it.coefficients for it in trace.iterations[updates // 2 :]], axis=0)
     return StochasticFit(table.n, averaged, table.rmse(averaged), trace)
 
@@ -111,7 +111,7 @@ class OnlineModel:
             return self
         whole = pooled(parts)
         seen = self.seen + whole.by_column()
-        start = self.coefficients if self.updates else seen.unstandardise(np.zeros(design.width))
+        start = self.coefficients if self.updates else seen.mean_only()
         learnt = descend(parts, seen, start, rate=math.sqrt(whole.n / seen.n)).coefficients
         forecast = whole.rmse(start) if self.updates else None
         return OnlineModel(learnt, seen, self.updates + len(parts), forecast, whole.rmse(learnt))

@@ -1,5 +1,6 @@
 """The history of an iterative fit."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.sources.local import local_table
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = """
     iteration int, position int, term string, estimate double, abs_change double,
     rmse double, step_size double, n_rows bigint
@@ -44,6 +47,7 @@ class Trace:
     def record(self, coefficients: np.ndarray, **details: float) -> Iteration:
         change = float(np.abs(coefficients - self.coefficients).sum())
         self.iterations.append(Iteration(coefficients, change, **details))
+        log.debug("iteration %d changed the coefficients by %g %s", len(self), change, details)
         return self.iterations[-1]
 
     def table(self, spark: SparkSession, terms: Sequence[str]) -> DataFrame:

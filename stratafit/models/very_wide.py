@@ -1,14 +1,14 @@
-"""Coordinate descent for tables too wide for a matrix of all cross-products.
+"""Descent by repeated passes over the rows, for tables too wide for a matrix of cross-products.
 
-A sweep takes the predictors in blocks. One Spark pass per block returns the block's products with
-itself and with the residual, which is enough to update its coefficients one after another. The
-iterates equal those of ``descent.coordinate_descent`` on the standardised predictors.
+The iterates equal those of ``descent`` on the standardised predictors. The usable rows are cached
+for the duration of a fit and are standardised on the fly.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stratafit.models.descent import follow_gradient
 from stratafit.models.design import VectorDesign
 from stratafit.models.moments import ColumnMoments, column_moments
 from stratafit.models.quadratic import NO_PENALTY, Penalty, sweep
@@ -25,7 +25,11 @@ def coordinate_descent_by_blocks(
     block_width: int = 2000,
     tolerance: float = 0.0,
 ) -> Trace:
-    """Sweep over the standardised predictors with memory for one block's products at a time."""
+    """Sweep over the predictors in blocks, with one pass for each block.
+
+    The pass returns the block's products with itself and with the residual, which is enough to
+    update its coefficients one after another.
+    """
     trace = Trace(np.zeros(design.width))
     strengths = np.broadcast_to(penalty.strength, design.width)
     with cached(design.usable(df).select(design.features, design.response)) as rows:
@@ -41,10 +45,39 @@ def coordinate_descent_by_blocks(
     return trace
 
 
+def gradient_descent_by_passes(
+    df: DataFrame,
+    design: VectorDesign,
+    steps: int,
+    step_size: float,
+    downhill_only: bool = False,
+    tolerance: float = 0.0,
+) -> Trace:
+    """Move all coefficients at once, with one pass per step however often a step is halved."""
+    with cached(design.usable(df).select(design.features, design.response)) as rows:
+        moments = column_moments(rows, design)
+
+        def products_with(slopes: np.ndarray, response_weight: float) -> np.ndarray:
+            weights = np.append(slopes * moments.scale, response_weight)
+
+            def summarise(batch: pa.RecordBatch) -> np.ndarray:
+                centred = design.matrix(batch) - moments.mean
+                return (centred @ weights) @ centred
+
+            sums = reduce_blocks(rows, summarise, weights.shape)
+            return sums[:-1] * moments.scale / max(moments.n, 1)
+
+        def times_xx(direction: np.ndarray) -> np.ndarray:
+            return np.append(direction[0], products_with(direction[1:], 0.0))
+
+        pull = np.append(0.0, products_with(np.zeros(design.width), 1.0))
+        return follow_gradient(moments, pull, times_xx, steps, step_size, downhill_only, tolerance)
+
+
 def _block_products(
     rows: DataFrame, design: VectorDesign, moments: ColumnMoments, slopes: np.ndarray, block: slice
 ) -> np.ndarray:
-    """Mean products of a block of standardised predictors with each other and with the residual."""
+    """Mean products of some standardised predictors with each other and with the residual."""
     mean, scale = moments.mean, moments.scale
     weights = np.append(-slopes * scale, 1.0)
     nonzero = np.flatnonzero(weights)

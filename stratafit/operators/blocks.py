@@ -10,9 +10,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# No process receives more partial results than these limits allow.
-MERGE_BYTES = 256 << 20
-MERGE_PARTS = 256
+# Each task emits one partial result. A larger table is read in longer tasks, not in more.
+MAX_TASKS = 32_768
+# The partial results that one task merges, and the most that are collected at the end.
+MERGE_PARTS = 64
+COLLECT_BYTES = 256 << 20
 
 _PARTIAL = "task int, numbers binary"
 
@@ -63,10 +65,12 @@ def reduce_blocks(
         return fold(decode(part.as_py()) for batch in batches for part in batch["numbers"])
 
     partials = df.mapInArrow(fold_rows, _PARTIAL)
-    fan_in = max(2, min(MERGE_PARTS, MERGE_BYTES // max(1, 8 * math.prod(shape))))
     n_tasks = partials.rdd.getNumPartitions()
-    while n_tasks > fan_in:
-        n_tasks = math.ceil(n_tasks / fan_in)
+    if n_tasks > MAX_TASKS:
+        partials, n_tasks = df.coalesce(MAX_TASKS).mapInArrow(fold_rows, _PARTIAL), MAX_TASKS
+    collectable = min(MERGE_PARTS, max(1, COLLECT_BYTES // max(1, 8 * math.prod(shape))))
+    while n_tasks > collectable:
+        n_tasks = math.ceil(n_tasks / MERGE_PARTS)
         dealt = partials.repartitionById(n_tasks, F.col("task") % n_tasks)
         partials = dealt.mapInArrow(fold_partials, _PARTIAL)
     arrays = [decode(row.numbers) for row in partials.collect()]

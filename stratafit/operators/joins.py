@@ -11,9 +11,9 @@ from pyspark.sql.types import NumericType
 from stratafit.operators.layout import estimated_bytes
 from stratafit.session import checkpoint
 
-BROADCAST_BYTES = 128 << 20
+BROADCAST_BYTES = 64 << 20
 # Stored sizes are compressed. They settle the question only if they are this many times smaller.
-COMPRESSION_ALLOWANCE = 16
+COMPRESSION_ALLOWANCE = 8
 # A key is heavy if it has more than one in this many rows, so there are fewer heavy keys than this.
 MAX_HEAVY_KEYS = 10_000
 

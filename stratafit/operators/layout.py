@@ -2,14 +2,16 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratafit.session import session_defaults
+
 BYTES_PER_PARTITION = 64 << 20
-ROWS_PER_ITERATION_TASK = 250_000
+ROWS_PER_ITERATION_TASK = 40_000
 # Spark stands in numbers near the 64-bit limit for sizes that it does not know.
 _UNKNOWN_SIZE = 1 << 60
 
@@ -37,6 +39,20 @@ def partitions_for(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_PARTITION))
 
 
+def even_rebalancing(df: DataFrame) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, make ``rebalance`` hints on ``df`` occupy every core.
+
+    Spark splits only partitions beyond a fixed size, which is right once there is that much data
+    for each core. Below that, it would leave a heavy key or many small files to a single task.
+    """
+    spark = df.sparkSession
+    share = input_bytes(df) // spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    if share < BYTES_PER_PARTITION:
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(max(2 * share, 1 << 20))
+    return session_defaults(spark, settings)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in memory or on disk inside a ``with`` block. Lost parts are recomputed."""

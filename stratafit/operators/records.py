@@ -94,11 +94,11 @@ def parse(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     """Add every line's ``status`` and, for valid lines, all fields with their types."""
     judged = _evaluate_once(lines, {"status": layout.status()})
     pieces = F.when(F.col("status") == VALID, F.split("line", delimited.SEPARATOR))
-    fields = [
-        delimited.to_text(F.get("_fields", position)).cast(field.dataType).alias(field.name)
-        for position, field in enumerate(layout.schema)
-    ]
-    return _evaluate_once(judged, {"_fields": pieces}).select(*judged.columns, *fields)
+    fields = {
+        field.name: _compile_apart(delimited.to_text(F.get("_fields", k)).cast(field.dataType))
+        for k, field in enumerate(layout.schema)
+    }
+    return _evaluate_once(judged, {"_fields": pieces}).withColumns(fields).drop("_fields")
 
 
 def explode_records(texts: DataFrame, column: str, layout: RecordLayout) -> DataFrame:
@@ -132,3 +132,12 @@ def _evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
     return df.select("*", F.inline(F.array(row)))
+
+
+def _compile_apart(column: Column) -> Column:
+    """The same value, compiled as a method of its own because it is named twice.
+
+    The JVM does not optimise methods beyond 8 KB. One that converts all fields of a wide record
+    exceeds that and runs four times slower.
+    """
+    return F.least(column, column)

@@ -14,6 +14,8 @@ from stratafit.operators.records import records
 from stratafit.operators.screening import sample_rows
 from stratafit.plans.tables import read_table
 
+MODEL_COLUMNS = ("flight_id", "origin", "day_of_week", "distance", "arr_delay", "dep_delay")
+
 
 def with_log_departures(flights: DataFrame) -> DataFrame:
     """Add ``log_departures``, the logarithm of the number of flights from the same origin."""
@@ -52,7 +54,7 @@ def join_origin_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_above_stratum_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much later each flight arrived than is usual for its carrier, month and route."""
-    flights = read_table(spark, data_dir, "flights")
+    flights = read_table(spark, data_dir, "flights").select("flight_id", *STRATUM, "arr_delay")
     medians = quantiles_by(flights, STRATUM, "arr_delay", {"stratum_median": 0.5}).drop("n_valid")
     excess = (F.col("arr_delay") - F.col("stratum_median")).alias("excess_delay")
     return attach(flights, medians, STRATUM).select("flight_id", "stratum_median", excess)
@@ -60,7 +62,7 @@ def delay_above_stratum_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screened flights as a table of numbers that any modelling tool can take."""
-    flights = with_log_departures(read_table(spark, data_dir, "flights"))
+    flights = with_log_departures(read_table(spark, data_dir, "flights").select(*MODEL_COLUMNS))
     kept = airline.with_late_label(airline.screened_flights(flights))
     delay = F.col("arr_delay").cast("double").alias("y")
     matrix = kept.select("flight_id", *DELAY_DESIGN.columns(), "log_departures", delay, "late")

@@ -30,6 +30,11 @@ def departures(lines: DataFrame, origin: str, exact: bool = True) -> DataFrame:
     return candidates.where(field == origin if exact else field.contains(origin))
 
 
+def departures_subset(lines: DataFrame, origin: str) -> Subset:
+    """The flights from exactly this origin, for the caller to count and to fetch as local data."""
+    return Subset(departures(lines, origin).select("line_id", "line"))
+
+
 def save_departures(lines: DataFrame, text: str, target: str, one_file: bool = False) -> Subset:
     """Save the lines of the flights whose origin contains ``text``; return what was saved."""
     spark, kept = lines.sparkSession, departures(lines, text, exact=False)
@@ -93,8 +98,8 @@ def export_sfo_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_sfo_subset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights from exactly SFO. ``Subset`` reports their number and fetches them."""
-    return departures(read_table(spark, data_dir, "flight_lines"), AIRPORT).select("line_id", "line")
+    """The rows of the ``departures_subset`` of SFO."""
+    return departures_subset(read_table(spark, data_dir, "flight_lines"), AIRPORT).rows
 
 
 def export_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:

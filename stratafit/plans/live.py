@@ -50,7 +50,7 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
 def split_by_origin(lines: DataFrame, folder: str) -> StreamingJob:
     """Append each record to the text folder of its origin. Hubs are written by several tasks."""
     keyed = with_folders(records(lines, FLIGHT), FLIGHT.text("origin"))
-    return jobs.append_files(keyed.hint("rebalance", FOLDER), folder, "text", by=FOLDER)
+    return jobs.append_files(keyed, folder, "text", by=FOLDER)
 
 
 def track_route_counts(lines: DataFrame, folder: str) -> StreamingJob:

@@ -1,18 +1,19 @@
 """Bring deliveries of raw flight files into shape: load them as a table, or merge tiny ones."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.airline import FIELDS, FLIGHT
-from stratafit.operators.layout import input_bytes
+from stratafit.operators.layout import even_rebalancing, input_bytes
 from stratafit.operators.records import HEADER, VALID, parse
 from stratafit.operators.summaries import count_by
 from stratafit.plans.tables import FLIGHT_COLUMNS
 from stratafit.sources.exports import write_lines
 from stratafit.sources.outputs import job_signature, write_once
-from stratafit.sources.text import read_lines
+from stratafit.sources.text import even_scanning, read_lines
 
 SOURCE_BYTES_PER_FILE = 64 << 20
 
@@ -52,7 +53,9 @@ def ingest_flight_files(spark: SparkSession, source: str, target: str) -> Loaded
     set_aside = {name: F.when(F.col("status") != VALID, F.col(name)) for name in lines.columns}
     folders = ["status", "flight_year"]
     parsed = parse(lines, FLIGHT).withColumns(set_aside).hint("rebalance", *folders)
-    write_once(spark, target, job_signature(lines, "ingest"), parsed.write.partitionBy(folders).parquet)
+    write = parsed.write.partitionBy(folders).parquet
+    with even_scanning(lines), even_rebalancing(lines):
+        write_once(spark, target, job_signature(lines, "ingest"), write)
     return LoadedFlights(spark, target)
 
 
@@ -62,10 +65,8 @@ def compact_small_files(
     """Merge many text files into few equal bz2 files, dropping only headers; return their lines."""
     lines = read_lines(spark, source)
     n_files = 1 + input_bytes(lines) // bytes_per_file
-    write_once(
-        spark,
-        target,
-        job_signature(lines, "compact", n_files=n_files),
-        lambda folder: write_lines(lines.where(~FLIGHT.is_header()), folder, "bzip2", n_files),
-    )
+    kept = lines.where(~FLIGHT.is_header())
+    write = partial(write_lines, kept, compression="bzip2", n_files=n_files)
+    with even_scanning(lines):
+        write_once(spark, target, job_signature(lines, "compact", n_files=n_files), write)
     return read_lines(spark, target).select("line")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class Forecast:
 
     model: AdditiveModel | None
     predictions: DataFrame
-    quality: DataFrame
+    quality: Callable[[], DataFrame]
 
 
 def schedule_factors() -> dict[str, Column]:
@@ -64,7 +65,7 @@ def schedule_factors() -> dict[str, Column]:
 def predict_from_schedule(flights: DataFrame, model: AdditiveModel, name: str) -> DataFrame:
     """Add the prediction of a forecast model to any flights."""
     factors = schedule_factors()
-    return flights.withColumns(factors).withColumn(name, model.predict()).drop(*factors)
+    return model.score(flights.withColumns(factors), name).drop(*factors)
 
 
 def forecast_late_departures(flights: DataFrame, last_year: int = LAST_TRAINING_YEAR) -> Forecast:
@@ -133,7 +134,7 @@ def late_departure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_departure_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and area under the ROC curve of those chances."""
-    return forecast_late_departures(read_table(spark, data_dir, "flights")).quality
+    return forecast_late_departures(read_table(spark, data_dir, "flights")).quality()
 
 
 def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of those predictions, next to that of the training mean."""
-    return forecast_arrival_delays(read_table(spark, data_dir, "flights")).quality
+    return forecast_arrival_delays(read_table(spark, data_dir, "flights")).quality()
 
 
 def _late_fit_of_lines(spark: SparkSession, data_dir: str) -> LogisticFit:
@@ -167,8 +168,9 @@ def _forecast(
         earlier, list(factors), "outcome", logistic, prior, per_row=False, min_share=MIN_VALUE_SHARE
     )
     if fit is None:
-        nothing = later.where(F.lit(False)).withColumn(name, F.lit(None).cast("double"))
-        return Forecast(None, nothing.select("flight_id", name), assess(nothing, name, "outcome", 0.0))
-    scored = predict_from_schedule(later, fit.model, name)
-    quality = assess(scored, name, "outcome", fit.mean_response)
-    return Forecast(fit.model, scored.select("flight_id", name), quality)
+        model, baseline, scored = None, 0.0, later.limit(0).withColumn(name, F.lit(0.0))
+    else:
+        model, baseline = fit.model, fit.mean_response
+        scored = predict_from_schedule(later, model, name)
+    quality = partial(assess, scored, name, "outcome", baseline)
+    return Forecast(model, scored.select("flight_id", name), quality)

@@ -15,10 +15,10 @@ from stratafit.models.bootstrap import bootstrap
 from stratafit.models.descent import coordinate_descent, gradient_descent
 from stratafit.models.design import Design, Numeric
 from stratafit.models.moments import Moments, cell_moments, design_moments, moments_by_period
-from stratafit.plans.enrichment import with_log_departures
+from stratafit.plans.enrichment import MODEL_COLUMNS, with_log_departures
 from stratafit.plans.tables import read_table
 from stratafit.sources.local import local_table
-from stratafit.sources.text import read_lines
+from stratafit.sources.text import even_scanning, read_lines
 
 TERMS = DELAY_DESIGN.terms
 TRAFFIC_DESIGN = Design("arr_delay", (*DELAY_DESIGN.predictors, Numeric("log_departures")))
@@ -32,7 +32,9 @@ def fit_delay_model(screened: DataFrame, design: Design = DELAY_DESIGN) -> DataF
 
 def regress_flight_files(spark: SparkSession, source: str) -> DataFrame:
     """From raw files to coefficients in a single scan, with nothing stored on the way."""
-    coefficients = fit_delay_model(screened_records(read_lines(spark, source)))
+    lines = read_lines(spark, source)
+    with even_scanning(lines):
+        coefficients = fit_delay_model(screened_records(lines))
     return coefficients.select("term", "estimate", "n_used")
 
 
@@ -50,7 +52,7 @@ def ols_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_log_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression with the size of the departure airport, counted before screening, added."""
-    flights = with_log_departures(read_table(spark, data_dir, "flights"))
+    flights = with_log_departures(read_table(spark, data_dir, "flights").select(*MODEL_COLUMNS))
     coefficients = fit_delay_model(screened_flights(flights), TRAFFIC_DESIGN)
     return coefficients.select("term", "estimate", "n_used")
 

@@ -12,7 +12,7 @@ from stratafit.operators.records import WRONG_WIDTH, with_fields
 from stratafit.plans.summaries import summarise_strata
 from stratafit.sources.local import local_table
 from stratafit.sources.outputs import job_signature, write_once
-from stratafit.sources.text import read_lines
+from stratafit.sources.text import even_scanning, read_lines
 
 RECORD = "record"
 
@@ -38,7 +38,8 @@ def run_delay_study(spark: SparkSession, source: str, output: str) -> DataFrame:
         return spark.read.parquet(f"{output}/{name}")
 
     parsed = _parse(raw)
-    write_once(spark, f"{output}/lines", signature, parsed.write.partitionBy("status").parquet)
+    with even_scanning(raw):
+        write_once(spark, f"{output}/lines", signature, parsed.write.partitionBy("status").parquet)
     lines = spark.read.schema(parsed.schema).parquet(f"{output}/lines")
     flights = lines.where(F.col("status") == RECORD).drop("status")
     malformed = lines.where(F.col("status") != RECORD).withColumnRenamed("status", "reason")

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.functions.draws import DEFAULT_SEED
-from stratafit.models import lasso, least_squares
-from stratafit.models.column_blocks import coordinate_descent_by_blocks
+from stratafit.models import lasso, least_squares, very_wide
 from stratafit.models.descent import coordinate_descent, gradient_descent
 from stratafit.models.moments import Moments, column_moments, subset_moments, vector_moments
 from stratafit.models.products import vector_crossproduct
@@ -76,8 +75,16 @@ def gradient_descent_downhill(
     """Gradient descent on the standardised predictors that halves any step that would go uphill."""
     moments = _moments(spark, data_dir)
     trace = gradient_descent(moments, steps, step_size, downhill_only=True, standardised=True)
-    step = F.col("iteration").alias("step")
-    return trace.table(spark, TERMS).select(step, "term", "estimate", "step_size", "rmse")
+    return _step_table(spark, trace)
+
+
+def gradient_descent_by_passes(
+    spark: SparkSession, data_dir: str, step_size: float = 0.4, steps: int = 10
+) -> DataFrame:
+    """The same steps by passes over the rows, as a table of many thousand predictors needs them."""
+    rows = _observations(spark, data_dir)
+    trace = very_wide.gradient_descent_by_passes(rows, WIDE_DESIGN, steps, step_size, True)
+    return _step_table(spark, trace)
 
 
 def ols_sgd(
@@ -93,6 +100,20 @@ def ols_sgd(
     return local_table(spark, "term string, estimate double, rmse double, n_used bigint", rows)
 
 
+def sgd_updates(
+    spark: SparkSession,
+    data_dir: str,
+    fraction: float = 0.1,
+    updates: int = 100,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Subset size, step size and coefficient change of each update of ``ols_sgd``."""
+    fit = fit_sgd(_observations(spark, data_dir), WIDE_DESIGN, "obs_id", fraction, updates, seed)
+    steps = enumerate(fit.trace.iterations, 1) if fit else []
+    rows = [(number, step.n_rows, step.step_size, step.change) for number, step in steps]
+    return local_table(spark, "step int, n_rows bigint, step_size double, abs_change double", rows)
+
+
 def lasso_coordinate_descent(
     spark: SparkSession,
     data_dir: str,
@@ -116,7 +137,7 @@ def lasso_by_column_blocks(
 ) -> DataFrame:
     """The same sweeps by passes over the rows, as a table of many thousand predictors needs them."""
     rows, settings = _observations(spark, data_dir), Penalty(penalty, mixing)
-    trace = coordinate_descent_by_blocks(rows, WIDE_DESIGN, sweeps, settings, block_width)
+    trace = very_wide.coordinate_descent_by_blocks(rows, WIDE_DESIGN, sweeps, settings, block_width)
     return _sweep_table(spark, trace)
 
 
@@ -131,6 +152,14 @@ def lasso_converged(
     return local_table(spark, "term string, std_estimate double, estimate double", rows)
 
 
+def lasso_residuals(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
+    """Each row's prediction and residual under the sparse model, to find the rows that it misses."""
+    rows = WIDE_DESIGN.usable(_observations(spark, data_dir))
+    fit = lasso.fit_lasso(vector_moments(rows, WIDE_DESIGN), Penalty(penalty, MIXING))
+    scored = WIDE_DESIGN.score(rows, fit.coefficients if fit else [0.0] * len(TERMS))
+    return scored.select("obs_id", "predicted", "residual")
+
+
 def lasso_path(
     spark: SparkSession, data_dir: str, penalties: Sequence[float] = PENALTY_PATH
 ) -> DataFrame:
@@ -192,6 +221,11 @@ def _moments(spark: SparkSession, data_dir: str) -> Moments:
     return vector_moments(_observations(spark, data_dir), WIDE_DESIGN)
 
 
+def _step_table(spark: SparkSession, trace: Trace) -> DataFrame:
+    step = F.col("iteration").alias("step")
+    return trace.table(spark, TERMS).select(step, "term", "estimate", "step_size", "rmse")
+
+
 def _sweep_table(spark: SparkSession, trace: Trace) -> DataFrame:
     history = trace.table(spark, TERMS[1:]).withColumnsRenamed({"iteration": "sweep", "position": "j"})
     return history.select("sweep", "j", "estimate", "abs_change")

@@ -1,109 +1,34 @@
-"""Copy a folder tree byte for byte between storage addresses, with the files spread over tasks.
+"""Copy a folder tree byte for byte between storage addresses, with the files spread over tasks."""
 
-Tasks reach storage through ``pyarrow.fs``, which serves ``file://``, ``hdfs://``, ``s3://``,
-``gs://`` and ``abfs://`` with the credentials configured on the executors.
-"""
-
-import posixpath
-import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.session import checkpoint
-from stratafit.sources.local import local_table
-from stratafit.sources.storage import Location, reject_credentials
+from stratafit.sources.task_files import Tree, map_names, writable_tree
 
-CHUNK_BYTES = 8 << 20
 TASKS_PER_CORE = 2
 
 
-@dataclass(frozen=True)
-class Tree:
-    """A folder whose files tasks can list, read and write by their relative paths."""
-
-    files: fs.FileSystem
-    root: str
-
-    @classmethod
-    def at(cls, spark: SparkSession, address: str) -> "Tree":
-        reject_credentials(address)
-        uri = re.sub(r"^s3[an]:", "s3:", Location(spark, address).uri)
-        if uri.startswith("file:"):
-            return cls(fs.LocalFileSystem(), uri.removeprefix("file:"))
-        return cls(*fs.FileSystem.from_uri(uri))
-
-    def path(self, name: str) -> str:
-        return posixpath.join(self.root, name)
-
-    def info(self, name: str) -> fs.FileInfo:
-        return self.files.get_file_info(self.path(name))
-
-    def entries(self) -> list[str]:
-        """The files and folders directly inside the root."""
-        return [info.base_name for info in self.files.get_file_info(fs.FileSelector(self.root))]
-
-    def files_in(self, entry: str) -> list[str]:
-        """The entry itself if it is a file, or else all files below it."""
-        if self.info(entry).is_file:
-            return [entry]
-        found = self.files.get_file_info(fs.FileSelector(self.path(entry), recursive=True))
-        return [posixpath.relpath(info.path, self.root) for info in found if info.is_file]
-
-    def read(self, name: str) -> Iterator[bytes]:
-        with self.files.open_input_stream(self.path(name), compression=None) as stream:
-            while chunk := stream.read(CHUNK_BYTES):
-                yield chunk
-
-    def write(self, name: str, chunks: Iterable[bytes]) -> None:
-        """Write a file under a hidden name and give it its real name once it is complete.
-
-        The hidden name is always the same, so the next attempt takes over what a stopped one left.
-        """
-        folder, base = posixpath.split(self.path(name))
-        unfinished = posixpath.join(folder, f".{base}.partial")
-        self.files.create_dir(folder)
-        with self.files.open_output_stream(unfinished, compression=None) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
-        self.files.move(unfinished, self.path(name))
-
-
 def copy_tree(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy every file below ``source``; report ``file_name``, ``n_lines`` and ``n_bytes`` of each.
 
     The figures are read from the copy. A rerun skips files whose copy has the right size and is
-    no older than the original. Files stream in chunks, so their size is not limited by memory.
+    no older than the original, so it completes a copy that was stopped.
     """
-    if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
-        raise RuntimeError("turn spark.speculation off: two attempts must not write one file")
-    origin, copy = Tree.at(spark, source), Tree.at(spark, target)
+    origin = Tree.at(spark, source)
+    names = map_names(origin.entries(spark), lambda top: zip(origin.files_in(top)), "name string")
+    dealt = names.repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    with writable_tree(spark, target) as copy:
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in _names(batches):
-            yield pa.record_batch({"file_name": pa.array(origin.files_in(entry), pa.string())})
-
-    def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name in _names(batches):
+        def copy_file(name: str) -> Iterator[tuple[str, int, int]]:
             if not _is_current(copy.info(name), origin.info(name)):
                 copy.write(name, origin.read(name))
-            n_lines, n_bytes = _measure(copy.read(name))
-            yield pa.record_batch({"file_name": [name], "n_lines": [n_lines], "n_bytes": [n_bytes]})
-
-    return checkpoint(
-        local_table(spark, "file_name string", zip(origin.entries()))
-        .mapInArrow(list_files, "file_name string")
-        .repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        .mapInArrow(copy_files, "file_name string, n_lines bigint, n_bytes bigint")
-    )
-
+            yield name, *_measure(copy.read(name))
 
-def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
-    for batch in batches:
-        yield from batch["file_name"].to_pylist()
+        schema = "file_name string, n_lines bigint, n_bytes bigint"
+        return checkpoint(map_names(dealt, copy_file, schema))
 
 
 def _is_current(copy: fs.FileInfo, original: fs.FileInfo) -> bool:

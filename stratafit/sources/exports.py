@@ -2,9 +2,14 @@
 
 These writers fill a folder that does not exist yet. Jobs call them through
 ``outputs.write_once``, which makes the result appear at once and makes reruns harmless.
+
+Where one file must hold more than a task should, many tasks write its parts and these are then
+joined as plain bytes. So no task receives, sorts, encodes or compresses all lines of a large file.
 """
 
+import math
 from collections import Counter
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,21 +18,32 @@ from pyspark.sql import functions as F
 from stratafit.functions.delimited import MISSING
 from stratafit.functions.keys import from_folder_name, to_folder_name
 from stratafit.operators.joins import attach
-from stratafit.session import session_settings
+from stratafit.operators.layout import even_rebalancing, partitions_for
+from stratafit.session import session_defaults
 from stratafit.sources.local import local_table
+from stratafit.sources.outputs import staging_folder
+from stratafit.sources.task_files import Tree, for_each_name, writable_tree
 
 # Datasets split by key consist of folders called ``key=<name>``.
 FOLDER = "key"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def write_lines(
     lines: DataFrame, folder: str, compression: str | None = None, n_files: int | None = None
 ) -> None:
     """Write one file per partition, without a shuffle, or else ``n_files`` of equal size."""
-    text = lines.select("line")
-    if n_files is not None:
-        text = text.repartition(n_files)
-    text.write.text(folder, compression=compression)
+    spark, text = lines.sparkSession, lines.select("line")
+    parts_per_file = math.ceil(partitions_for(lines) / n_files) if n_files else 1
+    if n_files:
+        text = text.repartition(n_files * parts_per_file)
+    if parts_per_file == 1:
+        text.write.text(folder, compression=compression)
+        return
+    with staging_folder(spark, folder) as parts:
+        text.write.text(parts.uri, compression=compression)
+        _join_into_files(spark, parts.uri, folder, n_files)
 
 
 def write_report(report: DataFrame, folder: str) -> None:
@@ -43,19 +59,23 @@ def write_report(report: DataFrame, folder: str) -> None:
 
 
 def with_folders(lines: DataFrame, key: Column) -> DataFrame:
-    """Each line with the name of the folder that its non-null text ``key`` belongs in."""
-    return lines.select(to_folder_name(key).alias(FOLDER), "line")
+    """Each line with the folder of its non-null text ``key``, gathered for writing.
 
+    The lines of a small key meet in one task, and those of a large key are split among several.
+    """
+    return lines.select(to_folder_name(key).alias(FOLDER), "line").hint("rebalance", FOLDER)
 
-def write_by_key(lines: DataFrame, key: Column, folder: str, one_file: bool = False) -> None:
-    """Write a folder for each key, all in one scan and one shuffle.
 
-    A small key gets one file. A large key is split among tasks and gets several, unless
-    ``one_file`` forbids that: its lines then stream through the one task that owns the file.
-    """
-    keyed = with_folders(lines, key)
-    keyed = keyed.repartition(FOLDER) if one_file else keyed.hint("rebalance", FOLDER)
-    keyed.write.option("maxRecordsPerFile", 0).partitionBy(FOLDER).text(folder)
+def write_by_key(lines: DataFrame, key: Column, folder: str, one_file: bool = False) -> None:
+    """Write a folder for each key, on request of ``one_file``, in one scan and one shuffle."""
+    spark, writer = lines.sparkSession, with_folders(lines, key).write.partitionBy(FOLDER)
+    with even_rebalancing(lines):
+        if not one_file:
+            writer.text(folder)
+            return
+        with staging_folder(spark, folder) as parts:
+            writer.text(parts.uri)
+            _join_in_each_folder(spark, parts.uri, folder)
 
 
 def read_by_key(spark: SparkSession, folder: str, name: str, key: Column) -> DataFrame:
@@ -65,8 +85,7 @@ def read_by_key(spark: SparkSession, folder: str, name: str, key: Column) -> Dat
     keys that a folder name cannot spell out.
     """
     # By default Spark would start a task for each folder just to list it.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    with session_defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         lines = spark.read.schema(f"line string, {FOLDER} string").text(folder)
     files = Counter(map(_folder_name, lines.inputFiles()))
     if not files:
@@ -77,6 +96,38 @@ def read_by_key(spark: SparkSession, folder: str, name: str, key: Column) -> Dat
     )
 
 
+def _join_into_files(spark: SparkSession, source: str, target: str, n_files: int) -> None:
+    """Deal the parts out to ``n_files``. Compressed streams stay valid when put end to end."""
+    parts = Tree.at(spark, source)
+    with writable_tree(spark, target) as joined:
+
+        def join(number: int) -> None:
+            if pieces := _part_files(parts, "")[number::n_files]:
+                joined.write(pieces[0], chain.from_iterable(map(parts.read, pieces)))
+
+        for_each_name(spark.range(n_files, numPartitions=n_files).toDF("name"), join)
+
+
+def _join_in_each_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Turn the parts of each key into one file. A part that is alone is only moved."""
+    parts = Tree.at(spark, source)
+    with writable_tree(spark, target) as joined:
+
+        def join(folder: str) -> None:
+            name, pieces = f"{folder}/part-00000.txt", _part_files(parts, f"{folder}/")
+            if len(pieces) == 1:
+                joined.adopt(name, parts.path(pieces[0]))
+            # There are none left if an earlier attempt of this task has moved the only one.
+            elif pieces:
+                joined.write(name, chain.from_iterable(map(parts.read, pieces)))
+
+        for_each_name(parts.entries(spark).where(F.col("name").startswith(f"{FOLDER}=")), join)
+
+
+def _part_files(tree: Tree, folder: str) -> list[str]:
+    return [name for name in tree.files_in(folder) if name.startswith(f"{folder}part-")]
+
+
 def _folder_name(file_uri: str) -> str:
     """Undo two layers of escapes: those of the URI and those of Spark's partition folders."""
     return unquote(unquote(file_uri.split("/")[-2])).removeprefix(f"{FOLDER}=")

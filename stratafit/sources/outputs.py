@@ -8,7 +8,8 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +19,24 @@ from stratafit.sources.storage import Location
 log = logging.getLogger(__name__)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, target: str) -> Iterator[Location]:
+    """A new hidden folder next to ``target``. What the ``with`` block leaves in it is removed."""
+    staging = Location(spark, target).sibling(f".staging-{uuid.uuid4().hex}")
+    try:
+        yield staging
+    finally:
+        staging.delete()
+
+
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a new folder, and move that folder to ``target`` once it is complete."""
     destination = Location(spark, target)
-    staging = destination.sibling(f".staging-{uuid.uuid4().hex}")
-    try:
+    if destination.exists():
+        raise FileExistsError(f"{target} exists and is not this job's result; choose a new folder")
+    with staging_folder(spark, target) as staging:
         write(staging.uri)
         staging.rename_to(destination)
-    except BaseException:
-        staging.delete()
-        raise
 
 
 def job_signature(source: DataFrame, job: str, **settings: object) -> str:
@@ -43,13 +52,7 @@ def write_once(
 ) -> None:
     """Publish an output, unless the job with this ``job_signature`` has finished it already."""
     marker = f"_JOB_{signature}"
-    destination = Location(spark, target)
-    if destination.exists():
-        if not destination.child(marker).exists():
-            raise FileExistsError(
-                f"{target} exists and is not the result of this job with these inputs; "
-                "choose a new folder"
-            )
+    if Location(spark, target).child(marker).exists():
         log.info("%s is finished already", target)
         return
 

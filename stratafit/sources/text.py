@@ -5,16 +5,22 @@ and a byte order mark at the start of a file is not part of its first line.
 """
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratafit.operators.layout import input_bytes
+from stratafit.session import session_defaults
 from stratafit.sources.local import local_table
 from stratafit.sources.storage import Location, escape_wildcards, has_wildcard, reject_credentials
 
 StorageOptions = Mapping[str, str] | None
 
+COMPRESSED_SUFFIXES = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+TASKS_PER_CORE = 4
+
 
 def read_lines(
     spark: SparkSession, address: str, storage_options: StorageOptions = None
@@ -27,7 +33,7 @@ def read_lines(
     settings for this read alone.
     """
     try:
-        files = _scan(spark, address, storage_options, whole=False)
+        files = _scan(spark, address, storage_options, "text")
     except AnalysisException as error:
         if has_wildcard(address) and error.getCondition() == "PATH_NOT_FOUND":
             return local_table(spark, "file_path string, file_name string, line string")
@@ -37,14 +43,30 @@ def read_lines(
     )
 
 
+def even_scanning(lines: DataFrame) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, divide the files of ``lines`` among tasks by the work they hold.
+
+    By default Spark counts opening a file like reading 4 MB of it, far too much for bz2. That
+    leaves a large compressed file to one task, and gives a task only 32 tiny ones.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(input_bytes(lines) >> 20, cores), TASKS_PER_CORE * cores)
+    settings = {"openCostInBytes": "128k", "minPartitionNum": str(n_tasks)}
+    return session_defaults(lines.sparkSession, {f"spark.sql.files.{k}": v for k, v in settings.items()})
+
+
 def read_whole_files(
     spark: SparkSession, address: str, storage_options: StorageOptions = None
 ) -> DataFrame:
     """One row per non-empty file: ``file_name``, its unchanged ``file_text`` and ``n_bytes``."""
-    return _scan(spark, address, storage_options, whole=True).select(
-        _file_property("file_name"),
-        F.col("value").alias("file_text"),
-        F.col("_metadata.file_size").alias("n_bytes"),
+    # The binary reader opens a file in a tenth of the time, but does not decompress.
+    files = _scan(spark, address, storage_options, "binaryFile")
+    text = F.col("content").cast("string")
+    if any(uri.endswith(COMPRESSED_SUFFIXES) for uri in files.inputFiles()):
+        files, text = _scan(spark, address, storage_options, "text", wholetext=True), F.col("value")
+    n_bytes = F.col("_metadata.file_size")
+    return files.where(n_bytes > 0).select(
+        _file_property("file_name"), text.alias("file_text"), n_bytes.alias("n_bytes")
     )
 
 
@@ -53,8 +75,9 @@ def count_lines(
 ) -> DataFrame:
     """One row with the dataset's ``n_files`` and ``n_lines``: the first check of a delivery."""
     lines = read_lines(spark, address, storage_options)
-    n_files = F.lit(len(lines.inputFiles())).cast("bigint")
-    return lines.agg(n_files.alias("n_files"), F.count("*").alias("n_lines"))
+    with even_scanning(lines):
+        counts = len(lines.inputFiles()), lines.count()
+    return local_table(spark, "n_files bigint, n_lines bigint", [counts])
 
 
 def count_matching_lines(
@@ -74,10 +97,12 @@ def count_matching_lines(
     )
 
 
-def _scan(spark: SparkSession, address: str, options: StorageOptions, whole: bool) -> DataFrame:
+def _scan(
+    spark: SparkSession, address: str, storage: StorageOptions, file_format: str, **options: bool
+) -> DataFrame:
     reject_credentials(address)
-    reader = spark.read.options(**(options or {}))
-    return reader.text(address, wholetext=whole, recursiveFileLookup=True)
+    reader = spark.read.options(**(storage or {}), **options, recursiveFileLookup=True)
+    return reader.load(address, file_format)
 
 
 def _file_property(name: str) -> Column:

@@ -1,5 +1,9 @@
 """Where streams come from."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,6 +35,13 @@ def once_per_key(messages: DataFrame, key: str) -> DataFrame:
     """Drop redeliveries, however late they come.
 
     A watermark would bound the state but let late copies through or drop late originals. So every
-    key is remembered: keys only, spread by their hash, and on disk.
+    key is remembered: keys only, spread by their hash, and on disk. Spark would shuffle all copies
+    of a key to one task, so copies that arrive together are dropped before that.
     """
-    return messages.dropDuplicates([key])
+
+    def drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return messages.mapInArrow(drop_near_copies, messages.schema).dropDuplicates([key])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stratafit.operators.layout import cached
-from stratafit.session import session_settings
+from stratafit.session import session_defaults, session_settings
 from stratafit.sources.local import local_table
 from stratafit.sources.snapshots import SnapshotTable
 
@@ -52,11 +52,9 @@ class StreamingJob:
         self._start(partitions, availableNow=True).awaitTermination()
 
     def _start(self, partitions: int | None, **trigger: str | bool) -> StreamingQuery:
-        settings = dict(_STATE_ON_DISK)
-        if partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        sizing = {} if partitions is None else {"spark.sql.shuffle.partitions": str(partitions)}
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with session_settings(self.spark, settings):
+        with session_defaults(self.spark, _STATE_ON_DISK), session_settings(self.spark, sizing):
             return writer.trigger(**trigger).start()
 
 

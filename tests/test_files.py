@@ -19,6 +19,7 @@ from stratafit.sources import text
 from stratafit.sources.bulk_copy import copy_tree
 from stratafit.sources.exports import read_by_key, write_by_key
 from stratafit.sources.outputs import write_once
+from stratafit.sources.task_files import writable_tree
 from tests import samples
 from tests.samples import HEADER, line, write_files
 
@@ -74,8 +75,8 @@ def test_a_copy_is_identical_and_a_rerun_completes_it(spark, tmp_path):
     files = {"a/b/c.tsv": b"x\n\n", "a/_d 5%.gz": bytes(range(256)), "empty": b"", ".top": b"x\ny"}
     source, target = write_files(tmp_path / "source", files), tmp_path / "the copy"
     expected = [(".top", 2, 3), ("a/_d 5%.gz", 2, 256), ("a/b/c.tsv", 2, 3), ("empty", 0, 0)]
-    # What a run leaves that is killed: one file done, one half written, one out of date.
-    write_files(target, {"a/b/c.tsv": b"x\n\n", "a/._d 5%.gz.partial": b"half", ".top": b"old"})
+    # One file is done, one is out of date and two are missing.
+    write_files(target, {"a/b/c.tsv": b"x\n\n", ".top": b"old"})
     os.utime(target / ".top", (0, 0))
     finished = (target / "a/b/c.tsv").stat()
     report = copy_tree(spark, f"file://{source}", str(target))
@@ -84,6 +85,18 @@ def test_a_copy_is_identical_and_a_rerun_completes_it(spark, tmp_path):
     assert (target / "a/b/c.tsv").stat().st_ino == finished.st_ino
 
 
+def test_a_write_that_fails_half_way_leaves_no_file(spark, tmp_path):
+    def chunks():
+        yield b"half"
+        raise OSError("stopped on purpose")
+
+    with writable_tree(spark, str(tmp_path / "tree")) as tree:
+        with pytest.raises(OSError, match="on purpose"):
+            tree.write("a/b.txt", chunks())
+        assert contents(tmp_path / "tree") == {}
+    assert contents(tmp_path) == {}
+
+
 def test_an_output_appears_whole_or_not_at_all(spark, tmp_path):
     target, runs = tmp_path / "out", []
 

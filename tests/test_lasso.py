@@ -5,9 +5,11 @@ import pytest
 from numpy.testing import assert_allclose
 
 from stratafit.models.descent import coordinate_descent
+from stratafit.models.design import VectorDesign
 from stratafit.models.lasso import cross_validate, debiased_intervals, fit_lasso
-from stratafit.models.moments import Moments
+from stratafit.models.moments import Moments, column_moments, vector_moments
 from stratafit.models.quadratic import Penalty
+from stratafit.models.very_wide import coordinate_descent_by_blocks
 from stratafit.plans import wide
 from stratafit.plans.tables import read_table
 from tests import brute, samples
@@ -38,6 +40,26 @@ def test_column_blocks_need_not_divide_the_width(spark, tiny_dir):
     assert_allclose(*(history(df, "sweep", "j", "estimate", POSITIONS) for df in (blocks, whole)))
 
 
+def test_a_table_too_wide_for_moments_is_fitted_and_scored_by_passes(spark):
+    x, y = samples.random_observations(40, width=5001)
+    rows = spark.createDataFrame(samples.arrow_table("observations", samples.observed(x, y)))
+    design = VectorDesign("response", "features", 5001)
+    with pytest.raises(ValueError, match="very_wide"):
+        vector_moments(rows, design)
+    slopes = coordinate_descent_by_blocks(rows, design, 2, Penalty(0.5), 700).coefficients
+    assert_allclose(slopes, brute.lasso_sweeps(brute.standardised(x), y, 0.5, 2)[-1], atol=1e-9)
+    scored = design.score(rows, column_moments(rows, design).unstandardise(slopes))
+    residuals = scored.orderBy("obs_id").toPandas().residual
+    assert_allclose(residuals, y - y.mean() - brute.standardised(x) @ slopes, atol=1e-8)
+
+
+def test_residuals_are_those_of_the_converged_fit(spark, filled_dir):
+    x, y, ids = brute.wide_matrix(filled_dir)
+    b = by_term(wide.lasso_converged(spark, filled_dir), terms=WIDE_TERMS)
+    found = dict(wide.lasso_residuals(spark, filled_dir).select("obs_id", "residual").collect())
+    assert found == pytest.approx(dict(zip(ids, y - b[0] - x @ b[1:])))
+
+
 def test_six_sweeps_on_a_planted_autoregressive_design():
     planted = np.append([-2, -1.5, -1, -0.5, -0.3, -0.1, 0.3, 0.5, 1, 1.5], np.zeros(90))
     loadings = np.tril(0.7 ** np.abs(np.subtract.outer(POSITIONS, POSITIONS)))

@@ -165,6 +165,16 @@ def test_downhill_descent_halves_its_step_when_the_error_would_rise(spark, fille
     assert size < 0.4 and (np.diff(columns[2][:, 0]) <= 0).all()
 
 
+def test_descent_by_passes_takes_the_same_steps(spark, filled_dir):
+    by_passes = wide.gradient_descent_by_passes(spark, filled_dir, step_size=3.0)
+    by_moments = wide.gradient_descent_downhill(spark, filled_dir, step_size=3.0, steps=10)
+    for column in "estimate", "step_size", "rmse":
+        found, expected = (
+            history(df, "step", "term", column, WIDE_TERMS) for df in (by_passes, by_moments)
+        )
+        assert_allclose(found, expected, atol=1e-9)
+
+
 def test_wide_least_squares_leaves_constant_predictors_out(spark, filled_dir):
     x, y, _ = brute.wide_matrix(filled_dir)
     fitted = np.append(True, np.ptp(x, axis=0) > 0)

@@ -121,7 +121,7 @@ def test_linear_additive_model_equals_ridge_regression_on_indicators(spark):
     frame = pd.DataFrame(flights)
     x = np.c_[np.ones(len(frame)), pd.get_dummies(frame[factors], columns=factors)]
     b = np.linalg.solve(x.T @ x + np.diag([0] + [7] * 10), x.T @ frame.arr_delay)
-    predicted = table.orderBy("flight_id").select(fit.model.predict()).collect()
+    predicted = fit.model.score(table, "p").orderBy("flight_id").select("p").collect()
     assert_allclose(np.ravel(predicted), x @ b)
 
 

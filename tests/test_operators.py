@@ -104,6 +104,7 @@ def test_each_route_lies_in_one_partition(spark, filled_dir):
 
 def test_blocks_are_merged_in_levels_and_survive_failed_tasks(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MERGE_PARTS", 3)
+    monkeypatch.setattr(blocks, "MAX_TASKS", 13)
 
     def fail_at_first():
         task = TaskContext.get()
