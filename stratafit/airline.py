@@ -22,13 +22,12 @@ FIELDS = """
 """.split()
 TEXT_FIELDS = ("carrier", "tail_num", "origin", "dest", "cancellation_code")
 
-FLIGHT = RecordLayout(
-    StructType([StructField(f, StringType() if f in TEXT_FIELDS else IntegerType()) for f in FIELDS]),
-    header_mark="Year",
-)
+_TYPES = {name: StringType() if name in TEXT_FIELDS else IntegerType() for name in FIELDS}
+FLIGHT = RecordLayout(StructType([StructField(*f) for f in _TYPES.items()]), header_mark="Year")
 
 ROUTE = ("origin", "dest")
 STRATUM = ("carrier", "flight_month", "origin", "dest")
+REGRESSION_FIELDS = ("day_of_week", "arr_delay", "distance")
 
 # Minutes. Models use arrival delays strictly between these bounds; summaries use all of them.
 EARLIEST_DELAY = -30
@@ -71,14 +70,23 @@ def has_plausible_delay() -> Column:
     return (F.col("arr_delay") > EARLIEST_DELAY) & (F.col("arr_delay") < LATEST_DELAY)
 
 
+def plausible_delay() -> Column:
+    """The arrival delay if it is within the models' bounds, and otherwise null."""
+    return F.when(has_plausible_delay(), F.col("arr_delay"))
+
+
 def leaves_late() -> Column:
     """Whether the flight left late; null if its departure delay is unknown."""
     return F.col("dep_delay") > LATE_DEPARTURE
 
 
+def late_label() -> Column:
+    """1 for a late departure, 0 for another and null for an unknown one."""
+    return leaves_late().cast("double")
+
+
 def with_late_label(flights: DataFrame) -> DataFrame:
-    """Add ``late``: 1 for a late departure, 0 for another and null for an unknown one."""
-    return flights.withColumn("late", leaves_late().cast("double"))
+    return flights.withColumn(LATE_DESIGN.response, late_label())
 
 
 def screened_flights(flights: DataFrame) -> DataFrame:
@@ -87,5 +95,5 @@ def screened_flights(flights: DataFrame) -> DataFrame:
 
 
 def screened_records(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The raw lines that enter the delay regression, with its fields and those in ``also`` typed."""
-    return screened_flights(records(lines, FLIGHT, typed=["day_of_week", "arr_delay", "distance", *also]))
+    """The raw lines that enter the delay regression, with its fields and ``also`` others typed."""
+    return screened_flights(records(lines, FLIGHT, typed=[*REGRESSION_FIELDS, *also]))

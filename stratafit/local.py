@@ -17,14 +17,20 @@ class TooManyRows(ValueError):
     """A table is too large to be held as local data."""
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def as_arrow(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
+    return pa.table(list(zip(*rows)) or [()] * len(schema), schema=schema)
+
+
 def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A small list of rows, such as a model's coefficients, as a table.
 
     Going through Arrow gives a table of known size that needs no Python worker to be read.
     """
-    struct = StructType.fromDDL(schema)
-    columns = list(zip(*rows)) or [()] * len(struct)
-    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(as_arrow(rows, arrow_schema(schema)))
 
 
 def fetch(df: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> pa.Table:

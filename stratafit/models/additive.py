@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratafit.local import fetch, local_table
 from stratafit.models.design import INTERCEPT
 from stratafit.models.logistic import Expansion, binomial_terms, newton
 from stratafit.models.moments import MAX_WIDTH
@@ -23,7 +24,6 @@ from stratafit.models.trace import Trace
 from stratafit.operators.joins import attach
 from stratafit.operators.layout import working_set
 from stratafit.session import checkpoint
-from stratafit.sources.local import fetch, local_table
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +85,7 @@ class AdditiveFit:
     trace: Trace
 
     def estimates(self) -> DataFrame:
-        """``factor``, ``factor_value``, ``n_used`` and ``estimate`` of the intercept and each value."""
+        """``n_used`` and ``estimate`` for the intercept and for every value of every factor."""
         spark = self.levels.sparkSession
         effects = self.model.table(spark).drop("logistic")
         values = attach(self.levels, effects, ["factor", "factor_value"]).fillna({"estimate": 0.0})
@@ -192,7 +192,9 @@ class _Coding:
             first += len(values)
         return positions
 
-    def expansion(self, batch: pa.RecordBatch, coefficients: np.ndarray, logistic: bool) -> Expansion:
+    def expansion(
+        self, batch: pa.RecordBatch, coefficients: np.ndarray, logistic: bool
+    ) -> Expansion:
         """Loss, pull and Hessian of a block of cells, summed by position and pair of positions."""
         positions, slots = self.positions(batch), self.size + 1
         linear = np.append(coefficients, 0.0)[np.stack(positions)].sum(axis=0)

@@ -46,10 +46,9 @@ def bootstrap(
     fit = unique_fit(design_moments(df, design))
     if fit is None:
         return None
-    residual = F.col(design.response) - design.predict(fit.coefficients)
-    rows = design.usable(df).select(
-        *design.columns(), residual.alias("_residual"), row_seed(key, seed, "bootstrap").alias("_seed")
-    )
+    residual = (F.col(design.response) - design.predict(fit.coefficients)).alias("_residual")
+    own_seed = row_seed(key, seed, "bootstrap").alias("_seed")
+    rows = design.usable(df).select(*design.columns(), residual, own_seed)
     size = len(design.terms) + 1
     upper = np.triu_indices(size)
     copies = _poisson_quantiles()

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.functions.keys import key_hash
+from stratafit.local import TooManyRows, fetch
 from stratafit.operators.blocks import reduce_blocks
 from stratafit.operators.joins import attach
 from stratafit.operators.layout import working_set
 from stratafit.session import checkpoint
-from stratafit.sources.local import TooManyRows, fetch
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +91,7 @@ def _level_totals() -> list[Column]:
 
 @dataclass(frozen=True)
 class _System:
-    """``pairs`` has, for each pair of levels, ``n`` rows whose responses exceed the mean by ``excess``."""
+    """Each of the ``pairs`` of levels has ``n`` rows and a summed ``excess`` over the mean."""
 
     pairs: DataFrame
     first: list[str]

@@ -51,8 +51,8 @@ def gradient_descent(
     early if a step changes less than ``tolerance``.
     """
     problem = moments.problem(scaling=moments if standardised else None)
-    pull = problem.pull(moments.mean_only())
-    return follow_gradient(moments, pull, problem.xx.dot, steps, step_size, downhill_only, tolerance)
+    pull, times_xx = problem.pull(moments.mean_only()), problem.xx.dot
+    return follow_gradient(moments, pull, times_xx, steps, step_size, downhill_only, tolerance)
 
 
 def follow_gradient(

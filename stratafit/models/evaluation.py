@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.sources.local import fetch, local_table
+from stratafit.local import fetch, local_table
 
 # Probabilities closer than one part in this many count as tied in the area under the ROC curve.
 ROC_STEPS = 100_000

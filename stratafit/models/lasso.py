@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 
@@ -42,8 +43,7 @@ class CrossValidation:
     refit: LassoFit
 
 
-@dataclass(frozen=True)
-class Interval:
+class Interval(NamedTuple):
     """A predictor's coefficient on the original scale, with the penalty's shrinkage undone."""
 
     position: int
@@ -72,7 +72,9 @@ def fit_lasso(moments: Moments, penalty: Penalty) -> LassoFit | None:
     return next(iter(fit_path(moments, [penalty])), None)
 
 
-def cross_validate(folds: Sequence[Moments], penalties: Sequence[Penalty]) -> CrossValidation | None:
+def cross_validate(
+    folds: Sequence[Moments], penalties: Sequence[Penalty]
+) -> CrossValidation | None:
     """Predict each fold from the others; None with fewer than two folds that have rows.
 
     Every training set is standardised by its own moments. A tie goes to the stronger penalty.
@@ -80,10 +82,10 @@ def cross_validate(folds: Sequence[Moments], penalties: Sequence[Penalty]) -> Cr
     folds = [fold for fold in folds if fold.n]
     if len(folds) < 2:
         return None
-    squared_errors = sum(
-        test.n * np.array([test.mean_squared_error(f.coefficients) for f in fit_path(train, penalties)])
-        for test, train in zip(folds, complements(folds))
-    )
+    squared_errors = np.zeros(len(penalties))
+    for test, train in zip(folds, complements(folds)):
+        fits = fit_path(train, penalties)
+        squared_errors += [test.n * test.mean_squared_error(fit.coefficients) for fit in fits]
     everything = pooled(folds)
     rmse = np.sqrt(squared_errors / everything.n).tolist()
     chosen = min(range(len(penalties)), key=lambda k: (rmse[k], -penalties[k].strength))
@@ -110,8 +112,9 @@ def debiased_intervals(
         # A light penalty trades a slightly wider interval for much less bias.
         direction = _unexplained_part(problem.xx, j, Penalty(chance_level / 8))
         overlap = direction @ problem.xx[j]
+        spread = math.sqrt(direction @ problem.xx @ direction / n)
         estimate = (slopes[j] + direction @ pull / overlap) * moments.scale[j]
-        error = noise * math.sqrt(direction @ problem.xx @ direction / n) / overlap * moments.scale[j]
+        error = noise * spread / overlap * moments.scale[j]
         bounds = estimate - reach * error, estimate + reach * error
         intervals.append(Interval(j, estimate, error, bounds))
     return intervals

@@ -1,20 +1,19 @@
-"""Ordinary least squares from moments: one fit, a fit per group, and fits across periods."""
+"""Ordinary least squares from moments: one fit with its errors, or a fit for each group."""
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stratafit.local import local_table
 from stratafit.models.design import Design
-from stratafit.models.moments import Moments, cell_moments, complements, pool_cells
+from stratafit.models.moments import Moments, cell_moments, pool_cells
 from stratafit.models.quadratic import RANK_TOLERANCE, NoUniqueFit, invert
-from stratafit.sources.local import local_table
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +81,14 @@ def unique_fit(moments: Moments, skip_constants: bool = False) -> LeastSquaresFi
         return None
 
 
+def estimates_or_nulls(moments: Moments) -> list[float | None]:
+    """The coefficients of one fit among many, where a deficient design is nothing unusual."""
+    try:
+        return solve(moments).coefficients.tolist()
+    except NoUniqueFit:
+        return [None] * len(moments.mean)
+
+
 def shortest_solution(moments: Moments) -> np.ndarray:
     """One set of least-squares coefficients for any design. Its fitted values are always unique."""
     problem = moments.standardised_problem()
@@ -126,41 +133,10 @@ def fit_by_group(df: DataFrame, design: Design, by: Sequence[str]) -> DataFrame:
             cells.select(list(by))
             .take([0] * len(terms))
             .append_column("term", pa.array(terms))
-            .append_column("estimate", pa.array(_estimates(moments), pa.float64()))
+            .append_column("estimate", pa.array(estimates_or_nulls(moments), pa.float64()))
             .append_column("n_used", pa.array([moments.n] * len(terms)))
         )
 
     added = StructType.fromDDL("term string, estimate double, n_used bigint")
     schema = StructType(df.select(*by).schema.fields + added.fields)
     return cell_moments(df, design, by).groupBy(*by).applyInArrow(fit, schema)
-
-
-def expanding_fits(
-    spark: SparkSession, design: Design, periods: Mapping[int, Moments]
-) -> DataFrame:
-    """For each ``period`` in order, the fit on it and all earlier ones, as in ``fit_by_group``."""
-    rows = [
-        (period, term, estimate, moments.n)
-        for period, moments in zip(periods, accumulate(periods.values()))
-        for term, estimate in zip(design.terms, _estimates(moments))
-    ]
-    return local_table(spark, "period int, term string, estimate double, n_used bigint", rows)
-
-
-def leave_one_period_out(spark: SparkSession, periods: Mapping[int, Moments]) -> DataFrame:
-    """The error in each ``period`` of a fit on all others, and that of their mean response."""
-    rows = []
-    for (period, test), train in zip(periods.items(), complements(list(periods.values()))):
-        estimates = _estimates(train)
-        error = None if None in estimates else test.rmse(np.array(estimates))
-        baseline = test.rmse(train.mean_only()) if train.n else None
-        rows.append((period, train.n, test.n, error, baseline))
-    schema = "period int, n_train bigint, n_test bigint, test_rmse double, baseline_rmse double"
-    return local_table(spark, schema, rows)
-
-
-def _estimates(moments: Moments) -> list[float | None]:
-    try:
-        return solve(moments).coefficients.tolist()
-    except NoUniqueFit:
-        return [None] * len(moments.mean)

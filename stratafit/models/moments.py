@@ -5,9 +5,9 @@ Unlike raw sums they lose no digits to large means, and a constant column has a
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.models.design import Design, Factor, VectorDesign
+from stratafit.models.design import Design, Factor, Numeric, VectorDesign
 from stratafit.models.quadratic import Quadratic
 from stratafit.operators.blocks import reduce_blocks
-from stratafit.sources.local import fetch
 
 # A matrix for this many predictors takes 200 MB. Wider tables are fitted by ``very_wide``.
 MAX_WIDTH = 5000
-MAX_LOCAL_CELLS = 200_000
+MAX_LOCAL_CELLS = 10_000
 
 
 @dataclass(frozen=True)
@@ -108,7 +107,7 @@ class Moments(ColumnMoments):
         return ColumnMoments(self.n, self.mean, self.squares[None])
 
     def problem(self, scaling: ColumnMoments | None = None) -> Quadratic:
-        """Least squares on an intercept and the predictors, standardised by ``scaling`` if given."""
+        """Least squares on an intercept and the predictors, standardised by any ``scaling``."""
         shift, scale = np.zeros_like(self.mean), np.ones_like(self.mean)
         if scaling is not None:
             shift[:-1], scale[:-1] = scaling.mean[:-1], scaling.scale
@@ -138,15 +137,19 @@ def pooled(parts: Sequence[Moments]) -> Moments:
     return sum(parts[1:], parts[0])
 
 
-def complements(parts: Sequence[Moments]) -> list[Moments]:
-    """For each part, all the other parts pooled. Nothing is subtracted, so zeros stay exact."""
+def surroundings(parts: Sequence[Moments]) -> list[tuple[Moments, Moments]]:
+    """For each part, the pooled parts before it and the pooled parts after it."""
     if not parts:
         return []
-    before, after = [Moments.empty(len(parts[0].mean))], [Moments.empty(len(parts[0].mean))]
-    for from_front, from_back in zip(parts[:-1], reversed(parts)):
-        before.append(before[-1] + from_front)
-        after.append(after[-1] + from_back)
-    return [a + b for a, b in zip(before, reversed(after))]
+    nothing = Moments.empty(len(parts[0].mean))
+    before = accumulate(parts[:-1], initial=nothing)
+    after = list(accumulate(reversed(parts[1:]), initial=nothing))
+    return list(zip(before, reversed(after)))
+
+
+def complements(parts: Sequence[Moments]) -> list[Moments]:
+    """For each part, all the other parts pooled. Nothing is subtracted, so zeros stay exact."""
+    return [before + after for before, after in surroundings(parts)]
 
 
 def cell_moments(df: DataFrame, design: Design, by: Sequence[str] = ()) -> DataFrame:
@@ -182,7 +185,7 @@ def pool_cells(cells: Iterable[dict], design: Design) -> Moments:
     return total
 
 
-def _indicators(predictor: object, cell: dict) -> list[float]:
+def _indicators(predictor: Numeric | Factor, cell: dict) -> list[float]:
     if not isinstance(predictor, Factor):
         return [0.0]
     return [float(cell[predictor.column] == level) for level in predictor.levels[1:]]
@@ -201,14 +204,6 @@ def design_moments(df: DataFrame, design: Design) -> Moments:
     return merge_cells(cell_moments(df, design), design)
 
 
-def moments_by_period(cells: DataFrame, design: Design, period: str) -> dict[object, Moments]:
-    """Pool ``cell_moments`` by a non-null column with few values, such as the year, in order."""
-    groups = defaultdict(list)
-    for cell in fetch(cells, MAX_LOCAL_CELLS).to_pylist():
-        groups[cell[period]].append(cell)
-    return {key: pool_cells(groups[key], design) for key in sorted(groups)}
-
-
 def column_moments(df: DataFrame, design: VectorDesign) -> ColumnMoments:
     """Means and spreads of the usable rows. Memory is linear in the width."""
     rows = design.usable(df).select(design.features, design.response)

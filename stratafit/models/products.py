@@ -17,7 +17,7 @@ RESPONSE = "y"
 
 
 def crossproduct(df: DataFrame, design: Design) -> DataFrame:
-    """X'X and X'y: the ``product_sum`` of each ``row_term`` with each ``col_term``, or with ``y``."""
+    """X'X and X'y: the ``product_sum`` of each ``row_term`` and ``col_term``, ``y`` included."""
     names = [*design.terms, RESPONSE]
     matrix = design.usable(df).select(*design.columns(), F.col(design.response).cast("double"))
     # Both halves of the symmetric part name the same sum, which Spark computes once.
@@ -66,7 +66,7 @@ def vector_crossproduct(df: DataFrame, design: VectorDesign) -> DataFrame:
 
 
 def gradient(df: DataFrame, design: Design, coefficients: Sequence[float]) -> DataFrame:
-    """Each ``term``'s ``gradient`` X'(Xb - y), with ``n_used``, ``rss`` and ``rmse``, in one scan."""
+    """Each ``term``'s ``gradient`` X'(Xb - y) with ``n_used``, ``rss`` and ``rmse``."""
     error = design.predict(coefficients) - F.col(design.response)
     rows = design.usable(df).select(*design.columns(), error.alias("_error"))
     by_term = [

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.sources.local import local_table
+from stratafit.local import local_table
 
 log = logging.getLogger(__name__)
 

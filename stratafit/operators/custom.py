@@ -11,9 +11,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stratafit.local import arrow_schema, as_arrow
 from stratafit.operators.blocks import as_matrix, as_vectors
 from stratafit.operators.summaries import count_by
 
@@ -51,7 +51,7 @@ def map_blocks(
     vectors: str,
     width: int,
     function: Callable[[np.ndarray, Columns], Columns],
-    schema: str | StructType,
+    schema: str,
 ) -> DataFrame:
     """Apply ``function(matrix, others)`` to blocks of rows; it returns the columns of ``schema``.
 
@@ -59,8 +59,7 @@ def map_blocks(
     result may have any number of rows, and a matrix in it becomes an array column. A block is an
     Arrow batch, not a partition: its size is bounded and its borders are arbitrary.
     """
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    result_schema = to_arrow_schema(struct)
+    result_schema = arrow_schema(schema)
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
@@ -70,7 +69,7 @@ def map_blocks(
             columns = [as_vectors(c) if getattr(c, "ndim", 1) == 2 else c for c in columns]
             yield pa.record_batch(columns, schema=result_schema)
 
-    return df.mapInArrow(apply, struct)
+    return df.mapInArrow(apply, schema)
 
 
 def reduce_groups(
@@ -129,8 +128,7 @@ def apply_groups(
     """
     by = list(by)
     values = [name for name in df.columns if name not in by]
-    result = StructType.fromDDL(schema)
-    result_schema = to_arrow_schema(result)
+    result, result_schema = StructType.fromDDL(schema), arrow_schema(schema)
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
@@ -143,10 +141,9 @@ def apply_groups(
                 for row in function({name: c[span] for name, c in columns.items()}, counts[span]):
                     owners.append(owner)
                     rows.append(row)
-            if rows:
-                keys = batch.select(by).take(owners)
-                results = pa.record_batch(list(zip(*rows)), schema=result_schema)
-                yield pa.record_batch(keys.columns + results.columns, by + result_schema.names)
+            keys = batch.select(by).take(pa.array(owners, pa.int64()))
+            columns = keys.columns + as_arrow(rows, result_schema).columns
+            yield from pa.table(columns, by + result_schema.names).to_batches()
 
     return (
         count_by(df, df.columns, "_count")

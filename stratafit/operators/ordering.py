@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratafit.local import local_table
 from stratafit.operators.layout import partitions_for
 from stratafit.session import checkpoint
-from stratafit.sources.local import local_table
 
 # File names carry a five-digit partition number; with more, they would not sort in order.
 MAX_SORTED_PARTITIONS = 100_000

@@ -46,7 +46,7 @@ class Histogram:
         return self.quantile(0.5)
 
     def quantile(self, probability: float) -> Column:
-        """The value at position ``probability * (n_valid - 1)``, interpolated between neighbours."""
+        """The value at position ``probability * (n_valid - 1)``, linearly interpolated."""
         if not 0.0 <= probability <= 1.0:
             raise ValueError(f"probability must lie between 0 and 1, not {probability}")
         # Positions are held as whole multiples of 1/parts, which is exact for any row count.

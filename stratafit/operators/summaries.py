@@ -13,13 +13,13 @@ def count_by(df: DataFrame, by: Sequence[str], name: str = "n_rows") -> DataFram
 
 def mean_by(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """``n_valid``, ``total`` and ``mean`` of the non-null values of each group that has any."""
-    known = df.where(F.isnotnull(value))
-    return merge_means(known.select(*by, F.lit(1).alias("n_valid"), F.col(value).alias("total")), by)
+    single_rows = F.lit(1).alias("n_valid"), F.col(value).alias("total")
+    return merge_means(df.where(F.isnotnull(value)).select(*by, *single_rows), by)
 
 
 def merge_means(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Combine the ``mean_by`` rows of separate inputs into those of the inputs together."""
-    merged = parts.groupBy(*by).agg(F.sum("n_valid").alias("n_valid"), F.sum("total").alias("total"))
+    merged = parts.groupBy(*by).agg(*(F.sum(name).alias(name) for name in ("n_valid", "total")))
     return merged.withColumn("mean", F.col("total") / F.col("n_valid"))
 
 
@@ -33,7 +33,8 @@ def values_by(df: DataFrame, by: Sequence[str], value: str, name: str = "values"
     counts = count_by(df.where(F.isnotnull(value)), [*by, value], "_count")
     runs = F.sort_array(F.collect_list(F.struct(value, "_count")))
     repeated = F.transform(runs, lambda run: F.array_repeat(run[value], run["_count"].cast("int")))
-    return counts.groupBy(*by).agg(F.sum("_count").alias("n_valid"), F.flatten(repeated).alias(name))
+    n_valid = F.sum("_count").alias("n_valid")
+    return counts.groupBy(*by).agg(n_valid, F.flatten(repeated).alias(name))
 
 
 def frequency_tables(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -77,7 +77,9 @@ def score_flights(
     return scored.select("flight_id", "predicted", "residual")
 
 
-def seeded_random_columns(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def seeded_random_columns(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A uniform draw ``u`` and a normal draw ``z`` for each flight, the same in every run."""
     return read_table(spark, data_dir, "flights").select(
         "flight_id", uniform("flight_id", seed).alias("u"), normal("flight_id", seed).alias("z")

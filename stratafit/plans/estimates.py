@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.airline import ROUTE, STRATUM
+from stratafit.local import local_table
 from stratafit.operators.selection import element_percentiles
 from stratafit.operators.sketches import approx_distinct, approx_median, frequent_keys
 from stratafit.plans.tables import WIDE_DESIGN, read_table
-from stratafit.sources.local import local_table
 
 SCREENING_PERCENTS = (1, 25, 50, 75, 99)
 

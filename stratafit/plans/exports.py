@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.airline import FLIGHT, ROUTE
+from stratafit.local import Subset, local_table
 from stratafit.operators.layout import Partitioned
 from stratafit.operators.ordering import sort_rows, with_positions
 from stratafit.operators.records import format_records, records
 from stratafit.plans.tables import read_table
 from stratafit.session import scratch_folder
 from stratafit.sources.exports import read_by_key, write_by_key, write_lines
-from stratafit.sources.local import Subset, local_table
 from stratafit.sources.outputs import job_signature, write_once
 from stratafit.sources.text import read_lines
 
@@ -51,11 +51,12 @@ def save_departures(lines: DataFrame, text: str, target: str, one_file: bool = F
 
 def save_by_origin(lines: DataFrame, target: str, one_file: bool = True) -> None:
     """Save every record in the folder of its origin. ``one_file=False`` lets hubs have several."""
+    found, origin = records(lines, FLIGHT), FLIGHT.text("origin")
     write_once(
         lines.sparkSession,
         target,
         job_signature(lines, "by origin", one_file=one_file),
-        lambda folder: write_by_key(records(lines, FLIGHT), FLIGHT.text("origin"), folder, one_file),
+        lambda folder: write_by_key(found, origin, folder, one_file),
     )
 
 
@@ -125,7 +126,7 @@ def export_flights_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalance_flight_lines(
     spark: SparkSession, data_dir: str, n_partitions: int = N_PARTITIONS
 ) -> DataFrame:
-    """Spread the lines of the uneven yearly files evenly, and report how many each partition got."""
+    """Spread the lines of the uneven yearly files evenly, and report each partition's share."""
     with Partitioned(read_table(spark, data_dir, "flight_lines"), n_partitions) as spread:
         sizes = dict(spread.sizes().collect())
     total = sum(sizes.values())

@@ -4,7 +4,8 @@ from stratafit.airline import FIELDS
 from stratafit.plans.tables_sql import RECORDS
 
 _FIELDS_AS_TEXT = ", ".join(
-    rf"coalesce(regexp_replace(CAST({name} AS VARCHAR), '[,\r\n]', ' ', 'g'), 'NA')" for name in FIELDS
+    rf"coalesce(regexp_replace(CAST({name} AS VARCHAR), '[,\r\n]', ' ', 'g'), 'NA')"
+    for name in FIELDS
 )
 
 EXPORT_SFO_SUBSET = f"SELECT line FROM {RECORDS} WHERE contains(origin, 'SFO')"

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.airline import DELAY_DESIGN, FLIGHT, STRATUM, screened_flights
-from stratafit.models.least_squares import expanding_fits
-from stratafit.models.moments import cell_moments, moments_by_period
+from stratafit.local import local_table
+from stratafit.models.moments import cell_moments
+from stratafit.models.periods import expanding_fits
 from stratafit.operators.joins import without_keys
 from stratafit.operators.records import records
 from stratafit.operators.summaries import mean_by, merge_means
 from stratafit.plans.summaries import DELAY_TOTALS
 from stratafit.plans.tables import read_table
 from stratafit.session import scratch_folder
-from stratafit.sources.local import local_table
 from stratafit.sources.snapshots import SnapshotTable
 
+_FILES = "file_name string"
+
 
 class StratumSummary:
     """Mean arrival delay per stratum, stored together with the names of the files merged so far."""
@@ -24,30 +26,24 @@ class StratumSummary:
 
     def create(self, flights: DataFrame) -> None:
         """Summarise the archive, unless the folder holds a summary already."""
-        if self.table.version() < 0:
-            no_files = local_table(self.table.spark, "file_name string")
+        if not self.table.exists():
+            no_files = local_table(self.table.spark, _FILES)
             self.table.commit(mean_by(flights, STRATUM, "arr_delay"), files=no_files)
 
     def merge(self, delivery: DataFrame) -> None:
         """Add the raw lines of every ``file_name`` that has not been merged before."""
-        merged_files = self._stored("files")
+        merged_files = self.table.read("files", _FILES)
         lines = without_keys(delivery, merged_files, ["file_name"])
         if lines.isEmpty():
             return
         added = mean_by(records(lines, FLIGHT, typed=[*STRATUM, "arr_delay"]), STRATUM, "arr_delay")
         self.table.commit(
-            merge_means(self._stored("rows").unionByName(added), STRATUM),
+            merge_means(self.table.read().unionByName(added), STRATUM),
             files=merged_files.union(lines.select("file_name")).distinct(),
         )
 
     def read(self) -> DataFrame:
-        return self._stored("rows").withColumnsRenamed(DELAY_TOTALS)
-
-    def _stored(self, part: str) -> DataFrame:
-        stored = self.table.read(part)
-        if stored is None:
-            raise FileNotFoundError(f"no summary has been created in {self.table.root}")
-        return stored
+        return self.table.read().withColumnsRenamed(DELAY_TOTALS)
 
 
 class YearlyStatistics:
@@ -64,14 +60,12 @@ class YearlyStatistics:
 
     def fits(self) -> DataFrame:
         """For each stored ``through_year``, the regression on it and all earlier years."""
-        cells = self.table.read()
-        years = {} if cells is None else moments_by_period(cells, DELAY_DESIGN, "flight_year")
-        fits = expanding_fits(self.table.spark, DELAY_DESIGN, years)
-        return fits.withColumnRenamed("period", "through_year")
+        fits = expanding_fits(self.table.read(), DELAY_DESIGN, "flight_year")
+        return fits.withColumnRenamed("flight_year", "through_year")
 
 
 def merge_stratum_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the summary of the typed flights, merge the raw files into it, and return the result."""
+    """Store the summary of the typed flights, merge the raw files into it and return it."""
     summary = StratumSummary(spark, scratch_folder(spark, "stratum-summary"))
     summary.create(read_table(spark, data_dir, "flights"))
     summary.merge(read_table(spark, data_dir, "flight_lines"))

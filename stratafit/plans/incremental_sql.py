@@ -19,5 +19,6 @@ so_far AS (
     SELECT through_year, kept.* FROM (SELECT DISTINCT flight_year AS through_year FROM kept)
     JOIN kept ON flight_year <= through_year
 )
-SELECT grp AS through_year, term, estimate, n_used FROM {delay_coefficients("so_far", "through_year")}
+SELECT grp AS through_year, term, estimate, n_used
+FROM {delay_coefficients("so_far", "through_year")}
 """

@@ -5,14 +5,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.airline import FIELDS, FLIGHT, ROUTE, STRATUM, delay_rules
+from stratafit.airline import FIELDS, FLIGHT, REGRESSION_FIELDS, ROUTE, STRATUM, delay_rules
 from stratafit.functions.delimited import to_text
 from stratafit.functions.keys import key_label
+from stratafit.local import local_table
 from stratafit.operators import records as lines
 from stratafit.operators.screening import funnel
 from stratafit.operators.summaries import frequency_tables, missing_by
 from stratafit.plans.tables import read_table
-from stratafit.sources.local import local_table
 
 Month = tuple[int, int]
 
@@ -33,7 +33,7 @@ INVALID_STRATUM = "0"
 
 
 def take_first_records(spark: SparkSession, data_dir: str, n_records: int = 2) -> DataFrame:
-    """The first records with their route, to try code on. Each task passes on only its first few."""
+    """The first records with their route, to try code on. No task passes on more than these."""
     found = lines.records(read_table(spark, data_dir, "flight_lines"), FLIGHT)
     first = found.select("line_id", "line").orderBy("line_id").limit(n_records)
     keyed = lines.with_fields(first, FLIGHT, literal=ROUTE)
@@ -65,8 +65,8 @@ def rejected_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the analyses use, typed, for every record. Unreadable values become null."""
-    found = lines.records(read_table(spark, data_dir, "flight_lines"), FLIGHT, typed=ANALYSIS_FIELDS)
-    return found.select("line_id", *ANALYSIS_FIELDS)
+    raw = read_table(spark, data_dir, "flight_lines")
+    return lines.records(raw, FLIGHT, typed=ANALYSIS_FIELDS).select("line_id", *ANALYSIS_FIELDS)
 
 
 def explode_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def explode_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw lines reach the delay regression, and at which rule the others drop out."""
     raw = read_table(spark, data_dir, "flight_lines")
-    typed = lines.with_fields(raw, FLIGHT, typed=["day_of_week", "arr_delay", "distance"])
+    typed = lines.with_fields(raw, FLIGHT, typed=REGRESSION_FIELDS)
     rules = {"header": ~FLIGHT.is_header(), "malformed": FLIGHT.has_all_fields(), **delay_rules()}
     return funnel(typed, rules, "n_lines")
 

@@ -26,7 +26,8 @@ FROM {_LINES} GROUP BY file_name
 """
 
 REJECTED_FLIGHT_LINES = f"""
-SELECT line_id, file_name, line, status AS reason FROM {_LINES} WHERE status NOT IN ('valid', 'header')
+SELECT line_id, file_name, line, status AS reason
+FROM {_LINES} WHERE status NOT IN ('valid', 'header')
 """
 
 PROJECT_FIELDS = f"""
@@ -87,7 +88,8 @@ KEY_FREQUENCIES = " UNION ALL ".join(
 
 MONTH_COVERAGE = """
 WITH months AS (
-    SELECT CAST(1987 + i // 12 AS INTEGER) AS flight_year, CAST(1 + i % 12 AS INTEGER) AS flight_month
+    SELECT CAST(1987 + i // 12 AS INTEGER) AS flight_year,
+           CAST(1 + i % 12 AS INTEGER) AS flight_month
     FROM range(264) AS t(i)
 )
 SELECT flight_year, flight_month, count(flight_id) AS n_flights, count(arr_delay) AS n_valid

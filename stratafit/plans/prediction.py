@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratafit import airline
 from stratafit.airline import LATE_DESIGN, ROUTE, WEEKDAY, with_late_label
+from stratafit.local import local_table
 from stratafit.models.additive import ESTIMATES_SCHEMA, AdditiveModel, fit_additive
 from stratafit.models.crossed import CrossedFit, fit_crossed_effects
 from stratafit.models.evaluation import classifier_quality, regression_quality
@@ -16,20 +17,31 @@ from stratafit.models.least_squares import covariance_table
 from stratafit.models.logistic import LogisticFit, fit_logistic
 from stratafit.models.quadratic import Penalty
 from stratafit.plans.tables import read_table
-from stratafit.sources.local import local_table
 
 LAST_TRAINING_YEAR = 2005
 # A forecast learns an effect only for values on more than this share of the training flights.
 MIN_VALUE_SHARE = 0.001
-# Ridge penalties on the summed loss. They expect effects of about 0.2 in log odds and 3 minutes.
-LATE_PRIOR = Penalty(25.0, mixing=0.0)
-DELAY_PRIOR = Penalty(100.0, mixing=0.0)
 
 SELECTION_FACTORS = ("carrier", "origin", "flight_month", "day_of_week")
 SELECTION_PENALTY = Penalty(0.001, mixing=0.99)
 EFFECTS_RIDGE = 10.0
 
 
+@dataclass(frozen=True)
+class Target:
+    """What a forecast predicts, into the column ``name``. ``outcome`` is null where unusable."""
+
+    name: str
+    outcome: Callable[[], Column]
+    logistic: bool
+    ridge: float
+
+
+# The ridges expect effects of about 0.2 in log odds and of about 3 minutes.
+LATE_DEPARTURE = Target("p_late", airline.late_label, logistic=True, ridge=25.0)
+ARRIVAL_DELAY = Target("predicted_delay", airline.plausible_delay, logistic=False, ridge=100.0)
+
+
 @dataclass(frozen=True)
 class Forecast:
     """A ``model`` of earlier years, its ``predictions`` for later flights and their ``quality``.
@@ -68,16 +80,27 @@ def predict_from_schedule(flights: DataFrame, model: AdditiveModel, name: str) -
     return model.score(flights.withColumns(factors), name).drop(*factors)
 
 
-def forecast_late_departures(flights: DataFrame, last_year: int = LAST_TRAINING_YEAR) -> Forecast:
-    """Learn the chance of a late departure, ``p_late``, from the flights through ``last_year``."""
-    label = airline.leaves_late().cast("double")
-    return _forecast(flights, last_year, label, "p_late", True, LATE_PRIOR, classifier_quality)
-
-
-def forecast_arrival_delays(flights: DataFrame, last_year: int = LAST_TRAINING_YEAR) -> Forecast:
-    """Learn ``predicted_delay`` from the plausible arrival delays through ``last_year``."""
-    delay = F.when(airline.has_plausible_delay(), F.col("arr_delay"))
-    return _forecast(flights, last_year, delay, "predicted_delay", False, DELAY_PRIOR, regression_quality)
+def forecast(flights: DataFrame, target: Target, last_year: int = LAST_TRAINING_YEAR) -> Forecast:
+    """Learn the target from the flights through ``last_year``, and predict it for later ones."""
+    factors, flights = schedule_factors(), flights.withColumn("outcome", target.outcome())
+    later = flights.where(F.col("flight_year") > last_year)
+    fit = fit_additive(
+        flights.where(F.col("flight_year") <= last_year).withColumns(factors),
+        list(factors),
+        "outcome",
+        target.logistic,
+        Penalty(target.ridge, mixing=0.0),
+        per_row=False,
+        min_share=MIN_VALUE_SHARE,
+    )
+    if fit is None:
+        model, baseline, scored = None, 0.0, later.limit(0).withColumn(target.name, F.lit(0.0))
+    else:
+        model, baseline = fit.model, fit.mean_response
+        scored = predict_from_schedule(later, model, target.name)
+    assess = classifier_quality if target.logistic else regression_quality
+    quality = partial(assess, scored, target.name, "outcome", baseline)
+    return Forecast(model, scored.select("flight_id", target.name), quality)
 
 
 def fit_route_aircraft_effects(flights: DataFrame, ridge: float = EFFECTS_RIDGE) -> CrossedFit:
@@ -87,7 +110,7 @@ def fit_route_aircraft_effects(flights: DataFrame, ridge: float = EFFECTS_RIDGE)
 
 
 def logistic_late_departure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log odds of leaving late by distance and weekday, from the raw lines; no rows without a fit."""
+    """Log odds of leaving late by distance and weekday, from the raw lines, if they exist."""
     fit = _late_fit_of_lines(spark, data_dir)
     estimates = zip(LATE_DESIGN.terms, fit.coefficients) if fit.converged else []
     rows = [(term, estimate, fit.n) for term, estimate in estimates]
@@ -97,8 +120,9 @@ def logistic_late_departure(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each iteration of that fit, which shows the terms that run away when it does not converge."""
     fit = _late_fit_of_lines(spark, data_dir)
-    history = fit.trace.table(spark, LATE_DESIGN.terms).withColumn("converged", F.lit(fit.converged))
-    return history.select("iteration", "term", "estimate", "abs_change", "converged")
+    converged = F.lit(fit.converged).alias("converged")
+    history = fit.trace.table(spark, LATE_DESIGN.terms)
+    return history.select("iteration", "term", "estimate", "abs_change", converged)
 
 
 def logistic_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,48 +153,24 @@ def route_aircraft_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_departure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flight after the training years, its chance of leaving late, from its schedule."""
-    return forecast_late_departures(read_table(spark, data_dir, "flights")).predictions
+    return forecast(read_table(spark, data_dir, "flights"), LATE_DEPARTURE).predictions
 
 
 def late_departure_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and area under the ROC curve of those chances."""
-    return forecast_late_departures(read_table(spark, data_dir, "flights")).quality()
+    return forecast(read_table(spark, data_dir, "flights"), LATE_DEPARTURE).quality()
 
 
 def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flight after the training years, its expected arrival delay, from its schedule."""
-    return forecast_arrival_delays(read_table(spark, data_dir, "flights")).predictions
+    return forecast(read_table(spark, data_dir, "flights"), ARRIVAL_DELAY).predictions
 
 
 def arrival_delay_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of those predictions, next to that of the training mean."""
-    return forecast_arrival_delays(read_table(spark, data_dir, "flights")).quality()
+    return forecast(read_table(spark, data_dir, "flights"), ARRIVAL_DELAY).quality()
 
 
 def _late_fit_of_lines(spark: SparkSession, data_dir: str) -> LogisticFit:
     kept = airline.screened_records(read_table(spark, data_dir, "flight_lines"), also=["dep_delay"])
     return fit_logistic(with_late_label(kept), LATE_DESIGN)
-
-
-def _forecast(
-    flights: DataFrame,
-    last_year: int,
-    outcome: Column,
-    name: str,
-    logistic: bool,
-    prior: Penalty,
-    assess: Callable[[DataFrame, str, str, float], DataFrame],
-) -> Forecast:
-    factors, flights = schedule_factors(), flights.withColumn("outcome", outcome)
-    earlier = flights.where(F.col("flight_year") <= last_year).withColumns(factors)
-    later = flights.where(F.col("flight_year") > last_year)
-    fit = fit_additive(
-        earlier, list(factors), "outcome", logistic, prior, per_row=False, min_share=MIN_VALUE_SHARE
-    )
-    if fit is None:
-        model, baseline, scored = None, 0.0, later.limit(0).withColumn(name, F.lit(0.0))
-    else:
-        model, baseline = fit.model, fit.mean_response
-        scored = predict_from_schedule(later, model, name)
-    quality = partial(assess, scored, name, "outcome", baseline)
-    return Forecast(model, scored.select("flight_id", name), quality)

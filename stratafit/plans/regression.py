@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from stratafit.airline import DELAY_DESIGN, STANDARD_DELAY_MODEL, screened_flights, screened_records
 from stratafit.functions.draws import DEFAULT_SEED
-from stratafit.models import least_squares, products
+from stratafit.local import local_table
+from stratafit.models import least_squares, periods, products
 from stratafit.models.bootstrap import bootstrap
 from stratafit.models.descent import coordinate_descent, gradient_descent
 from stratafit.models.design import Design, Numeric
-from stratafit.models.moments import Moments, cell_moments, design_moments, moments_by_period
+from stratafit.models.moments import Moments, cell_moments, design_moments
 from stratafit.plans.enrichment import MODEL_COLUMNS, with_log_departures
 from stratafit.plans.tables import read_table
-from stratafit.sources.local import local_table
 from stratafit.sources.text import even_scanning, read_lines
 
 TERMS = DELAY_DESIGN.terms
@@ -64,10 +64,8 @@ def ols_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_leave_year_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a fit on all other years predicts each year. One scan serves every fold."""
-    dated = _screened(spark, data_dir).where(F.isnotnull("flight_year"))
-    cells = cell_moments(dated, DELAY_DESIGN, ["flight_year"])
-    years = moments_by_period(cells, DELAY_DESIGN, "flight_year")
-    return least_squares.leave_one_period_out(spark, years).withColumnRenamed("period", "flight_year")
+    cells = cell_moments(_screened(spark, data_dir), DELAY_DESIGN, ["flight_year"])
+    return periods.leave_one_out(cells, DELAY_DESIGN, "flight_year")
 
 
 def ols_coordinate_descent(
@@ -124,4 +122,5 @@ def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _moments_of_lines(spark: SparkSession, data_dir: str) -> Moments:
-    return design_moments(screened_records(read_table(spark, data_dir, "flight_lines")), DELAY_DESIGN)
+    lines = read_table(spark, data_dir, "flight_lines")
+    return design_moments(screened_records(lines), DELAY_DESIGN)

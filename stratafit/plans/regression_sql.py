@@ -64,12 +64,16 @@ GROUP BY flight_year
 """
 
 FLIGHT_CROSSPRODUCT = f"""
-WITH pairs AS (SELECT row_term, unnest({TERMS} || ['y']) AS col_term FROM unnest({TERMS}) t(row_term)),
+WITH pairs AS (
+    SELECT row_term, unnest({TERMS} || ['y']) AS col_term FROM unnest({TERMS}) t(row_term)
+),
 by_row AS (
     SELECT unnest({TERMS}) AS row_term, unnest({TERM_VALUES}) AS a, {TERM_VALUES} || [y] AS others
     FROM {SCREENED_FLIGHTS}
 ),
-products AS (SELECT row_term, unnest({TERMS} || ['y']) AS col_term, a * unnest(others) AS p FROM by_row)
+products AS (
+    SELECT row_term, unnest({TERMS} || ['y']) AS col_term, a * unnest(others) AS p FROM by_row
+)
 SELECT row_term, col_term, coalesce(fsum(p), 0) AS product_sum
 FROM pairs LEFT JOIN products USING (row_term, col_term) GROUP BY 1, 2
 """

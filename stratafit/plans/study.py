@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.airline import DELAY_DESIGN, FLIGHT, STRATUM, screened_flights
+from stratafit.airline import DELAY_DESIGN, FLIGHT, REGRESSION_FIELDS, STRATUM, screened_flights
+from stratafit.local import local_table
 from stratafit.models.least_squares import shortest_solution, unique_fit
 from stratafit.models.moments import design_moments
 from stratafit.operators.records import WRONG_WIDTH, with_fields
 from stratafit.plans.summaries import summarise_strata
-from stratafit.sources.local import local_table
 from stratafit.sources.outputs import job_signature, write_once
 from stratafit.sources.text import even_scanning, read_lines
 
@@ -55,7 +55,7 @@ def run_delay_study(spark: SparkSession, source: str, output: str) -> DataFrame:
 def _parse(raw: DataFrame) -> DataFrame:
     status = F.when(FLIGHT.has_all_fields(), RECORD).otherwise(WRONG_WIDTH)
     lines = raw.where(~FLIGHT.is_header()).withColumn("status", status)
-    return with_fields(lines, FLIGHT, literal=STRATUM, typed=["day_of_week", "arr_delay", "distance"])
+    return with_fields(lines, FLIGHT, literal=STRATUM, typed=REGRESSION_FIELDS)
 
 
 def _fit(kept: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ _QUANTILES = ", ".join(
 )
 
 ROUTE_COUNTS = f"""
-SELECT origin, dest, origin || '-' || dest AS route, count(*) AS n_flights FROM {RECORDS} GROUP BY 1, 2
+SELECT origin, dest, origin || '-' || dest AS route, count(*) AS n_flights
+FROM {RECORDS} GROUP BY 1, 2
 """
 
 BUSIEST_ROUTE = f"""

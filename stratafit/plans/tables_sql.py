@@ -77,7 +77,7 @@ def weekday_lines(kept: str, group: str = "0") -> str:
 
 
 def delay_coefficients(kept: str, group: str = "0") -> str:
-    """``weekday_lines`` by term. ``leverage`` is the term's diagonal entry in the inverse of X'X."""
+    """``weekday_lines`` by term. ``leverage`` is the diagonal of the inverse of X'X."""
     return f"""(
         WITH lines AS {weekday_lines(kept, group)},
         fits AS (
@@ -96,7 +96,8 @@ def delay_coefficients(kept: str, group: str = "0") -> str:
                               + pow(own.mean_x - monday.mean_x, 2) / t.spread END AS leverage
         FROM terms t
         LEFT JOIN lines monday ON monday.grp IS NOT DISTINCT FROM t.grp AND monday.day_of_week = 1
-        LEFT JOIN lines own ON own.grp IS NOT DISTINCT FROM t.grp AND 'day' || own.day_of_week = term
+        LEFT JOIN lines own
+               ON own.grp IS NOT DISTINCT FROM t.grp AND 'day' || own.day_of_week = term
     )"""
 
 

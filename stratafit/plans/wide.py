@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.functions.draws import DEFAULT_SEED
+from stratafit.local import local_table
 from stratafit.models import lasso, least_squares, very_wide
 from stratafit.models.descent import coordinate_descent, gradient_descent
 from stratafit.models.moments import Moments, column_moments, subset_moments, vector_moments
@@ -20,7 +21,6 @@ from stratafit.models.stochastic import fit_sgd
 from stratafit.models.trace import Trace
 from stratafit.operators.selection import element_medians
 from stratafit.plans.tables import WIDE_DESIGN, read_table
-from stratafit.sources.local import local_table
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def predictor_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row with its predictors centred, and centred and scaled. The response stays as it is."""
+    """Every row with its predictors centred, and also scaled. The response stays as it is."""
     return standardise(_observations(spark, data_dir), WIDE_DESIGN).rows
 
 
@@ -81,7 +81,7 @@ def gradient_descent_downhill(
 def gradient_descent_by_passes(
     spark: SparkSession, data_dir: str, step_size: float = 0.4, steps: int = 10
 ) -> DataFrame:
-    """The same steps by passes over the rows, as a table of many thousand predictors needs them."""
+    """The same steps by passes over the rows, the way for many thousand predictors."""
     rows = _observations(spark, data_dir)
     trace = very_wide.gradient_descent_by_passes(rows, WIDE_DESIGN, steps, step_size, True)
     return _step_table(spark, trace)
@@ -135,7 +135,7 @@ def lasso_by_column_blocks(
     sweeps: int = 6,
     block_width: int = 50,
 ) -> DataFrame:
-    """The same sweeps by passes over the rows, as a table of many thousand predictors needs them."""
+    """The same sweeps by passes over the rows, the way for many thousand predictors."""
     rows, settings = _observations(spark, data_dir), Penalty(penalty, mixing)
     trace = very_wide.coordinate_descent_by_blocks(rows, WIDE_DESIGN, sweeps, settings, block_width)
     return _sweep_table(spark, trace)
@@ -153,7 +153,7 @@ def lasso_converged(
 
 
 def lasso_residuals(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
-    """Each row's prediction and residual under the sparse model, to find the rows that it misses."""
+    """Each row's prediction and residual under the sparse model, to see where it misses."""
     rows = WIDE_DESIGN.usable(_observations(spark, data_dir))
     fit = lasso.fit_lasso(vector_moments(rows, WIDE_DESIGN), Penalty(penalty, MIXING))
     scored = WIDE_DESIGN.score(rows, fit.coefficients if fit else [0.0] * len(TERMS))
@@ -202,9 +202,10 @@ def lasso_uncertainty(
     """
     moments = _moments(spark, data_dir)
     fit = lasso.fit_lasso(moments, Penalty(penalty, MIXING))
+    intervals = lasso.debiased_intervals(moments, fit.selected, confidence) if fit else []
     rows = [
-        (TERMS[1:][i.position], fit.coefficients[1:][i.position], i.estimate, i.std_error, *i.bounds)
-        for i in (lasso.debiased_intervals(moments, fit.selected, confidence) if fit else [])
+        (TERMS[1 + j], fit.coefficients[1 + j], estimate, std_error, *bounds)
+        for j, estimate, std_error, bounds in intervals
     ]
     schema = """
         term string, lasso_estimate double, estimate double, std_error double,
@@ -227,5 +228,5 @@ def _step_table(spark: SparkSession, trace: Trace) -> DataFrame:
 
 
 def _sweep_table(spark: SparkSession, trace: Trace) -> DataFrame:
-    history = trace.table(spark, TERMS[1:]).withColumnsRenamed({"iteration": "sweep", "position": "j"})
-    return history.select("sweep", "j", "estimate", "abs_change")
+    sweep, j = F.col("iteration").alias("sweep"), F.col("position").alias("j")
+    return trace.table(spark, TERMS[1:]).select(sweep, j, "estimate", "abs_change")

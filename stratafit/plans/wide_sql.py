@@ -13,7 +13,9 @@ SELECT j, count(*) AS n_used, fsum(x) AS sum_x, favg(x) AS mean_x, fsum(x * x) A
 FROM {_ELEMENTS} GROUP BY j
 """
 
-PREDICTOR_MEDIANS = f"SELECT j, count(*) AS n_used, median(x) AS median_x FROM {_ELEMENTS} GROUP BY j"
+PREDICTOR_MEDIANS = f"""
+SELECT j, count(*) AS n_used, median(x) AS median_x FROM {_ELEMENTS} GROUP BY j
+"""
 
 STANDARDIZE_PREDICTORS = f"""
 SELECT obs_id, response,
@@ -31,7 +33,9 @@ WITH matrix_columns AS (
     )
     GROUP BY k
 ),
-pairs AS (SELECT CAST(n // 101 AS INTEGER) AS i, CAST(n % 101 AS INTEGER) AS j FROM range(10201) t(n))
+pairs AS (
+    SELECT CAST(n // 101 AS INTEGER) AS i, CAST(n % 101 AS INTEGER) AS j FROM range(10201) t(n)
+)
 SELECT i, j, coalesce(list_dot_product(a.entries, b.entries), 0) AS product_sum
 FROM pairs LEFT JOIN matrix_columns a ON a.k = i LEFT JOIN matrix_columns b ON b.k = j
 """

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from stratafit.functions.delimited import MISSING
 from stratafit.functions.keys import from_folder_name, to_folder_name
+from stratafit.local import local_table
 from stratafit.operators.joins import attach
 from stratafit.operators.layout import even_rebalancing, partitions_for
 from stratafit.session import session_defaults
-from stratafit.sources.local import local_table
 from stratafit.sources.outputs import staging_folder
 from stratafit.sources.task_files import Tree, for_each_name, writable_tree
 

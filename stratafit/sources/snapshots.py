@@ -34,11 +34,14 @@ class SnapshotTable:
         matches = map(_VERSION.fullmatch, Location(self.spark, self.root).names())
         return max((int(match[1]) for match in matches if match), default=-1)
 
-    def read(self, part: str = "rows", schema: str | None = None) -> DataFrame | None:
-        """A part of the current version, or None before the first commit."""
+    def exists(self) -> bool:
+        return self.version() >= 0
+
+    def read(self, part: str = "rows", schema: str | None = None) -> DataFrame:
+        """A part of the current version."""
         version = self.version()
         if version < 0:
-            return None
+            raise FileNotFoundError(f"nothing has been stored in {self.root} yet")
         return self.spark.read.load(f"{self._folder(version)}/{part}", "parquet", schema)
 
     def commit(self, rows: DataFrame, version: int | None = None, **parts: DataFrame) -> None:
@@ -61,11 +64,10 @@ class SnapshotTable:
         version: int | None = None,
         replaced: DataFrame | None = None,
     ) -> None:
-        """Add ``rows`` in the place of the stored rows with their keys, or those of ``replaced``."""
-        stored = self.read()
-        if stored is not None:
+        """Add ``rows``, dropping the stored rows with their keys or with those of ``replaced``."""
+        if self.exists():
             outdated = rows if replaced is None else replaced
-            rows = rows.unionByName(without_keys(stored, outdated, keys))
+            rows = rows.unionByName(without_keys(self.read(), outdated, keys)).hint("rebalance")
         self.commit(rows, version)
 
     def _folder(self, version: int) -> str:

@@ -15,10 +15,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from stratafit.sources.local import local_table
+from stratafit.local import arrow_schema, as_arrow, local_table
 from stratafit.sources.outputs import staging_folder
 from stratafit.sources.storage import Location, reject_credentials
 
@@ -103,16 +101,14 @@ def map_names(
     names: DataFrame, function: Callable[[str], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Call ``function`` on each ``name`` inside the tasks; it returns rows of ``schema``."""
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
+    result_schema = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["name"].to_pylist():
-                if columns := list(zip(*function(name))):
-                    yield pa.record_batch(columns, schema=arrow_schema)
+                yield from as_arrow(function(name), result_schema).to_batches()
 
-    return names.mapInArrow(apply, struct)
+    return names.mapInArrow(apply, schema)
 
 
 def for_each_name(names: DataFrame, action: Callable) -> None:

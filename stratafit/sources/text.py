@@ -11,9 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratafit.local import local_table
 from stratafit.operators.layout import input_bytes
 from stratafit.session import session_defaults
-from stratafit.sources.local import local_table
 from stratafit.sources.storage import Location, escape_wildcards, has_wildcard, reject_credentials
 
 StorageOptions = Mapping[str, str] | None
@@ -51,8 +51,11 @@ def even_scanning(lines: DataFrame) -> AbstractContextManager[None]:
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(max(input_bytes(lines) >> 20, cores), TASKS_PER_CORE * cores)
-    settings = {"openCostInBytes": "128k", "minPartitionNum": str(n_tasks)}
-    return session_defaults(lines.sparkSession, {f"spark.sql.files.{k}": v for k, v in settings.items()})
+    settings = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.files.minPartitionNum": str(n_tasks),
+    }
+    return session_defaults(lines.sparkSession, settings)
 
 
 def read_whole_files(

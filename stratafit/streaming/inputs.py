@@ -17,7 +17,8 @@ def parquet_stream(
     spark: SparkSession, address: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or the rows of a single file."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark would ignore a file that arrives with a time stamp more than a week old.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is None:
         batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

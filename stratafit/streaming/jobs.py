@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stratafit.local import local_table
 from stratafit.operators.layout import cached
 from stratafit.session import session_defaults, session_settings
-from stratafit.sources.local import local_table
 from stratafit.sources.snapshots import SnapshotTable
 
 # State lives on the executors' disks, not their heaps, and a batch uploads only what it changed.
@@ -27,8 +27,8 @@ def table_folder(folder: str) -> str:
 
 def current_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The given columns of an ``update_table`` job's latest result; no rows before its first."""
-    latest = SnapshotTable(spark, table_folder(folder)).read(schema=schema)
-    return local_table(spark, schema) if latest is None else latest
+    table = SnapshotTable(spark, table_folder(folder))
+    return table.read(schema=schema) if table.exists() else local_table(spark, schema)
 
 
 @dataclass(frozen=True)

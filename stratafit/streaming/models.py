@@ -3,11 +3,11 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafit.local import fetch, local_table
 from stratafit.models.design import Design, VectorDesign
 from stratafit.models.least_squares import coefficient_table, unique_fit
 from stratafit.models.moments import ColumnMoments, cell_moments, merge_cells
 from stratafit.models.stochastic import OnlineModel
-from stratafit.sources.local import fetch, local_table
 from stratafit.sources.snapshots import SnapshotTable
 from stratafit.streaming.jobs import StreamingJob, update_table
 
@@ -35,8 +35,7 @@ def online_descent(
     """Improve an ``OnlineModel`` with each batch. The published table is all its state."""
 
     def learn(batch: DataFrame, table: SnapshotTable, version: int) -> None:
-        stored = table.read()
-        model = OnlineModel.untrained(design) if stored is None else _load(stored, design)
+        model = _load(table.read(), design) if table.exists() else OnlineModel.untrained(design)
         learnt = model.learn(batch, design, key, steps_per_batch)
         if learnt is not model:
             table.commit(_as_table(table.spark, learnt, design).coalesce(1), version)

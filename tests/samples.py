@@ -1,4 +1,4 @@
-"""Small tables that the tests build. Every row, the corrupted ones too, is made up for the tests."""
+"""Small tables for the tests. Every row, the corrupted ones too, is made up for them."""
 
 import bz2
 import random
@@ -38,8 +38,8 @@ ODD_CODES = [
     *["\u00e9", "e\u0301", "\uff5e", "\U0001f6eb", "L" * 300, "\u00e9" * 20],
 ]
 ODD_NUMBERS = [
-    *["12.5", "+4", " 7", "7 ", "1e2", "NaN", "n/a", "na", "\uff11", "1234567890", "-", "--1", "NA5"],
-    *["5\u2028", "5\u0085", "", "NA", "-0", "007", "-30", "-29", "719", "720", "-999999999"],
+    *["12.5", "+4", " 7", "7 ", "1e2", "NaN", "n/a", "na", "\uff11", "1234567890", "-", "--1"],
+    *["NA5", "5\u2028", "5\u0085", "", "NA", "-0", "007", "-30", "-29", "719", "720", "-999999999"],
 ]
 
 
@@ -81,7 +81,9 @@ def random_flights(count: int, seed: int = 0) -> list[dict]:
     return flights
 
 
-def random_observations(count: int, width: int = 100, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def random_observations(
+    count: int, width: int = 100, seed: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
     """Correlated predictors, the last one constant, and a response that four of them bear on."""
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(count, width))
@@ -97,7 +99,9 @@ def numbered(flights: Iterable[Mapping]) -> list[tuple]:
     return [(number, *each.values()) for number, each in enumerate(flights, 1)]
 
 
-def filed(lines: Iterable[str], file_name: str = "1992-00.csv.bz2", first_id: int = 1) -> list[tuple]:
+def filed(
+    lines: Iterable[str], file_name: str = "1992-00.csv.bz2", first_id: int = 1
+) -> list[tuple]:
     return [(number, file_name, text) for number, text in enumerate(lines, first_id)]
 
 
@@ -119,12 +123,13 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
 
 
 def write_files(folder: Path, files: Mapping[str, Sequence[str] | bytes]) -> str:
-    """A folder of files, each given by its bytes or its lines, and compressed if its name says so."""
+    """A folder of files, given by their bytes or lines, and compressed if their names say so."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():
-        data = content if isinstance(content, bytes) else "".join(f"{x}\n" for x in content).encode()
+        if not isinstance(content, bytes):
+            content = "".join(f"{text}\n" for text in content).encode()
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(bz2.compress(data) if name.endswith(".bz2") else data)
+        (folder / name).write_bytes(bz2.compress(content) if name.endswith(".bz2") else content)
     return str(folder)
 
 
@@ -132,7 +137,8 @@ def odd_lines() -> list[str]:
     whole = line()
     return [
         *[HEADER, "Year", "Year,1", "year" + whole[4:], " Year" + whole[4:], "", ",", "," * 28],
-        *[whole + ",", whole[:-3], whole + whole, whole * 300, whole.replace(",", ";"), whole, whole],
+        *[whole + ",", whole[:-3], whole + whole, whole * 300, whole.replace(",", ";")],
+        *[whole, whole],
         *(line(origin=code) for code in ODD_CODES),
         *(line(carrier=code, dest=code, tail_num=code) for code in ODD_CODES),
         *[line(origin="A-B", dest="C"), line(origin="A", dest="B-C"), line(origin="X", dest="SFO")],
@@ -152,7 +158,8 @@ def odd_flights() -> list[dict]:
         *(flight(**{name: None}) for name in FIELDS),
         *(flight(origin=code, tail_num=code) for code in ODD_CODES),
         *(flight(carrier=code, dest=code) for code in ODD_CODES),
-        *[flight(origin=None, dest="A"), flight(origin="A", dest=None), flight(tail_num="a,b\r\nc")],
+        *[flight(origin=None, dest="A"), flight(origin="A", dest=None)],
+        flight(tail_num="a,b\r\nc"),
         *(flight(arr_delay=d) for d in [-30, -29, 719, 720, 2**31 - 1, 2**31 - 1, -(2**31)]),
         *(flight(origin="FAR", arr_delay=d) for d in [2**31 - 1, -(2**31)]),
         *[flight(origin="NIL", arr_delay=None, dep_delay=None), flight(dep_delay=30)],
@@ -167,33 +174,52 @@ def odd_flights() -> list[dict]:
     ]
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
-    """All tables, with ordinary rows, a heavy key and every oddity, stored in no particular order."""
-    texts = [line(**each) for each in random_flights(300, seed=1)] + odd_lines()
-    noon = datetime(2009, 1, 1, 12, tzinfo=UTC)
+def awkward_feed(texts: Sequence[str]) -> list[tuple]:
+    """A message for each text, some at the borders of a day, and many delivered again."""
     midnight = datetime(2009, 1, 2, tzinfo=UTC)
-    edges = [None, midnight, midnight - timedelta(microseconds=1), datetime(1969, 12, 31, 23, tzinfo=UTC)]
-    feed = [(n, noon + timedelta(hours=n), text) for n, text in enumerate([*texts, None])]
+    before_epoch = datetime(1969, 12, 31, 23, tzinfo=UTC)
+    edges = [None, midnight - timedelta(microseconds=1), before_epoch]
+    feed = [(n, midnight + timedelta(hours=n), text) for n, text in enumerate([*texts, None])]
     feed += [(-n, moment, line()) for n, moment in enumerate(edges, 1)]
+    return feed + feed[::7] + feed[:1] * 250
+
+
+def awkward_files(texts: Sequence[str]) -> list[tuple]:
+    files = [end.join([HEADER, *texts[:3], "", texts[0]]) for end in ["\n", "\r\n", "\r"]]
+    files += [text + end for text in files for end in ["\n", "\r\n", "\n\n", "\n\r"]]
+    files += ["", "\n", HEADER, "\n".join(odd_lines()), files[0]]
+    return list(enumerate(files, -2))
+
+
+def awkward_observations() -> list[tuple]:
     x, y = random_observations(400)
-    good = x[0].tolist()
-    broken = [None, [], good[1:], [*good, 1.0], *([*good[1:], bad] for bad in [None, NAN, INF, -INF])]
-    broken_rows = [(f, 1.0) for f in broken] + [(good, r) for r in [None, NAN, INF, -INF, y[0]]]
-    file_texts = [ending.join([HEADER, *texts[:3], "", texts[0]]) for ending in ["\n", "\r\n", "\r"]]
-    file_texts += [text + ending for text in file_texts for ending in ["\n", "\r\n", "\n\n", "\n\r"]]
-    file_texts += ["", "\n", HEADER, "\n".join(odd_lines()), file_texts[0]]
+    good, not_finite = x[0].tolist(), [None, NAN, INF, -INF]
+    features = [None, [], good[1:], [*good, 1.0], *([*good[1:], bad] for bad in not_finite)]
+    odd = [(f, 1.0) for f in features] + [(good, response) for response in [*not_finite, y[0]]]
+    return observed(x, y, -100) + [(number, *row) for number, row in enumerate(odd, 1000)]
+
+
+def awkward_ngrams() -> list[tuple]:
     words = ["", "a b\t1900\t1\t1\t1 ", '"q,\t1', "e\u0301\U0001f6eb", "w" * 5000, "same", "same"]
     paths = ["a/1gram/x.tsv", "a b/1gram/50%+.tsv", "a/2gram/x.tsv", "a/1Gram/x.tsv", "top.tsv"]
     paths += ["a/1gram/x.tsv.old", "a/b/1gram/x.tsv", "a/1gram/folder.tsv/x.tsv", "k=v/1gram/y.tsv"]
+    return [row for k, path in enumerate(paths) for row in filed(words[k % 3 :], path, 10 * k)]
+
+
+def awkward_tables() -> dict[str, list[tuple]]:
+    """All tables, with ordinary rows, a heavy key and every oddity, in no particular order."""
+    texts = [line(**each) for each in random_flights(300, seed=1)] + odd_lines()
     tables = {
         "flights": numbered(random_flights(600) + odd_flights()),
-        "flight_lines": filed(texts[::2], "2002-00.csv.bz2", -50)
-        + filed(texts[1::2], "1992 +%.csv.bz2", 2**40)
-        + filed([""], "blank.csv.bz2", 9000),
-        "flight_feed": feed + feed[::7] + feed[:1] * 50,
-        "flight_files": list(enumerate(file_texts, -2)),
-        "observations": observed(x, y, -100) + [(1000 + n, *r) for n, r in enumerate(broken_rows)],
-        "ngram_lines": [row for k, path in enumerate(paths) for row in filed(words[k % 3 :], path, 10 * k)],
+        "flight_lines": [
+            *filed(texts[::2], "2002-00.csv.bz2", -50),
+            *filed(texts[1::2], "1992 +%.csv.bz2", 2**40),
+            *filed([""], "blank.csv.bz2", 9000),
+        ],
+        "flight_feed": awkward_feed(texts),
+        "flight_files": awkward_files(texts),
+        "observations": awkward_observations(),
+        "ngram_lines": awkward_ngrams(),
         "airports": [
             ("SFO", 'Bay, "Field"', "Bay", "CA", 37.6, -122.4),
             ("MCI", None, None, "MO", None, None),

@@ -21,7 +21,7 @@ def small_batches(spark):
 
 def test_row_functions_of_plain_values(spark):
     rows = spark.createDataFrame([("a", 2), ("b", None), (None, 1), ("c", 0)], "text string, n int")
-    kept = custom.filter_rows(rows, lambda text, n: bool(text and n), ["text", "n"], vectorized=False)
+    kept = custom.filter_rows(rows, lambda t, n: bool(t and n), ["text", "n"], vectorized=False)
     repeated = custom.map_rows(lambda text, n: text * n, ["text", "n"], "string", vectorized=False)
     assert [row[0] for row in kept.select(repeated).collect()] == ["aa"]
 
@@ -77,7 +77,8 @@ def test_group_functions_may_see_plain_rows_and_return_any_number(spark, small_b
     def all_but_the_first(group):
         return zip(sorted(map(str, group["text"]))[1:])
 
-    found = custom.apply_groups(table, ["key"], custom.with_repeats(all_but_the_first), "text string")
+    function = custom.with_repeats(all_but_the_first)
+    found = custom.apply_groups(table, ["key"], function, "text string")
     rest = {2: ["b"], 3: ["b", "b"], 4: ["a", "b", "b"]}
     expected = [(key, text) for key in range(20) for text in rest.get(key % 5, [])]
     assert sorted(map(tuple, found.collect())) == expected

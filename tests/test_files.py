@@ -66,11 +66,17 @@ def test_storage_settings_come_from_options_and_never_from_the_address(spark, tm
 
 
 def test_whole_files_keep_their_line_ends(spark, tmp_path):
-    files = {"1.csv": "a\r\n\u00e9\r".encode(), "2 %.csv": b"a\n\n", "3.csv": b"a\n\n", "4.csv": b""}
+    files = {"1.csv": "a\r\n\u00e9\r".encode(), "2 %.csv": b"\n\n", "3.csv": b"\n\n", "4.csv": b""}
     found = text.read_whole_files(spark, write_files(tmp_path, files)).collect()
     assert sorted(map(tuple, found)) == [(k, v.decode(), len(v)) for k, v in files.items() if v]
 
 
+def test_whole_files_are_decompressed(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv.bz2": ["x", "y"], "b.csv": ["z"]})
+    found = text.read_whole_files(spark, folder).select("file_name", "file_text")
+    assert dict(found.collect()) == {"a.csv.bz2": "x\ny\n", "b.csv": "z\n"}
+
+
 def test_a_copy_is_identical_and_a_rerun_completes_it(spark, tmp_path):
     files = {"a/b/c.tsv": b"x\n\n", "a/_d 5%.gz": bytes(range(256)), "empty": b"", ".top": b"x\ny"}
     source, target = write_files(tmp_path / "source", files), tmp_path / "the copy"
@@ -128,7 +134,10 @@ def test_another_jobs_output_is_neither_reused_nor_replaced(spark, tmp_path):
 
 def test_loading_accounts_for_every_line(spark, tmp_path):
     good = [line(), line(), line(flight_year=1990, tail_num='"\u00e9 '), line(flight_year=None)]
-    files = {"a +.csv.bz2": [HEADER, *good[:2], "", HEADER], "b.csv.bz2": [line(distance="+4"), *good[2:]]}
+    files = {
+        "a +.csv.bz2": [HEADER, *good[:2], "", HEADER],
+        "b.csv.bz2": [line(distance="+4"), *good[2:]],
+    }
     source, target = write_files(tmp_path / "raw", files), tmp_path / "loaded"
     for _ in range(2):
         loaded = loading.ingest_flight_files(spark, source, str(target))
@@ -150,7 +159,8 @@ def test_compaction_writes_few_equal_files_and_keeps_the_source(spark, tmp_path)
     for _ in range(2):
         assert loading.compact_small_files(spark, source, target, per_file).count() == 180
     written = data_files(target)
-    assert [(path.suffix, len(lines_in(path))) for path in written] == [(".bz2", pytest.approx(60, abs=8))] * 3
+    assert [path.suffix for path in written] == [".bz2"] * 3
+    assert [len(lines_in(path)) for path in written] == pytest.approx([60] * 3, abs=8)
     assert contents(source) == files
 
 
@@ -175,7 +185,7 @@ def test_each_origin_gets_one_file_of_its_unchanged_lines(spark, tmp_path):
 
 @pytest.mark.parametrize("one_file", [False, True])
 def test_a_heavy_key_has_several_files_unless_one_is_asked_for(spark, tmp_path, one_file):
-    texts = F.expr("concat(if(id % 3 = 0, 'HUB', string(100 + id % 40)), ',', sha2(string(id), 256))")
+    texts = F.expr("if(id % 3 = 0, 'HUB', string(100 + id % 40)) || ',' || sha2(string(id), 256)")
     lines, key = spark.range(30_000).select(texts.alias("line")), F.substring("line", 1, 3)
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}):
         write_by_key(lines, key, str(tmp_path / "out"), one_file)
@@ -189,7 +199,8 @@ def test_a_heavy_key_has_several_files_unless_one_is_asked_for(spark, tmp_path,
 def test_sorted_files_run_in_the_order_of_the_positions(spark, filled_dir, tmp_path):
     lines = read_table(spark, filled_dir, "flight_lines")
     positions = exports.save_sorted_by_origin(lines, str(tmp_path / "out"))
-    expected = [row.line for row in positions.join(lines, "line_id").orderBy("sort_position").collect()]
+    in_order = positions.join(lines, "line_id").orderBy("sort_position")
+    expected = [row.line for row in in_order.collect()]
     assert len(data_files(tmp_path)) > 1
     assert [each for path in data_files(tmp_path) for each in lines_in(path)] == expected
 

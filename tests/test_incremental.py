@@ -49,7 +49,8 @@ def test_a_delivered_year_replaces_only_its_own_entry(spark, awkward_dir, tmp_pa
     mistaken = flights.where(year == 2003).withColumn("arr_delay", F.lit(500))
     withdrawn = mistaken.withColumn("flight_year", F.lit(1950))
     statistics = YearlyStatistics(spark, str(tmp_path))
-    assert statistics.fits().isEmpty()
+    with pytest.raises(FileNotFoundError):
+        statistics.fits()
     statistics.deliver(flights.where(year > 2003).union(mistaken).union(withdrawn))
     statistics.deliver(flights.where(year <= 2003))
     statistics.deliver(withdrawn.withColumn("arr_delay", F.lit(9999)))

@@ -31,7 +31,8 @@ def test_sweeps_equal_those_of_a_solver_on_the_rows(spark, filled_dir, query):
     result = query(spark, filled_dir)
     assert_allclose(history(result, "sweep", "j", "estimate", POSITIONS), expected, atol=1e-9)
     changes = np.abs(np.diff(expected, axis=0, prepend=0)).sum(axis=1)
-    assert_allclose(history(result, "sweep", "j", "abs_change", POSITIONS)[:, 0], changes, atol=1e-9)
+    reported = history(result, "sweep", "j", "abs_change", POSITIONS)[:, 0]
+    assert_allclose(reported, changes, atol=1e-9)
 
 
 def test_column_blocks_need_not_divide_the_width(spark, tiny_dir):

@@ -8,15 +8,17 @@ from numpy.testing import assert_allclose
 
 from stratafit.airline import DELAY_DESIGN
 from stratafit.models import moments as moments_module
+from stratafit.models import periods
 from stratafit.models.descent import coordinate_descent, gradient_descent
 from stratafit.models.design import Design, Factor, Numeric, VectorDesign
 from stratafit.models.least_squares import shortest_solution, solve
 from stratafit.models.moments import Moments, complements, design_moments, pooled, vector_moments
 from stratafit.models.quadratic import NoUniqueFit
 from stratafit.models.scaling import standardise
-from stratafit.plans import regression, wide
+from stratafit.plans import incremental, incremental_sql, regression, regression_sql, wide
 from tests import brute, samples
 from tests.brute import TERMS, WIDE_TERMS, by_term, history
+from tests.compare import assert_matches_sql
 
 
 def flights_dir(folder, flights):
@@ -85,7 +87,22 @@ def test_an_exact_fit_has_zero_errors_and_needs_a_ninth_flight(spark, tmp_path):
     ]
     rows = regression.ols_standard_errors(spark, flights_dir(tmp_path / "nine", exact)).collect()
     assert {(row.std_error, row.t_value) for row in rows} == {(0.0, None)}
-    assert regression.ols_standard_errors(spark, flights_dir(tmp_path / "eight", exact[:8])).isEmpty()
+    too_few = flights_dir(tmp_path / "eight", exact[:8])
+    assert regression.ols_standard_errors(spark, too_few).isEmpty()
+
+
+def test_any_number_of_years_can_be_fitted_on_the_executors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(periods, "MAX_LOCAL_CELLS", 5)
+    years = [-(2**31), -1, 0, 1999, 2000, 65_535, 65_536, 2**31 - 1, None]
+    flights = [
+        each | {"flight_year": years[n % 9]} for n, each in enumerate(samples.random_flights(150))
+    ]
+    folder = flights_dir(tmp_path, flights)
+    for query, sql in [
+        (regression.ols_leave_year_out, regression_sql.OLS_LEAVE_YEAR_OUT),
+        (incremental.ols_yearly_refit, incremental_sql.OLS_YEARLY_REFIT),
+    ]:
+        assert_matches_sql(query(spark, folder), sql, folder)
 
 
 def test_covariance_of_the_delay_regression(spark, filled_dir):
@@ -160,9 +177,11 @@ def test_downhill_descent_halves_its_step_when_the_error_would_rise(spark, fille
         b = b + size * pull
         expected.append([*b, size, np.sqrt(np.mean((y - z @ b) ** 2))])
     result = wide.gradient_descent_downhill(spark, filled_dir)
-    columns = [history(result, "step", "term", c, WIDE_TERMS) for c in ("estimate", "step_size", "rmse")]
-    assert_allclose(np.c_[columns[0], columns[1][:, 0], columns[2][:, 0]], expected, atol=1e-9)
-    assert size < 0.4 and (np.diff(columns[2][:, 0]) <= 0).all()
+    estimates, sizes, errors = (
+        history(result, "step", "term", c, WIDE_TERMS) for c in ("estimate", "step_size", "rmse")
+    )
+    assert_allclose(np.c_[estimates, sizes[:, 0], errors[:, 0]], expected, atol=1e-9)
+    assert size < 0.4 and (np.diff(errors[:, 0]) <= 0).all()
 
 
 def test_descent_by_passes_takes_the_same_steps(spark, filled_dir):

@@ -50,7 +50,8 @@ def test_iterations_end_at_the_fit(spark, data_dir):
 
 def test_covariance_is_the_inverse_information(spark, filled_dir):
     expected = newton_on_rows(*brute.late_matrix(brute.table(filled_dir, "flights")))[1]
-    found = {row[:2]: row[2:] for row in prediction.logistic_covariance(spark, filled_dir).collect()}
+    rows = prediction.logistic_covariance(spark, filled_dir).collect()
+    found = {row[:2]: row[2:] for row in rows}
     assert len(found) == 64
     for (a, b), (covariance, error) in found.items():
         assert covariance == pytest.approx(expected[TERMS.index(a), TERMS.index(b)], rel=1e-7)
@@ -68,7 +69,7 @@ def test_covariance_is_the_inverse_information(spark, filled_dir):
         lambda f: {"dep_delay": 99} if f["day_of_week"] == 4 else {},
         lambda f: {"dep_delay": 99 if f["distance"] > 1500 else 0},
     ],
-    ids=["one label", "one distance", "no Monday", "punctual Monday", "late Thursday", "far is late"],
+    ids=["one label", "one distance", "no Monday", "punctual day", "late day", "far is late"],
 )
 def test_no_fit_is_claimed_without_a_unique_finite_maximum(spark, caplog, change):
     flights = as_table(spark, [each | change(each) for each in samples.random_flights(300)])
@@ -79,8 +80,8 @@ def test_no_fit_is_claimed_without_a_unique_finite_maximum(spark, caplog, change
 
 @pytest.mark.parametrize("dep_delay", [0, 99])
 def test_an_absurd_distance_does_not_derail_the_fit(spark, dep_delay):
-    flights = [*samples.random_flights(300), samples.flight(distance=999_999_999, dep_delay=dep_delay)]
-    flights = [each for each in flights if each["arr_delay"] > -30]
+    absurd = samples.flight(distance=999_999_999, dep_delay=dep_delay)
+    flights = [each for each in [*samples.random_flights(300), absurd] if each["arr_delay"] > -30]
     fit = fit_logistic(with_late_label(as_table(spark, flights)), LATE_DESIGN)
     x, y = brute.late_matrix(pd.DataFrame(flights))
     assert fit.converged
@@ -95,7 +96,8 @@ def test_logistic_lasso_meets_the_conditions_of_the_optimum(spark, filled_dir):
     texts = {name: flights[name].astype("string") for name in prediction.SELECTION_FACTORS}
     occurring = [(name, value) for name, text in texts.items() for value in text.dropna().unique()]
     assert sorted(row[:2] for row in rows) == sorted(occurring)
-    x = np.column_stack([(texts[r.factor] == r.factor_value).to_numpy(float, na_value=0) for r in rows])
+    indicators = (texts[row.factor] == row.factor_value for row in rows)
+    x = np.column_stack([each.to_numpy(float, na_value=0) for each in indicators])
     assert [constant.n_used, *(row.n_used for row in rows)] == [len(x), *x.sum(axis=0)]
     b = np.array([row.estimate for row in rows])
     residual = (flights.dep_delay > 30).to_numpy(float) - probability(constant.estimate + x @ b)
@@ -165,19 +167,17 @@ def test_forecasts_cover_flights_with_nulls_and_unseen_codes(spark, awkward_dir)
     assert chances.between(0, 1, inclusive="neither").all()
 
 
-@pytest.mark.parametrize(
-    "forecast", [prediction.forecast_late_departures, prediction.forecast_arrival_delays]
-)
+@pytest.mark.parametrize("target", [prediction.LATE_DEPARTURE, prediction.ARRIVAL_DELAY])
 def test_a_stored_model_predicts_the_same_without_the_later_outcomes(
-    spark, awkward_dir, tmp_path, forecast
+    spark, awkward_dir, tmp_path, target
 ):
     flights = read_table(spark, awkward_dir, "flights")
-    expected = dict(forecast(flights).predictions.collect())
+    expected = dict(prediction.forecast(flights, target).predictions.collect())
     is_later = F.col("flight_year") >= 2006
     changed = flights.withColumns(
         {name: F.when(is_later, 444).otherwise(F.col(name)) for name in ("arr_delay", "dep_delay")}
     )
-    forecast(changed).model.table(spark).write.parquet(str(tmp_path / "model"))
+    prediction.forecast(changed, target).model.table(spark).write.parquet(str(tmp_path / "model"))
     model = AdditiveModel.from_table(spark.read.parquet(str(tmp_path / "model")))
     scored = prediction.predict_from_schedule(changed.where(is_later), model, "p")
     assert dict(scored.select("flight_id", "p").collect()) == pytest.approx(expected)

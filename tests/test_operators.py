@@ -10,13 +10,13 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import functions as F
 
 from stratafit.functions import delimited
+from stratafit.local import Subset, TooManyRows, fetch, local_table
 from stratafit.operators import blocks, joins
 from stratafit.operators.layout import Partitioned
 from stratafit.operators.ordering import sort_rows, with_positions
 from stratafit.plans import exports, inspection
 from stratafit.plans.tables import read_table
 from stratafit.session import session_settings
-from stratafit.sources.local import Subset, TooManyRows, fetch, local_table
 from tests import brute
 
 
@@ -48,12 +48,15 @@ def test_text_expressions_agree_with_python(spark, texts):
         assert lines == given_text.splitlines()
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 30, 200_000, 0], ids=["stored", "measured", "salted"])
+@pytest.mark.parametrize(
+    "broadcast_bytes", [1 << 30, 200_000, 0], ids=["stored", "measured", "salted"]
+)
 def test_every_way_of_attaching_gives_the_same_rows(skewed, broadcast_bytes):
     lookup = skewed.where("key IS DISTINCT FROM '1'").groupBy("key").count()
     sizes = dict(lookup.collect())
     joined = joins.attach(skewed, lookup, ["key"], broadcast_bytes)
-    assert sorted(map(tuple, joined.collect())) == [(*r, sizes.get(r.key)) for r in skewed.collect()]
+    expected = [(*row, sizes.get(row.key)) for row in skewed.collect()]
+    assert sorted(map(tuple, joined.collect())) == expected
 
 
 def test_a_lookup_beyond_the_limit_spreads_heavy_keys_over_tasks(spark, skewed):
@@ -131,7 +134,8 @@ def test_months_can_be_listed_by_the_caller(spark, awkward_dir):
 
 def test_local_data_is_whole_or_refused(spark):
     subset = Subset(spark.range(10))
-    assert subset.size == len(subset.to_pandas()) == len(list(subset)) == len(fetch(subset.rows, 10))
+    assert subset.size == len(subset.to_pandas()) == len(list(subset)) == 10
+    assert len(fetch(subset.rows, 10)) == 10
     with pytest.raises(TooManyRows):
         subset.to_pandas(max_rows=9)
     with pytest.raises(TooManyRows):

@@ -90,7 +90,8 @@ def test_estimated_distinct_counts_are_close(spark, filled_dir):
         F.count_distinct("tail_num"),
     )
     expected = {row[0]: row[1:] for row in exact.collect()}
-    found = {row[0]: row[1:] for row in estimates.approx_distinct_strata(spark, filled_dir).collect()}
+    rows = estimates.approx_distinct_strata(spark, filled_dir).collect()
+    found = {row[0]: row[1:] for row in rows}
     assert found.keys() == expected.keys()
     for year, counts in found.items():
         assert counts[0] == expected[year][0]
@@ -99,7 +100,8 @@ def test_estimated_distinct_counts_are_close(spark, filled_dir):
 
 def test_frequent_routes_are_all_found_and_well_counted(spark, filled_dir):
     counts = brute.table(filled_dir, "flights").groupby(["origin", "dest"]).size()
-    found = {row[:2]: row[2] for row in estimates.approx_frequent_routes(spark, filled_dir).collect()}
+    rows = estimates.approx_frequent_routes(spark, filled_dir).collect()
+    found = {row[:2]: row.approx_flights for row in rows}
     shares = counts / counts.sum()
     assert set(shares[shares > 0.004].index) <= found.keys() <= set(shares[shares >= 0.003].index)
     assert all(abs(n - counts[route]) <= 0.001 * counts.sum() for route, n in found.items())

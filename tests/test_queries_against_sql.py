@@ -19,6 +19,11 @@ def sql_of(name: str) -> str | None:
 QUERIES = queries()
 WITH_SQL = sorted(filter(sql_of, QUERIES))
 WITHOUT_SQL = sorted(set(QUERIES) - set(WITH_SQL))
+FIXED_ROWS = {
+    "rebalance_flight_lines": 192,
+    "late_departure_holdout": 1,
+    "arrival_delay_holdout": 1,
+}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -28,7 +33,6 @@ def test_query_matches_its_sql(spark, any_dir, name):
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_queries_keep_their_columns_on_empty_tables(spark, tiny_dir, empty_dir, name):
-    fixed_rows = {"rebalance_flight_lines": 192, "late_departure_holdout": 1, "arrival_delay_holdout": 1}
     empty = QUERIES[name](spark, empty_dir)
-    assert len(empty.collect()) == fixed_rows.get(name, 0)
+    assert len(empty.collect()) == FIXED_ROWS.get(name, 0)
     assert empty.dtypes == QUERIES[name](spark, tiny_dir).dtypes

@@ -131,6 +131,7 @@ def test_bootstrap_depends_on_the_seed_alone(spark, awkward_dir):
 def test_resamples_without_a_unique_fit_are_skipped(spark, tmp_path):
     weekdays = [each for each in samples.random_flights(200) if each["day_of_week"] < 7]
     flights = samples.numbered([*weekdays, samples.flight(day_of_week=7)])
-    resamples = regression.bootstrap_resamples(spark, samples.write_tables(tmp_path, flights=flights))
+    folder = samples.write_tables(tmp_path, flights=flights)
+    resamples = regression.bootstrap_resamples(spark, folder)
     # The only Sunday flight is drawn in 63% of the resamples.
     assert 100 < resamples.count() / 8 < 150

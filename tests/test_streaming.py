@@ -1,5 +1,7 @@
 """Streams that arrive in pieces, are stopped and replay a batch must end like one clean run."""
 
+import os
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -25,7 +27,9 @@ class Deliveries:
         self.inbox.mkdir(parents=True)
 
     def arrive(self, rows):
-        pq.write_table(rows, self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+        path = self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet"
+        pq.write_table(rows, self.inbox.parent / "upload")
+        return (self.inbox.parent / "upload").rename(path)
 
     def build(self):
         stream = parquet_stream(self.spark, str(self.inbox), SCHEMAS[self.name], files_per_batch=1)
@@ -48,7 +52,8 @@ class Deliveries:
         self.arrive(rows.slice(0, third))
         self.run()
         self.forget_last_commit()
-        self.arrive(rows.slice(third, third))
+        long_delayed = self.arrive(rows.slice(third, third))
+        os.utime(long_delayed, (1e9, 1e9))
         self.run()
         return str(self.folder)
 
@@ -77,7 +82,8 @@ def test_tracked_tables_survive_restarts(spark, awkward_dir, tmp_path, name, job
 
 def test_each_message_is_loaded_or_rejected_once(spark, awkward_dir, tmp_path):
     folder = Deliveries(spark, tmp_path, "flight_feed", live.load_feed).in_three_pieces(awkward_dir)
-    assert_matches_sql(live.loaded_messages(spark, folder), live_sql.STREAM_INGEST_FEED, awkward_dir)
+    loaded = live.loaded_messages(spark, folder)
+    assert_matches_sql(loaded, live_sql.STREAM_INGEST_FEED, awkward_dir)
     rejected = f"""
         SELECT DISTINCT message_id, sent_at, status AS reason, line
         FROM {tables_sql.split_lines("flight_feed")} WHERE status NOT IN ('valid', 'header')

@@ -29,7 +29,7 @@ def test_the_study_writes_every_table(spark, archive, tmp_path):
     frame = pd.DataFrame(FLIGHTS)
     x, y = brute.delay_matrix(frame)
     b = np.linalg.lstsq(x, y)[0]
-    assert [tuple(r) for r in tables["quarantine"].collect()] == [("a.csv.bz2", "wrong_width", "cut,short")]
+    assert tables["quarantine"].collect() == [("a.csv.bz2", "wrong_width", "cut,short")]
     assert_allclose(brute.by_term(tables["coefficients"]), b)
     assert_allclose(np.sort(tables["scored_flights"].toPandas().residual), np.sort(y - x @ b))
     strata = frame.groupby(["carrier", "flight_month", "origin", "dest"]).arr_delay
