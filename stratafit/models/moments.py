@@ -191,9 +191,14 @@ def _indicators(predictor: Numeric | Factor, cell: dict) -> list[float]:
     return [float(cell[predictor.column] == level) for level in predictor.levels[1:]]
 
 
+def has_few_cells(design: Design) -> bool:
+    """Whether the design's levels allow only as many cells as one process can easily hold."""
+    return math.prod(len(factor.levels) for factor in design.factors) <= MAX_LOCAL_CELLS
+
+
 def merge_cells(cells: DataFrame, design: Design) -> Moments:
     """Pool an ungrouped ``cell_moments`` table, on the executors if it can have many cells."""
-    if math.prod(len(factor.levels) for factor in design.factors) <= MAX_LOCAL_CELLS:
+    if has_few_cells(design):
         return pool_cells((row.asDict() for row in cells.collect()), design)
     empty = Moments.empty(len(design.terms))
     return _reduce(cells, lambda batch: [pool_cells(batch.to_pylist(), design)], empty)[0]

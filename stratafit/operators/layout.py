@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stratafit.session import session_defaults
 
 BYTES_PER_PARTITION = 64 << 20
+BYTES_PER_WRITER = 256 << 20
 ROWS_PER_ITERATION_TASK = 40_000
 # Spark stands in numbers near the 64-bit limit for sizes that it does not know.
 _UNKNOWN_SIZE = 1 << 60
@@ -40,17 +41,18 @@ def partitions_for(df: DataFrame) -> int:
 
 
 def even_rebalancing(df: DataFrame) -> AbstractContextManager[None]:
-    """Inside a ``with`` block, make ``rebalance`` hints on ``df`` occupy every core.
+    """Inside a ``with`` block, size the partitions of ``rebalance`` hints on ``df`` for writing.
 
-    Spark splits only partitions beyond a fixed size, which is right once there is that much data
-    for each core. Below that, it would leave a heavy key or many small files to a single task.
+    They are large enough for good files, but only as far as that leaves work for every core. With
+    a fixed size, a smaller table would leave a heavy key or many small files to a single task.
     """
-    spark = df.sparkSession
-    share = input_bytes(df) // spark.sparkContext.defaultParallelism
-    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-    if share < BYTES_PER_PARTITION:
-        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(max(2 * share, 1 << 20))
-    return session_defaults(spark, settings)
+    share = 2 * input_bytes(df) // df.sparkSession.sparkContext.defaultParallelism
+    size = min(max(share, 1 << 20), BYTES_PER_WRITER)
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    return session_defaults(df.sparkSession, settings)
 
 
 @contextmanager

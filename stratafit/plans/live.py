@@ -141,8 +141,9 @@ def _drain(
 ) -> str:
     """Run a job over all files of a table in a new folder, and return that folder."""
     folder = scratch_folder(spark, "stream")
-    partitions = partitions_for(read_table(spark, data_dir, table))
-    job(stream_table(spark, data_dir, table), folder).drain(partitions)
+    needed = partitions_for(read_table(spark, data_dir, table))
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    job(stream_table(spark, data_dir, table), folder).drain(min(needed, allowed))
     return folder
 
 

@@ -33,23 +33,23 @@ def run_delay_study(spark: SparkSession, source: str, output: str) -> DataFrame:
     raw = read_lines(spark, source).drop("file_path")
     signature = job_signature(raw, "delay study")
 
-    def step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        write_once(spark, f"{output}/{name}", signature, lambda to: build().write.parquet(to))
-        return spark.read.parquet(f"{output}/{name}")
+    def step(name: str, build: Callable[[], DataFrame], by: str | None = None) -> str:
+        target = f"{output}/{name}"
+        write_once(spark, target, signature, lambda to: build().write.parquet(to, partitionBy=by))
+        return target
 
     parsed = _parse(raw)
     with even_scanning(raw):
-        write_once(spark, f"{output}/lines", signature, parsed.write.partitionBy("status").parquet)
-    lines = spark.read.schema(parsed.schema).parquet(f"{output}/lines")
+        lines = spark.read.schema(parsed.schema).parquet(step("lines", lambda: parsed, by="status"))
     flights = lines.where(F.col("status") == RECORD).drop("status")
     malformed = lines.where(F.col("status") != RECORD).withColumnRenamed("status", "reason")
     kept = screened_flights(flights)
 
     step("quarantine", lambda: malformed.select("file_name", "reason", "line").hint("rebalance"))
     step("stratum_delays", lambda: summarise_strata(flights))
-    coefficients = step("coefficients", lambda: _fit(kept))
-    scored = step("scored_flights", lambda: _score(kept, coefficients))
-    return step("carrier_residuals", lambda: _by_carrier(scored))
+    coefficients = spark.read.parquet(step("coefficients", lambda: _fit(kept)))
+    scored = spark.read.parquet(step("scored_flights", lambda: _score(kept, coefficients)))
+    return spark.read.parquet(step("carrier_residuals", lambda: _by_carrier(scored)))
 
 
 def _parse(raw: DataFrame) -> DataFrame:

@@ -58,12 +58,14 @@ def weekday_lines(kept: str, group: str = "0") -> str:
     within weekdays, and each passes through its weekday's means.
     """
     return f"""(
-        SELECT *, mean_y - slope * mean_x AS level FROM (
+        SELECT *, CASE WHEN is_unique THEN any_slope END AS slope, mean_y - slope * mean_x AS level
+        FROM (
             SELECT grp, day_of_week, n, mean_x, mean_y,
                    CAST(sum(n) OVER fit AS BIGINT) AS n_used,
                    sum(xx) OVER fit AS spread,
-                   CASE WHEN count(*) OVER fit = 7 AND bool_or(varies) OVER fit
-                        THEN sum(xy) OVER fit / sum(xx) OVER fit END AS slope,
+                   count(*) OVER fit = 7 AND bool_or(varies) OVER fit AS is_unique,
+                   CASE WHEN bool_or(varies) OVER fit THEN sum(xy) OVER fit / sum(xx) OVER fit
+                        ELSE 0 END AS any_slope,
                    sum(yy) OVER fit - pow(sum(xy) OVER fit, 2) / sum(xx) OVER fit AS rss
             FROM (
                 SELECT {group} AS grp, day_of_week, count(*) AS n, min(x) < max(x) AS varies,

@@ -19,7 +19,7 @@ from stratafit.functions.delimited import MISSING
 from stratafit.functions.keys import from_folder_name, to_folder_name
 from stratafit.local import local_table
 from stratafit.operators.joins import attach
-from stratafit.operators.layout import even_rebalancing, partitions_for
+from stratafit.operators.layout import even_rebalancing
 from stratafit.session import session_defaults
 from stratafit.sources.outputs import staging_folder
 from stratafit.sources.task_files import Tree, for_each_name, writable_tree
@@ -35,7 +35,7 @@ def write_lines(
 ) -> None:
     """Write one file per partition, without a shuffle, or else ``n_files`` of equal size."""
     spark, text = lines.sparkSession, lines.select("line")
-    parts_per_file = math.ceil(partitions_for(lines) / n_files) if n_files else 1
+    parts_per_file = math.ceil(spark.sparkContext.defaultParallelism / n_files) if n_files else 1
     if n_files:
         text = text.repartition(n_files * parts_per_file)
     if parts_per_file == 1:

@@ -1,12 +1,13 @@
 """Outputs that appear whole or not at all, so that a stopped job can simply be run again.
 
 An output is written under a hidden name next to its target and then renamed. Nothing is ever
-overwritten: a target that holds anything else than the same job's result is an error.
+overwritten: a target that holds anything other than the same job's result is an error.
 """
 
 import hashlib
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.operators.layout import input_bytes
+from stratafit.session import session_settings
 from stratafit.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -40,9 +42,12 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> N
 
 
 def job_signature(source: DataFrame, job: str, **settings: object) -> str:
-    """Identify a job by its name, its settings, and the names and total size of its input files."""
+    """Identify a job by its name and settings, and by the plan and the files of its input.
+
+    Files count by their names and total size, so an edit that keeps both goes unnoticed.
+    """
     files = sorted(source.inputFiles())
-    inputs = [files, input_bytes(source)] if files else source.semanticHash()
+    inputs = [files, input_bytes(source), _plan_text(source)] if files else source.semanticHash()
     description = json.dumps([job, settings, inputs], sort_keys=True)
     return hashlib.sha256(description.encode()).hexdigest()[:32]
 
@@ -61,3 +66,9 @@ def write_once(
         Location(spark, folder).child(marker).touch()
 
     publish(spark, target, write_and_sign)
+
+
+def _plan_text(df: DataFrame) -> str:
+    """The whole logical plan, without the column ids that differ from run to run."""
+    with session_settings(df.sparkSession, {"spark.sql.debug.maxToStringFields": "1000000"}):
+        return re.sub(r"#\d+", "", df._jdf.queryExecution().analyzed().toString())

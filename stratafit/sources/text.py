@@ -29,8 +29,8 @@ def read_lines(
 
     Files are decompressed as they are read, and large bz2 files are split among tasks. A
     wildcard without a match gives no rows; a missing file or folder is an error. Credentials come
-    from the session's ``spark.hadoop.*`` settings or from ``storage_options``, which holds Hadoop
-    settings for this read alone.
+    from the session's ``spark.hadoop.*`` settings or from ``storage_options``, which holds further
+    Hadoop settings.
     """
     try:
         files = _scan(spark, address, storage_options, "text")

@@ -36,12 +36,14 @@ class StreamingJob:
     """A stream with its sink, ready to run. Running it again resumes where it stopped.
 
     ``partitions`` divides the job's state and defaults to the session's shuffle partitions. The
-    first run fixes it for good, so size it for the volume to come.
+    first run fixes it for good, so size it for the volume to come. A job with ``tiny_state`` needs
+    only one.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     folder: str
+    tiny_state: bool = False
 
     def start(self, every: str = "1 minute", partitions: int | None = None) -> StreamingQuery:
         """Keep running in the background."""
@@ -52,6 +54,7 @@ class StreamingJob:
         self._start(partitions, availableNow=True).awaitTermination()
 
     def _start(self, partitions: int | None, **trigger: str | bool) -> StreamingQuery:
+        partitions = 1 if self.tiny_state else partitions
         sizing = {} if partitions is None else {"spark.sql.shuffle.partitions": str(partitions)}
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         with session_defaults(self.spark, _STATE_ON_DISK), session_settings(self.spark, sizing):
@@ -61,7 +64,8 @@ class StreamingJob:
 def append_files(stream: DataFrame, folder: str, file_format: str, by: str) -> StreamingJob:
     """Append rows to files in a folder for each value of ``by``.
 
-    Spark's log of committed files hides those of a failed batch from every Spark reader.
+    Read the table with Spark and from its top folder, where a log of the committed files hides
+    those of failed batches.
     """
     writer = stream.writeStream.format(file_format).partitionBy(by)
     return StreamingJob(stream.sparkSession, writer.option("path", table_folder(folder)), folder)

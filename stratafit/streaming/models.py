@@ -1,12 +1,14 @@
 """Models that stay current while rows arrive, without reading any row twice."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.local import fetch, local_table
 from stratafit.models.design import Design, VectorDesign
 from stratafit.models.least_squares import coefficient_table, unique_fit
-from stratafit.models.moments import ColumnMoments, cell_moments, merge_cells
+from stratafit.models.moments import ColumnMoments, cell_moments, has_few_cells, merge_cells
 from stratafit.models.stochastic import OnlineModel
 from stratafit.sources.snapshots import SnapshotTable
 from stratafit.streaming.jobs import StreamingJob, update_table
@@ -26,7 +28,8 @@ def running_least_squares(stream: DataFrame, design: Design, folder: str) -> Str
         if fit is not None:
             table.commit(coefficient_table(table.spark, design.terms, fit).coalesce(1), version)
 
-    return update_table(cell_moments(stream, design), folder, "complete", refit)
+    job = update_table(cell_moments(stream, design), folder, "complete", refit)
+    return replace(job, tiny_state=has_few_cells(design))
 
 
 def online_descent(

@@ -126,6 +126,8 @@ def test_another_jobs_output_is_neither_reused_nor_replaced(spark, tmp_path):
     before = contents(target)
     with pytest.raises(FileExistsError):
         exports.save_departures(text.read_lines(spark, source), "ORD", target)
+    with pytest.raises(FileExistsError):
+        exports.save_departures(text.read_lines(spark, source).where("line = ''"), "SFO", target)
     write_files(tmp_path / "in", {"a.csv": [line(), line()]})
     with pytest.raises(FileExistsError):
         exports.save_departures(text.read_lines(spark, source), "SFO", target)
