@@ -1,46 +1,56 @@
-"""Exact quantiles per group, for measures that repeat, such as whole minutes.
+"""Exact quantiles per group, however many rows a group has.
 
-Rows are first reduced to a count per group and value. A group then costs as much as it has
-distinct values, however many rows it holds. For continuous measures, where nearly every value is
-distinct, see ``selection``.
+Rows are first reduced to a count per group and value. For measures that repeat, such as whole
+minutes, that leaves a group few enough rows to be ranked in one place. Continuous measures are
+ranked in ranges of values, so that a large group spans many tasks.
 """
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from stratafit.operators.joins import attach
+from stratafit.operators.ordering import sort_rows
 
 
 class Histogram:
     """How often each ``value`` occurs in each group, and aggregates that can be read off that.
 
     ``partials`` are further aggregates of the rows, to be summed up in ``agg``; they save a
-    second scan. Null values count in ``n_rows`` only.
+    second scan. Null values count in ``n_rows`` only. Unless ``continuous`` says otherwise, integer
+    columns are taken to repeat and all others to be continuous; the result is the same.
     """
 
-    def __init__(self, df: DataFrame, by: Sequence[str], value: str, *partials: Column):
-        self._value = F.col(value)
+    def __init__(
+        self,
+        df: DataFrame,
+        by: Sequence[str],
+        value: str,
+        *partials: Column,
+        continuous: bool | None = None,
+    ):
+        if continuous is None:
+            continuous = not isinstance(df.schema[value].dataType, IntegralType)
         counts = df.groupBy(*by, value).agg(F.count("*").alias("_count"), *partials)
-        valid = F.sum(F.when(self._value.isNotNull(), F.col("_count")))
-        in_order = Window.partitionBy(*by).orderBy(value)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = counts.withColumns({"_through": valid.over(so_far), "_n_valid": valid.over(whole)})
-        self._groups: GroupedData = ranked.groupBy(*by)
+        counts = counts.withColumn("_valid", F.when(F.isnotnull(value), F.col("_count")))
+        rank = _rank_in_ranges if continuous else _rank
+        self._value, self._groups = F.col(value), rank(counts, by, value).groupBy(*by)
 
     def agg(self, *aggregates: Column) -> DataFrame:
-        """One row per group. This reuses the partitioning of the ranking and adds no shuffle."""
+        """One row per group."""
         return self._groups.agg(*aggregates)
 
     def n_rows(self) -> Column:
         return F.sum("_count")
 
     def n_valid(self) -> Column:
-        return F.coalesce(F.max("_n_valid"), F.lit(0))
+        return F.coalesce(F.sum("_valid"), F.lit(0))
 
     def mean(self) -> Column:
-        return F.sum(self._value * F.col("_count")) / F.max("_n_valid")
+        return F.sum(self._value * F.col("_count")) / F.sum("_valid")
 
     def median(self) -> Column:
         return self.quantile(0.5)
@@ -51,7 +61,7 @@ class Histogram:
             raise ValueError(f"probability must lie between 0 and 1, not {probability}")
         # Positions are held as whole multiples of 1/parts, which is exact for any row count.
         share, parts = Fraction(probability).limit_denominator(1_000_000).as_integer_ratio()
-        position = (F.col("_n_valid") - 1) * share
+        position = (F.col("_total") - 1) * share
         end = F.col("_through") * parts
         below = F.min(F.when(end > position, self._value)).cast("double")
         above = F.min(F.when(end - parts >= position, self._value)).cast("double")
@@ -59,11 +69,35 @@ class Histogram:
 
 
 def quantiles_by(
-    df: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float]
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    probabilities: Mapping[str, float],
+    continuous: bool | None = None,
 ) -> DataFrame:
     """``n_valid`` and one column per named probability, for each group with a non-null value."""
-    histogram = Histogram(df.where(F.isnotnull(value)), by, value)
+    histogram = Histogram(df.where(F.isnotnull(value)), by, value, continuous=continuous)
     return histogram.agg(
         histogram.n_valid().alias("n_valid"),
         *(histogram.quantile(p).alias(name) for name, p in probabilities.items()),
     )
+
+
+def _rank(counts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Sum ``_valid`` within each group: ``_through`` each row, and in ``_total``."""
+    in_order = Window.partitionBy(*by).orderBy(order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    valid = F.sum("_valid")
+    return counts.withColumns({"_through": valid.over(so_far), "_total": valid.over(whole)})
+
+
+def _rank_in_ranges(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """As ``_rank``: first each group's ranges among themselves, then the rows inside each range."""
+    ranged, piece = sort_rows(counts, [*by, value]), [*by, "_range"]
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    sizes = ranged.groupBy(*piece).agg(F.sum("_valid").alias("_valid"))
+    before = (F.col("_through") - F.col("_valid")).alias("_before")
+    offsets = _rank(sizes, by, "_range").select(*piece, before, "_total")
+    ranked = attach(_rank(ranged, piece, value).drop("_total"), offsets, piece)
+    return ranked.withColumn("_through", F.col("_before") + F.col("_through"))

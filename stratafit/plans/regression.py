@@ -16,6 +16,7 @@ from stratafit.models.bootstrap import bootstrap
 from stratafit.models.descent import coordinate_descent, gradient_descent
 from stratafit.models.design import Design, Numeric
 from stratafit.models.moments import Moments, cell_moments, design_moments
+from stratafit.operators.quantiles import quantiles_by
 from stratafit.plans.enrichment import MODEL_COLUMNS, with_log_departures
 from stratafit.plans.tables import read_table
 from stratafit.sources.text import even_scanning, read_lines
@@ -98,6 +99,14 @@ def gradient_and_loss(
     return products.gradient(_screened(spark, data_dir), DELAY_DESIGN, coefficients)
 
 
+def carrier_residual_quantiles(
+    spark: SparkSession, data_dir: str, coefficients: Sequence[float] = STANDARD_DELAY_MODEL
+) -> DataFrame:
+    """Exact quantiles of a given model's residuals per airline: margins to put on a prediction."""
+    scored = DELAY_DESIGN.score(_screened(spark, data_dir), coefficients)
+    return quantiles_by(scored, ["carrier"], "residual", {"p05": 0.05, "p50": 0.5, "p95": 0.95})
+
+
 def bootstrap_standard_errors(
     spark: SparkSession, data_dir: str, n_resamples: int = 200, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -87,3 +87,10 @@ FROM (
 )
 GROUP BY term
 """
+
+CARRIER_RESIDUAL_QUANTILES = f"""
+SELECT carrier, count(*) AS n_valid, quantile_cont(residual, 0.05) AS p05,
+       quantile_cont(residual, 0.5) AS p50, quantile_cont(residual, 0.95) AS p95
+FROM (SELECT carrier, y - {STANDARD_PREDICTION} AS residual FROM {SCREENED_FLIGHTS})
+GROUP BY carrier
+"""

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stratafit.operators import selection
-from stratafit.operators.quantiles import quantiles_by
+from stratafit.operators.quantiles import Histogram, quantiles_by
 from stratafit.operators.sketches import frequent_keys
 from stratafit.plans import estimates
 from tests import brute
@@ -34,6 +34,23 @@ def test_grouped_quantiles_equal_those_of_numpy(spark, groups, percent):
         assert quantile == pytest.approx(np.percentile(groups[key], percent), abs=1e-5)
 
 
+@pytest.mark.parametrize("continuous", [True, False])
+def test_a_heavy_group_of_continuous_values_with_copies_and_nulls(spark, continuous):
+    rows = spark.range(9000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'heavy' WHEN id % 7 > 0 THEN string(id % 10) END AS key",
+        "CASE WHEN id % 4 = 1 THEN 0.25d WHEN id % 10 <> 2 THEN sin(id) END AS value",
+    )
+    histogram = Histogram(rows, ["key"], "value", continuous=continuous)
+    found = histogram.agg(
+        histogram.n_rows(), histogram.n_valid(), histogram.median(), histogram.quantile(0.9)
+    )
+    expected = rows.groupBy("key").agg(
+        F.count("*"), F.count("value"), F.median("value"), F.percentile("value", 0.9)
+    )
+    pairs = zip(*(df.orderBy("key").collect() for df in (found, expected)), strict=True)
+    assert all(tuple(got) == pytest.approx(tuple(wanted)) for got, wanted in pairs)
+
+
 def test_selection_finds_any_rank_from_a_poor_start(spark, monkeypatch):
     monkeypatch.setattr(selection, "GUIDE_ROWS", 2)
     rng, n = np.random.default_rng(0), 3000
