@@ -10,8 +10,8 @@ from stratafit.functions.delimited import join_fields
 LABEL_SEPARATOR = "-"
 MICROS_PER_DAY = 86_400_000_000
 
-# Spark escapes a folder's name once more; this length stays below the usual 255-byte limit.
-_MAX_FOLDER_NAME = 120
+# Spark's own escapes can triple a name's length, which must stay below the usual 255 bytes.
+_MAX_FOLDER_NAME = 80
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DIGEST_MARK = "~"
 

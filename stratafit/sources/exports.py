@@ -5,6 +5,7 @@ These writers fill a folder that does not exist yet. Jobs call them through
 
 Where one file must hold more than a task should, many tasks write its parts and these are then
 joined as plain bytes. So no task receives, sorts, encodes or compresses all lines of a large file.
+On storage that only Spark itself can reach, one task writes each file instead.
 """
 
 import math
@@ -12,7 +13,7 @@ from collections import Counter
 from itertools import chain
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.functions.delimited import MISSING
@@ -22,7 +23,7 @@ from stratafit.operators.joins import attach
 from stratafit.operators.layout import even_rebalancing
 from stratafit.session import session_defaults
 from stratafit.sources.outputs import staging_folder
-from stratafit.sources.task_files import Tree, for_each_name, writable_tree
+from stratafit.sources.task_files import Tree, for_each_name, is_reachable, writable_tree
 
 # Datasets split by key consist of folders called ``key=<name>``.
 FOLDER = "key"
@@ -35,20 +36,21 @@ def write_lines(
 ) -> None:
     """Write one file per partition, without a shuffle, or else ``n_files`` of equal size."""
     spark, text = lines.sparkSession, lines.select("line")
-    parts_per_file = math.ceil(spark.sparkContext.defaultParallelism / n_files) if n_files else 1
-    if n_files:
-        text = text.repartition(n_files * parts_per_file)
-    if parts_per_file == 1:
-        text.write.text(folder, compression=compression)
-        return
-    with staging_folder(spark, folder) as parts:
-        text.write.text(parts.uri, compression=compression)
-        _join_into_files(spark, parts.uri, folder, n_files)
+    cores = spark.sparkContext.defaultParallelism
+    if n_files is None:
+        text.write.text(folder, compression)
+    elif n_files >= cores or not is_reachable(spark, folder):
+        _whole_files(text.repartition(n_files)).text(folder, compression)
+    else:
+        n_parts = n_files * math.ceil(cores / n_files)
+        with staging_folder(spark, folder) as parts:
+            text.repartition(n_parts).write.text(parts.uri, compression)
+            _join_into_files(spark, parts.uri, folder, n_files)
 
 
 def write_report(report: DataFrame, folder: str) -> None:
     """Write a summary of any columns as one CSV file with a header, for use outside Spark."""
-    report.repartition(1).sortWithinPartitions(*report.columns).write.csv(
+    _whole_files(report.repartition(1).sortWithinPartitions(*report.columns)).csv(
         folder,
         header=True,
         nullValue=MISSING,
@@ -67,15 +69,17 @@ def with_folders(lines: DataFrame, key: Column) -> DataFrame:
 
 
 def write_by_key(lines: DataFrame, key: Column, folder: str, one_file: bool = False) -> None:
-    """Write a folder for each key, on request of ``one_file``, in one scan and one shuffle."""
-    spark, writer = lines.sparkSession, with_folders(lines, key).write.partitionBy(FOLDER)
+    """Write a folder for each key, with exactly ``one_file`` if asked, in a single shuffle."""
+    spark, keyed = lines.sparkSession, with_folders(lines, key)
     with even_rebalancing(lines):
         if not one_file:
-            writer.text(folder)
-            return
-        with staging_folder(spark, folder) as parts:
-            writer.text(parts.uri)
-            _join_in_each_folder(spark, parts.uri, folder)
+            keyed.write.partitionBy(FOLDER).text(folder)
+        elif not is_reachable(spark, folder):
+            _whole_files(keyed.repartition(FOLDER)).partitionBy(FOLDER).text(folder)
+        else:
+            with staging_folder(spark, folder) as parts:
+                keyed.write.partitionBy(FOLDER).text(parts.uri)
+                _join_in_each_folder(spark, parts.uri, folder)
 
 
 def read_by_key(spark: SparkSession, folder: str, name: str, key: Column) -> DataFrame:
@@ -96,6 +100,11 @@ def read_by_key(spark: SparkSession, folder: str, name: str, key: Column) -> Dat
     )
 
 
+def _whole_files(df: DataFrame) -> DataFrameWriter:
+    """A writer that never starts a second file, whatever limit the session sets on their size."""
+    return df.write.option("maxRecordsPerFile", 0)
+
+
 def _join_into_files(spark: SparkSession, source: str, target: str, n_files: int) -> None:
     """Deal the parts out to ``n_files``. Compressed streams stay valid when put end to end."""
     parts = Tree.at(spark, source)

@@ -86,6 +86,15 @@ class WritableTree(Tree):
         self.files.move(path, self.path(name))
 
 
+def is_reachable(spark: SparkSession, address: str) -> bool:
+    """Whether ``pyarrow.fs`` serves the storage of an address, and has the libraries to do so."""
+    try:
+        Tree.at(spark, address)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 @contextmanager
 def writable_tree(spark: SparkSession, address: str) -> Iterator[WritableTree]:
     """The folder at ``address``, for the tasks that run inside the ``with`` block to write to."""

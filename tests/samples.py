@@ -35,7 +35,7 @@ COLUMNS = {
 ODD_CODES = [
     *["sfo", "SFO ", " SFO", "KSFO", "", "NA", "null", "007", "7", "A-B", "A", "a/b", "..", "_x"],
     *["a=b", "100%", "%41", "a+b", "a b", "*", "[x]", '"q', "~", "__HIVE_DEFAULT_PARTITION__"],
-    *["\u00e9", "e\u0301", "\uff5e", "\U0001f6eb", "L" * 300, "\u00e9" * 20],
+    *["\u00e9", "e\u0301", "\uff5e", "\U0001f6eb", "L" * 300, "\u00e9" * 13, "*" * 80, "*" * 99],
 ]
 ODD_NUMBERS = [
     *["12.5", "+4", " 7", "7 ", "1e2", "NaN", "n/a", "na", "\uff11", "1234567890", "-", "--1"],

@@ -198,6 +198,15 @@ def test_a_heavy_key_has_several_files_unless_one_is_asked_for(spark, tmp_path,
     assert (hub_files == 1) == one_file
 
 
+def test_single_files_are_also_written_to_storage_that_only_spark_reaches(spark, tmp_path):
+    texts = [line(origin=code, flight_num=n) for code in ("SFO", "ORD") for n in range(20)]
+    lines = spark.createDataFrame(zip(texts), "line string")
+    with session_settings(spark, {"fs.viewfs.mounttable.out.link./data": tmp_path.as_uri()}):
+        exports.save_by_origin(lines, "viewfs://out/data/split")
+        exports.save_departures(lines, "SFO", "viewfs://out/data/subset", one_file=True)
+    assert [len(lines_in(path)) for path in data_files(tmp_path)] == [20, 20, 20]
+
+
 def test_sorted_files_run_in_the_order_of_the_positions(spark, filled_dir, tmp_path):
     lines = read_table(spark, filled_dir, "flight_lines")
     positions = exports.save_sorted_by_origin(lines, str(tmp_path / "out"))

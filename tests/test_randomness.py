@@ -7,7 +7,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from stratafit.airline import DELAY_DESIGN, screened_flights
-from stratafit.functions.draws import normal, random_words, uniform
+from stratafit.functions.draws import normal, random_words, row_seed, uniform
 from stratafit.models import stochastic
 from stratafit.models.bootstrap import bootstrap
 from stratafit.operators.screening import sample_rows
@@ -90,6 +90,23 @@ def test_stochastic_descent_copes_with_few_and_repeated_rows(spark, tmp_path, n_
     assert_near_least_squares(spark, folder)
 
 
+def test_each_update_follows_the_gradient_on_the_rows_of_its_subset(spark, awkward_dir):
+    x, y, ids = brute.wide_matrix(awkward_dir)
+    z = np.c_[np.ones(len(y)), brute.standardised(x)]
+    rows = read_table(spark, awkward_dir, "observations")
+    seeds = dict(rows.select("obs_id", row_seed("obs_id", 5, "sgd")).collect())
+    subsets = random_words(np.array([seeds[i] for i in ids]), 8, skip=1).T < 0.3 * 2.0**64
+    fit = stochastic.fit_sgd(rows, WIDE_DESIGN, "obs_id", fraction=0.3, updates=8, seed=5)
+    b, velocity = np.append(y.mean(), np.zeros(100)), np.zeros(101)
+    for chosen, update in zip(subsets, fit.trace.iterations, strict=True):
+        residual = y[chosen] - z[chosen] @ (b + 0.5 * velocity)
+        velocity = 0.5 * velocity + z[chosen].T @ residual / np.linalg.norm(z[chosen], 2) ** 2
+        b = b + velocity
+        assert_allclose(update.coefficients[0] + x @ update.coefficients[1:], z @ b, atol=1e-8)
+    reported = sorted(wide.sgd_updates(spark, awkward_dir, 0.3, 8, 5).collect())
+    assert [row.n_rows for row in reported] == subsets.sum(axis=1).tolist()
+
+
 def test_stochastic_descent_depends_on_the_seed_alone(spark, data_dir, monkeypatch):
     rows = read_table(spark, data_dir, "observations")
 
