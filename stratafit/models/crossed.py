@@ -1,8 +1,12 @@
 """Ridge regression on two crossed factors with any number of levels, such as routes and aircraft.
 
-No matrix is formed. Given the first factor's effects, those of the second have a closed form. That
-leaves a linear system for the first factor alone, which preconditioned conjugate gradients solve
-with one Spark pass per iteration over the pairs of levels that occur.
+No matrix is formed. With N the row counts of the pairs of levels, D and E each level's rows plus
+the ridge, and a and b each level's summed excess over the mean, the effects u and v satisfy
+
+    D u + N v = a        N'u + E v = b.
+
+So v = (b - N'u) / E, which leaves a system for u alone. Conjugate gradients, preconditioned by D,
+solve it with one Spark pass per iteration over the pairs that occur.
 
 If the first factor's effects fit in a broadcast, an iteration needs no shuffle. Otherwise they
 stay in a table and are joined. The second factor is never collected, so put the larger one there.
@@ -22,7 +26,7 @@ from stratafit.local import TooManyRows, fetch
 from stratafit.operators.blocks import reduce_blocks
 from stratafit.operators.joins import attach
 from stratafit.operators.layout import working_set
-from stratafit.session import checkpoint
+from stratafit.session import checkpoint, stored
 
 log = logging.getLogger(__name__)
 
@@ -186,24 +190,24 @@ def _respond(
 
 
 class _JoinSolver:
-    """The same iteration with its vectors as columns of a checkpointed table of first levels."""
+    """The same iteration with its vectors as columns of a stored table of the first levels."""
 
     def __init__(self, system: _System, levels: DataFrame):
-        self.system, self.pairs = system, checkpoint(system.pairs)
+        self.system, self.pairs = system, stored(system.pairs)
         self.diagonal = F.col("n_used") + system.ridge
         start = self._with_partner_sums(levels.withColumn("effect", F.lit(0.0)), "effect", 1.0)
         self._store(start.withColumn("residual", F.col("excess") - F.col("partner_sum")))
         self.state = self.state.withColumn("direction", F.col("residual") / self.diagonal)
 
     def iterate(self) -> float:
-        direction, residual, before = F.col("direction"), F.col("residual"), self.size
+        direction, residual, before = F.col("direction"), F.col("residual"), self.residual_norm
         image = self.diagonal * direction + F.col("partner_sum")
-        state = checkpoint(self._with_partner_sums(self.state, "direction", 0.0))
+        state = stored(self._with_partner_sums(self.state, "direction", 0.0))
         bend, longest = state.agg(F.sum(direction * image), F.max(F.abs(direction))).first()
         length = before / bend
         effect = F.col("effect") + length * direction
         self._store(state.withColumns({"effect": effect, "residual": residual - length * image}))
-        turned = residual / self.diagonal + self.size / before * direction
+        turned = residual / self.diagonal + self.residual_norm / before * direction
         self.state = self.state.withColumn("direction", turned)
         return length * longest
 
@@ -212,9 +216,9 @@ class _JoinSolver:
         return first, self._second_effects(first, "effect", 1.0)
 
     def _store(self, state: DataFrame) -> None:
-        self.state, residual = checkpoint(state.drop("partner_sum")), F.col("residual")
+        self.state, residual = stored(state.drop("partner_sum")), F.col("residual")
         totals = self.state.agg(F.sum(residual**2 / self.diagonal), F.max(F.abs(residual)))
-        self.size, self.largest_residual = totals.first()
+        self.residual_norm, self.largest_residual = totals.first()
 
     def _second_effects(self, state: DataFrame, vector: str, data_weight: float) -> DataFrame:
         first, second = self.system.first, self.system.second

@@ -34,7 +34,8 @@ PENALTY_PATH = tuple(4 / 2**step for step in range(10))
 def predictor_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, mean, sum of squares and population standard deviation of each predictor."""
     found = column_moments(_observations(spark, data_dir), WIDE_DESIGN)
-    n, predictors = found.n, zip(found.mean[:-1], found.squares, found.sd) if found.n else []
+    n = found.n
+    predictors = zip(found.mean[:-1], found.squares, found.sd) if n else []
     rows = [
         (j, n, n * mean, mean, squares + n * mean**2, sd)
         for j, (mean, squares, sd) in enumerate(predictors)

@@ -49,6 +49,18 @@ def test_joins_take_the_same_steps_as_the_broadcast(spark):
         assert_effects(fit.first.collect() + fit.second.collect(), expected, 0.005)
 
 
+def test_joins_stay_workable_over_many_iterations(spark):
+    # A chain of levels passes news on by one link per iteration.
+    chain = spark.range(30).selectExpr("id DIV 2 AS a", "(id + 1) DIV 2 AS b", "id * id % 17 AS y")
+    fit = fit_crossed_effects(chain, ["a"], ["b"], "y", 0.01, 1e-6, max_broadcast_levels=0)
+    assert fit.converged and len(fit.changes) >= 14
+    rows = chain.toPandas()
+    x = pd.get_dummies(rows[["a", "b"]], columns=["a", "b"]).to_numpy(float)
+    exact = np.linalg.solve(x.T @ x + 0.01 * np.eye(31), x.T @ (rows.y - rows.y.mean()))
+    found = [row.effect for table in (fit.first, fit.second) for row in sorted(table.collect())]
+    assert found == pytest.approx(exact, abs=1e-6)
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, awkward_dir, caplog):
     flights = spark.read.parquet(f"{awkward_dir}/flights.parquet")
     fit = fit_crossed_effects(flights, ["origin"], ["tail_num"], "dep_delay", 1.0, max_iterations=1)
