@@ -8,7 +8,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit import plans
@@ -103,7 +103,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stratafit").setLevel(logging.INFO)
     try:
         summary = arguments.pop("job")(build_session(), **arguments)
-    except (AnalysisException, OSError, ValueError) as error:
+    except (PySparkException, OSError, ValueError) as error:
         print(f"stratafit: {error}", file=sys.stderr)
         return 1
     if summary is not None:

@@ -76,7 +76,9 @@ def _in_runs(
     cells: DataFrame, design: Design, period: str, report_all: Callable, schema: str
 ) -> DataFrame:
     """Total each run of periods, then report on each run given the totals around it."""
-    runs = checkpoint(cells).withColumn("_run", F.shiftright(period, _RUN_BITS)).groupBy("_run")
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    cells = checkpoint(cells).withColumn("_run", F.shiftright(period, _RUN_BITS))
+    runs = cells.repartition(cores, "_run").groupBy("_run")
     size, result_schema = len(design.terms), arrow_schema(schema)
 
     def total(run: pa.Table) -> pa.Table:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 MAX_TASKS = 32_768
 # The partial results that one task merges, and the most that are collected at the end.
 MERGE_PARTS = 64
-COLLECT_BYTES = 256 << 20
+COLLECT_BYTES = 8 << 20
 
 _PARTIAL = "task int, numbers binary"
 

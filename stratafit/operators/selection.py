@@ -127,9 +127,8 @@ def _locate(
 
 def _divide(low: float, high: float, n_cuts: int) -> np.ndarray:
     """Cuts from ``low`` to ``high`` with equally many representable doubles between them."""
-    first, last = _flip_negatives(np.array([low, high]).view(np.int64)).tolist()
-    steps = min(n_cuts, max(last - first, 1))
-    patterns = np.array([first + (last - first) * k // steps for k in range(steps + 1)], np.int64)
+    first, last = sorted(_flip_negatives(np.array([low, high]).view(np.int64)).tolist())
+    patterns = np.array([*range(first, last, (last - first) // n_cuts + 1), last], np.int64)
     return _flip_negatives(patterns).view(np.float64)
 
 

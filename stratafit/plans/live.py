@@ -2,6 +2,9 @@
 
 The functions of a stream and a folder return a ``StreamingJob`` to be started or drained. The
 queries drain one over a table's files and return its final result.
+
+A redelivered message repeats its whole row. Jobs therefore parse and screen first, and shuffle only
+the fields that they need to drop the copies.
 """
 
 from collections.abc import Callable, Sequence
@@ -142,7 +145,7 @@ def _drain(
     """Run a job over all files of a table in a new folder, and return that folder."""
     folder = scratch_folder(spark, "stream")
     needed = partitions_for(read_table(spark, data_dir, table))
-    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    allowed = int(spark.conf.get(jobs.STATE_PARTITIONS))
     job(stream_table(spark, data_dir, table), folder).drain(min(needed, allowed))
     return folder
 

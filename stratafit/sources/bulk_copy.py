@@ -1,8 +1,8 @@
 """Copy a folder tree byte for byte between storage addresses, with the files spread over tasks."""
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.session import checkpoint
@@ -14,8 +14,8 @@ TASKS_PER_CORE = 2
 def copy_tree(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy every file below ``source``; report ``file_name``, ``n_lines`` and ``n_bytes`` of each.
 
-    The figures are read from the copy. A rerun skips files whose copy has the right size and is
-    no older than the original, so it completes a copy that was stopped.
+    The figures are read from the copy. A rerun checks the files that are there and adds the
+    others, so it completes a copy that was stopped. A file with other content is an error.
     """
     origin = Tree.at(spark, source)
     names = map_names(origin.entries(spark), lambda top: zip(origin.files_in(top)), "name string")
@@ -23,16 +23,21 @@ def copy_tree(spark: SparkSession, source: str, target: str) -> DataFrame:
     with writable_tree(spark, target) as copy:
 
         def copy_file(name: str) -> Iterator[tuple[str, int, int]]:
-            if not _is_current(copy.info(name), origin.info(name)):
+            if not copy.has_file(name):
                 copy.write(name, origin.read(name))
+            elif _digest(copy.read(name)) != _digest(origin.read(name)):
+                raise FileExistsError(f"{copy.path(name)} exists and differs from its source")
             yield name, *_measure(copy.read(name))
 
         schema = "file_name string, n_lines bigint, n_bytes bigint"
         return checkpoint(map_names(dealt, copy_file, schema))
 
 
-def _is_current(copy: fs.FileInfo, original: fs.FileInfo) -> bool:
-    return copy.is_file and copy.size == original.size and copy.mtime_ns >= original.mtime_ns
+def _digest(chunks: Iterable[bytes]) -> bytes:
+    digest = hashlib.sha256()
+    for chunk in chunks:
+        digest.update(chunk)
+    return digest.digest()
 
 
 def _measure(chunks: Iterable[bytes]) -> tuple[int, int]:

@@ -41,8 +41,8 @@ class Tree:
     def path(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
-    def info(self, name: str) -> fs.FileInfo:
-        return self.files.get_file_info(self.path(name))
+    def has_file(self, name: str) -> bool:
+        return self.files.get_file_info(self.path(name)).is_file
 
     def entries(self, spark: SparkSession) -> DataFrame:
         """The ``name`` of each file and folder directly inside the root."""
@@ -51,7 +51,7 @@ class Tree:
 
     def files_in(self, entry: str) -> list[str]:
         """The entry itself if it is a file, or else all files below it."""
-        if self.info(entry).is_file:
+        if self.has_file(entry):
             return [entry]
         found = self.files.get_file_info(fs.FileSelector(self.path(entry), recursive=True))
         return sorted(posixpath.relpath(info.path, self.root) for info in found if info.is_file)

@@ -1,16 +1,17 @@
 """Where streams go. A job owns a folder that holds its ``table`` and its ``checkpoint``."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stratafit.local import local_table
-from stratafit.operators.layout import cached
+from stratafit.operators.layout import MANY_SMALL_FILES, cached
 from stratafit.session import session_defaults, session_settings
 from stratafit.sources.snapshots import SnapshotTable
 
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 # State lives on the executors' disks, not their heaps, and a batch uploads only what it changed.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,14 +37,14 @@ class StreamingJob:
     """A stream with its sink, ready to run. Running it again resumes where it stopped.
 
     ``partitions`` divides the job's state and defaults to the session's shuffle partitions. The
-    first run fixes it for good, so size it for the volume to come. A job with ``tiny_state`` needs
-    only one.
+    first run fixes it for good, so size it for the volume to come. ``settings`` are SQL settings
+    that this job needs.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     folder: str
-    tiny_state: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str = "1 minute", partitions: int | None = None) -> StreamingQuery:
         """Keep running in the background."""
@@ -54,10 +55,11 @@ class StreamingJob:
         self._start(partitions, availableNow=True).awaitTermination()
 
     def _start(self, partitions: int | None, **trigger: str | bool) -> StreamingQuery:
-        partitions = 1 if self.tiny_state else partitions
-        sizing = {} if partitions is None else {"spark.sql.shuffle.partitions": str(partitions)}
+        settings = dict(self.settings)
+        if partitions is not None:
+            settings.setdefault(STATE_PARTITIONS, str(partitions))
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with session_defaults(self.spark, _STATE_ON_DISK), session_settings(self.spark, sizing):
+        with session_defaults(self.spark, _STATE_ON_DISK), session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
 
@@ -67,8 +69,8 @@ def append_files(stream: DataFrame, folder: str, file_format: str, by: str) -> S
     Read the table with Spark and from its top folder, where a log of the committed files hides
     those of failed batches.
     """
-    writer = stream.writeStream.format(file_format).partitionBy(by)
-    return StreamingJob(stream.sparkSession, writer.option("path", table_folder(folder)), folder)
+    writer = stream.writeStream.format(file_format).option("path", table_folder(folder))
+    return StreamingJob(stream.sparkSession, writer.partitionBy(by), folder, MANY_SMALL_FILES)
 
 
 def update_table(

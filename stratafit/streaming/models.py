@@ -11,7 +11,7 @@ from stratafit.models.least_squares import coefficient_table, unique_fit
 from stratafit.models.moments import ColumnMoments, cell_moments, has_few_cells, merge_cells
 from stratafit.models.stochastic import OnlineModel
 from stratafit.sources.snapshots import SnapshotTable
-from stratafit.streaming.jobs import StreamingJob, update_table
+from stratafit.streaming.jobs import STATE_PARTITIONS, StreamingJob, update_table
 
 # ``mean`` and ``squares`` describe the term's predictor; in the intercept's row, the response.
 ONLINE_MODEL_SCHEMA = """
@@ -29,7 +29,7 @@ def running_least_squares(stream: DataFrame, design: Design, folder: str) -> Str
             table.commit(coefficient_table(table.spark, design.terms, fit).coalesce(1), version)
 
     job = update_table(cell_moments(stream, design), folder, "complete", refit)
-    return replace(job, tiny_state=has_few_cells(design))
+    return replace(job, settings={STATE_PARTITIONS: "1"}) if has_few_cells(design) else job
 
 
 def online_descent(

@@ -4,18 +4,21 @@ import os
 from collections.abc import Iterator
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")
+settings.register_profile("repeatable", derandomize=True, deadline=None)
+settings.load_profile("repeatable")
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # A second attempt per task lets tests fail a task on purpose.
     session = (
-        SparkSession.builder.master("local[*,2]")
+        SparkSession.builder.master("local[8,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

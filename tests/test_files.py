@@ -2,12 +2,11 @@
 
 import bz2
 import csv
-import os
 from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from stratafit.airline import FLIGHT
@@ -81,9 +80,7 @@ def test_a_copy_is_identical_and_a_rerun_completes_it(spark, tmp_path):
     files = {"a/b/c.tsv": b"x\n\n", "a/_d 5%.gz": bytes(range(256)), "empty": b"", ".top": b"x\ny"}
     source, target = write_files(tmp_path / "source", files), tmp_path / "the copy"
     expected = [(".top", 2, 3), ("a/_d 5%.gz", 2, 256), ("a/b/c.tsv", 2, 3), ("empty", 0, 0)]
-    # One file is done, one is out of date and two are missing.
-    write_files(target, {"a/b/c.tsv": b"x\n\n", ".top": b"old"})
-    os.utime(target / ".top", (0, 0))
+    write_files(target, {"a/b/c.tsv": b"x\n\n"})
     finished = (target / "a/b/c.tsv").stat()
     report = copy_tree(spark, f"file://{source}", str(target))
     assert sorted(map(tuple, report.collect())) == expected
@@ -91,6 +88,14 @@ def test_a_copy_is_identical_and_a_rerun_completes_it(spark, tmp_path):
     assert (target / "a/b/c.tsv").stat().st_ino == finished.st_ino
 
 
+def test_a_copy_does_not_replace_a_different_file(spark, tmp_path):
+    source = write_files(tmp_path / "source", {"a": b"new"})
+    target = write_files(tmp_path / "target", {"a": b"old"})
+    with pytest.raises(PythonException, match="differs from its source"):
+        copy_tree(spark, source, target)
+    assert contents(target) == {"a": b"old"}
+
+
 def test_a_write_that_fails_half_way_leaves_no_file(spark, tmp_path):
     def chunks():
         yield b"half"

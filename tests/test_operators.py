@@ -31,7 +31,7 @@ def partition_sizes(df):
     return [row[1] for row in df.groupBy(F.spark_partition_id()).count().collect()]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(st.lists(st.text(",a\u00e9\U0001f6eb\r\n", max_size=10), min_size=50, max_size=100))
 def test_text_expressions_agree_with_python(spark, texts):
     text = F.col("text")

@@ -19,19 +19,22 @@ def vectors(spark, matrix):
     return spark.createDataFrame([(row,) for row in matrix.tolist()], "v array<double>")
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8)
 @given(
     groups=st.lists(st.lists(st.integers(-(2**31), 2**31 - 1) | st.integers(0, 3)), max_size=30),
     percent=st.integers(0, 100),
 )
-def test_grouped_quantiles_equal_those_of_numpy(spark, groups, percent):
+def test_grouped_quantiles_equal_those_of_exact_arithmetic(spark, groups, percent):
     rows = [(key, value) for key, values in enumerate(groups) for value in [*values, None]]
     table = spark.createDataFrame(rows, "key int, value int")
     found = quantiles_by(table, ["key"], "value", {"q": percent / 100}).collect()
     assert sorted(row.key for row in found) == [key for key, values in enumerate(groups) if values]
     for key, n_valid, quantile in found:
         assert n_valid == len(groups[key])
-        assert quantile == pytest.approx(np.percentile(groups[key], percent), abs=1e-5)
+        below, hundredths = divmod(percent * (n_valid - 1), 100)
+        neighbours = sorted(groups[key])[below : below + 2]
+        exact = (neighbours[0] * (100 - hundredths) + neighbours[-1] * hundredths) / 100
+        assert quantile == pytest.approx(exact, abs=2e-6)
 
 
 @pytest.mark.parametrize("continuous", [True, False])
