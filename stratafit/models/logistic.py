@@ -107,7 +107,7 @@ def newton(
 
 
 def fit_logistic(
-    df: DataFrame, design: Design, tolerance: float = 1e-9, max_iterations: int = 50
+    df: DataFrame, design: Design, tolerance: float = 1e-9, max_iterations: int = 100
 ) -> LogisticFit:
     """The unpenalised maximum-likelihood fit of a response that is 0 or 1.
 

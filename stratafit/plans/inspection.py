@@ -9,7 +9,15 @@ from stratafit.airline import FIELDS, FLIGHT, REGRESSION_FIELDS, ROUTE, STRATUM,
 from stratafit.functions.delimited import to_text
 from stratafit.functions.keys import key_label
 from stratafit.local import local_table
-from stratafit.operators import records as lines
+from stratafit.operators.records import (
+    BAD_NUMBER,
+    HEADER,
+    VALID,
+    WRONG_WIDTH,
+    explode_records,
+    records,
+    with_fields,
+)
 from stratafit.operators.screening import funnel
 from stratafit.operators.summaries import frequency_tables, missing_by
 from stratafit.plans.tables import read_table
@@ -34,9 +42,9 @@ INVALID_STRATUM = "0"
 
 def take_first_records(spark: SparkSession, data_dir: str, n_records: int = 2) -> DataFrame:
     """The first records with their route, to try code on. No task passes on more than these."""
-    found = lines.records(read_table(spark, data_dir, "flight_lines"), FLIGHT)
+    found = records(read_table(spark, data_dir, "flight_lines"), FLIGHT)
     first = found.select("line_id", "line").orderBy("line_id").limit(n_records)
-    keyed = lines.with_fields(first, FLIGHT, literal=ROUTE)
+    keyed = with_fields(first, FLIGHT, literal=ROUTE)
     return keyed.select("line_id", "line", key_label(ROUTE).alias("route"))
 
 
@@ -49,35 +57,35 @@ def audit_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     status = F.col("status")
     return judged.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
-        F.count_if(status == lines.HEADER).alias("n_headers"),
-        F.count_if(status == lines.WRONG_WIDTH).alias("n_wrong_width"),
-        F.count_if(status == lines.BAD_NUMBER).alias("n_bad_number"),
-        F.count_if(status == lines.VALID).alias("n_valid"),
-        F.count_if((status == lines.VALID) & F.col("other_year")).alias("n_other_year"),
+        F.count_if(status == HEADER).alias("n_headers"),
+        F.count_if(status == WRONG_WIDTH).alias("n_wrong_width"),
+        F.count_if(status == BAD_NUMBER).alias("n_bad_number"),
+        F.count_if(status == VALID).alias("n_valid"),
+        F.count_if((status == VALID) & F.col("other_year")).alias("n_other_year"),
     )
 
 
 def rejected_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that loading would set aside and why, to send back to whoever filed them."""
     judged = read_table(spark, data_dir, "flight_lines").withColumn("reason", FLIGHT.status())
-    return judged.where(~F.col("reason").isin(lines.VALID, lines.HEADER))
+    return judged.where(~F.col("reason").isin(VALID, HEADER))
 
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the analyses use, typed, for every record. Unreadable values become null."""
     raw = read_table(spark, data_dir, "flight_lines")
-    return lines.records(raw, FLIGHT, typed=ANALYSIS_FIELDS).select("line_id", *ANALYSIS_FIELDS)
+    return records(raw, FLIGHT, typed=ANALYSIS_FIELDS).select("line_id", *ANALYSIS_FIELDS)
 
 
 def explode_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per flight report, from rows that each hold a whole file."""
-    return lines.explode_records(read_table(spark, data_dir, "flight_files"), "file_text", FLIGHT)
+    return explode_records(read_table(spark, data_dir, "flight_files"), "file_text", FLIGHT)
 
 
 def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw lines reach the delay regression, and at which rule the others drop out."""
     raw = read_table(spark, data_dir, "flight_lines")
-    typed = lines.with_fields(raw, FLIGHT, typed=REGRESSION_FIELDS)
+    typed = with_fields(raw, FLIGHT, typed=REGRESSION_FIELDS)
     rules = {"header": ~FLIGHT.is_header(), "malformed": FLIGHT.has_all_fields(), **delay_rules()}
     return funnel(typed, rules, "n_lines")
 
@@ -85,7 +93,7 @@ def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_valid_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stratum, delay and weight for every line. Lines without a delay stay, with zeros."""
     raw = read_table(spark, data_dir, "flight_lines")
-    typed = lines.with_fields(raw, FLIGHT, literal=STRATUM, typed=["arr_delay"])
+    typed = with_fields(raw, FLIGHT, literal=STRATUM, typed=["arr_delay"])
     valid = F.isnotnull("arr_delay") & FLIGHT.is_record()
     return typed.select(
         "line_id",
