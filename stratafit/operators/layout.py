@@ -13,8 +13,6 @@ from stratafit.session import session_defaults
 BYTES_PER_PARTITION = 64 << 20
 BYTES_PER_WRITER = 256 << 20
 ROWS_PER_ITERATION_TASK = 40_000
-# Creating a file takes time however small it is, so even little data is worth several writers.
-MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 # Spark reports a size that it does not know as a number near the 64-bit limit.
 _UNKNOWN_SIZE = 1 << 60
 
@@ -50,8 +48,11 @@ def even_rebalancing(df: DataFrame) -> AbstractContextManager[None]:
     """
     share = 2 * input_bytes(df) // df.sparkSession.sparkContext.defaultParallelism
     size = min(max(share, 1 << 20), BYTES_PER_WRITER)
-    sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size)}
-    return session_defaults(df.sparkSession, sizing | MANY_SMALL_FILES)
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    return session_defaults(df.sparkSession, settings)
 
 
 @contextmanager

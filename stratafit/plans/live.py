@@ -22,7 +22,6 @@ from stratafit.plans.exports import read_by_origin
 from stratafit.plans.summaries import DELAY_TOTALS, count_routes, stratum_delays
 from stratafit.plans.tables import FLIGHT_COLUMNS, SCHEMAS, WIDE_DESIGN, read_table, stream_table
 from stratafit.session import scratch_folder
-from stratafit.sources.exports import FOLDER, with_folders
 from stratafit.streaming import jobs
 from stratafit.streaming.inputs import once_per_key
 from stratafit.streaming.jobs import StreamingJob, current_table, table_folder
@@ -52,8 +51,7 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_by_origin(lines: DataFrame, folder: str) -> StreamingJob:
     """Append each record to the text folder of its origin. Hubs are written by several tasks."""
-    keyed = with_folders(records(lines, FLIGHT), FLIGHT.text("origin"))
-    return jobs.append_files(keyed, folder, "text", by=FOLDER)
+    return jobs.append_by_key(records(lines, FLIGHT).select("line"), FLIGHT.text("origin"), folder)
 
 
 def track_route_counts(lines: DataFrame, folder: str) -> StreamingJob:

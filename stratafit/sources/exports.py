@@ -82,6 +82,18 @@ def write_by_key(lines: DataFrame, key: Column, folder: str, one_file: bool = Fa
                 _join_in_each_folder(spark, parts.uri, folder)
 
 
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of a dataset split by key into the like folders of another. Safe to repeat."""
+    parts = Tree.at(spark, source)
+    with writable_tree(spark, target) as dataset:
+
+        def move(folder: str) -> None:
+            for name in _part_files(parts, f"{folder}/"):
+                dataset.adopt(name, parts.path(name))
+
+        for_each_name(_key_folders(spark, parts), move)
+
+
 def read_by_key(spark: SparkSession, folder: str, name: str, key: Column) -> DataFrame:
     """Read a dataset split by key: the folder's key as ``name``, ``line`` and ``n_files``.
 
@@ -130,7 +142,11 @@ def _join_in_each_folder(spark: SparkSession, source: str, target: str) -> None:
             elif pieces:
                 joined.write(name, chain.from_iterable(map(parts.read, pieces)))
 
-        for_each_name(parts.entries(spark).where(F.col("name").startswith(f"{FOLDER}=")), join)
+        for_each_name(_key_folders(spark, parts), join)
+
+
+def _key_folders(spark: SparkSession, tree: Tree) -> DataFrame:
+    return tree.entries(spark).where(F.col("name").startswith(f"{FOLDER}="))
 
 
 def _part_files(tree: Tree, folder: str) -> list[str]:

@@ -51,6 +51,9 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def touch(self) -> None:
         self._files.create(self._path, False).close()
 

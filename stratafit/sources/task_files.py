@@ -53,7 +53,9 @@ class Tree:
         """The entry itself if it is a file, or else all files below it."""
         if self.has_file(entry):
             return [entry]
-        found = self.files.get_file_info(fs.FileSelector(self.path(entry), recursive=True))
+        # On object stores a folder vanishes with its last file.
+        below = fs.FileSelector(self.path(entry), allow_not_found=True, recursive=True)
+        found = self.files.get_file_info(below)
         return sorted(posixpath.relpath(info.path, self.root) for info in found if info.is_file)
 
     def read(self, name: str) -> Iterator[bytes]:

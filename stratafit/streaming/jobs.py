@@ -3,13 +3,17 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stratafit.local import local_table
-from stratafit.operators.layout import MANY_SMALL_FILES, cached
+from stratafit.operators.layout import cached
 from stratafit.session import session_defaults, session_settings
+from stratafit.sources.exports import FOLDER, move_parts, with_folders, write_by_key
+from stratafit.sources.outputs import publish
 from stratafit.sources.snapshots import SnapshotTable
+from stratafit.sources.storage import Location
+from stratafit.sources.task_files import is_reachable
 
 STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 # State lives on the executors' disks, not their heaps, and a batch uploads only what it changed.
@@ -70,7 +74,32 @@ def append_files(stream: DataFrame, folder: str, file_format: str, by: str) -> S
     those of failed batches.
     """
     writer = stream.writeStream.format(file_format).option("path", table_folder(folder))
-    return StreamingJob(stream.sparkSession, writer.partitionBy(by), folder, MANY_SMALL_FILES)
+    return StreamingJob(stream.sparkSession, writer.partitionBy(by), folder)
+
+
+def append_by_key(lines: DataFrame, key: Column, folder: str) -> StreamingJob:
+    """Append lines to a text folder for each key, so that any tool can read a folder on its own.
+
+    Spark's file sink would leave the files of a failed batch in these folders. Here a batch is
+    first written whole elsewhere, and its files are then moved in; a replay moves only the rest.
+    """
+    spark, table = lines.sparkSession, table_folder(folder)
+    if not is_reachable(spark, folder):
+        return append_files(with_folders(lines, key), folder, "text", by=FOLDER)
+    written: dict[int, Location] = {}
+
+    def append(batch: DataFrame, number: int) -> None:
+        pending = Location(spark, f"{folder}/pending/batch-{number}")
+        if not pending.exists():
+            publish(spark, pending.uri, lambda to: write_by_key(batch, key, to))
+            written[number] = pending
+        move_parts(spark, pending.uri, table)
+        # The emptied folder marks its batch as written until the next batch rules out a replay.
+        if number - 1 in written:
+            written.pop(number - 1).delete()
+
+    Location(spark, table).create_folder()
+    return StreamingJob(spark, lines.writeStream.foreachBatch(append), folder)
 
 
 def update_table(

@@ -1,17 +1,20 @@
 """Streams that arrive in pieces, are stopped and replay a batch must end like one clean run."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.errors import StreamingQueryException
 
 from stratafit.plans import live, live_sql, tables_sql
 from stratafit.plans.exports import read_by_origin
 from stratafit.plans.tables import SCHEMAS
 from stratafit.session import session_settings
 from stratafit.sources.snapshots import SnapshotTable
+from stratafit.streaming import jobs
 from stratafit.streaming.inputs import parquet_stream
 from stratafit.streaming.jobs import table_folder
 from tests import brute, samples
@@ -97,6 +100,26 @@ def test_each_line_is_appended_to_its_origin_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(written.drop("n_files"), live_sql.STREAM_EXPORT_BY_ORIGIN, awkward_dir)
 
 
+def test_a_stop_while_files_are_moved_doubles_nothing_on_disk(spark, tmp_path, monkeypatch):
+    def move_one_and_stop(_, source, target):
+        part = next(Path(source.removeprefix("file:")).glob("key=ORD/part-*"))
+        (Path(target) / "key=ORD").mkdir()
+        part.rename(Path(target) / "key=ORD" / part.name)
+        raise OSError("stopped on purpose")
+
+    texts = [samples.line(origin=code) for code in ("ORD", "ORD", "SFO")]
+    rows = samples.arrow_table("flight_lines", samples.filed(texts))
+    deliveries = Deliveries(spark, tmp_path, "flight_lines", live.split_by_origin)
+    for _ in range(3):
+        deliveries.arrive(rows)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr(jobs, "move_parts", move_one_and_stop)
+        deliveries.run()
+    deliveries.run()
+    parts = deliveries.folder.rglob("part-*")
+    assert sorted(x for path in parts for x in path.read_text().splitlines()) == sorted(texts * 3)
+
+
 def test_a_running_job_publishes_coefficients_once_they_are_unique(spark, tmp_path):
     deliveries = Deliveries(spark, tmp_path, "flights", live.track_delay_regression)
     flights = samples.arrow_table("flights", samples.numbered(samples.random_flights(100)))
