@@ -91,8 +91,10 @@ def reduce_groups(
                 continue
             merged = _merge_equal_keys(pa.Table.from_batches(held), by, merge)
             if is_sorted:
+                # Only the last key can go on in the next batch.
                 n_finished = len(merged) - 1
             else:
+                # Partial results stay for further merging unless they crowd the buffer.
                 n_finished = len(merged) if len(merged) > buffer_rows // 2 else 0
             yield from merged.slice(0, n_finished).to_batches()
             held = merged.slice(n_finished).to_batches()

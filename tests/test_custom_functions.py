@@ -1,5 +1,6 @@
 """A caller's functions other than those of the worked examples."""
 
+import operator
 from collections import defaultdict
 
 import numpy as np
@@ -60,6 +61,15 @@ def test_groups_are_merged_alike_whatever_the_buffer(spark, small_batches, buffe
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize(
+    "merge", [operator.add, custom.one_pair_at_a_time(lambda a, b: [a.v + b.v])]
+)
+def test_vectors_can_be_merged(spark, merge):
+    rows = spark.range(100).selectExpr("id % 2 AS key", "array(1d, double(id)) AS v")
+    found = custom.reduce_groups(rows, ["key"], merge)
+    assert dict(found.collect()) == {0: [50.0, 2450.0], 1: [50.0, 2500.0]}
+
+
 def test_a_heavy_group_reaches_its_function_as_few_distinct_rows(spark):
     rows = spark.range(90_000).selectExpr("nullif(id % 3, 0) AS key", "id % 10 AS value")
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from stratafit.plans import live, live_sql, tables_sql
 from stratafit.plans.exports import read_by_origin
-from stratafit.plans.tables import SCHEMAS
+from stratafit.plans.tables import SCHEMAS, stream_table
 from stratafit.session import session_settings
 from stratafit.sources.snapshots import SnapshotTable
 from stratafit.streaming import jobs
@@ -100,6 +100,14 @@ def test_each_line_is_appended_to_its_origin_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(written.drop("n_files"), live_sql.STREAM_EXPORT_BY_ORIGIN, awkward_dir)
 
 
+def test_lines_are_also_appended_on_storage_that_only_spark_reaches(spark, tiny_dir, tmp_path):
+    with session_settings(spark, {"fs.viewfs.mounttable.live.link./data": tmp_path.as_uri()}):
+        folder = "viewfs://live/data/job"
+        live.split_by_origin(stream_table(spark, tiny_dir, "flight_lines"), folder).drain()
+        written = read_by_origin(spark, table_folder(folder)).drop("n_files")
+        assert_matches_sql(written, live_sql.STREAM_EXPORT_BY_ORIGIN, tiny_dir)
+
+
 def test_a_stop_while_files_are_moved_doubles_nothing_on_disk(spark, tmp_path, monkeypatch):
     def move_one_and_stop(_, source, target):
         part = next(Path(source.removeprefix("file:")).glob("key=ORD/part-*"))
