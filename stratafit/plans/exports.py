@@ -11,7 +11,7 @@ from stratafit.operators.layout import Partitioned
 from stratafit.operators.ordering import sort_rows, with_positions
 from stratafit.operators.records import format_records, records
 from stratafit.plans.tables import read_table
-from stratafit.session import scratch_folder
+from stratafit.session import checkpoint, scratch_folder
 from stratafit.sources.exports import read_by_key, write_by_key, write_lines
 from stratafit.sources.outputs import job_signature, write_once
 from stratafit.sources.text import read_lines
@@ -74,7 +74,8 @@ def save_sorted_by_origin(lines: DataFrame, target: str) -> DataFrame:
     ordered = sort_rows(keyed, ["origin", "line_id"])
     signature = job_signature(lines, "sorted by origin")
     write_once(lines.sparkSession, target, signature, lambda folder: write_lines(ordered, folder))
-    return with_positions(ordered.drop("line"), "sort_position")
+    # A checkpoint is always read whole, so the numbering gets one without the lines.
+    return with_positions(checkpoint(ordered.drop("line")), "sort_position")
 
 
 def save_as_text(flights: DataFrame, target: str, compression: str | None = None) -> None:
