@@ -29,7 +29,7 @@ def estimated_bytes(df: DataFrame) -> int:
     return max(int(planned), input_bytes(df))
 
 
-def partitions_for(df: DataFrame) -> int:
+def partitions_for(df: DataFrame, bytes_each: int = BYTES_PER_PARTITION) -> int:
     """A partition count that grows with the input and occupies every core.
 
     This is for shuffles whose partitions become files or state, which Spark cannot resize later.
@@ -37,7 +37,7 @@ def partitions_for(df: DataFrame) -> int:
     spark, size = df.sparkSession, input_bytes(df)
     if size >= _UNKNOWN_SIZE:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_PARTITION))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / bytes_each))
 
 
 def even_rebalancing(df: DataFrame) -> AbstractContextManager[None]:

@@ -7,6 +7,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafit.sources.storage import Location
+
 
 def build_session(name: str = "stratafit") -> SparkSession:
     """The running session, or a new one. Master and sizing are left to ``spark-submit``."""
@@ -67,6 +69,35 @@ def stored(df: DataFrame) -> DataFrame:
 
     A checkpoint keeps its plan's size estimate, and in a loop of joins these grow without bound.
     """
-    folder = scratch_folder(df.sparkSession, "table")
+    return _written(df, scratch_folder(df.sparkSession, "table"))
+
+
+class Scratch(AbstractContextManager):
+    """Intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    They lie in a new folder of their own inside the shared folder. A result that is to outlive the
+    block must not depend on them, so it goes through ``stored``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.folder = Location(spark, scratch_folder(spark, "scratch"))
+        self._tables: dict[DataFrame, Location] = {}
+
+    def store(self, df: DataFrame) -> DataFrame:
+        location = self.folder.child(uuid.uuid4().hex)
+        table = _written(df, location.uri)
+        self._tables[table] = location
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove results of ``store`` early, once later ones have superseded them."""
+        for table in tables:
+            self._tables.pop(table).delete()
+
+    def __exit__(self, *_: object) -> None:
+        self.folder.delete()
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
