@@ -1,9 +1,9 @@
 """Quality scores from a vote of the nearest labelled documents in a latent semantic space.
 
-A text's terms are its byte trigrams, for what it says, and its runs of five character classes, for
-how it is laid out. The space is spanned by the leading singular vectors of the labelled documents'
-tf-idf matrix. Their vectors are broadcast, and every document is compared with all of them in
-blocks, so no text is shuffled and no neighbour is missed.
+A text has three kinds of terms: byte trigrams for what it says, runs of five character classes for
+how it is laid out, and the distances between equal words for how it repeats itself. The space is
+spanned by the leading singular vectors of the labelled documents' tf-idf matrix. Their vectors are
+broadcast, and every document is compared with all of them in blocks, so no neighbour is missed.
 """
 
 import string
@@ -15,14 +15,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.llm.batches import byte_grams, map_blocks, owners, slots, text_blocks, text_bytes
+from stratafit.llm.batches import (
+    byte_grams,
+    lower_words,
+    map_blocks,
+    owners,
+    slots,
+    text_blocks,
+    text_bytes,
+)
 from stratafit.llm.corpus import texts_of, training_sample
 from stratafit.operators.blocks import as_matrix, as_vectors, reduce_blocks
 from stratafit.session import Scratch
 
-# Each of the two kinds of terms is hashed to 2^11 columns.
+# The first two kinds of terms are hashed to 2^11 columns each. Distances go by powers of two.
 TERM_BITS = 11
-N_TERMS = 2 << TERM_BITS
+N_DISTANCES = 12
+N_TERMS = (2 << TERM_BITS) + N_DISTANCES
+# A word stands for about this many terms of the other kinds.
+TERMS_PER_WORD = 12
 MATRIX_ROWS = 128
 SUBSPACE_PASSES = 2
 # Unit vectors on this grid have exact single-precision products, in whatever order they are summed.
@@ -122,7 +133,19 @@ def term_counts(block: pa.Array) -> np.ndarray:
         counts = sum(np.bincount(part, minlength=len(block) << TERM_BITS) for part in cells)
         kinds.append(counts.reshape(len(block), -1))
     has_text = np.diff(text_bytes(block)[1]) > 0
-    return np.hstack(kinds) * has_text[:, None]
+    return np.hstack([*kinds, TERMS_PER_WORD * _distance_counts(block)]) * has_text[:, None]
+
+
+def _distance_counts(block: pa.Array) -> np.ndarray:
+    """Per text, how many words are new, and how many last came 1, 2 to 3, 4 to 7... words before."""
+    words, sizes = lower_words(block)
+    codes = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    codes, places = np.divmod(np.sort((codes << 32) + np.arange(len(codes))), 1 << 32)
+    texts = owners(sizes)[places]
+    again = (np.diff(codes, prepend=-1) == 0) & (np.diff(texts, prepend=-1) == 0)
+    _, powers = np.frexp(np.diff(places, prepend=0) * again)
+    cells = texts * N_DISTANCES + powers.clip(max=N_DISTANCES - 1)
+    return np.bincount(cells, minlength=len(block) * N_DISTANCES).reshape(len(block), -1)
 
 
 def _latent_space(sample: DataFrame, n_dimensions: int) -> LatentSpace:
