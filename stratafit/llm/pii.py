@@ -5,7 +5,7 @@ mentions of a word throughout a document, so that a name introduced as "Dr. Okaf
 phone number that a pattern has found, is also recognised where it stands alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from stratafit.llm.batches import map_blocks
 from stratafit.llm.pii_examples import Example
 from stratafit.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from stratafit.llm.pii_tokens import TEMPLATES, Tokens
+from stratafit.llm.pii_tokens import CUE_TRAITS, Tokens
 from stratafit.llm.skip_chain import SkipChainField, fit_field
 
 LABELS = ("other", "name", "number")
 KINDS = (*PATTERN_KINDS, *LABELS[1:])
-MIN_FEATURE_COUNT = 5
 # The log odds with which a pattern's match counts as a number.
 PATTERN_EVIDENCE = 30.0
 
@@ -33,7 +32,7 @@ _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int6
 class PersonalDataTagger:
     """A field, and the words and shapes for which it has features."""
 
-    vocabulary: pa.Array
+    vocabularies: Mapping[str, pa.Array]
     field: SkipChainField
 
     @classmethod
@@ -43,11 +42,13 @@ class PersonalDataTagger:
         labels = np.zeros(len(tokens.texts), int)
         for number, kind in enumerate(LABELS):
             labels[_covered(tokens, [example.spans for example in examples], [kind])] = number
-        vocabulary = tokens.vocabulary(MIN_FEATURE_COUNT)
-        shape = (len(TEMPLATES) * (len(vocabulary) + 1), len(LABELS))
-        return cls(vocabulary, fit_field(tokens.graph(vocabulary), labels, shape))
+        vocabularies = tokens.vocabularies(labels)
+        sizes = [len(known) + 1 for known in vocabularies.values()]
+        is_cue = np.repeat([trait in CUE_TRAITS for trait in vocabularies], sizes)
+        truth = np.eye(len(LABELS))[labels]
+        return cls(vocabularies, fit_field(tokens.graph(vocabularies), truth, is_cue))
 
-    def spans(self, text: Column, min_probability: float = 0.7) -> Column:
+    def spans(self, text: Column, min_probability: float = 0.5) -> Column:
         """An array of ``kind``, ``start`` and ``end`` in code points, by ``KINDS`` and then start.
 
         The patterns' spans always stay, and the field adds only tokens outside them. A null or
@@ -66,12 +67,11 @@ class PersonalDataTagger:
         evidence = np.zeros((len(tokens.texts), len(LABELS)))
         is_number = _covered(tokens, spans, ("ip", "card", "phone"))
         evidence[is_number, LABELS.index("number")] = PATTERN_EVIDENCE
-        beliefs, _ = self.field.marginals(tokens.graph(self.vocabulary), evidence)
+        beliefs, _ = self.field.marginals(tokens.graph(self.vocabularies), evidence)
         is_free = ~_covered(tokens, spans, PATTERN_KINDS)
-        gaps = tokens.starts - np.roll(tokens.ends, 1)
         for number, kind in enumerate(LABELS[1:], start=1):
             marked = is_free & (beliefs[:, number] >= min_probability)
-            continues = marked & np.roll(marked, 1) & tokens.follows_previous() & (gaps == 1)
+            continues = marked & np.roll(marked, 1) & tokens.follows_previous()
             firsts, lasts = marked & ~continues, marked & ~np.roll(continues, -1)
             found = zip(tokens.texts[firsts], tokens.starts[firsts], tokens.ends[lasts])
             for text, start, end in found:

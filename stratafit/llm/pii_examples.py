@@ -52,22 +52,24 @@ def made_up_examples(docs: DataFrame, n_examples: int = 800, seed: int = 0) -> l
 
 
 def _example(words: list[str], chance: random.Random) -> Example:
-    background = words or [_random_word(chance) for _ in range(30)]
-    phrases = [[(word, None)] for word in background]
-    for kind in ("name", chance.choice(list(CUES))):
-        mention = _mention(kind, chance)
-        inserted = [[(chance.choice(CUES[kind]), None), (mention, kind)]]
-        inserted += [[(mention.split()[-1], kind)]] * chance.randint(0, 2)
-        inserted += [[(_mention(kind, chance), None)]] * chance.randint(1, 3)
+    """A phrase is the text before a mention, the mention and its kind, or just a word."""
+    phrases = [("", word, None) for word in words or [_random_word(chance) for _ in range(30)]]
+    for kind in CUES:
+        mention, decoy = _mention(kind, chance), _mention(kind, chance)
+        inserted = [(f"{chance.choice(CUES[kind])} ", mention, kind)]
+        short = mention.split()[-1]
+        variants = (short, short, short, f"{short}'s", short.upper(), mention)
+        inserted += [("", form, kind) for form in chance.choices(variants, k=chance.randint(0, 4))]
+        inserted += [("", decoy, None)] * chance.randint(1, 4)
+        inserted += [("", _random_code(chance), None), ("", _mention(kind, chance), None)]
         for phrase in inserted:
             phrases.insert(chance.randint(0, len(phrases)), phrase)
     text, spans = "", []
-    for phrase in phrases:
-        for piece, kind in phrase:
-            if kind:
-                spans.append(Span(kind, len(text), len(text) + len(piece)))
-            is_bare = piece == phrase[-1][0] and piece not in background
-            text += piece + (chance.choice((" ", " ", ", ", ". ", ".\n", "\n")) if is_bare else " ")
+    for cue, word, kind in phrases:
+        text += cue + word
+        if kind:
+            spans.append(Span(kind, len(text) - len(word), len(text)))
+        text += chance.choices((" ", ", ", ". ", ".\n", "\n"), (20, 2, 2, 2, 1))[0]
     return Example(text, spans)
 
 
@@ -78,5 +80,11 @@ def _mention(kind: str, chance: random.Random) -> str:
     return "".join(chance.choice(string.digits) if mark == "#" else mark for mark in layout)
 
 
+def _random_code(chance: random.Random) -> str:
+    """Something that is neither a word nor personal, such as an amount or an abbreviation."""
+    alphabet = chance.choice((string.digits, string.ascii_uppercase, string.hexdigits + "-.!"))
+    return "".join(chance.choices(alphabet, k=chance.randint(1, 16)))
+
+
 def _random_word(chance: random.Random) -> str:
     return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(4, 9)))

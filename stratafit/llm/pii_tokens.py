@@ -5,6 +5,7 @@ and only shows in the features of its neighbours. That leaves about one token in
 """
 
 import string
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +14,10 @@ import pyarrow.compute as pc
 from stratafit.llm.batches import cut, owners, text_bytes
 from stratafit.llm.skip_chain import CHAIN, SKIP, Graph
 
-# The features of a node: the word or the shape of the token at some distance from it.
-TEMPLATES = (
-    ("word", -2),
-    ("word", -1),
-    ("word", 0),
-    ("word", 1),
-    ("shape", -1),
-    ("shape", 0),
-    ("shape", 1),
-)
-# What features see beyond the ends of a text. No word or shape has a blank in it.
-OUTSIDE = " "
+# A value becomes a feature if its chi-squared statistic against the labels is at least this.
+MIN_ASSOCIATION = 30.0
+# The traits that can announce personal data.
+CUE_TRAITS = ("word before", "two words before")
 
 _PUNCTUATION = string.punctuation + string.whitespace + "«»‘’“”„…–—¿¡"
 # Applied in turn, these reduce "Smith," to "Aa," and "555-0134" to "000-0000".
@@ -69,62 +62,75 @@ class Tokens:
         self.ends = self.starts + word_lengths[is_node]
         self._describe(tokens, firsts[self.texts], firsts[self.texts + 1])
 
-    def vocabulary(self, min_count: int) -> pa.Array:
-        """The words and shapes that some template sees at least ``min_count`` times."""
-        frequent = set()
-        for kind, distance in TEMPLATES:
-            values, counts = self._values[kind].take(self._seen[distance]).value_counts().flatten()
-            frequent.update(values.filter(pc.greater_equal(counts, min_count)).to_pylist())
-        return pa.array(sorted(frequent), pa.large_string())
-
-    def graph(self, vocabulary: pa.Array) -> Graph:
-        """Each template has a feature for every entry of the vocabulary, and one for all else."""
-        numbers = {
-            kind: pc.index_in(values, vocabulary).fill_null(len(vocabulary)).to_numpy()
-            for kind, values in self._values.items()
-        }
-        features = [
-            template * (len(vocabulary) + 1) + numbers[kind][self._seen[distance]]
-            for template, (kind, distance) in enumerate(TEMPLATES)
-        ]
+    def vocabularies(self, labels: np.ndarray) -> dict[str, pa.Array]:
+        """For each trait, the values that tell something about the nodes' ``labels``.
+
+        Chance associations are left out, since skip edges would add them up over a word's repeats.
+        """
+        truth = labels[:, None] == np.unique(labels)
+        telling = {}
+        for trait, (values, codes) in self._traits.items():
+            seen = np.array([np.bincount(codes, column, len(values)) for column in truth.T]).T
+            expected = seen.sum(axis=1, keepdims=True) * truth.mean(axis=0)
+            statistic = ((seen - expected) ** 2 / (expected + 1)).sum(axis=1)
+            telling[trait] = values.filter(statistic >= MIN_ASSOCIATION)
+        return telling
+
+    def graph(self, vocabularies: Mapping[str, pa.Array]) -> Graph:
+        """Each trait has a feature for every value of its vocabulary, and one for all others."""
+        features, first = [], 0
+        for trait, known in vocabularies.items():
+            values, codes = self._traits[trait]
+            numbers = pc.index_in(values, known).fill_null(len(known)).to_numpy()
+            features.append(first + numbers[codes])
+            first += len(known) + 1
         chained = np.flatnonzero(self.follows_previous())
-        edges = {CHAIN: np.column_stack([chained - 1, chained]), SKIP: self._similar_pairs()}
+        edges = {CHAIN: np.column_stack([chained - 1, chained]), SKIP: self._skips}
         kinds = np.repeat(list(edges), [len(pairs) for pairs in edges.values()])
         return Graph(np.column_stack(features), np.vstack(list(edges.values())), kinds)
 
     def follows_previous(self) -> np.ndarray:
-        """Whether each node's token comes right after that of the node before it."""
-        same_text = np.diff(self.texts, prepend=-1) == 0
-        return same_text & (np.diff(self._places, prepend=-1) == 1)
+        """Whether only one blank lies between each node's word and that of the node before it."""
+        return (np.diff(self.texts, prepend=-1) == 0) & (self.starts == np.roll(self.ends, 1) + 1)
 
     def _describe(self, tokens: pa.Array, low: np.ndarray, high: np.ndarray) -> None:
-        """Work out the word and shape of each distinct token in reach of a node, once."""
-        distances = sorted({distance for _, distance in TEMPLATES})
-        reached = self._places + np.array(distances)[:, None]
+        """Find the traits of the nodes, each as its distinct values and their number per node."""
+        reached = self._places + np.arange(-2, 2)[:, None]
         outside = (reached < low) | (reached >= high)
-        coded = tokens.take(pa.array(reached.ravel(), mask=outside.ravel())).dictionary_encode()
-        seen = coded.indices.fill_null(len(coded.dictionary)).to_numpy()
-        self._seen = dict(zip(distances, seen.reshape(reached.shape)))
-        shapes = coded.dictionary
-        for pattern, replacement in _SHAPE_RULES:
-            distinct = shapes.dictionary_encode()
-            replaced = pc.replace_substring_regex(distinct.dictionary, pattern, replacement)
-            shapes = replaced.take(distinct.indices)
-        words = pc.utf8_lower(pc.utf8_trim(coded.dictionary, _PUNCTUATION))
-        beyond = pa.array([OUTSIDE], pa.large_string())
-        self._values = {
-            "word": pa.concat_arrays([words, beyond]),
-            "shape": pa.concat_arrays([shapes, beyond]),
+        near = tokens.take(pa.array(reached.ravel(), mask=outside.ravel())).fill_null("")
+        distinct, codes = _recoded(near, np.arange(reached.size).reshape(reached.shape))
+        words, word_at = _recoded(pc.utf8_lower(pc.utf8_trim(distinct, _PUNCTUATION)), codes)
+        shapes, shape_at = distinct, codes
+        for rule in _SHAPE_RULES:
+            shapes, shape_at = _recoded(pc.replace_substring_regex(shapes, *rule), shape_at)
+        blank = pa.scalar(" ", words.type)
+        phrases = pc.binary_join_element_wise(words.take(word_at[0]), words.take(word_at[1]), blank)
+        self._skips = self._similar_pairs(words, word_at[2])
+        roles = self.follows_previous().astype(int)
+        roles[self._skips[:, 1]] = 2
+        self._traits = {
+            "word before": (words, word_at[1]),
+            "two words before": _recoded(phrases, np.arange(len(phrases))),
+            "word": (words, word_at[2]),
+            "shape before": (shapes, shape_at[1]),
+            "shape": (shapes, shape_at[2]),
+            "shape after": (shapes, shape_at[3]),
+            "role": (pa.array(["opens", "continues", "repeats"]), roles),
         }
 
-    def _similar_pairs(self) -> np.ndarray:
-        """Each node with the next in its text that differs only in case, punctuation or an 's."""
-        words = self._values["word"].take(self._seen[0]).dictionary_encode()
-        stems = pc.replace_substring_regex(words.dictionary, r"['’]s$|[[:punct:]]", "")
-        keys = stems.dictionary_encode().indices.take(words.indices).to_numpy()
-        order = np.argsort(keys, kind="stable")
-        similar = (np.diff(keys[order]) == 0) & (np.diff(self.texts[order]) == 0)
-        return np.column_stack([order[:-1][similar], order[1:][similar]])
+    def _similar_pairs(self, words: pa.Array, codes: np.ndarray) -> np.ndarray:
+        """Each word's first node in a text with every later one, ignoring punctuation and an 's."""
+        _, keys = _recoded(pc.replace_substring_regex(words, r"['’]s$|[[:punct:]]", ""), codes)
+        keys = (self.texts << 32) + keys
+        _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
+        repeats = np.flatnonzero(firsts[groups] != np.arange(len(keys)))
+        return np.column_stack([firsts[groups[repeats]], repeats])
+
+
+def _recoded(values: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values, and ``codes`` changed to point at these."""
+    coded = values.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy()[codes]
 
 
 def _lengths(values: pa.Array) -> np.ndarray:

@@ -6,12 +6,15 @@ belief propagation, and training follows the likelihood gradient that those marg
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 CHAIN, SKIP = range(2)
 MAX_SWEEPS = 30
 TOLERANCE = 1e-3
+FIRST_STEP = 0.6
+TELLING_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -47,16 +50,21 @@ class SkipChainField:
         table_of = np.concatenate([graph.kinds, graph.kinds + len(potentials)])
         messages = np.zeros((2 * n_edges, beliefs.shape[1]))
 
+        def deliver(sent: np.ndarray, change: np.ndarray) -> None:
+            messages[sent] += change
+            for label in range(1, beliefs.shape[1]):
+                np.add.at(beliefs[:, label], receivers[sent], change[:, label])
+
         def without_reply(sent: np.ndarray) -> np.ndarray:
             return _softmax(beliefs[senders[sent]] - messages[sent - n_edges])
 
         due = np.arange(2 * n_edges)
+        # The first messages take every sender to have label 0, which is nearly always right.
+        deliver(due, np.log(tables[table_of, 0]))
         for _ in range(MAX_SWEEPS):
             renewed = np.log(np.einsum("ea,eab->eb", without_reply(due), tables[table_of[due]]))
             change = renewed - renewed[:, :1] - messages[due]
-            messages[due] += change
-            for label in range(1, beliefs.shape[1]):
-                np.add.at(beliefs[:, label], receivers[due], change[:, label])
+            deliver(due, change)
             moved = np.zeros(len(beliefs), bool)
             moved[receivers[due[np.einsum("eb->e", np.abs(change)) > TOLERANCE]]] = True
             due = np.flatnonzero(moved[senders])
@@ -68,32 +76,37 @@ class SkipChainField:
 
 
 def fit_field(
-    graph: Graph,
-    labels: np.ndarray,
-    shape: tuple[int, int],
-    n_steps: int = 50,
-    rate: float = 0.5,
-    ridge: float = 0.3,
+    graph: Graph, truth: np.ndarray, is_cue: np.ndarray, n_steps: int = 60, ridge: float = 0.02
 ) -> SkipChainField:
-    """Raise the penalised conditional likelihood by RMSProp; ``shape`` is (features, labels)."""
-    n_features, n_labels = shape
-    field = SkipChainField(np.zeros(shape), np.zeros((2, n_labels, n_labels)))
-    weights = (field.node_weights, field.edge_weights)
-    squares = [np.full(part.shape, 1e-8) for part in weights]
-    truth = np.eye(n_labels)[labels]
+    """Raise the penalised conditional likelihood by projected Adam steps that shrink to nothing.
+
+    ``truth`` has a row per node with a 1 at its label. Weights are relative to label 0. Only a
+    feature that ``is_cue`` and mostly comes with some label may speak for it. Edges and all other
+    features can only speak against a label, so repeating a token never marks it by itself.
+    """
+    n_features, n_labels = len(is_cue), truth.shape[1]
+    weights, trend, spread = np.zeros((3, n_features + 2 * n_labels, n_labels))
+    field = SkipChainField(weights[:n_features], weights[n_features:].reshape(2, n_labels, -1))
     true_pairs = truth[graph.ends[:, 0], :, None] * truth[graph.ends[:, 1], None, :]
     fired, per_node = graph.features.ravel(), graph.features.shape[1]
-    for _ in range(n_steps):
+
+    def by_feature(of_nodes: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(fired, x.repeat(per_node), n_features) for x in of_nodes.T]).T
+
+    seen, ceilings = by_feature(truth) * is_cue[:, None], np.zeros_like(weights)
+    ceilings[:n_features][seen > TELLING_SHARE * seen.sum(axis=1, keepdims=True)] = np.inf
+    for step in range(n_steps):
         nodes, pairs = field.marginals(graph)
-        by_label = [np.bincount(fired, e.repeat(per_node), n_features) for e in (truth - nodes).T]
         by_kind = np.tensordot(np.eye(2)[graph.kinds], true_pairs - pairs, axes=(0, 0))
-        for part, square, slope in zip(weights, squares, (np.transpose(by_label), by_kind)):
-            slope = slope - ridge * part
-            square[:] = 0.8 * square + slope**2
-            part += rate * slope / np.sqrt(square)
+        slope = np.vstack([by_feature(truth - nodes), *by_kind]) - ridge * weights
+        trend += 0.2 * (slope - trend)
+        spread += 0.2 * (slope**2 - spread)
+        weights += FIRST_STEP * (1 - step / n_steps) * trend / (np.sqrt(spread) + 0.1)
+        np.minimum(weights, ceilings, out=weights)
+        field.node_weights[:, 0] = field.edge_weights[:, 0, 0] = 0.0
     return field
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores[:, :1])
+    odds = np.exp(scores - reduce(np.maximum, scores.T)[:, None])
     return odds / np.einsum("nl->n", odds)[:, None]
