@@ -1,8 +1,8 @@
 """Find the documents that quote items of an evaluation set. Only built-in functions are used.
 
-1. Every document is covered with windows of the sizes that the items have, and each window gets a
-   SimHash fingerprint. Windows start at every fourth word. In return, an item is fingerprinted from
-   each of its first four words, so one of its windows lines up with any quotation.
+1. Every document is covered with windows of about the sizes that the items have, and each window
+   gets a SimHash fingerprint of its word pairs. Windows start every few words. In return, an item is
+   fingerprinted from each of its first few words, so one of its windows lines up with any quotation.
 2. A multi-index of the items' fingerprints finds all that lie within a Hamming radius.
 3. Each such candidate is verified on the stretch of the document that has exactly the item's
    length. The similarity is the weighted share of the item's shingles that this stretch has. A
@@ -12,9 +12,10 @@ A verbatim quotation is always found. An edited one is found if its fingerprint
 radius, which is likely but not certain.
 """
 
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ from stratafit.llm.corpus import BROADCAST_BYTES, look_up, texts_of, without_doc
 from stratafit.local import local_table
 from stratafit.session import Scratch, stored
 
-STRIDE = 4
-# Items shorter than this would lose too much of themselves to a stride; theirs is one word.
-MIN_STRIDED_WORDS = 3 * STRIDE - 1
+# Window sizes in word pairs. An item gets the largest that fits, a long one several end to end.
+WINDOW_SIZES = (1, 2, 4, 6, 9, 12, 16, 20, 25, 32, 40, 48, simhash.MAX_WINDOW)
+MAX_STRIDE = 5
 INDEX_ROW_BYTES = 32
 
+# ASCII punctuation and white space, and the Unicode block of further spaces, dashes and quotes.
+_SEPARATORS = f"[{re.escape(string.punctuation + string.whitespace)}\u00a0\\u2000-\\u206f]+"
 _MATCHES = "doc_id bigint, item_id bigint, similarity double, first_word int, distance int"
 
 
@@ -36,7 +39,7 @@ _MATCHES = "doc_id bigint, item_id bigint, similarity double, first_word int, di
 class Quotation:
     """What counts as quoting an item.
 
-    Words are runs of letters and digits in lower case, so punctuation and spacing do not matter.
+    Case, punctuation and spacing do not matter: only the words between them are compared.
     An item with fewer than ``n_words`` words has no shingle and matches nothing.
     """
 
@@ -44,6 +47,10 @@ class Quotation:
     min_similarity: float = 0.75
     radius: int = 11
 
+    def __post_init__(self) -> None:
+        if self.n_words < 2 or self.radius < 0:
+            raise ValueError("a shingle needs two words or more, and the radius cannot be negative")
+
 
 def find_quotations(docs: DataFrame, items: DataFrame, rule: Quotation = Quotation()) -> DataFrame:
     """One row for each ``doc_id`` and ``item_id`` (of ``items``, with ``text``) that it quotes.
@@ -57,16 +64,13 @@ def find_quotations(docs: DataFrame, items: DataFrame, rule: Quotation = Quotati
         worded = items.select(F.col("item_id").cast("bigint"), words(F.col("text")).alias("words"))
         worded = worded.where(F.size("words") >= rule.n_words)
         named = scratch.store(worded.withColumn("item", F.xxhash64("words")).distinct())
-        distinct = named.select("item", "words").distinct()
-        windows = _window_sizes(distinct)
-        if not windows:
+        distinct, texts = named.select("item", "words").distinct(), texts_of(docs)
+        sizes = sorted(size for (size,) in distinct.select(_window_size()).distinct().collect())
+        if not sizes:
             return local_table(spark, _MATCHES)
-        texts = texts_of(docs)
-        found = (
-            _candidates(texts, distinct, stride, sizes, rule.radius, scratch)
-            for stride, sizes in windows.items()
-        )
-        candidates = scratch.store(_per_document(reduce(DataFrame.union, found)))
+        known = scratch.store(_item_windows(distinct, sizes))
+        near = _near_windows(_document_windows(texts, sizes), known, rule.radius)
+        candidates = scratch.store(_per_document(near))
         stretches = _stretches(texts, candidates, rule.n_words)
         shingled = scratch.store(_weighted_shingles(distinct, rule))
         verified = _verified(stretches, shingled, rule.min_similarity)
@@ -80,53 +84,56 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Quotation = Quota
 
 
 def words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
-
-
-def _with_window(items: DataFrame) -> DataFrame:
-    """Add the ``stride``, and the largest ``window`` that fits from each of that many first words."""
-    length, stride = F.size("words"), F.col("stride")
-    room = F.least(length - stride + 1, F.lit(simhash.MAX_WINDOW_WORDS))
-    strided = items.withColumn("stride", F.when(length >= MIN_STRIDED_WORDS, STRIDE).otherwise(1))
-    return strided.withColumn("window", room - room % stride)
-
-
-def _window_sizes(items: DataFrame) -> dict[int, list[int]]:
-    """The sizes in use for each stride; there are a few dozen at most."""
-    sizes = _with_window(items).groupBy("stride").agg(F.sort_array(F.collect_set("window")))
-    return dict(sizes.collect())
-
-
-def _item_fingerprints(items: DataFrame, stride: int, longest: int) -> DataFrame:
-    """Windows from each first word, and end to end from there in an item that needs several."""
-    own = _with_window(items).where(F.col("stride") == stride)
-    skips = own.withColumn("skip", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
-    rest = F.slice("words", F.col("skip") + 1, F.size("words")).alias("words")
-    shifted = skips.select("item", F.size("words").alias("length"), "window", "skip", rest)
-    windows = simhash.window_fingerprints(shifted, F.array("window"), stride, longest)
-    return windows.where(F.col("start") % F.col("size") == 0).select(
-        "item",
-        "length",
-        "size",
-        (F.col("skip") + F.col("start")).alias("offset"),
-        F.col("fingerprint").alias("wanted"),
-    )
+    return F.array_remove(F.split(F.lower(text), _SEPARATORS), "")
+
+
+def _stride(size: Column) -> Column:
+    return F.least(F.shiftright(size + 1, 1), F.lit(MAX_STRIDE))
+
+
+def _window_size() -> Column:
+    """The largest window that fits into an item's ``words`` from each start within one stride."""
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _stride(size) <= F.size("words"))
+    return F.array_max(fitting)
+
+
+def _word_pairs() -> Column:
+    return _shingles(F.col("words"), F.lit(0), F.size("words"), 2).alias("pairs")
 
 
-def _candidates(
-    texts: DataFrame, items: DataFrame, stride: int, sizes: list[int], radius: int, scratch: Scratch
-) -> DataFrame:
+def _windows(rows: DataFrame, starts: Column, longest: int) -> DataFrame:
+    """In place of each row's ``pairs``, the ``fingerprint`` of ``size`` of them from each start."""
+    others = [name for name in rows.columns if name != "pairs"]
+    started = rows.withColumn("start", F.explode(starts))
+    cut = started.withColumn("pairs", F.slice("pairs", F.col("start") + 1, "size"))
+    fingerprint = simhash.fingerprint(F.col("pairs"), longest)
+    return cut.select(*others, "start", fingerprint.alias("fingerprint"))
+
+
+def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
+    size, length = F.col("size"), F.size("words").alias("length")
+    sized = items.select("item", length, _word_pairs(), _window_size().alias("size"))
+    every_start = F.sequence(F.lit(0), F.size("pairs") - size)
+    starts = F.filter(every_start, lambda start: start % size < _stride(size))
+    windows = _windows(sized, starts, max(sizes))
+    return windows.withColumnsRenamed({"start": "offset", "fingerprint": "wanted"})
+
+
+def _document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    paired = texts.withColumn("words", words(F.col("text"))).select("doc_id", _word_pairs())
+    last = F.size("pairs") - F.col("size")
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, _stride(F.col("size"))))
+    return _windows(paired.withColumn("size", F.explode(F.lit(sizes))), starts, max(sizes))
+
+
+def _near_windows(windows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
     """The words at which items would start, going by each pair of windows within the radius."""
     size, fingerprint, wanted = F.col("size"), F.col("fingerprint"), F.col("wanted")
-    known = scratch.store(_item_fingerprints(items, stride, max(sizes)))
     index = known.select(F.explode(simhash.index_keys(wanted, size, radius)).alias("key"), wanted)
     n_keys = known.count() * simhash.N_BLOCKS * len(simhash.bit_flips(radius))
-    small = n_keys * INDEX_ROW_BYTES <= BROADCAST_BYTES
-
-    worded = texts.select("doc_id", words(F.col("text")).alias("words"))
-    windows = simhash.window_fingerprints(worded, F.lit(sizes), stride, max(sizes))
+    strategy = "broadcast" if n_keys * INDEX_ROW_BYTES <= BROADCAST_BYTES else "merge"
     probes = windows.withColumn("key", F.explode(simhash.probe_keys(fingerprint, size)))
-    met = probes.join(index.hint("broadcast" if small else "merge"), "key")
+    met = probes.join(index.hint(strategy), "key")
     near = met.withColumn("distance", simhash.hamming_distance(fingerprint, wanted))
     hits = near.where(F.col("distance") <= radius).join(known, ["size", "wanted"])
     first_word = (F.col("start") - F.col("offset")).alias("first_word")

@@ -1,49 +1,43 @@
-"""SimHash fingerprints of sliding word windows, and a multi-index over them, as built-in functions.
+"""SimHash fingerprints of sliding windows, and a multi-index over them, as built-in functions.
 
-Bit i of a window's fingerprint is set if most of its words have bit i set in their 64-bit hash. The
-64 counters are packed into eight integers of eight bytes each, and summed cumulatively along the
-text. A window of any size then costs eight subtractions.
+Bit i of a window's fingerprint is set if most of its features have bit i set in their 64-bit hash.
+The 64 counts are taken side by side, packed into a few integers. The sums are spelled out term by
+term, as Spark compiles such expressions but only interprets lambdas.
+
+The index follows Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index
+Hashing" (2012).
 """
 
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A counter is one byte. That limits the words in a cumulative sum, and in the difference of two.
-SEGMENT_WORDS = 255
-MAX_WINDOW_WORDS = 127
+# With more terms, the compiled code would outgrow the size that the JVM is willing to optimise.
+MAX_WINDOW = 60
 N_BLOCKS = 4
 BLOCK_BITS = 16
 
-_SHIFTS = range(8)
-_LOWEST_BITS = 0x0101010101010101
-
+_SIGN = -(1 << 63)
+_EACH_NIBBLE = 0x1111111111111111
+_EACH_BYTE = 0x0101010101010101
 
-def window_fingerprints(rows: DataFrame, sizes: Column, stride: int, longest: int) -> DataFrame:
-    """The ``start``, ``size`` and ``fingerprint`` of the windows of each row's array of ``words``.
 
-    A window starts at every multiple of ``stride``, with each of the ``sizes`` that fits. These
-    must be multiples of ``stride`` up to ``longest``. The other columns are passed on.
-    """
-    if longest > MAX_WINDOW_WORDS:
-        raise ValueError(f"a window has at most {MAX_WINDOW_WORDS} words")
-    others = [name for name in rows.columns if name != "words"]
-    # Segments overlap so that every window lies within the segment in which it starts.
-    step = (SEGMENT_WORDS - longest) // stride + 1
-    segments = F.posexplode(_segments(F.col("words"), stride, step)).alias("segment", "strides")
-    summed = rows.select(*others, segments).withColumn("sums", _cumulative_counts("strides", stride))
-    sized = summed.select(*others, "segment", "sums", F.explode(sizes).alias("size"))
-
-    span = (F.col("size") / stride).cast("int")
-    last = F.least(F.lit(step), F.size("sums") - span) - 1
-    placed = sized.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    sums, at = F.col("sums"), F.col("at")
-    ends = placed.withColumns({"before": sums[at], "after": sums[at + span]})
-    start = (F.col("segment") * step + at) * stride
-    fingerprint = _majorities(F.col("before"), F.col("after"), F.col("size"))
-    return ends.select(*others, start.alias("start"), "size", fingerprint.alias("fingerprint"))
+def fingerprint(hashes: Column, longest: int = MAX_WINDOW) -> Column:
+    """The SimHash of an array of at most ``longest`` hashes; that of a null array is 0."""
+    zero = F.expr("0L")
+    window = [F.coalesce(F.get(hashes, i), zero) for i in range(longest)]
+    size = F.coalesce(F.array_size(hashes), zero)
+    # This start lifts exactly the counts above half the size to 64 or more, which sets their bit 6.
+    counts = [(63 - F.shiftright(size, 1)) * _EACH_BYTE] * 8
+    for first in range(0, longest, 15):
+        for shift in range(4):
+            nibbles = _nibble_counts(window[first : first + 15], shift)
+            counts[shift] += nibbles.bitwiseAND(15 * _EACH_BYTE)
+            counts[shift + 4] += F.shiftright(nibbles, 4).bitwiseAND(15 * _EACH_BYTE)
+    majorities = (F.shiftright(count, 6).bitwiseAND(_EACH_BYTE) for count in counts)
+    return reduce(lambda a, b: a.bitwiseOR(b), map(F.shiftleft, majorities, range(8)))
 
 
 def probe_keys(fingerprint: Column, size: Column) -> Column:
@@ -64,53 +58,20 @@ def index_keys(fingerprint: Column, size: Column, radius: int) -> Column:
 
 def bit_flips(radius: int) -> list[int]:
     """Every mask of at most ``radius // N_BLOCKS`` bits of a block."""
-    counts = range(radius // N_BLOCKS + 1)
-    return [sum(1 << bit for bit in bits) for n in counts for bits in combinations(range(BLOCK_BITS), n)]
+    bits = [1 << bit for bit in range(BLOCK_BITS)]
+    return [sum(some) for n in range(radius // N_BLOCKS + 1) for some in combinations(bits, n)]
 
 
 def hamming_distance(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
 
 
+def _nibble_counts(hashes: list[Column], shift: int) -> Column:
+    """The counts of every fourth bit of up to 15 hashes. Starting low avoids an overflow."""
+    first, *rest = (F.shiftright(value, shift).bitwiseAND(_EACH_NIBBLE) for value in hashes)
+    return sum(rest, first.bitwiseXOR(_SIGN)).bitwiseXOR(_SIGN)
+
+
 def _block_key(fingerprint: Column, size: Column, block: int) -> Column:
     bits = F.shiftrightunsigned(fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
     return F.shiftleft(size.cast("bigint") * N_BLOCKS + block, BLOCK_BITS).bitwiseOR(bits)
-
-
-def _segments(words: Column, stride: int, step: int) -> Column:
-    """The hashes of the words as segments, each an array with a struct for every ``stride``."""
-    n_strides = (F.size(words) / stride).cast("int")
-
-    def hashes(first_word: Column) -> Column:
-        return F.struct(*(F.xxhash64(words[first_word + i]).alias(f"w{i}") for i in range(stride)))
-
-    def segment(first: Column) -> Column:
-        last = F.least(first + SEGMENT_WORDS // stride, n_strides) - 1
-        return F.transform(F.sequence(first * stride, last * stride, F.lit(stride)), hashes)
-
-    firsts = F.sequence(F.lit(0), n_strides - 1, F.lit(step))
-    return F.when(n_strides > 0, F.transform(firsts, segment))
-
-
-def _cumulative_counts(strides: str, stride: int) -> Column:
-    """The counters before each stride and after the last. They start low to leave room for all."""
-    start = F.struct(*(F.lit(-(1 << 63)).alias(f"c{shift}") for shift in _SHIFTS))
-
-    def extend(sums: Column, hashes: Column) -> Column:
-        def counter(shift: int) -> Column:
-            bits = (F.shiftright(hashes[f"w{i}"], shift) for i in range(stride))
-            previous = F.element_at(sums, -1)[f"c{shift}"]
-            return sum((b.bitwiseAND(_LOWEST_BITS) for b in bits), previous).alias(f"c{shift}")
-
-        return F.concat(sums, F.array(F.struct(*map(counter, _SHIFTS))))
-
-    counters = ", ".join(f"c{shift}: bigint" for shift in _SHIFTS)
-    return F.aggregate(strides, F.array(start).cast(f"array<struct<{counters}>>"), extend)
-
-
-def _majorities(before: Column, after: Column, size: Column) -> Column:
-    """The bias lifts exactly the counts above half the size to 64, which sets their bit 6."""
-    bias = (63 - F.shiftright(size, 1)).cast("bigint") * _LOWEST_BITS
-    lifted = (after[f"c{shift}"] - before[f"c{shift}"] + bias for shift in _SHIFTS)
-    bits = (F.shiftright(counts, 6).bitwiseAND(_LOWEST_BITS) for counts in lifted)
-    return reduce(lambda a, b: a.bitwiseOR(b), map(F.shiftleft, bits, _SHIFTS))
