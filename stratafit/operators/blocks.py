@@ -2,21 +2,26 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
+
+from stratafit.operators.layout import cached
 
 # Each task emits one partial result. A larger table is read in longer tasks, not in more.
 MAX_TASKS = 32_768
 # The partial results that one task merges, and the most that are collected at the end.
 MERGE_PARTS = 64
-COLLECT_BYTES = 8 << 20
+COLLECT_BYTES = 32 << 20
+# The size of a cached block, and the least numbers that are worth a task of their own in a pass.
+BLOCK_BYTES = 8 << 20
+NUMBERS_PER_TASK = 500_000
 
-_PARTIAL = "task int, numbers binary"
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -38,7 +43,7 @@ def reduce_blocks(
     df: DataFrame,
     summarise: Callable[[pa.RecordBatch], np.ndarray],
     shape: tuple[int, ...],
-    merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+    merge: Merge = np.add,
 ) -> np.ndarray:
     """Summarise each block of rows as an array of ``shape`` and merge these into one.
 
@@ -47,31 +52,83 @@ def reduce_blocks(
     however many tasks there are. A table without rows gives zeros.
     """
 
-    def decode(numbers: bytes) -> np.ndarray:
-        return np.frombuffer(numbers).reshape(shape)
-
-    def fold(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for array in arrays:
-            total = array if total is None else merge(total, array)
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = reduce(merge_any, (summarise(batch) for batch in batches if batch.num_rows), None)
         if total is not None:
-            task = pa.array([TaskContext.get().partitionId()], pa.int32())
-            yield pa.record_batch({"task": task, "numbers": [np.asarray(total, float).tobytes()]})
+            yield pa.record_batch({"numbers": [np.asarray(total, float).tobytes()]})
 
-    def fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return fold(summarise(batch) for batch in batches if batch.num_rows)
+    def merge_any(first: np.ndarray | None, second: np.ndarray | None) -> np.ndarray | None:
+        if first is None or second is None:
+            return second if first is None else first
+        return merge(first, second)
 
-    def fold_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return fold(decode(part.as_py()) for batch in batches for part in batch["numbers"])
+    def merge_row(total: np.ndarray | None, row: Row) -> np.ndarray:
+        return merge_any(total, np.frombuffer(row.numbers).reshape(shape))
 
-    partials = df.mapInArrow(fold_rows, _PARTIAL)
+    partials = df.mapInArrow(fold, "numbers binary")
+    # Asking for the tasks runs the shuffles before them. Both ways below go on from that same plan,
+    # whereas a further DataFrame step would get a plan of its own and run them again.
     n_tasks = partials.rdd.getNumPartitions()
-    if n_tasks > MAX_TASKS:
-        partials, n_tasks = df.coalesce(MAX_TASKS).mapInArrow(fold_rows, _PARTIAL), MAX_TASKS
-    collectable = min(MERGE_PARTS, max(1, COLLECT_BYTES // max(1, 8 * math.prod(shape))))
-    while n_tasks > collectable:
-        n_tasks = math.ceil(n_tasks / MERGE_PARTS)
-        dealt = partials.repartitionById(n_tasks, F.col("task") % n_tasks)
-        partials = dealt.mapInArrow(fold_partials, _PARTIAL)
-    arrays = [decode(row.numbers) for row in partials.collect()]
-    return reduce(merge, arrays) if arrays else np.zeros(shape)
+    fan_in = min(MERGE_PARTS, max(2, COLLECT_BYTES // max(1, 8 * math.prod(shape))))
+    if n_tasks <= fan_in:
+        total = reduce(merge_row, partials.collect(), None)
+    else:
+        depth = math.ceil(math.log(min(n_tasks, MAX_TASKS), fan_in))
+        tasks = partials.rdd.coalesce(min(n_tasks, MAX_TASKS))
+        total = tasks.treeAggregate(None, merge_row, merge_any, max(depth, 1))
+    return np.zeros(shape) if total is None else total
+
+
+@dataclass(frozen=True)
+class CachedBlocks:
+    """Rows packed into Arrow blocks, so that a pass hands them to Python without converting them."""
+
+    packed: DataFrame
+
+    def reduce(
+        self,
+        summarise: Callable[[pa.RecordBatch], np.ndarray],
+        shape: tuple[int, ...],
+        merge: Merge = np.add,
+    ) -> np.ndarray:
+        """One pass, as in ``reduce_blocks``."""
+
+        def of_packed(batch: pa.RecordBatch) -> np.ndarray:
+            blocks = (pa.ipc.open_stream(data.as_buffer()).read_next_batch() for data in batch[0])
+            return reduce(merge, map(summarise, blocks))
+
+        return reduce_blocks(self.packed, of_packed, shape, merge)
+
+
+@contextmanager
+def cached_blocks(
+    df: DataFrame,
+    n_numbers: int,
+    prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda block: block,
+) -> Iterator[CachedBlocks]:
+    """Cache a table of about ``n_numbers`` numbers for the passes inside a ``with`` block.
+
+    ``prepare`` is applied to each block once. Blocks that an executor loses are made again.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(prepare, _gathered(batches)):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, block.schema) as writer:
+                writer.write(block)
+            yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+    with cached(df.mapInArrow(pack, "block binary")) as packed:
+        packed.write.format("noop").mode("append").save()
+        yield CachedBlocks(packed.coalesce(min(1 + n_numbers // NUMBERS_PER_TASK, MAX_TASKS)))
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(each.nbytes for each in waiting) >= BLOCK_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
