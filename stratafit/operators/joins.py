@@ -69,7 +69,8 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> Dat
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Cut each heavy key into slices of ordinary size, each with a copy of its lookup row.
 
-    Salts are hashed from the row, so a retried task deals its rows out in the same way.
+    Salts are hashed from the row and its partition. Equal rows are so spread as widely as they
+    came, and a retried task deals its rows out in the same way.
     """
     slice_rows = facts.count() // MAX_HEAVY_KEYS + 1
     heavy = checkpoint(
@@ -82,6 +83,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Data
     def salted(df: DataFrame, salt: Column) -> DataFrame:
         return _join(df, F.broadcast(heavy), on, "left").withColumn("_salt", salt).drop("_slices")
 
-    left = salted(facts, F.pmod(F.xxhash64(*facts.columns), slices))
+    drawn = facts.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *facts.columns))
+    left = salted(drawn, F.pmod("_salt", slices))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return _join(left, right.hint("merge"), [*on, "_salt"], "left").drop("_salt")
