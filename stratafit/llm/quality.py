@@ -36,6 +36,8 @@ N_TERMS = (2 << TERM_BITS) + N_DISTANCES
 TERMS_PER_WORD = 12
 MATRIX_ROWS = 128
 SUBSPACE_PASSES = 2
+# A neighbour weighs this power of its cosine, so a few close ones outvote many distant ones.
+SHARPNESS = 16
 # Unit vectors on this grid have exact single-precision products, in whatever order they are summed.
 GRID = 2.0**-11
 
@@ -116,7 +118,7 @@ def vote(cosines: np.ndarray, labels: np.ndarray, n_neighbours: int) -> np.ndarr
     last = max(0, len(labels) - n_neighbours)
     least = np.partition(cosines, last, axis=1)[:, [last]].clip(min=GRID**2)
     rows, columns = np.divmod(np.flatnonzero(cosines >= least), len(labels))
-    weights = cosines[rows, columns]
+    weights = cosines[rows, columns].astype(float) ** SHARPNESS
     total = np.bincount(rows, weights, len(cosines))
     in_favour = np.bincount(rows, weights * labels[columns], len(cosines))
     return np.divide(in_favour, total, out=np.full(len(cosines), labels.mean()), where=total > 0)
