@@ -66,6 +66,9 @@ def _example(words: list[str], chance: random.Random) -> Example:
             phrases.insert(chance.randint(0, len(phrases)), phrase)
     text, spans = "", []
     for cue, word, kind in phrases:
+        # Whatever follows a mention without a break and looks like one would be a part of it.
+        if spans and text[spans[-1].end :] in (" ", "\n") and not (cue + word)[0].islower():
+            text = f"{text[:-1]}. "
         text += cue + word
         if kind:
             spans.append(Span(kind, len(text) - len(word), len(text)))
