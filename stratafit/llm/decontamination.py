@@ -21,14 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.llm import simhash
-from stratafit.llm.corpus import BROADCAST_BYTES, look_up, texts_of, without_documents
+from stratafit.llm.corpus import look_up, texts_of, without_documents
 from stratafit.local import local_table
 from stratafit.session import Scratch, stored
 
 # Window sizes in word pairs. An item gets the largest that fits, a long one several end to end.
 WINDOW_SIZES = (1, 2, 4, 6, 9, 12, 16, 20, 25, 32, 40, 48, simhash.MAX_WINDOW)
 MAX_STRIDE = 5
-INDEX_ROW_BYTES = 32
+# An index of this many keys takes about 90 MB as a broadcast. A larger one is joined by a shuffle.
+MAX_BROADCAST_KEYS = 1 << 20
 
 # ASCII punctuation and white space, and the Unicode block of further spaces, dashes and quotes.
 _SEPARATORS = f"[{re.escape(string.punctuation + string.whitespace)}\u00a0\\u2000-\\u206f]+"
@@ -131,7 +132,7 @@ def _near_windows(windows: DataFrame, known: DataFrame, radius: int) -> DataFram
     size, fingerprint, wanted = F.col("size"), F.col("fingerprint"), F.col("wanted")
     index = known.select(F.explode(simhash.index_keys(wanted, size, radius)).alias("key"), wanted)
     n_keys = known.count() * simhash.N_BLOCKS * len(simhash.bit_flips(radius))
-    strategy = "broadcast" if n_keys * INDEX_ROW_BYTES <= BROADCAST_BYTES else "merge"
+    strategy = "broadcast" if n_keys <= MAX_BROADCAST_KEYS else "merge"
     probes = windows.withColumn("key", F.explode(simhash.probe_keys(fingerprint, size)))
     met = probes.join(index.hint(strategy), "key")
     near = met.withColumn("distance", simhash.hamming_distance(fingerprint, wanted))
