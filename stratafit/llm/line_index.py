@@ -3,7 +3,7 @@
 A run is a Parquet table bucketed and sorted by hash. A new batch is reduced to one entry per line,
 merge-anti-joined with each run to shed the entries that could change nothing, and written as a run
 of level 0. Whenever a level is full its runs are merged into one of the next level. An entry is so
-rewritten once per level, and as all runs share their buckets, none is ever shuffled.
+rewritten once per level. All runs share their buckets, so joining them needs no shuffle of a run.
 """
 
 import re
@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratafit.local import local_table
 from stratafit.sources.storage import Location
 
 # Two 64-bit halves, as one would collide among the lines of a large corpus.
@@ -105,11 +106,8 @@ class LineIndex(AbstractContextManager):
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
-            return self._spark.createDataFrame([], _ENTRY)
-        entries = reduce(DataFrame.union, (self._spark.table(run.name) for run in runs))
-        return entries.groupBy(*LINE_HASH).agg(
-            F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper")
-        )
+            return local_table(self._spark, _ENTRY)
+        return reduce(_merge, (self._spark.table(run.name) for run in runs))
 
     def _write(self, entries: DataFrame, first: int, last: int, level: int) -> Run:
         run = Run(first, last, level, self._buckets, uuid.uuid4().hex)
@@ -135,3 +133,11 @@ class LineIndex(AbstractContextManager):
     def _unregister(self, run: Run) -> None:
         """The tables are external, so this leaves their files alone."""
         self._spark.sql(f"DROP TABLE IF EXISTS {run.name}")
+
+
+def _merge(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """A merge join and not an aggregate of the union, which Spark 4.1 gets wrong for bucketed scans."""
+    both = older.alias("old").join(newer.hint("merge").alias("new"), LINE_HASH, "full")
+    n_docs = F.zeroifnull("old.n_docs") + F.zeroifnull("new.n_docs")
+    keeper = F.greatest("old.keeper", "new.keeper")
+    return both.select(*LINE_HASH, n_docs.alias("n_docs"), keeper.alias("keeper"))
