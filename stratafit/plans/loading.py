@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.airline import FIELDS, FLIGHT
+from stratafit.functions.delimited import split_lines
 from stratafit.operators.layout import even_rebalancing, input_bytes
 from stratafit.operators.records import HEADER, VALID, parse
 from stratafit.operators.summaries import count_by
 from stratafit.plans.tables import FLIGHT_COLUMNS
 from stratafit.sources.exports import write_lines
 from stratafit.sources.outputs import job_signature, write_once
-from stratafit.sources.text import even_scanning, read_lines
+from stratafit.sources.text import even_scanning, read_lines, read_whole_files
 
 SOURCE_BYTES_PER_FILE = 64 << 20
 
@@ -49,7 +50,7 @@ def ingest_flight_files(spark: SparkSession, source: str, target: str) -> Loaded
     Decompression is the dear part, so one pass writes both table and quarantine. Large years are
     split over several files and small ones are not scattered. A rerun is harmless.
     """
-    lines = read_lines(spark, source).drop("file_path")
+    lines = read_lines(spark, source, literal=True).drop("file_path")
     set_aside = {name: F.when(F.col("status") != VALID, F.col(name)) for name in lines.columns}
     folders = ["status", "flight_year"]
     parsed = parse(lines, FLIGHT).withColumns(set_aside).hint("rebalance", *folders)
@@ -63,10 +64,11 @@ def compact_small_files(
     spark: SparkSession, source: str, target: str, bytes_per_file: int = SOURCE_BYTES_PER_FILE
 ) -> DataFrame:
     """Merge many text files into few equal bz2 files, dropping only headers; return their lines."""
-    lines = read_lines(spark, source)
+    files = read_whole_files(spark, source)
+    lines = files.select(F.explode(split_lines(F.col("file_text"))).alias("line"))
     n_files = 1 + input_bytes(lines) // bytes_per_file
     kept = lines.where(~FLIGHT.is_header())
     write = partial(write_lines, kept, compression="bzip2", n_files=n_files)
     with even_scanning(lines):
         write_once(spark, target, job_signature(lines, "compact", n_files=n_files), write)
-    return read_lines(spark, target).select("line")
+    return read_lines(spark, target, literal=True).select("line")

@@ -33,7 +33,7 @@ def fit_delay_model(screened: DataFrame, design: Design = DELAY_DESIGN) -> DataF
 
 def regress_flight_files(spark: SparkSession, source: str) -> DataFrame:
     """From raw files to coefficients in a single scan, with nothing stored on the way."""
-    lines = read_lines(spark, source)
+    lines = read_lines(spark, source, literal=True)
     with even_scanning(lines):
         coefficients = fit_delay_model(screened_records(lines))
     return coefficients.select("term", "estimate", "n_used")

@@ -30,7 +30,7 @@ def run_delay_study(spark: SparkSession, source: str, output: str) -> DataFrame:
     The raw files are decompressed once. Each step reads what earlier steps have written, and a
     restart skips the finished ones.
     """
-    raw = read_lines(spark, source).drop("file_path")
+    raw = read_lines(spark, source, literal=True).drop("file_path")
     signature = job_signature(raw, "delay study")
 
     def step(name: str, build: Callable[[], DataFrame], by: str | None = None) -> str:

@@ -1,36 +1,75 @@
 """Copy a folder tree byte for byte between storage addresses, with the files spread over tasks."""
 
 import hashlib
+import heapq
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratafit.session import checkpoint
+from stratafit.local import local_table
+from stratafit.session import Scratch, stored
+from stratafit.sources.storage import StorageOptions
 from stratafit.sources.task_files import Tree, map_names, writable_tree
 
 TASKS_PER_CORE = 2
+PLACED_PER_TASK = 32
+# Opening a file costs about as much as copying this much of it.
+OPENING_BYTES = 128 << 10
 
+_ENTRIES = "name string, is_file boolean, n_bytes bigint"
 
-def copy_tree(spark: SparkSession, source: str, target: str) -> DataFrame:
+
+def copy_tree(
+    spark: SparkSession, source: str, target: str, storage_options: StorageOptions = None
+) -> DataFrame:
     """Copy every file below ``source``; report ``file_name``, ``n_lines`` and ``n_bytes`` of each.
 
     The figures are read from the copy. A rerun checks the files that are there and adds the
-    others, so it completes a copy that was stopped. A file with other content is an error.
+    others, so it completes a copy that was stopped. A file with other content is an error. Both
+    ends are reached with the session's Hadoop settings and any ``storage_options``.
     """
-    origin = Tree.at(spark, source)
-    names = map_names(origin.entries(spark), lambda top: zip(origin.files_in(top)), "name string")
-    dealt = names.repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    with writable_tree(spark, target) as copy:
-
-        def copy_file(name: str) -> Iterator[tuple[str, int, int]]:
-            if not copy.has_file(name):
-                copy.write(name, origin.read(name))
-            elif _digest(copy.read(name)) != _digest(origin.read(name)):
-                raise FileExistsError(f"{copy.path(name)} exists and differs from its source")
-            yield name, *_measure(copy.read(name))
-
-        schema = "file_name string, n_lines bigint, n_bytes bigint"
-        return checkpoint(map_names(dealt, copy_file, schema))
+    origin = Tree.at(spark, source, storage_options)
+    n_tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with Scratch(spark) as scratch:
+        files = _files_below(spark, origin, n_tasks, scratch)
+        with writable_tree(spark, target, storage_options) as copy:
+
+            def copy_file(name: str) -> Iterator[tuple[str, int, int]]:
+                if not copy.has_file(name):
+                    copy.write(name, origin.read(name))
+                elif _digest(copy.read(name)) != _digest(origin.read(name)):
+                    raise FileExistsError(f"{copy.path(name)} exists and differs from its source")
+                yield name, *_measure(copy.read(name))
+
+            schema = "file_name string, n_lines bigint, n_bytes bigint"
+            return stored(map_names(balanced(files, n_tasks), copy_file, schema))
+
+
+def balanced(files: DataFrame, n_tasks: int) -> DataFrame:
+    """Deal files out so that the tasks get about the same ``n_bytes``.
+
+    The largest few are placed one by one, each with the task that has least so far. The others are
+    then too small to matter singly, and are dealt by a hash of their ``name``.
+    """
+    largest = files.orderBy(F.desc("n_bytes"), "name").take(PLACED_PER_TASK * n_tasks)
+    loads, places = [(0, task) for task in range(n_tasks)], []
+    for file in largest:
+        load, task = loads[0]
+        heapq.heapreplace(loads, (load + file.n_bytes + OPENING_BYTES, task))
+        places.append((file.name, task))
+    placed = local_table(files.sparkSession, "name string, task int", places)
+    task = F.coalesce("task", F.pmod(F.hash("name"), n_tasks))
+    return files.join(F.broadcast(placed), "name", "left").repartitionById(n_tasks, task)
+
+
+def _files_below(spark: SparkSession, tree: Tree, n_tasks: int, scratch: Scratch) -> DataFrame:
+    """List a tree level by level, with the folders of each level spread over tasks."""
+    entries = level = local_table(spark, _ENTRIES, tree.children(""))
+    while not (folders := level.where(~F.col("is_file"))).isEmpty():
+        level = scratch.store(map_names(folders.repartition(n_tasks), tree.children, _ENTRIES))
+        entries = entries.union(level)
+    return entries.where("is_file")
 
 
 def _digest(chunks: Iterable[bytes]) -> bytes:

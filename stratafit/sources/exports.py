@@ -5,7 +5,7 @@ These writers fill a folder that does not exist yet. Jobs call them through
 
 Where one file must hold more than a task should, many tasks write its parts and these are then
 joined as plain bytes. So no task receives, sorts, encodes or compresses all lines of a large file.
-On storage that only Spark itself can reach, one task writes each file instead.
+On storage that only Spark itself can reach, one task writes each file instead, with a warning.
 """
 
 import math
@@ -28,6 +28,7 @@ from stratafit.sources.task_files import Tree, for_each_name, is_reachable, writ
 # Datasets split by key consist of folders called ``key=<name>``.
 FOLDER = "key"
 
+_ONE_TASK_EACH = "a single task writes each file"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -39,7 +40,7 @@ def write_lines(
     cores = spark.sparkContext.defaultParallelism
     if n_files is None:
         text.write.text(folder, compression)
-    elif n_files >= cores or not is_reachable(spark, folder):
+    elif n_files >= cores or not is_reachable(spark, folder, _ONE_TASK_EACH):
         _whole_files(text.repartition(n_files)).text(folder, compression)
     else:
         n_parts = n_files * math.ceil(cores / n_files)
@@ -74,7 +75,7 @@ def write_by_key(lines: DataFrame, key: Column, folder: str, one_file: bool = Fa
     with even_rebalancing(lines):
         if not one_file:
             keyed.write.partitionBy(FOLDER).text(folder)
-        elif not is_reachable(spark, folder):
+        elif not is_reachable(spark, folder, _ONE_TASK_EACH):
             _whole_files(keyed.repartition(FOLDER)).partitionBy(FOLDER).text(folder)
         else:
             with staging_folder(spark, folder) as parts:

@@ -14,17 +14,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.operators.layout import input_bytes
 from stratafit.session import session_settings
-from stratafit.sources.storage import Location
+from stratafit.sources.storage import Location, StorageOptions
 
 log = logging.getLogger(__name__)
 
+_FILE_STATUS = re.compile(
+    r"path=(.*?); isDirectory=\w+; length=(\d+);.*?modification_time=(\d+)", re.S
+)
+
 
 @contextmanager
-def staging_folder(spark: SparkSession, target: str) -> Iterator[Location]:
+def staging_folder(
+    spark: SparkSession, target: str, options: StorageOptions = None
+) -> Iterator[Location]:
     """A new hidden folder next to ``target``. What the ``with`` block leaves in it is removed."""
-    staging = Location(spark, target).sibling(f".staging-{uuid.uuid4().hex}")
+    staging = Location(spark, target, options).sibling(f".staging-{uuid.uuid4().hex}")
     try:
         yield staging
     finally:
@@ -44,10 +49,10 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> N
 def job_signature(source: DataFrame, job: str, **settings: object) -> str:
     """Identify a job by its name and settings, and by the plan and the files of its input.
 
-    Files count by their names and total size, so an edit that keeps both goes unnoticed.
+    A file counts by its name, its length and the time of its last change.
     """
-    files = sorted(source.inputFiles())
-    inputs = [files, input_bytes(source), _plan_text(source)] if files else source.semanticHash()
+    files = sorted(_file_versions(source))
+    inputs = [files, _plan_text(source)] if files else source.semanticHash()
     description = json.dumps([job, settings, inputs], sort_keys=True)
     return hashlib.sha256(description.encode()).hexdigest()[:32]
 
@@ -68,6 +73,14 @@ def write_once(
     publish(spark, target, write_and_sign)
 
 
+def _file_versions(df: DataFrame) -> Iterator[tuple[str, str, str]]:
+    """Path, length and modification time of each input file, from the listings that Spark holds."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and "location" in dir(leaf.relation()):
+            yield from _FILE_STATUS.findall(leaf.relation().location().allFiles().mkString())
+
+
 def _plan_text(df: DataFrame) -> str:
     """The whole logical plan, without the column ids that differ from run to run."""
     with session_settings(df.sparkSession, {"spark.sql.debug.maxToStringFields": "1000000"}):

@@ -1,10 +1,16 @@
 """Folder operations on any storage that Spark can reach, with the session's credentials."""
 
+import posixpath
 import re
+from collections.abc import Mapping
+from copy import copy
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+StorageOptions = Mapping[str, str] | None
+
 _WILDCARD = re.compile(r"[*?\[\]{}\\]")
 
 
@@ -23,21 +29,62 @@ def reject_credentials(address: str) -> None:
         raise ValueError("pass storage credentials as configuration, not inside the address")
 
 
+def java_strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The elements of a Java array as text, in one call to the JVM and not one for each."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 class Location:
-    """A file or folder, named by a plain path or by a URI such as ``hdfs://`` or ``s3a://``."""
+    """A file or folder, named by a plain path or by a URI such as ``hdfs://`` or ``s3a://``.
 
-    def __init__(self, spark: SparkSession, address: str):
+    ``options`` are Hadoop settings on top of those of the session.
+    """
+
+    def __init__(self, spark: SparkSession, address: str, options: StorageOptions = None):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(address)
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path.getFileSystem(settings)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for key, value in (options or {}).items():
+            self._settings.set(key, value)
+        self._path = self._hadoop.Path(address)
+        self._files = self._path.getFileSystem(self._settings)
         self.uri: str = self._files.makeQualified(self._path).toString()
 
     def child(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        return self._at(posixpath.join(self.uri, name))
 
     def sibling(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri.rpartition('/')[0]}/{name}")
+        return self._at(f"{self.uri.rpartition('/')[0]}/{name}")
+
+    def settings(self, prefix: str) -> dict[str, str]:
+        """The Hadoop settings whose names start with ``prefix``, by the rest of their names."""
+        return dict(self._settings.getPropsWithPrefix(prefix))
+
+    def physical_uri(self) -> str:
+        """The address on the storage itself, if this one goes through a Hadoop mount table."""
+        if not self.uri.startswith("viewfs:"):
+            return self.uri
+        if self.exists():
+            return self._files.resolvePath(self._path).toString()
+        return posixpath.join(self.sibling("").physical_uri(), self._path.getName())
+
+    def matches(self, skipping: re.Pattern) -> list[str]:
+        """What this address matches as a Hadoop wildcard, except for names like ``skipping``.
+
+        Hadoop's own search fails in any folder in which some name has a colon.
+        """
+        found = set()
+        for pattern in self._hadoop.GlobExpander.expand(self.uri):
+            parts = pattern.split("/")
+            fixed = next((i for i, part in enumerate(parts) if has_wildcard(part)), len(parts) - 1)
+            level = ["/".join(parts[:fixed]) + "/"]
+            for part in parts[fixed:]:
+                folders = filter(Location.is_folder, map(self._at, level))
+                entries = ((folder.uri, name) for folder in folders for name in folder.names(part))
+                level = [posixpath.join(*e) for e in entries if not skipping.fullmatch(e[1])]
+            found.update(level)
+        return sorted(found)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -45,11 +92,13 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def names(self) -> list[str]:
+    def names(self, wildcard: str | None = None) -> list[str]:
         """The names of the entries directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        only = [self._hadoop.GlobFilter(wildcard)] if wildcard else []
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path, *only))
+        return [posixpath.basename(path) for path in java_strings(self.spark, paths)]
 
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -67,3 +116,10 @@ class Location:
 
     def delete(self) -> None:
         self._files.delete(self._path, True)
+
+    def _at(self, uri: str) -> "Location":
+        """Another place on the same storage."""
+        other = copy(self)
+        other._path = self._hadoop.Path(uri)
+        other.uri = other._path.toString()
+        return other

@@ -1,16 +1,17 @@
 """Whole files as bytes, from inside Spark tasks, for work that Spark's writers cannot express.
 
 Tasks reach storage through ``pyarrow.fs``, which serves ``file://``, ``hdfs://``, ``s3://``,
-``gs://`` and ``abfs://`` with the credentials configured on the executors.
+``gs://`` and ``abfs://``. The session's Hadoop settings apply to mount tables, HDFS and S3; for the
+rest, and where they name none, credentials are those configured on the executors.
 """
 
+import logging
 import posixpath
-import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,10 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.local import arrow_schema, as_arrow, local_table
 from stratafit.sources.outputs import staging_folder
-from stratafit.sources.storage import Location, reject_credentials
+from stratafit.sources.storage import Location, StorageOptions, reject_credentials
+
+log = logging.getLogger(__name__)
 
 CHUNK_BYTES = 8 << 20
 
+# The names that ``pyarrow.fs`` has for Hadoop's ``fs.s3a.*`` settings.
+_S3_SETTINGS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -31,11 +44,20 @@ class Tree:
     root: str
 
     @staticmethod
-    def at(spark: SparkSession, address: str) -> "Tree":
+    def at(spark: SparkSession, address: str, options: StorageOptions = None) -> "Tree":
         reject_credentials(address)
-        uri = re.sub(r"^s3[an]:", "s3:", Location(spark, address).uri)
-        if uri.startswith("file:"):
-            return Tree(fs.LocalFileSystem(), uri.removeprefix("file:"))
+        location = Location(spark, address, options)
+        uri = location.physical_uri()
+        scheme, host = urlsplit(uri)[:2]
+        path = uri.partition(":")[2].removeprefix(f"//{host}")
+        if scheme == "file":
+            return Tree(fs.LocalFileSystem(), path)
+        if scheme in ("s3", "s3a", "s3n"):
+            arguments = s3_arguments(location.settings("fs.s3a."), host)
+            return Tree(fs.S3FileSystem(**arguments), host + path)
+        if scheme == "hdfs":
+            settings = {f"dfs.{key}": value for key, value in location.settings("dfs.").items()}
+            return Tree(fs.HadoopFileSystem(f"hdfs://{host}", 0, extra_conf=settings), path)
         return Tree(*fs.FileSystem.from_uri(quote(uri, safe="/:@")))
 
     def path(self, name: str) -> str:
@@ -44,10 +66,14 @@ class Tree:
     def has_file(self, name: str) -> bool:
         return self.files.get_file_info(self.path(name)).is_file
 
+    def children(self, folder: str) -> list[tuple[str, bool, int | None]]:
+        """For each entry directly inside a folder: its path, whether it is a file, and its size."""
+        found = self.files.get_file_info(fs.FileSelector(self.path(folder)))
+        return [(posixpath.join(folder, info.base_name), info.is_file, info.size) for info in found]
+
     def entries(self, spark: SparkSession) -> DataFrame:
         """The ``name`` of each file and folder directly inside the root."""
-        found = self.files.get_file_info(fs.FileSelector(self.root))
-        return local_table(spark, "name string", [(info.base_name,) for info in found])
+        return local_table(spark, "name string", [child[:1] for child in self.children("")])
 
     def files_in(self, entry: str) -> list[str]:
         """The entry itself if it is a file, or else all files below it."""
@@ -88,21 +114,35 @@ class WritableTree(Tree):
         self.files.move(path, self.path(name))
 
 
-def is_reachable(spark: SparkSession, address: str) -> bool:
-    """Whether ``pyarrow.fs`` serves the storage of an address, and has the libraries to do so."""
+def s3_arguments(settings: Mapping[str, str], bucket: str) -> dict[str, str]:
+    """Translate the settings below ``fs.s3a.``, of which those for the bucket come first."""
+    values = {
+        name: settings.get(f"bucket.{bucket}.{key}") or settings.get(key)
+        for key, name in _S3_SETTINGS.items()
+    }
+    return {name: value for name, value in values.items() if value}
+
+
+def is_reachable(
+    spark: SparkSession, address: str, otherwise: str, options: StorageOptions = None
+) -> bool:
+    """Whether ``pyarrow.fs`` can serve an address. If not, what happens ``otherwise`` is logged."""
     try:
-        Tree.at(spark, address)
-    except (pa.ArrowException, OSError):
+        Tree.at(spark, address, options)
+    except (pa.ArrowException, OSError) as error:
+        log.warning("tasks cannot open %s directly (%s), so %s", address, error, otherwise)
         return False
     return True
 
 
 @contextmanager
-def writable_tree(spark: SparkSession, address: str) -> Iterator[WritableTree]:
+def writable_tree(
+    spark: SparkSession, address: str, options: StorageOptions = None
+) -> Iterator[WritableTree]:
     """The folder at ``address``, for the tasks that run inside the ``with`` block to write to."""
-    tree = Tree.at(spark, address)
-    with staging_folder(spark, address) as staging:
-        drafts = Tree.at(spark, staging.uri).root
+    tree = Tree.at(spark, address, options)
+    with staging_folder(spark, address, options) as staging:
+        drafts = Tree.at(spark, staging.uri, options).root
         for folder in tree.root, drafts:
             tree.files.create_dir(folder)
         yield WritableTree(tree.files, tree.root, drafts)

@@ -1,46 +1,57 @@
 """Read text datasets: a file, a folder tree or a wildcard, plain or compressed.
 
-As everywhere in Spark, names that start with ``_`` or ``.`` are bookkeeping and are not read,
-and a byte order mark at the start of a file is not part of its first line.
+Every file is read, whatever its name, except for the bookkeeping that ``listing`` names.
+Credentials come from the session's ``spark.hadoop.*`` settings or from ``storage_options``, which
+holds further Hadoop settings.
 """
 
-from collections.abc import Mapping
+import codecs
+import os
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.local import local_table
 from stratafit.operators.layout import input_bytes
 from stratafit.session import session_defaults
-from stratafit.sources.storage import Location, escape_wildcards, has_wildcard, reject_credentials
-
-StorageOptions = Mapping[str, str] | None
+from stratafit.sources.listing import FileSet
+from stratafit.sources.storage import Location, StorageOptions, escape_wildcards
+from stratafit.sources.task_files import Tree, is_reachable, map_names
 
 COMPRESSED_SUFFIXES = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 TASKS_PER_CORE = 4
 
+# The formats whose first bytes a task can look at; Hadoop frames the others in a way of its own.
+_CODECS = {".bz2": "bz2", ".gz": "gzip", ".gzip": "gzip", ".zst": "zstd", ".zstd": "zstd"}
+
 
 def read_lines(
-    spark: SparkSession, address: str, storage_options: StorageOptions = None
+    spark: SparkSession, address: str, storage_options: StorageOptions = None, **details: bool
 ) -> DataFrame:
+    """The ``lines_of`` a dataset. A wildcard without a match gives no rows."""
+    return lines_of(FileSet.at(spark, address, storage_options), **details)
+
+
+def lines_of(files: FileSet, literal: bool = False, numbered: bool = False) -> DataFrame:
     """One row per line: ``file_path``, ``file_name`` and ``line``.
 
-    Files are decompressed as they are read, and large bz2 files are split among tasks. A
-    wildcard without a match gives no rows; a missing file or folder is an error. Credentials come
-    from the session's ``spark.hadoop.*`` settings or from ``storage_options``, which holds further
-    Hadoop settings.
+    Files are decompressed as they are read, and large bz2 files are split among tasks. Spark takes
+    a U+FEFF at the start of a file for a byte order mark; if ``literal`` it stays part of the line.
+    If ``numbered``, a struct ``line_id`` sorts the lines by file and then by their place in it.
     """
-    try:
-        files = _scan(spark, address, storage_options, "text")
-    except AnalysisException as error:
-        if has_wildcard(address) and error.getCondition() == "PATH_NOT_FOUND":
-            return local_table(spark, "file_path string, file_name string, line string")
-        raise
-    return files.select(
-        _file_property("file_path"), _file_property("file_name"), F.col("value").alias("line")
-    )
+    scan = files.scan("text")
+    lines = scan.rows.select("file_path", "file_name", F.col("value").alias("line"), "split_start")
+    if literal and (marked := _marked_files(files, scan.files)):
+        lines = _with_marks(lines, marked)
+    if numbered:
+        place = F.monotonically_increasing_id().alias("place")
+        lines = lines.withColumn("line_id", F.struct("file_path", "split_start", place))
+    return lines.drop("split_start")
 
 
 def even_scanning(lines: DataFrame) -> AbstractContextManager[None]:
@@ -62,24 +73,22 @@ def read_whole_files(
     spark: SparkSession, address: str, storage_options: StorageOptions = None
 ) -> DataFrame:
     """One row per non-empty file: ``file_name``, its unchanged ``file_text`` and ``n_bytes``."""
+    files = FileSet.at(spark, address, storage_options)
     # The binary reader opens a file in a tenth of the time, but does not decompress.
-    files = _scan(spark, address, storage_options, "binaryFile")
-    text = F.col("content").cast("string")
-    if any(uri.endswith(COMPRESSED_SUFFIXES) for uri in files.inputFiles()):
-        files, text = _scan(spark, address, storage_options, "text", wholetext=True), F.col("value")
-    n_bytes = F.col("_metadata.file_size")
-    return files.where(n_bytes > 0).select(
-        _file_property("file_name"), text.alias("file_text"), n_bytes.alias("n_bytes")
-    )
+    scan, text = files.scan("binaryFile"), F.col("content").cast("string")
+    if any(name.endswith(COMPRESSED_SUFFIXES) for name in scan.files):
+        scan, text = files.scan("text", wholetext=True), F.col("value")
+    filled = scan.rows.where(F.col("n_bytes") > 0)
+    return filled.select("file_name", text.alias("file_text"), "n_bytes")
 
 
 def count_lines(
     spark: SparkSession, address: str, storage_options: StorageOptions = None
 ) -> DataFrame:
     """One row with the dataset's ``n_files`` and ``n_lines``: the first check of a delivery."""
-    lines = read_lines(spark, address, storage_options)
-    with even_scanning(lines):
-        counts = len(lines.inputFiles()), lines.count()
+    scan = FileSet.at(spark, address, storage_options).scan("text")
+    with even_scanning(scan.rows):
+        counts = len(scan.files), scan.rows.count()
     return local_table(spark, "n_files bigint, n_lines bigint", [counts])
 
 
@@ -91,25 +100,44 @@ def count_matching_lines(
     Only the folders that the pattern names are listed, and only matching files are counted.
     """
     lines = read_lines(spark, f"{escape_wildcards(root)}/{pattern}", storage_options)
-    below_root = F.substr("file_path", F.lit(len(Location(spark, root).uri.rstrip("/")) + 2))
+    top = Location(spark, root, storage_options).uri.rstrip("/")
     return (
         lines.groupBy("file_path")
         .agg(F.count("*").alias("n_lines"))
-        .select(below_root.alias("file_name"), "n_lines")
+        .select(F.substr("file_path", F.lit(len(top) + 2)).alias("file_name"), "n_lines")
         .where(F.size(F.split("file_name", "/")) == len(pattern.split("/")))
     )
 
 
-def _scan(
-    spark: SparkSession, address: str, storage: StorageOptions, file_format: str, **options: bool
-) -> DataFrame:
-    reject_credentials(address)
-    reader = spark.read.options(**(storage or {}), **options, recursiveFileLookup=True)
-    return reader.load(address, file_format)
+def _marked_files(files: FileSet, addresses: list[str]) -> list[str]:
+    """Those of the files whose text starts with U+FEFF, found by tasks that read just that."""
+    if not addresses:
+        return []
+    spark, top = files.spark, os.path.commonprefix(addresses).rpartition("/")[0] + "/"
+    if not is_reachable(spark, top, "byte order marks are dropped", files.storage_options):
+        return []
+    tree = Tree.at(spark, top, files.storage_options)
+
+    def if_marked(address: str) -> list[tuple[str]]:
+        codec = _CODECS.get("." + address.rpartition(".")[2])
+        with tree.files.open_input_stream(tree.path(address.removeprefix(top)), codec) as text:
+            return [(address,)] if text.read(3) == codecs.BOM_UTF8 else []
+
+    names = local_table(spark, "name string", zip(addresses))
+    return [address for (address,) in map_names(names, if_marked, "name string").collect()]
+
+
+def _with_marks(lines: DataFrame, marked: list[str]) -> DataFrame:
+    """Put U+FEFF back in front of the first line of each marked file."""
 
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        addresses, previous = pa.array(marked), -1
+        for batch in filter(len, batches):
+            numbers = pc.index_in(batch["file_path"], addresses).fill_null(-1).to_numpy()
+            numbers = np.where(batch["split_start"].to_numpy() == 0, numbers, -1)
+            opens = (numbers >= 0) & (np.diff(numbers, prepend=previous) != 0)
+            previous = numbers[-1]
+            whole = pc.binary_join_element_wise(pc.if_else(opens, "\ufeff", ""), batch["line"], "")
+            yield batch.set_column(batch.schema.get_field_index("line"), "line", whole)
 
-def _file_property(name: str) -> Column:
-    """A file's path or name without the percent escapes that Spark reports it with."""
-    escaped = F.col(f"_metadata.{name}")
-    plain = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.when(escaped.contains("%"), plain).otherwise(escaped).alias(name)
+    return lines.mapInArrow(restore, lines.schema.toNullable())

@@ -84,7 +84,7 @@ def append_by_key(lines: DataFrame, key: Column, folder: str) -> StreamingJob:
     first written whole elsewhere, and its files are then moved in; a replay moves only the rest.
     """
     spark, table = lines.sparkSession, table_folder(folder)
-    if not is_reachable(spark, folder):
+    if not is_reachable(spark, folder, "its folders are complete only when read with Spark"):
         return append_files(with_folders(lines, key), folder, "text", by=FOLDER)
     written: dict[int, Location] = {}
 
