@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit import plans
-from stratafit.plans import exports, loading, regression, study
+from stratafit.plans import exports, extracts, loading, regression, study
 from stratafit.session import build_session
 from stratafit.sources import text
 from stratafit.sources.bulk_copy import copy_tree
@@ -53,6 +53,11 @@ def split(spark: SparkSession, source: str, target: str) -> None:
     exports.save_by_origin(text.read_lines(spark, source), target)
 
 
+def extract(spark: SparkSession, source: str, working: str) -> DataFrame:
+    """Copy raw flight files to working storage, show their first records and sort them all."""
+    return extracts.stage_and_extract(spark, source, working).where("extract_name = 'first'")
+
+
 def regress(spark: SparkSession, source: str) -> DataFrame:
     """Fit the delay regression on raw flight files."""
     return regression.regress_flight_files(spark, source)
@@ -68,7 +73,7 @@ def query(spark: SparkSession, name: str, data_dir: str, target: str) -> None:
     publish(spark, target, lambda folder: queries()[name](spark, data_dir).write.parquet(folder))
 
 
-COMMANDS = (count, copy, compact, ingest, departures, split, regress, delay_study, query)
+COMMANDS = (count, copy, compact, ingest, departures, split, extract, regress, delay_study, query)
 
 
 def queries() -> dict[str, Query]:

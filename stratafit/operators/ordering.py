@@ -13,19 +13,41 @@ from stratafit.session import checkpoint
 MAX_SORTED_PARTITIONS = 100_000
 # The lower 33 bits of ``monotonically_increasing_id`` number the rows of a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
+# The rows to test for each one wanted, in turn, before testing them all.
+_REACHES = (16, 1024)
 
 
-def sort_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort into consecutive ranges and checkpoint them, so that every reader sees the same ones.
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort into consecutive ranges. Each action draws new ones, unless the result is cached.
 
     End ``order`` with a unique column: the ranges can then cut through a heavy key.
     """
     n_partitions = min(partitions_for(df), MAX_SORTED_PARTITIONS)
-    return checkpoint(df.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order))
+    return df.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order)
+
+
+def sort_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Checkpoint the rows ``in_ranges``, so that every reader sees the same ones."""
+    return checkpoint(in_ranges(df, order))
+
+
+def first_rows(df: DataFrame, key: str, condition: Column, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest unique ``key`` among those that meet a costly condition.
+
+    The keys alone give a bound, which is pushed into the scan, and widened until enough rows pass.
+    """
+    for n_keys in (n * reach for reach in _REACHES):
+        smallest = df.select(key).orderBy(key).take(n_keys)
+        if not 0 < n_keys == len(smallest):
+            break
+        within = df.where((F.col(key) <= smallest[-1][key]) & condition)
+        if within.count() >= n:
+            return within.orderBy(key).limit(n)
+    return df.where(condition).orderBy(key).limit(n)
 
 
 def with_positions(ordered: DataFrame, name: str = "position") -> DataFrame:
-    """Number the result of ``sort_rows`` from 1 without gaps.
+    """Number rows that lie in fixed ranges from 1 without gaps.
 
     Each partition numbers its own rows and adds the rows of the partitions before it. These
     offsets, at most ``MAX_SORTED_PARTITIONS`` numbers, are all that is collected and broadcast.

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from stratafit.airline import FLIGHT, ROUTE
 from stratafit.local import Subset, local_table
-from stratafit.operators.layout import Partitioned
-from stratafit.operators.ordering import sort_rows, with_positions
+from stratafit.operators.layout import Partitioned, cached
+from stratafit.operators.ordering import in_ranges, with_positions
 from stratafit.operators.records import format_records, records
 from stratafit.plans.tables import read_table
-from stratafit.session import checkpoint, scratch_folder
+from stratafit.session import scratch_folder, stored
 from stratafit.sources.exports import read_by_key, write_by_key, write_lines
 from stratafit.sources.outputs import job_signature, write_once
 from stratafit.sources.text import read_lines
@@ -32,7 +32,7 @@ def departures(lines: DataFrame, origin: str, exact: bool = True) -> DataFrame:
 
 def departures_subset(lines: DataFrame, origin: str) -> Subset:
     """The flights from exactly this origin, for the caller to count and to fetch as local data."""
-    return Subset(departures(lines, origin).select("line_id", "line"))
+    return Subset(departures(lines, origin).drop("file_path", "file_name"))
 
 
 def save_departures(lines: DataFrame, text: str, target: str, one_file: bool = False) -> Subset:
@@ -44,7 +44,7 @@ def save_departures(lines: DataFrame, text: str, target: str, one_file: bool = F
         job_signature(lines, "departures", text=text, one_file=one_file),
         lambda folder: write_lines(kept, folder, n_files=1 if one_file else None),
     )
-    saved = Subset(read_lines(spark, target).select("line"))
+    saved = Subset(read_lines(spark, target, literal=True).select("line"))
     log.info("%s holds %d flights whose origin contains %r", target, saved.size, text)
     return saved
 
@@ -66,16 +66,27 @@ def read_by_origin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_sorted_by_origin(lines: DataFrame, target: str) -> DataFrame:
-    """Save the records in files that, taken by name, run in the order of origin and ``line_id``.
+    """Save the records in files that, taken by name, run in the order of their origin.
 
-    Returns each record's ``sort_position`` in that order.
+    Ties go by ``line_id`` if the table has one, and else by ``line``. Returns that column with each
+    record's ``origin`` and ``sort_position``.
     """
-    keyed = records(lines, FLIGHT).select("line_id", FLIGHT.text("origin").alias("origin"), "line")
-    ordered = sort_rows(keyed, ["origin", "line_id"])
+    order = ["origin", "line_id" if "line_id" in lines.columns else "line"]
+    # The partition that a line comes from lets the ranges cut through a mass of equal lines.
+    keys = {"origin": FLIGHT.text("origin"), "source": F.spark_partition_id()}
+    keyed = records(lines, FLIGHT).withColumns(keys).select(sorted({*order, "source", "line"}))
     signature = job_signature(lines, "sorted by origin")
-    write_once(lines.sparkSession, target, signature, lambda folder: write_lines(ordered, folder))
-    # A checkpoint is always read whole, so the numbering gets one without the lines.
-    return with_positions(checkpoint(ordered.drop("line")), "sort_position")
+    with cached(in_ranges(keyed, [*order, "source"])) as ordered:
+        write_once(lines.sparkSession, target, signature, lambda to: write_lines(ordered, to))
+        return stored(with_positions(ordered.select(*reversed(order)), "sort_position"))
+
+
+def keep_rebalanced(lines: DataFrame, n_partitions: int = N_PARTITIONS) -> Partitioned:
+    """Spread lines evenly and keep them for later jobs, until the result is told to ``release``.
+
+    Asking again for the same lines gives the rows that are already kept.
+    """
+    return Partitioned(lines, n_partitions).keep()
 
 
 def save_as_text(flights: DataFrame, target: str, compression: str | None = None) -> None:
@@ -127,9 +138,12 @@ def export_flights_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalance_flight_lines(
     spark: SparkSession, data_dir: str, n_partitions: int = N_PARTITIONS
 ) -> DataFrame:
-    """Spread the lines of the uneven yearly files evenly, and report each partition's share."""
-    with Partitioned(read_table(spark, data_dir, "flight_lines"), n_partitions) as spread:
-        sizes = dict(spread.sizes().collect())
+    """Spread the lines of the uneven yearly files evenly, and report each partition's share.
+
+    The lines stay cached; ``keep_rebalanced`` hands them to later jobs and can release them.
+    """
+    kept = keep_rebalanced(read_table(spark, data_dir, "flight_lines"), n_partitions)
+    sizes = dict(kept.sizes().collect())
     total = sum(sizes.values())
     rows = [(partition, size, total) for partition, size in sorted(sizes.items())]
     return local_table(spark, "partition_id int, n_lines bigint, total_lines bigint", rows)

@@ -9,6 +9,7 @@ from stratafit.airline import FIELDS, FLIGHT, REGRESSION_FIELDS, ROUTE, STRATUM,
 from stratafit.functions.delimited import to_text
 from stratafit.functions.keys import key_label
 from stratafit.local import local_table
+from stratafit.operators.ordering import first_rows
 from stratafit.operators.records import (
     BAD_NUMBER,
     HEADER,
@@ -41,9 +42,9 @@ INVALID_STRATUM = "0"
 
 
 def take_first_records(spark: SparkSession, data_dir: str, n_records: int = 2) -> DataFrame:
-    """The first records with their route, to try code on. No task passes on more than these."""
-    found = records(read_table(spark, data_dir, "flight_lines"), FLIGHT)
-    first = found.select("line_id", "line").orderBy("line_id").limit(n_records)
+    """The first records with their route, to try code on. Only the lines near them are read."""
+    lines = read_table(spark, data_dir, "flight_lines").select("line_id", "line")
+    first = first_rows(lines, "line_id", FLIGHT.is_record(), n_records)
     keyed = with_fields(first, FLIGHT, literal=ROUTE)
     return keyed.select("line_id", "line", key_label(ROUTE).alias("route"))
 

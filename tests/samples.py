@@ -75,6 +75,7 @@ def random_flights(count: int, seed: int = 0) -> list[dict]:
                 distance=distance,
                 dep_delay=departure,
                 arr_delay=departure + day + distance // 500 + rng.randint(-25, 5),
+                cancelled=int(number % 11 == 0),
                 **(keys if number % 3 else {}),
             )
         )
@@ -187,6 +188,7 @@ def awkward_feed(texts: Sequence[str]) -> list[tuple]:
 def awkward_files(texts: Sequence[str]) -> list[tuple]:
     files = [end.join([HEADER, *texts[:3], "", texts[0]]) for end in ["\n", "\r\n", "\r"]]
     files += [text + end for text in files for end in ["\n", "\r\n", "\n\n", "\n\r"]]
+    files += [f"\ufeff{HEADER}\n\ufeff" + "\n\ufeff" * 40]
     files += ["", "\n", HEADER, "\n".join(odd_lines()), files[0]]
     return list(enumerate(files, -2))
 
@@ -203,6 +205,7 @@ def awkward_ngrams() -> list[tuple]:
     words = ["", "a b\t1900\t1\t1\t1 ", '"q,\t1', "e\u0301\U0001f6eb", "w" * 5000, "same", "same"]
     paths = ["a/1gram/x.tsv", "a b/1gram/50%+.tsv", "a/2gram/x.tsv", "a/1Gram/x.tsv", "top.tsv"]
     paths += ["a/1gram/x.tsv.old", "a/b/1gram/x.tsv", "a/1gram/folder.tsv/x.tsv", "k=v/1gram/y.tsv"]
+    paths += ["a/1gram/_b.tsv", "a/1gram/.c 5%.tsv", "_d/1gram/x.tsv", "e:f/1gram/g:h.tsv"]
     return [row for k, path in enumerate(paths) for row in filed(words[k % 3 :], path, 10 * k)]
 
 
@@ -215,6 +218,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
             *filed(texts[::2], "2002-00.csv.bz2", -50),
             *filed(texts[1::2], "1992 +%.csv.bz2", 2**40),
             *filed([""], "blank.csv.bz2", 9000),
+            *filed(texts[:3], "_1993.csv.bz2", 9010),
+            *filed([HEADER, texts[3]], ".1994 é.csv.bz2", 9020),
+            *filed([f"\ufeff{text}" for text in texts[4:6]], "1993-12:30.csv.bz2", 9030),
         ],
         "flight_feed": awkward_feed(texts),
         "flight_files": awkward_files(texts),

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from stratafit.airline import FLIGHT
 from stratafit.operators.records import parse
-from stratafit.plans import exports, loading, summaries
+from stratafit.plans import exports, extracts, loading, summaries
 from stratafit.plans.tables import read_table
 from stratafit.session import session_settings
 from stratafit.sources import text
-from stratafit.sources.bulk_copy import copy_tree
+from stratafit.sources.bulk_copy import balanced, copy_tree
 from stratafit.sources.exports import read_by_key, write_by_key
+from stratafit.sources.listing import FileSet
 from stratafit.sources.outputs import write_once
-from stratafit.sources.task_files import writable_tree
+from stratafit.sources.storage import Location
+from stratafit.sources.task_files import s3_arguments, writable_tree
 from tests import samples
 from tests.samples import HEADER, line, write_files
 
@@ -47,6 +49,67 @@ def test_lines_are_counted_in_a_file_a_folder_or_a_wildcard(spark, tmp_path):
         text.count_lines(spark, f"{tmp_path}/missing")
 
 
+def test_only_bookkeeping_is_skipped_whatever_the_other_files_are_called(spark, tmp_path):
+    names = [
+        "a.bz2", "_b.csv.bz2", ".c 5%é.bz2", "d:30.bz2", "_e/f:g", "_h=1/i", "_j=2", "_metadata"
+    ]
+    folder = write_files(
+        tmp_path, {name: [name] for name in names} | {"_SUCCESS": b"", "_temporary/x": b"x"}
+    )
+    assert tuple(text.count_lines(spark, folder).first()) == (len(names), len(names))
+    for address in folder, f"{folder}/*":
+        found = sorted(map(tuple, text.read_lines(spark, address).collect()))
+        assert found == sorted((f"file:{folder}/{n}", n.split("/")[-1], n) for n in names)
+    assert text.read_whole_files(spark, f"{folder}/_b.csv.bz2").first().file_text == "_b.csv.bz2\n"
+
+
+def test_a_leading_mark_is_kept_only_in_literal_text(spark, tmp_path):
+    files = {"a.bz2": ["\ufeffa", "\ufeffb"], "b": ["c"], "_c": ["\ufeff", "d"], "d": ["\ufeffe"]}
+    folder = write_files(tmp_path, files)
+    literal = text.read_lines(spark, folder, literal=True, numbered=True).orderBy("line_id")
+    assert [row.line for row in literal.collect()] == [
+        x for name in sorted(files) for x in files[name]
+    ]
+    assert sum("\ufeff" in row.line for row in text.read_lines(spark, folder).collect()) == 1
+
+
+def test_extracts_come_straight_from_a_copy_of_the_files(spark, tmp_path):
+    a, b, c = (line(origin=origin, flight_num=n) for n, origin in enumerate(["SFO", "ORD", "SFO"]))
+    files = {"2.bz2": [b, a, a], ".1.bz2": [HEADER, "short", c], "3.bz2": [HEADER]}
+    found = extracts.stage_and_extract(
+        spark, write_files(tmp_path / "in", files), f"{tmp_path}/work"
+    )
+    expected = {"first": [c, b], "sorted": [b, a, a, c], "subset": [a, a, c]}
+    assert sorted(found.collect()) == [
+        (k, *x) for k, v in expected.items() for x in enumerate(v, 1)
+    ]
+    assert sum(map(lines_in, data_files(tmp_path / "work/sorted")), []) == expected["sorted"]
+    assert contents(tmp_path / "work/raw") == contents(tmp_path / "in")
+    archive = extracts.Archive(FileSet.at(spark, f"{tmp_path}/work/raw"))
+    assert sorted(archive.departures("SFO").to_pandas().line) == expected["subset"]
+    assert archive.first_records(9) == [c, b, a, a]
+
+
+def test_a_copy_uses_the_same_storage_settings_as_the_readers(spark, tmp_path):
+    write_files(tmp_path / "source", {"a/b": b"x"})
+    mount = {"fs.viewfs.mounttable.copies.link./data": tmp_path.as_uri()}
+    copy_tree(spark, "viewfs://copies/data/source", "viewfs://copies/data/new/target", mount)
+    assert contents(tmp_path / "new/target") == {"a/b": b"x"}
+    # These credentials are made up for the test.
+    settings = {
+        "access.key": "general", "bucket.b.access.key": "own", "endpoint": "e", "secret.key": ""
+    }
+    assert s3_arguments(settings, "b") == {"access_key": "own", "endpoint_override": "e"}
+
+
+def test_large_files_are_copied_by_different_tasks(spark):
+    files = spark.range(500).selectExpr(
+        "string(id) AS name", "if(id < 4, 1000000000, 10) AS n_bytes"
+    )
+    loads = balanced(files, 4).groupBy(F.spark_partition_id()).sum("n_bytes").collect()
+    assert [load for _, load in loads] == pytest.approx([1e9] * 4, rel=1e-3)
+
+
 def test_wildcards_match_whole_names_below_the_root(spark, tmp_path):
     names = ["a/1gram/x.tsv", "b c/1gram/5%+.tsv", "a/1Gram/x.tsv", "a/1gram/d.tsv/x.tsv", "x.tsv"]
     root = write_files(tmp_path / "ro[o]t", dict.fromkeys(names, ["", "w", "w"]))
@@ -133,7 +196,7 @@ def test_another_jobs_output_is_neither_reused_nor_replaced(spark, tmp_path):
         exports.save_departures(text.read_lines(spark, source), "ORD", target)
     with pytest.raises(FileExistsError):
         exports.save_departures(text.read_lines(spark, source).where("line = ''"), "SFO", target)
-    write_files(tmp_path / "in", {"a.csv": [line(), line()]})
+    write_files(tmp_path / "in", {"a.csv": [line(origin="ORD")]})
     with pytest.raises(FileExistsError):
         exports.save_departures(text.read_lines(spark, source), "SFO", target)
     assert contents(target) == before
@@ -203,13 +266,17 @@ def test_a_heavy_key_has_several_files_unless_one_is_asked_for(spark, tmp_path,
     assert (hub_files == 1) == one_file
 
 
-def test_single_files_are_also_written_to_storage_that_only_spark_reaches(spark, tmp_path):
+def test_single_files_are_also_written_to_storage_that_only_spark_reaches(
+    spark, tmp_path, monkeypatch, caplog
+):
+    monkeypatch.setattr(Location, "physical_uri", lambda location: "unknown://storage/")
     texts = [line(origin=code, flight_num=n) for code in ("SFO", "ORD") for n in range(20)]
     lines = spark.createDataFrame(zip(texts), "line string")
     with session_settings(spark, {"fs.viewfs.mounttable.out.link./data": tmp_path.as_uri()}):
         exports.save_by_origin(lines, "viewfs://out/data/split")
         exports.save_departures(lines, "SFO", "viewfs://out/data/subset", one_file=True)
     assert [len(lines_in(path)) for path in data_files(tmp_path)] == [20, 20, 20]
+    assert "a single task writes each file" in caplog.text
 
 
 def test_sorted_files_run_in_the_order_of_the_positions(spark, filled_dir, tmp_path):

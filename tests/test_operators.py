@@ -13,7 +13,7 @@ from stratafit.functions import delimited
 from stratafit.local import Subset, TooManyRows, fetch, local_table
 from stratafit.operators import blocks, joins
 from stratafit.operators.layout import Partitioned
-from stratafit.operators.ordering import sort_rows, with_positions
+from stratafit.operators.ordering import first_rows, sort_rows, with_positions
 from stratafit.plans import exports, inspection
 from stratafit.plans.tables import read_table
 from stratafit.session import session_settings
@@ -126,6 +126,44 @@ def test_blocks_are_merged_in_levels_and_survive_failed_tasks(spark, monkeypatch
     assert found.tolist() == [1000, 499_500]
 
 
+def test_merging_in_levels_does_not_repeat_the_work_before_it(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MERGE_PARTS", 3)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000, numPartitions=2).mapInArrow(counted, "id bigint").repartition(70)
+    assert blocks.reduce_blocks(rows, lambda batch: np.array([len(batch)]), (1,)) == 1000
+    assert seen.value == 1000
+
+
+def test_equal_rows_of_a_heavy_key_meet_the_lookup_in_several_tasks(spark):
+    facts = spark.range(15_000, numPartitions=12).selectExpr("int(id / 1e9) AS key")
+    lookup = spark.range(3).selectExpr("int(id) AS key", "id AS value")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.attach(facts, lookup, ["key"], broadcast_bytes=0)
+        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 15_000 and max(sizes) <= 7500
+
+
+def test_first_rows_are_found_however_many_rows_fail_before_them(spark):
+    rows = spark.range(5000).repartition(3)
+    for first in 0, 100, 4000, 4999:
+        found = first_rows(rows, "id", F.col("id") >= first, 2).collect()
+        assert [row.id for row in found] == list(range(first, 5000))[:2]
+
+
+def test_rebalanced_lines_stay_for_later_jobs_until_released(spark, tiny_dir):
+    sizes = dict(row[:2] for row in exports.rebalance_flight_lines(spark, tiny_dir, 4).collect())
+    kept = Partitioned(read_table(spark, tiny_dir, "flight_lines"), 4)
+    assert kept.table.storageLevel.useMemory and kept.partition(2).count() == sizes[2]
+    kept.release()
+    assert not kept.table.storageLevel.useMemory
+
+
 def test_months_can_be_listed_by_the_caller(spark, awkward_dir):
     months = inspection.month_list(spark, [(2009, 1), (1950, 6), (2009, 1)])
     found = inspection.flights_per_month(read_table(spark, awkward_dir, "flights"), months)

@@ -76,3 +76,7 @@ def test_facts_are_not_shuffled_to_meet_a_small_lookup(spark, tiny_dir, explain,
     flights = read_table(spark, tiny_dir, "flights")
     steps = operators(explain(joins.attach(flights, airports, ["origin"], broadcast_bytes)))
     assert "BroadcastHashJoin" in steps and "Exchange" not in steps
+
+
+def test_the_first_records_are_looked_for_among_the_first_lines(explain):
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(line_id", explain("take_first_records"))

@@ -4,7 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from stratafit.session import scratch_folder, session_defaults, session_settings, shared_folder
+from stratafit.session import (
+    Scratch,
+    scratch_folder,
+    session_defaults,
+    session_settings,
+    shared_folder,
+)
 
 SET = "spark.sql.shuffle.partitions"
 UNSET = "spark.sql.files.minPartitionNum"
@@ -32,3 +38,13 @@ def test_settings_are_restored_even_after_a_failure(spark):
 def test_defaults_give_way_to_the_sessions_own_settings(spark):
     with session_defaults(spark, {SET: "3", UNSET: "3"}):
         assert (spark.conf.get(SET), spark.conf.get(UNSET)) == ("8", "3")
+
+
+def test_scratch_tables_go_when_superseded_and_at_the_latest_with_their_job(spark):
+    with pytest.raises(KeyboardInterrupt), Scratch(spark) as scratch:
+        first = scratch.store(spark.range(3))
+        second = scratch.store(first.union(first))
+        scratch.discard(first)
+        assert second.count() == 6 and len(scratch.folder.names()) == 1
+        raise KeyboardInterrupt
+    assert not scratch.folder.exists()

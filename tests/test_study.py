@@ -40,6 +40,13 @@ def test_the_study_writes_every_table(spark, archive, tmp_path):
     assert errors == pytest.approx(np.sqrt(squares.mean()).to_dict())
 
 
+def test_the_regression_on_compressed_files_is_least_squares(spark, archive):
+    x, y = brute.delay_matrix(pd.DataFrame(FLIGHTS))
+    found = regression.regress_flight_files(spark, archive)
+    assert_allclose(brute.by_term(found), np.linalg.lstsq(x, y)[0])
+    assert found.first().n_used == len(y)
+
+
 def test_a_restarted_study_does_only_what_is_missing(spark, archive, tmp_path, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
