@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.functions.draws import DEFAULT_SEED, random_words, row_seed
+from stratafit.local import fetch
 from stratafit.models.design import Design
-from stratafit.models.least_squares import unique_fit
-from stratafit.models.moments import design_moments
-from stratafit.models.quadratic import NoUniqueFit, invert
+from stratafit.models.least_squares import estimates_or_nulls, unique_fit
+from stratafit.models.moments import MAX_LOCAL_CELLS, design_moments, pool_cells
+from stratafit.models.quadratic import RANK_TOLERANCE
 from stratafit.operators.blocks import reduce_blocks
 
 # Rows are weighted this many at a time, which keeps the weights in the processor's cache.
@@ -46,35 +47,50 @@ def bootstrap(
     fit = unique_fit(design_moments(df, design))
     if fit is None:
         return None
-    residual = (F.col(design.response) - design.predict(fit.coefficients)).alias("_residual")
-    own_seed = row_seed(key, seed, "bootstrap").alias("_seed")
-    rows = design.usable(df).select(*design.columns(), residual, own_seed)
-    size = len(design.terms) + 1
-    upper = np.triu_indices(size)
-    copies = _poisson_quantiles()
+    keys = [factor.column for factor in design.factors]
+    values = [*(term.value() for term in design.numerics), F.col(design.response).cast("double")]
+    rows = design.usable(df).withColumn("_cell", F.xxhash64(F.lit(0), *keys))
+    # Sums about a cell's medians lose no digits, whether or not a resample draws its outliers.
+    medians = F.array(*(F.percentile_approx(value, 0.5, 100) for value in values)).alias("centre")
+    cells = fetch(rows.groupBy("_cell", *keys).agg(medians), MAX_LOCAL_CELLS).to_pylist()
+    upper, copies = np.triu_indices(len(values) + 1), _poisson_quantiles()
+    shape = (len(cells), n_resamples, len(upper[0]))
 
     def weighted_products(batch: pa.RecordBatch) -> np.ndarray:
-        *columns, seeds = (column.to_numpy() for column in batch.columns)
-        matrix, sums = np.column_stack(columns), np.zeros((n_resamples, len(upper[0])))
-        for start in range(0, len(matrix), _CHUNK_ROWS):
-            chunk = slice(start, start + _CHUNK_ROWS)
-            words = random_words(seeds[chunk], math.ceil(n_resamples / _DRAWS_PER_WORD))
-            weights = copies.take(words.view(np.uint16)[:, :n_resamples]).astype(float)
-            sums += weights.T @ (matrix[chunk, upper[0]] * matrix[chunk, upper[1]])
+        cell_of_row, seeds, *columns = (column.to_numpy() for column in batch.columns)
+        matrix, sums = np.column_stack([np.ones(len(batch)), *columns]), np.zeros(shape)
+        for cell, own_sums in zip(cells, sums):
+            inside = np.flatnonzero(cell_of_row == cell["_cell"])
+            for start in range(0, len(inside), _CHUNK_ROWS):
+                chunk = inside[start : start + _CHUNK_ROWS]
+                words = random_words(seeds[chunk], math.ceil(n_resamples / _DRAWS_PER_WORD))
+                weights = copies.take(words.view(np.uint16)[:, :n_resamples]).astype(float)
+                centred = matrix[chunk] - [0.0, *cell["centre"]]
+                own_sums += weights.T @ (centred[:, upper[0]] * centred[:, upper[1]])
         return sums
 
-    resamples = {}
-    sums = reduce_blocks(rows, weighted_products, (n_resamples, len(upper[0])))
-    for number, triangle in enumerate(sums, 1):
-        products = np.empty((size, size))
-        products[upper] = products.T[upper] = triangle
-        try:
-            resamples[number] = fit.coefficients + invert(products[:-1, :-1]) @ products[:-1, -1]
-        except NoUniqueFit:
-            continue
+    named = (value.alias(f"value{number}") for number, value in enumerate(values))
+    numbers = rows.select("_cell", row_seed(key, seed, "bootstrap").alias("seed"), *named)
+    by_cell, resamples = reduce_blocks(numbers, weighted_products, shape), {}
+    for number, sums in enumerate(by_cell.swapaxes(0, 1), 1):
+        drawn = (_with_moments(cell, own) for cell, own in zip(cells, sums) if own[0])
+        if None not in (estimates := estimates_or_nulls(pool_cells(drawn, design))):
+            resamples[number] = np.array(estimates)
     return Bootstrap(fit.coefficients, resamples)
 
 
+def _with_moments(cell: dict, triangle: np.ndarray) -> dict:
+    """A row as of ``cell_moments``, from the summed products of 1 and the centred values."""
+    size, n = len(cell["centre"]), triangle[0]
+    means = np.zeros((size + 1, size + 1))
+    means.T[np.triu_indices(size + 1)] = triangle / n
+    offsets, products = means[1:, 0], means[1:, 1:]
+    covariance = products - np.outer(offsets, offsets)
+    covariance[np.abs(covariance) <= RANK_TOLERANCE * np.abs(products)] = 0.0
+    moments = {"mean": cell["centre"] + offsets, "covariance": covariance[np.tril_indices(size)]}
+    return cell | moments | {"n": int(n)}
+
+
 def _poisson_quantiles() -> np.ndarray:
     """The table that turns 16 uniform random bits into a Poisson draw with mean 1."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from stratafit.local import local_table
 from stratafit.models.design import Design
 from stratafit.models.moments import Moments, cell_moments, pool_cells
-from stratafit.models.quadratic import RANK_TOLERANCE, NoUniqueFit, invert
+from stratafit.models.quadratic import RANK_TOLERANCE, NoUniqueFit
 
 log = logging.getLogger(__name__)
 
@@ -26,18 +26,25 @@ _COEFFICIENTS = """
 
 @dataclass(frozen=True)
 class LeastSquaresFit:
-    """Coefficients, the intercept first. Terms that are not ``fitted`` have zeros throughout."""
+    """Coefficients, the intercept first. Terms that are not ``fitted`` have zeros throughout.
+
+    The design matrix times the ``whitener`` has orthonormal columns, the first of them constant.
+    """
 
     n: int
     coefficients: np.ndarray
     rss: float
-    inverse_products: np.ndarray
+    whitener: np.ndarray
     fitted: np.ndarray
 
     @property
     def rmse(self) -> float:
         return math.sqrt(self.rss / self.n)
 
+    @property
+    def inverse_products(self) -> np.ndarray:
+        return self.whitener @ self.whitener.T
+
     @property
     def degrees_of_freedom(self) -> int:
         return self.n - int(self.fitted.sum())
@@ -55,19 +62,15 @@ def solve(moments: Moments, skip_constants: bool = False) -> LeastSquaresFit:
     if moments.n == 0:
         raise NoUniqueFit("there are no rows to fit")
     used = moments.squares[:-1] > 0 if skip_constants else np.full(len(moments.mean) - 1, True)
-    inverse = np.zeros((len(used), len(used)))
-    inverse[np.ix_(used, used)] = invert(moments.scatter[:-1, :-1][np.ix_(used, used)])
-    with_response, means = moments.scatter[:-1, -1], moments.mean[:-1]
-    slopes = inverse @ with_response
-    rss = moments.squares[-1] - slopes @ with_response
-    lever = inverse @ means
+    half, means = np.zeros((len(used), used.sum())), moments.mean[:-1]
+    half[used], coordinates = moments.whitened(used)
+    slopes = half @ coordinates
+    rss = moments.scatter_along(np.append(-slopes, 1.0))
     return LeastSquaresFit(
         n=moments.n,
         coefficients=np.append(moments.mean[-1] - slopes @ means, slopes),
         rss=float(rss) if rss > _EXACT_FIT * moments.squares[-1] else 0.0,
-        inverse_products=np.block(
-            [[1 / moments.n + means @ lever, -lever], [-lever[:, None], inverse]]
-        ),
+        whitener=np.block([[moments.n**-0.5, -means @ half], [np.zeros((len(used), 1)), half]]),
         fitted=np.append(True, used),
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.models.design import Design, Factor, Numeric, VectorDesign
-from stratafit.models.quadratic import Quadratic
+from stratafit.models.quadratic import RANK_TOLERANCE, NoUniqueFit, Quadratic, inverse_root
 from stratafit.operators.blocks import reduce_blocks
 
 # A matrix for this many predictors takes 200 MB. Wider tables are fitted by ``very_wide``.
@@ -126,11 +126,71 @@ class Moments(ColumnMoments):
         """The error on these rows of any intercept and slopes on the original scale."""
         weights = np.append(-coefficients[1:], 1.0)
         bias = weights @ self.mean - coefficients[0]
-        return float(max(weights @ self.scatter @ weights, 0.0) / self.n + bias**2)
+        return float(self.scatter_along(weights) / self.n + bias**2)
 
     def rmse(self, coefficients: np.ndarray) -> float:
         return math.sqrt(self.mean_squared_error(coefficients))
 
+    def scatter_along(self, weights: np.ndarray) -> float:
+        """The centred sum of squares of a weighted sum of the columns."""
+        return max(weights @ self.scatter @ weights, 0.0)
+
+    def whitened(self, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix that makes some centred predictors orthonormal, and the response in them.
+
+        Raises ``NoUniqueFit`` if those predictors depend on one another.
+        """
+        half = inverse_root(self.scatter[:-1, :-1][np.ix_(used, used)])
+        return half, half.T @ self.scatter[:-1, -1][used]
+
+
+@dataclass(frozen=True)
+class FactoredMoments(Moments):
+    """Moments that also keep a triangular ``root`` R of their scatter R'R.
+
+    When the gaps between groups of rows dwarf the spread within them, adding up squares rounds that
+    spread away. Stacking roots needs only half the digits, and keeps it.
+    """
+
+    root: np.ndarray
+
+    @classmethod
+    def from_rows(cls, n: int, mean: np.ndarray, rows: np.ndarray) -> Self:
+        """The moments whose scatter is the cross-product of ``rows``."""
+        root = np.linalg.qr(np.vstack([rows, np.zeros((len(mean), len(mean)))]), mode="r")
+        return cls(n, mean, root.T @ root, root)
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Self:
+        mean = ColumnMoments.of(matrix).mean
+        return cls.from_rows(len(matrix), mean, matrix - mean)
+
+    def __add__(self, other: Self) -> Self:
+        if self.n == 0 or other.n == 0:
+            return self if other.n == 0 else other
+        n, gap = self.n + other.n, other.mean - self.mean
+        rows = np.vstack([gap * math.sqrt(self.n * other.n / n), self.root, other.root])
+        return self.from_rows(n, self.mean + gap * (other.n / n), rows)
+
+    def pack(self) -> np.ndarray:
+        return np.vstack([np.full_like(self.mean, self.n), self.mean, self.root])
+
+    @classmethod
+    def unpack(cls, packed: np.ndarray) -> Self:
+        return cls.from_rows(int(packed[0, 0]), packed[1], packed[2:])
+
+    def scatter_along(self, weights: np.ndarray) -> float:
+        return np.square(self.root @ weights).sum()
+
+    def whitened(self, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Means are rounded in proportion to their size, so rank is judged by uncentred lengths.
+        lengths = np.sqrt(self.squares + self.n * self.mean**2)[:-1][used].clip(min=1e-300)
+        scaled = self.root[:, :-1][:, used] / lengths
+        left, values, right = np.linalg.svd(scaled, full_matrices=False)
+        if (values <= RANK_TOLERANCE).any():
+            raise NoUniqueFit("the design is rank deficient: a term is a combination of others")
+        return right.T / values / lengths[:, None], left.T @ self.root[:, -1]
+
 
 def pooled(parts: Sequence[Moments]) -> Moments:
     """The moments of several disjoint sets of rows together."""
@@ -170,21 +230,31 @@ def cell_moments(df: DataFrame, design: Design, by: Sequence[str] = ()) -> DataF
     )
 
 
-def pool_cells(cells: Iterable[dict], design: Design) -> Moments:
+def pool_cells(cells: Iterable[dict], design: Design) -> FactoredMoments:
     """The moments of all terms but the intercept, from rows of ``cell_moments``."""
     size = len(design.terms)
     varying = np.array([*(design.terms.index(t.column) - 1 for t in design.numerics), size - 1])
-    rows, columns = (varying[index] for index in np.tril_indices(len(varying)))
-    total = Moments.empty(size)
+    total = FactoredMoments.empty(size)
     for cell in cells:
         mean = np.array([*(x for p in design.predictors for x in _indicators(p, cell)), 0.0])
         mean[varying] = cell["mean"]
-        scatter = np.zeros((size, size))
-        scatter[rows, columns] = scatter[columns, rows] = np.multiply(cell["covariance"], cell["n"])
-        total += Moments(cell["n"], mean, scatter)
+        rows = np.zeros((len(varying), size))
+        rows[:, varying] = _cholesky(cell["covariance"], len(varying)).T * math.sqrt(cell["n"])
+        total += FactoredMoments.from_rows(cell["n"], mean, rows)
     return total
 
 
+def _cholesky(lower_triangle: Sequence[float], size: int) -> np.ndarray:
+    """The Cholesky factor of a covariance matrix, with zeros for a column that others determine."""
+    covariance, factor = np.zeros((2, size, size))
+    covariance[np.tril_indices(size)] = lower_triangle
+    for j in range(size):
+        left = covariance[j:, j] - factor[j:] @ factor[j]
+        if left[0] > RANK_TOLERANCE * covariance[j, j]:
+            factor[j:, j] = left / math.sqrt(left[0])
+    return factor
+
+
 def _indicators(predictor: Numeric | Factor, cell: dict) -> list[float]:
     if not isinstance(predictor, Factor):
         return [0.0]
@@ -200,7 +270,7 @@ def merge_cells(cells: DataFrame, design: Design) -> Moments:
     """Pool an ungrouped ``cell_moments`` table, on the executors if it can have many cells."""
     if has_few_cells(design):
         return pool_cells((row.asDict() for row in cells.collect()), design)
-    empty = Moments.empty(len(design.terms))
+    empty = FactoredMoments.empty(len(design.terms))
     return _reduce(cells, lambda batch: [pool_cells(batch.to_pylist(), design)], empty)[0]
 
 
@@ -246,7 +316,7 @@ def subset_moments(
 
 def _empty(design: VectorDesign) -> Moments:
     if design.width > MAX_WIDTH:
-        raise ValueError(f"over {MAX_WIDTH} predictors: fit them with models.very_wide")
+        raise ValueError(f"over {MAX_WIDTH} predictors: fit them with very_wide or stochastic")
     return Moments.empty(design.width + 1)
 
 

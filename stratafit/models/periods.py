@@ -12,15 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.local import TooManyRows, arrow_schema, as_arrow, fetch, local_table
+from stratafit.local import arrow_schema, as_arrow
 from stratafit.models.design import Design
 from stratafit.models.least_squares import estimates_or_nulls
-from stratafit.models.moments import Moments, pool_cells, surroundings
-from stratafit.session import checkpoint
+from stratafit.models.moments import FactoredMoments, Moments, pool_cells, surroundings
+from stratafit.operators.layout import cached
+from stratafit.session import stored
 
-# More cells than this are not collected. Tasks then take runs of 2**16 period numbers each, of
-# which a 32-bit column has only 2**16.
-MAX_LOCAL_CELLS = 10_000
+# A task takes a run of 2**16 period numbers, of which a 32-bit column has only 2**16.
 _RUN_BITS = 16
 
 # Takes a period, its own moments, and those of all earlier and all later ones; returns rows.
@@ -54,42 +53,27 @@ def leave_one_out(cells: DataFrame, design: Design, period: str) -> DataFrame:
 
 def _across_periods(
     cells: DataFrame, design: Design, period: str, report: Report, schema: str
-) -> DataFrame:
-    cells, nothing = cells.where(F.isnotnull(period)), Moments.empty(len(design.terms))
-
-    def report_all(table: pa.Table, before: Moments, after: Moments) -> Iterator[tuple]:
-        groups = defaultdict(list)
-        for cell in table.sort_by(period).to_pylist():
-            groups[cell[period]].append(cell)
-        parts = [pool_cells(group, design) for group in groups.values()]
-        for number, own, (earlier, later) in zip(groups, parts, surroundings(parts)):
-            yield from report(number, own, before + earlier, later + after)
-
-    try:
-        rows = report_all(fetch(cells, MAX_LOCAL_CELLS), nothing, nothing)
-    except TooManyRows:
-        return _in_runs(cells, design, period, report_all, schema)
-    return local_table(cells.sparkSession, schema, rows)
-
-
-def _in_runs(
-    cells: DataFrame, design: Design, period: str, report_all: Callable, schema: str
 ) -> DataFrame:
     """Total each run of periods, then report on each run given the totals around it."""
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    cells = checkpoint(cells).withColumn("_run", F.shiftright(period, _RUN_BITS))
-    runs = cells.repartition(cores, "_run").groupBy("_run")
     size, result_schema = len(design.terms), arrow_schema(schema)
 
     def total(run: pa.Table) -> pa.Table:
         packed = pool_cells(run.to_pylist(), design).pack()
         return pa.table({"_run": run["_run"][:1], "packed": [packed.ravel()]})
 
-    totals = dict(sorted(runs.applyInArrow(total, "_run int, packed array<double>").collect()))
-    parts = [Moments.unpack(np.reshape(packed, (-1, size))) for packed in totals.values()]
-    around = dict(zip(totals, surroundings(parts)))
-
     def report_run(run: pa.Table) -> pa.Table:
-        return as_arrow(report_all(run, *around[run["_run"][0].as_py()]), result_schema)
-
-    return runs.applyInArrow(report_run, schema)
+        (before, after), groups, rows = around[run["_run"][0].as_py()], defaultdict(list), []
+        for cell in run.sort_by(period).to_pylist():
+            groups[cell[period]].append(cell)
+        parts = [pool_cells(group, design) for group in groups.values()]
+        for number, own, (earlier, later) in zip(groups, parts, surroundings(parts)):
+            rows += report(number, own, before + earlier, later + after)
+        return as_arrow(rows, result_schema)
+
+    dated = cells.where(F.isnotnull(period)).withColumn("_run", F.shiftright(period, _RUN_BITS))
+    with cached(dated):
+        runs = dated.groupBy("_run")
+        totals = dict(sorted(runs.applyInArrow(total, "_run int, packed array<double>").collect()))
+        pooled = [FactoredMoments.unpack(np.reshape(each, (-1, size))) for each in totals.values()]
+        around = dict(zip(totals, surroundings(pooled)))
+        return stored(runs.applyInArrow(report_run, schema))

@@ -4,7 +4,7 @@ The elastic net follows Friedman, Hastie and Tibshirani, "Regularization Paths f
 Linear Models via Coordinate Descent" (2010), in its covariance-update form.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -42,11 +42,12 @@ class Penalty:
     """``strength * (mixing * |b| + (1 - mixing) * b**2 / 2)``, summed over the coefficients.
 
     ``strength`` is one number or one per coefficient. The default mixing is a lasso with just
-    enough ridge to make its solution unique.
+    enough ridge to make its solution unique. Each b is a coefficient times its entry in ``scales``.
     """
 
     strength: float | np.ndarray
     mixing: float = 0.99
+    scales: float | np.ndarray = 1.0
 
     def __post_init__(self) -> None:
         if np.any(np.less(self.strength, 0.0)) or not 0.0 <= self.mixing <= 1.0:
@@ -54,8 +55,12 @@ class Penalty:
 
     def weights(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The lasso weight and the ridge weight of each coefficient."""
-        strength = np.broadcast_to(self.strength, size)
-        return strength * self.mixing, strength * (1.0 - self.mixing)
+        strength = np.broadcast_to(self.strength * self.scales, size)
+        return strength * self.mixing, strength * self.scales * (1.0 - self.mixing)
+
+    def scaled(self, scales: np.ndarray) -> "Penalty":
+        """The same penalty on rescaled coefficients. One with scale 0 goes unpenalised."""
+        return replace(self, scales=scales)
 
     def cost(self, coefficients: np.ndarray) -> float:
         lasso, ridge = self.weights(len(coefficients))
@@ -66,16 +71,19 @@ NO_PENALTY = Penalty(0.0)
 
 
 def invert(products: np.ndarray) -> np.ndarray:
-    """Invert a cross-product matrix. Its rank is judged independently of the terms' units."""
+    half = inverse_root(products)
+    return half @ half.T
+
+
+def inverse_root(products: np.ndarray) -> np.ndarray:
+    """H such that HH' inverts a cross-product matrix, whose rank is judged whatever the units."""
     lengths = np.sqrt(np.diag(products))
     if not (lengths > 0).all() or not np.isfinite(products).all():
         raise NoUniqueFit("the design is rank deficient: a term does not vary")
-    units = np.outer(lengths, lengths)
-    values, vectors = np.linalg.eigh(products / units)
+    values, vectors = np.linalg.eigh(products / np.outer(lengths, lengths))
     if values.size and values[0] <= RANK_TOLERANCE * values[-1]:
         raise NoUniqueFit("the design is rank deficient: a term is a combination of others")
-    half = vectors / np.sqrt(values)
-    return half @ half.T / units
+    return vectors / np.sqrt(values) / lengths[:, None]
 
 
 def sweep(

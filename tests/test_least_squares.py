@@ -8,7 +8,6 @@ from numpy.testing import assert_allclose
 
 from stratafit.airline import DELAY_DESIGN
 from stratafit.models import moments as moments_module
-from stratafit.models import periods
 from stratafit.models.descent import coordinate_descent, gradient_descent
 from stratafit.models.design import Design, Factor, Numeric, VectorDesign
 from stratafit.models.least_squares import shortest_solution, solve
@@ -58,7 +57,7 @@ def test_cells_and_blocks_give_the_same_moments(spark, monkeypatch, max_local_ce
         design_moments(flights, design),
         vector_moments(vectors.repartition(13), VectorDesign("y", "x", 9)),
     ):
-        assert_allclose(found.pack(), Moments.of(matrix).pack(), atol=1e-8)
+        assert_allclose(Moments.pack(found), Moments.of(matrix).pack(), atol=1e-8)
 
 
 def test_a_deficient_design_is_reported_and_still_has_fitted_values():
@@ -91,8 +90,7 @@ def test_an_exact_fit_has_zero_errors_and_needs_a_ninth_flight(spark, tmp_path):
     assert regression.ols_standard_errors(spark, too_few).isEmpty()
 
 
-def test_any_number_of_years_can_be_fitted_on_the_executors(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(periods, "MAX_LOCAL_CELLS", 5)
+def test_any_number_of_years_can_be_fitted_on_the_executors(spark, tmp_path):
     years = [-(2**31), -1, 0, 1999, 2000, 65_535, 65_536, 2**31 - 1, None]
     flights = [
         each | {"flight_year": years[n % 9]} for n, each in enumerate(samples.random_flights(150))
@@ -186,7 +184,7 @@ def test_downhill_descent_halves_its_step_when_the_error_would_rise(spark, fille
 
 def test_descent_by_passes_takes_the_same_steps(spark, filled_dir):
     by_passes = wide.gradient_descent_by_passes(spark, filled_dir, step_size=3.0)
-    by_moments = wide.gradient_descent_downhill(spark, filled_dir, step_size=3.0, steps=10)
+    by_moments = wide.gradient_descent_downhill(spark, filled_dir, step_size=3.0)
     for column in "estimate", "step_size", "rmse":
         found, expected = (
             history(df, "step", "term", column, WIDE_TERMS) for df in (by_passes, by_moments)
@@ -220,3 +218,56 @@ def test_new_rows_can_be_put_on_the_scale_of_a_training_table(spark):
     assert (scaling.mean[:2].tolist(), scaling.sd[:2].tolist()) == ([3.0, 0.1], [2.0, 0.0])
     new = standardise(spark.createDataFrame([(3, [7.0, 0.1], 4.0)], schema), design, scaling)
     assert tuple(new.rows.first()) == (3, 4.0, [4.0, 0.0], [2.0, 0.0])
+
+
+def test_one_extreme_distance_does_not_hide_the_slope_of_the_others(spark, tmp_path):
+    ordinary = [
+        samples.flight(day_of_week=day, distance=500 + 10 * step, arr_delay=day + 3 * step)
+        for day in range(1, 7)
+        for step in range(3)
+    ]
+    flights = [*ordinary, samples.flight(day_of_week=7, distance=999_999_999)]
+    flights += [each | {"flight_year": 2000} for each in flights]
+    folder = samples.write_tables(tmp_path, flights=samples.numbered(flights))
+    for query in (
+        regression.ols_by_carrier,
+        regression.ols_standard_errors,
+        regression.bootstrap_resamples,
+        incremental.ols_yearly_refit,
+    ):
+        slopes = [row.estimate for row in query(spark, folder).where("term = 'distance'").collect()]
+        assert slopes and slopes == pytest.approx([300] * len(slopes), rel=1e-6)
+    errors = [row.test_rmse for row in regression.ols_leave_year_out(spark, folder).collect()]
+    assert errors == pytest.approx([0, 0], abs=1e-4)
+
+
+def test_huge_distances_that_vary_only_between_weekdays_give_no_fit(spark, tmp_path):
+    flights = [
+        samples.flight(
+            flight_year=year, day_of_week=day, distance=999_999_990 + day, arr_delay=year
+        )
+        for year in range(1, 8)
+        for day in range(1, 8)
+    ]
+    folder = samples.write_tables(tmp_path, flights=samples.numbered(flights))
+    assert {row.estimate for row in incremental.ols_yearly_refit(spark, folder).collect()} == {None}
+
+
+def test_influence_measures_follow_the_hat_matrix(spark, filled_dir):
+    x, y, ids = brute.wide_matrix(filled_dir)
+    basis = np.linalg.qr(np.c_[np.ones(len(y)), brute.standardised(x)[:, np.ptp(x, axis=0) > 0]]).Q
+    leverages, residuals, p = (basis**2).sum(axis=1), y - basis @ (y @ basis), basis.shape[1]
+    standardised = residuals / np.sqrt(residuals @ residuals / (len(y) - p) * (1 - leverages))
+    expected = np.c_[leverages, standardised, standardised**2 * leverages / (p * (1 - leverages))]
+    found = wide.regression_influence(spark, filled_dir).toPandas().set_index("obs_id")
+    assert len(found) == len(y)
+    assert_allclose(found.loc[ids], expected, rtol=1e-6, atol=1e-10)
+
+
+def test_a_row_that_alone_moves_a_predictor_has_full_leverage_and_no_residual(spark, tmp_path):
+    x, y = samples.random_observations(120)
+    x[0, -1] = 5.0
+    folder = samples.write_tables(tmp_path, observations=samples.observed(x, y))
+    assert tuple(
+        min(wide.regression_influence(spark, folder).collect())
+    ) == (0, pytest.approx(1), None, None)
