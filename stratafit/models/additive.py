@@ -1,33 +1,30 @@
 """Penalised linear and logistic models with an effect for each value of some categorical columns.
 
-The values are found in the data, and no indicator column is ever built. Rows are collapsed to one
-per combination of values, and each Newton iteration is one Spark pass over that cached table.
+Every value that occurs gets an effect, however rare it is and however many there are. The fits make
+passes over ``Indicators`` and hold a few numbers per value.
 """
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.local import fetch, local_table
 from stratafit.models.design import INTERCEPT
-from stratafit.models.logistic import Expansion, binomial_terms, newton
-from stratafit.models.moments import MAX_WIDTH
-from stratafit.models.quadratic import Penalty, Quadratic, minimise
-from stratafit.models.trace import Trace
+from stratafit.models.indicators import Block, Indicators, estimates_table, indicators
+from stratafit.models.logistic import binomial_terms
+from stratafit.models.proximal import ProximalDescent
+from stratafit.models.quadratic import Penalty
 from stratafit.operators.joins import attach
-from stratafit.operators.layout import working_set
-from stratafit.session import checkpoint
 
 log = logging.getLogger(__name__)
 
-ESTIMATES_SCHEMA = "factor string, factor_value string, n_used bigint, estimate double"
 _MODEL_SCHEMA = "factor string, factor_value string, estimate double, logistic boolean"
 # Log odds are kept within this bound, so that a probability is never exactly 0 or 1.
 _MAX_LOG_ODDS = 30.0
@@ -43,14 +40,12 @@ class AdditiveModel:
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
         """Add the predicted response or probability, which null and unseen values have too."""
-        model, scored = self.table(df.sparkSession), df.withColumn(name, F.lit(self.intercept))
+        scored = df.withColumn(name, F.lit(self.intercept))
         total = F.col(name) + F.coalesce("_effect", F.lit(0.0))
-        for factor in self.effects:
-            value = F.col("factor_value").try_cast(df.schema[factor].dataType)
-            lookup = model.where(F.col("factor") == factor).select(value, "estimate")
-            # Fitting and loading both refuse a model of more than MAX_WIDTH effects.
-            scored = scored.join(F.broadcast(lookup.toDF(factor, "_effect")), factor, "left")
-            scored = scored.select(*df.columns, total.alias(name))
+        for factor, effects in self.effects.items():
+            lookup = local_table(df.sparkSession, "_value string, _effect double", effects.items())
+            valued = scored.withColumn("_value", F.col(factor).cast("string"))
+            scored = attach(valued, lookup, ["_value"]).select(*df.columns, total.alias(name))
         if not self.logistic:
             return scored
         bounded = F.greatest(F.least(name, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
@@ -65,32 +60,48 @@ class AdditiveModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "AdditiveModel":
-        rows = fetch(table, MAX_WIDTH + 1).to_pylist()
-        (constant,) = (row for row in rows if row["factor_value"] is None)
+        rows = fetch(table)
+        (constant,) = rows.filter(pc.field("factor_value").is_null()).to_pylist()
+        return cls.of(constant["estimate"], rows.drop_null(), constant["logistic"])
+
+    @classmethod
+    def of(cls, intercept: float, estimates: pa.Table, logistic: bool) -> "AdditiveModel":
         effects: dict[str, dict[str, float]] = {}
-        for row in rows:
-            if row is not constant:
-                effects.setdefault(row["factor"], {})[row["factor_value"]] = row["estimate"]
-        return cls(constant["estimate"], effects, constant["logistic"])
+        for row in estimates.filter(pc.field("estimate") != 0).to_pylist():
+            effects.setdefault(row["factor"], {})[row["factor_value"]] = row["estimate"]
+        return cls(float(intercept), effects, logistic)
+
+    def coefficients_for(self, terms: pa.Table) -> np.ndarray:
+        values = zip(terms["factor"].to_pylist()[1:], terms["factor_value"].to_pylist()[1:])
+        effects = (self.effects.get(factor, {}).get(value, 0.0) for factor, value in values)
+        return np.array([self.intercept, *effects])
 
 
 @dataclass(frozen=True)
 class AdditiveFit:
-    """A ``model`` fitted on ``n`` rows. ``levels`` counts the rows of every value that occurs."""
+    """The ``coefficients`` of the ``terms`` of some ``Indicators``, and how they were reached."""
 
-    model: AdditiveModel
-    n: int
-    mean_response: float
-    levels: DataFrame
-    trace: Trace
+    terms: pa.Table
+    coefficients: np.ndarray
+    logistic: bool
+    n_passes: int
+    converged: bool
+
+    @property
+    def model(self) -> AdditiveModel:
+        estimates = estimates_table(self.terms, self.coefficients)
+        return AdditiveModel.of(self.coefficients[0], estimates[1:], self.logistic)
+
+    @property
+    def mean_response(self) -> float:
+        return self.terms["total"][0].as_py() / self.terms["n_used"][0].as_py()
 
-    def estimates(self) -> DataFrame:
-        """``n_used`` and ``estimate`` for the intercept and for every value of every factor."""
-        spark = self.levels.sparkSession
-        effects = self.model.table(spark).drop("logistic")
-        values = attach(self.levels, effects, ["factor", "factor_value"]).fillna({"estimate": 0.0})
-        constant = [(INTERCEPT, INTERCEPT, self.n, self.model.intercept)]
-        return local_table(spark, ESTIMATES_SCHEMA, constant).union(values)
+    def estimates(self, spark: SparkSession, standardised: bool = False) -> DataFrame:
+        """``n_used`` and ``estimate`` of every term, if asked for centred and scaled indicators."""
+        shares, estimates = _shares(self.terms), self.coefficients
+        if standardised:
+            estimates = np.append(shares @ estimates, (_spreads(shares) * estimates)[1:])
+        return spark.createDataFrame(estimates_table(self.terms, estimates))
 
 
 def fit_additive(
@@ -100,121 +111,114 @@ def fit_additive(
     logistic: bool,
     penalty: Penalty,
     per_row: bool = True,
-    min_share: float = 0.0,
-    tolerance: float = 1e-4,
-    max_iterations: int = 50,
+    tolerance: float = 1e-2,
 ) -> AdditiveFit | None:
-    """Minimise the loss plus ``penalty``; None without rows.
+    """One fit as in ``fit_path``, on columns of a table; None without rows.
 
-    The loss is the log loss or half the squared error. It is averaged over the rows, or with
-    ``per_row=False`` summed, so that the penalty acts as a prior and fades as data grows.
-
-    Values on at most ``min_share`` of the rows share the intercept instead of having an effect.
-    A logistic lasso needs no such choice: the gradient of an effect cannot exceed its value's share
-    of the rows, so values rarer than the lasso weight are exactly 0. Either way the model's size
-    is bounded by the settings and not by the data.
+    With ``per_row=False`` the loss is summed and not averaged, so that the penalty acts as a prior
+    and fades as data grows.
     """
-    combos = (
-        df.where(F.isnotnull(response))
-        .groupBy(*factors)
-        .agg(F.count("*").alias("_n"), F.sum(response).alias("_total"))
-    )
-    with working_set(combos, "_n", "_total") as (cells, n, total):
-        if n == 0:
+    with indicators(df, {name: F.col(name) for name in factors}, F.col(response)) as rows:
+        if rows.n == 0:
             return None
-        levels = checkpoint(_count_levels(cells, factors))
-        if logistic and total in (0, n):
-            log.warning("only one label occurs in %d rows, so the model is a constant", n)
-            certain = AdditiveModel(_MAX_LOG_ODDS if total else -_MAX_LOG_ODDS, {}, logistic)
-            return AdditiveFit(certain, n, total / n, levels, Trace(np.array([certain.intercept])))
-        strength = penalty.strength if per_row else penalty.strength / n
-        if logistic:
-            min_share = max(min_share, strength * penalty.mixing)
-        coding = _Coding.of(factors, levels.where(F.col("n_used") > min_share * n))
-        penalty = Penalty(np.append(0.0, np.full(coding.size - 1, strength)), penalty.mixing)
-        start = np.zeros(coding.size)
-        start[0] = np.log(total / (n - total)) if logistic else total / n
-
-        def expand(coefficients: np.ndarray) -> Expansion:
-            def summarise(batch: pa.RecordBatch) -> Expansion:
-                return coding.expansion(batch, coefficients, logistic)
-
-            return Expansion.over(cells, summarise, coding.size, n)
-
-        def penalised_fit(position: np.ndarray, here: Expansion) -> np.ndarray:
-            problem = Quadratic(here.hessian, here.pull + here.hessian @ position)
-            return minimise(problem, penalty, position).coefficients
-
-        if logistic:
-            trace, _ = newton(expand, penalised_fit, start, tolerance, max_iterations, penalty)
-        else:
-            trace = Trace(start, converged=True)
-            trace.record(penalised_fit(start, expand(start)))
-    if not trace.converged:
-        log.warning("the model has not converged after %d iterations", len(trace))
-    return AdditiveFit(coding.model(trace.coefficients, logistic), n, total / n, levels, trace)
-
-
-def _count_levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    return (
-        cells.select("_n", *(F.col(factor).cast("string") for factor in factors))
-        .unpivot("_n", list(factors), "factor", "factor_value")
-        .where(F.isnotnull("factor_value"))
-        .groupBy("factor", "factor_value")
-        .agg(F.sum("_n").alias("n_used"))
-    )
-
+        scaled = penalty if per_row else Penalty(penalty.strength / rows.n, penalty.mixing)
+        return _fit_together(rows, logistic, [scaled], False, None, tolerance)[0]
 
-@dataclass(frozen=True)
-class _Coding:
-    """Coefficient positions: 0 for the intercept, then each factor's values in order."""
 
-    values: Mapping[str, list[str]]
+def fit_path(
+    df: DataFrame,
+    factors: Mapping[str, Column],
+    response: Column,
+    penalties: Sequence[Penalty],
+    logistic: bool = False,
+    standardised: bool = False,
+    start: AdditiveModel | None = None,
+    tolerance: float = 5e-4,
+    max_passes: int = 1000,
+) -> list[AdditiveFit]:
+    """For each penalty, minimise it plus the mean log loss or half the mean squared error.
+
+    If ``standardised``, penalties apply to the coefficients of indicators scaled to unit variance.
+    All fits begin at ``start`` and share their passes, so the path takes no more of them than its
+    hardest fit. A fit has converged when it lacks less than about ``tolerance`` of its possible
+    gain on the intercept alone. Without rows there are no fits.
+    """
+    with indicators(df, factors, response) as rows:
+        if rows.n == 0:
+            return []
+        return _fit_together(rows, logistic, penalties, standardised, start, tolerance, max_passes)
 
-    @classmethod
-    def of(cls, factors: Sequence[str], levels: DataFrame) -> "_Coding":
-        values: dict[str, list[str]] = {factor: [] for factor in factors}
-        for level in fetch(levels, MAX_WIDTH).sort_by("factor_value").to_pylist():
-            values[level["factor"]].append(level["factor_value"])
-        return cls(values)
 
-    @property
-    def size(self) -> int:
-        return 1 + sum(map(len, self.values.values()))
-
-    def positions(self, batch: pa.RecordBatch) -> list[np.ndarray]:
-        """Each cell's position for the intercept and per factor; ``size`` stands for no effect."""
-        positions, first = [np.zeros(len(batch), dtype=np.int64)], 1
-        for factor, values in self.values.items():
-            known = pa.array(values, pa.string()).cast(batch[factor].type)
-            found = pc.index_in(batch[factor], value_set=known)
-            positions.append(found.fill_null(self.size - first).to_numpy().astype(np.int64) + first)
-            first += len(values)
-        return positions
-
-    def expansion(
-        self, batch: pa.RecordBatch, coefficients: np.ndarray, logistic: bool
-    ) -> Expansion:
-        """Loss, pull and Hessian of a block of cells, summed by position and pair of positions."""
-        positions, slots = self.positions(batch), self.size + 1
-        linear = np.append(coefficients, 0.0)[np.stack(positions)].sum(axis=0)
-        n, total = batch["_n"].to_numpy(), batch["_total"].to_numpy()
-        if logistic:
-            loss, residual, weight = binomial_terms(linear, n, total)
-        else:
-            residual, weight = total - n * linear, n
-            loss = (residual**2 / n).sum() / 2
-        pull = sum(np.bincount(each, residual, slots) for each in positions)
-        pairs = np.concatenate([a * slots + b for a, b in combinations(positions, 2)])
-        upper = np.bincount(pairs, np.resize(weight, len(pairs)), slots**2).reshape(slots, slots)
-        diagonal = sum(np.bincount(each, weight, slots) for each in positions)
-        return Expansion(loss, pull[:-1], (upper + upper.T + np.diag(diagonal))[:-1, :-1])
-
-    def model(self, coefficients: np.ndarray, logistic: bool) -> AdditiveModel:
-        remaining = iter(coefficients.tolist())
-        intercept = next(remaining)
-        effects = {
-            factor: {value: effect for value, effect in zip(values, remaining) if effect}
-            for factor, values in self.values.items()
-        }
-        return AdditiveModel(intercept, {f: e for f, e in effects.items() if e}, logistic)
+def _fit_together(
+    rows: Indicators,
+    logistic: bool,
+    penalties: Sequence[Penalty],
+    standardised: bool,
+    start: AdditiveModel | None,
+    tolerance: float,
+    max_passes: int = 1000,
+) -> list[AdditiveFit]:
+    """The descents work on centred indicators, which frees the effects from the intercept."""
+    mean, shares = rows.mean_response, _shares(rows.terms)
+    spreads, first = _spreads(shares), np.zeros(len(shares))
+    if logistic and mean in (0.0, 1.0):
+        log.warning("only one label occurs in %d rows, so the model is a constant", rows.n)
+        first[0] = _MAX_LOG_ODDS if mean else -_MAX_LOG_ODDS
+        return [AdditiveFit(rows.terms, first, logistic, 0, False) for _ in penalties]
+    first[0] = math.log(mean / (1 - mean)) if logistic else mean
+    baseline = _loss_terms(first[:1], np.array([mean]), logistic, mean)[0]
+    if start is not None:
+        given = start.coefficients_for(rows.terms)
+        first = np.append(shares @ given, (given * (spreads > 0))[1:])
+    curvatures = np.where(spreads > 0, spreads**2, 1.0) * (mean * (1 - mean) if logistic else 1.0)
+    scales = spreads if standardised else np.sign(spreads)
+    descents = [ProximalDescent(first, curvatures, each.scaled(scales)) for each in penalties]
+
+    def uncentred(centred: np.ndarray) -> np.ndarray:
+        return np.append(centred[0] - shares[1:] @ centred[1:], centred[1:])
+
+    active = descents
+    while active and len(active[0].objectives) < max_passes:
+        probes = [uncentred(descent.probe) for descent in active]
+        for descent, means in zip(active, _losses_and_pulls(rows, probes, logistic)):
+            loss, overall, pulls = means[0], means[1], means[2:]
+            centred = (pulls - shares[1:] * overall) * (spreads[1:] > 0)
+            descent.advance(loss, -np.append(overall, centred))
+        active = [descent for descent in active if not descent.has_settled(baseline, tolerance)]
+    if active:
+        log.warning("%d fits have not converged after %d passes", len(active), max_passes)
+    return [
+        AdditiveFit(
+            rows.terms, uncentred(d.coefficients), logistic, len(d.objectives), d not in active
+        )
+        for d in descents
+    ]
+
+
+def _losses_and_pulls(rows: Indicators, models: list[np.ndarray], logistic: bool) -> np.ndarray:
+    """For each model, its mean loss and then each term's mean product with the residual."""
+    mean = rows.mean_response
+
+    def summarise(block: Block) -> np.ndarray:
+        terms = (_loss_terms(block.linear(m), block["response"], logistic, mean) for m in models)
+        return np.array([np.append(loss, block.by_term(residuals)) for loss, residuals in terms])
+
+    return rows.sum(summarise, len(models), len(rows.terms) + 1) / rows.n
+
+
+def _loss_terms(
+    linear: np.ndarray, response: np.ndarray, logistic: bool, mean: float
+) -> tuple[float, np.ndarray]:
+    """The summed loss and the residuals. Squared errors count from those of the mean response."""
+    if logistic:
+        return binomial_terms(linear, 1.0, response)[:2]
+    return (linear - mean) @ (linear + mean - 2 * response) / 2, response - linear
+
+
+def _shares(terms: pa.Table) -> np.ndarray:
+    counts = terms["n_used"].to_numpy()
+    return counts / counts[0]
+
+
+def _spreads(shares: np.ndarray) -> np.ndarray:
+    return np.sqrt(shares * (1 - shares))

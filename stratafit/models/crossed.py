@@ -1,45 +1,34 @@
-"""Ridge regression on two crossed factors with any number of levels, such as routes and aircraft.
+"""Ridge regression on two crossed factors with many levels, such as routes and aircraft.
 
 No matrix is formed. With N the row counts of the pairs of levels, D and E each level's rows plus
 the ridge, and a and b each level's summed excess over the mean, the effects u and v satisfy
 
     D u + N v = a        N'u + E v = b.
 
-So v = (b - N'u) / E, which leaves a system for u alone. Conjugate gradients, preconditioned by D,
-solve it with one Spark pass per iteration over the pairs that occur.
-
-If the first factor's effects fit in a broadcast, an iteration needs no shuffle. Otherwise they
-stay in a table and are joined. The second factor is never collected, so put the larger one there.
+Conjugate gradients, preconditioned by D and E, solve this with one pass per iteration over the
+cached pairs that occur. These are spread by both levels, so no task holds all pairs of a heavy one.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.functions.keys import key_hash
-from stratafit.local import TooManyRows, fetch
-from stratafit.operators.blocks import reduce_blocks
-from stratafit.operators.joins import attach
-from stratafit.operators.layout import working_set
-from stratafit.session import checkpoint, stored
+from stratafit.models.indicators import Indicators, estimates_table, indicators
+from stratafit.operators.layout import cached
 
 log = logging.getLogger(__name__)
 
-# Each level takes 16 bytes in the broadcast: its hash and its effect.
-MAX_BROADCAST_LEVELS = 2_000_000
-
 
 @dataclass(frozen=True)
 class CrossedFit:
     """The ``mean`` response, and for each factor a table of its keys, ``n_used`` and ``effect``.
 
-    ``changes`` holds the largest change of a first-factor effect in each iteration. If the fit
-    ``converged``, every effect is certain to be within the tolerance of its exact value.
+    ``changes`` holds the largest change of an effect in each iteration. If the fit ``converged``,
+    every effect is certain to be within the tolerance of its exact value.
     """
 
     mean: float
@@ -57,7 +46,6 @@ def fit_crossed_effects(
     ridge: float,
     tolerance: float = 0.005,
     max_iterations: int = 1000,
-    max_broadcast_levels: int = MAX_BROADCAST_LEVELS,
 ) -> CrossedFit:
     """Model the response as its mean plus one effect of each factor, given by its key columns.
 
@@ -65,171 +53,48 @@ def fit_crossed_effects(
     """
     if ridge <= 0:
         raise ValueError("ridge must be positive: without it the effects are not unique")
+    keys = {"first": first, "second": second}
+    factors = {name: F.to_json(F.struct(*columns)) for name, columns in keys.items()}
     summary = (
         df.where(F.isnotnull(response))
         .groupBy(*first, *second)
-        .agg(F.count("*").alias("n"), F.sum(response).cast("double").alias("total"))
+        .agg(F.count("*").alias("_n"), F.sum(response).alias("_total"))
     )
-    with working_set(summary, "n", "total") as (pairs, n, total):
-        mean = total / n if n else 0.0
-        pairs = pairs.withColumn("excess", F.col("total") - mean * F.col("n")).drop("total")
-        system = _System(pairs, list(first), list(second), ridge)
-        levels = checkpoint(pairs.groupBy(*first).agg(*_level_totals()))
-        solver = _BroadcastSolver.if_small(system, levels, max_broadcast_levels)
-        solver = solver or _JoinSolver(system, levels)
-        # The system's diagonal exceeds the rest of its row by the ridge or more. So no effect is
-        # further from its exact value than the largest residual divided by the ridge.
-        changes: list[float] = []
-        while solver.largest_residual > tolerance * ridge and len(changes) < max_iterations:
-            changes.append(solver.iterate())
-            log.info("iteration %d changed an effect by up to %g", len(changes), changes[-1])
-        converged = bool(solver.largest_residual <= tolerance * ridge)
-        if not converged:
-            log.warning("the effects have not converged after %d iterations", len(changes))
-        return CrossedFit(mean, *solver.effects(), changes, converged)
-
-
-def _level_totals() -> list[Column]:
-    return [F.sum("n").alias("n_used"), F.sum("excess").alias("excess")]
-
-
-@dataclass(frozen=True)
-class _System:
-    """Each of the ``pairs`` of levels has ``n`` rows and a summed ``excess`` over the mean."""
-
-    pairs: DataFrame
-    first: list[str]
-    second: list[str]
-    ridge: float
-
-
-class _BroadcastSolver:
-    """Conjugate gradients on arrays that are indexed by the sorted hashes of the first factor.
-
-    Each level of the second factor is one row that lists its partners. A list cannot be longer
-    than the number of first levels, which has been checked, however many rows the level has.
-    """
-
-    @classmethod
-    def if_small(cls, system: _System, levels: DataFrame, limit: int) -> "_BroadcastSolver | None":
-        hashed = levels.select(key_hash(system.first).alias("hash"), "n_used", "excess")
-        try:
-            local = fetch(hashed, limit).sort_by("hash")
-        except TooManyRows:
-            return None
-        hashes_differ = np.diff(local["hash"].to_numpy()).all()
-        return cls(system, levels, local) if hashes_differ else None
-
-    def __init__(self, system: _System, levels: DataFrame, local: pa.Table):
-        self.system, self.levels, self.hashes = system, levels, local["hash"].to_numpy()
-        partners = F.collect_list(F.struct(key_hash(system.first).alias("hash"), "n"))
-        by_second = system.pairs.groupBy(*system.second)
-        self.lists = checkpoint(by_second.agg(*_level_totals(), partners.alias("partners")))
-        self.diagonal = local["n_used"].to_numpy() + system.ridge
-        self.effect = np.zeros(len(self.hashes))
-        self.residual = local["excess"].to_numpy() - self._partner_sums(self.effect, 1.0)
-        self.direction = self.residual / self.diagonal
-
-    @property
-    def largest_residual(self) -> float:
-        return np.abs(self.residual).max(initial=0.0)
-
-    def iterate(self) -> float:
-        image = self.diagonal * self.direction + self._partner_sums(self.direction, 0.0)
-        before = self.residual @ (self.residual / self.diagonal)
-        length = before / (self.direction @ image)
-        change = length * self.direction
-        self.effect, self.residual = self.effect + change, self.residual - length * image
-        scaled = self.residual / self.diagonal
-        self.direction = scaled + (self.residual @ scaled) / before * self.direction
-        return float(np.abs(change).max())
-
-    def effects(self) -> tuple[DataFrame, DataFrame]:
-        hashes, effect, ridge = self.hashes, self.effect, self.system.ridge
-        kept = [*self.system.second, "n_used"]
-
-        @F.arrow_udf("double")
-        def first_effect(level: pa.Array) -> pa.Array:
-            return pa.array(effect[hashes.searchsorted(level.to_numpy())])
-
-        def second_effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                own, _ = _respond(batch, hashes, effect, ridge, 1.0)
-                yield batch.select(kept).append_column("effect", pa.array(own))
-
-        own_effect = first_effect(key_hash(self.system.first)).alias("effect")
-        schema = self.lists.select(*kept, F.lit(0.0).alias("effect")).schema.toNullable()
-        return (
-            self.levels.select(*self.system.first, "n_used", own_effect),
-            self.lists.mapInArrow(second_effects, schema),
-        )
-
-    def _partner_sums(self, effect: np.ndarray, data_weight: float) -> np.ndarray:
-        hashes, ridge = self.hashes, self.system.ridge
-        return reduce_blocks(
-            self.lists.drop(*self.system.second),
-            lambda batch: _respond(batch, hashes, effect, ridge, data_weight)[1],
-            hashes.shape,
-        )
-
-
-def _respond(
-    lists: pa.RecordBatch, hashes: np.ndarray, effect: np.ndarray, ridge: float, data_weight: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The second effects that best answer ``effect``, and their sum over each first level's rows.
-
-    With a ``data_weight`` of 0 they answer a mere change of the first effects.
-    """
-    owner = lists["partners"].value_parent_indices().to_numpy()
-    partner_hash, n = (field.to_numpy() for field in lists["partners"].flatten().flatten())
-    partner = hashes.searchsorted(partner_hash)
-    explained = np.bincount(owner, n * effect[partner], len(lists))
-    left_over = data_weight * lists["excess"].to_numpy() - explained
-    own = left_over / (lists["n_used"].to_numpy() + ridge)
-    return own, np.bincount(partner, n * own[owner], len(hashes))
-
-
-class _JoinSolver:
-    """The same iteration with its vectors as columns of a stored table of the first levels."""
-
-    def __init__(self, system: _System, levels: DataFrame):
-        self.system, self.pairs = system, stored(system.pairs)
-        self.diagonal = F.col("n_used") + system.ridge
-        start = self._with_partner_sums(levels.withColumn("effect", F.lit(0.0)), "effect", 1.0)
-        self._store(start.withColumn("residual", F.col("excess") - F.col("partner_sum")))
-        self.state = self.state.withColumn("direction", F.col("residual") / self.diagonal)
-
-    def iterate(self) -> float:
-        direction, residual, before = F.col("direction"), F.col("residual"), self.residual_norm
-        image = self.diagonal * direction + F.col("partner_sum")
-        state = stored(self._with_partner_sums(self.state, "direction", 0.0))
-        bend, longest = state.agg(F.sum(direction * image), F.max(F.abs(direction))).first()
-        length = before / bend
-        effect = F.col("effect") + length * direction
-        self._store(state.withColumns({"effect": effect, "residual": residual - length * image}))
-        turned = residual / self.diagonal + self.residual_norm / before * direction
-        self.state = self.state.withColumn("direction", turned)
-        return length * longest
-
-    def effects(self) -> tuple[DataFrame, DataFrame]:
-        first = self.state.select(*self.system.first, "n_used", "effect")
-        return first, self._second_effects(first, "effect", 1.0)
-
-    def _store(self, state: DataFrame) -> None:
-        self.state, residual = stored(state.drop("partner_sum")), F.col("residual")
-        totals = self.state.agg(F.sum(residual**2 / self.diagonal), F.max(F.abs(residual)))
-        self.residual_norm, self.largest_residual = totals.first()
-
-    def _second_effects(self, state: DataFrame, vector: str, data_weight: float) -> DataFrame:
-        first, second = self.system.first, self.system.second
-        pairs = attach(self.pairs, state.select(*first, vector), first)
-        left_over = F.sum(data_weight * F.col("excess") - F.col("n") * F.col(vector))
-        own = left_over / (F.sum("n") + self.system.ridge)
-        return pairs.groupBy(*second).agg(F.sum("n").alias("n_used"), own.alias("effect"))
-
-    def _with_partner_sums(self, state: DataFrame, vector: str, data_weight: float) -> DataFrame:
-        first, second = self.system.first, self.system.second
-        answers = self._second_effects(state, vector, data_weight).drop("n_used")
-        by_first = attach(self.pairs, answers, second).groupBy(*first)
-        sums = by_first.agg(F.sum(F.col("n") * F.col("effect")).alias("partner_sum"))
-        return attach(state, sums, first)
+    with cached(summary), indicators(summary, factors, F.col("_total"), F.col("_n")) as pairs:
+        effects, changes, converged = _solve(pairs, ridge, tolerance, max_iterations)
+    if not converged:
+        log.warning("the effects have not converged after %d iterations", len(changes))
+    levels = df.sparkSession.createDataFrame(estimates_table(pairs.terms, effects))
+
+    def table_of(factor: str) -> DataFrame:
+        key = F.from_json("factor_value", df.select(*keys[factor]).schema)
+        own = levels.where(F.col("factor") == factor).withColumn("key", key)
+        return own.select("key.*", "n_used", F.col("estimate").alias("effect"))
+
+    return CrossedFit(pairs.mean_response, *map(table_of, keys), changes, converged)
+
+
+def _solve(
+    pairs: Indicators, ridge: float, tolerance: float, max_iterations: int
+) -> tuple[np.ndarray, list[float], bool]:
+    """The intercept's place stays 0 in every vector, as the mean is not fitted."""
+
+    def times_system(vector: np.ndarray) -> np.ndarray:
+        sums = pairs.sum(lambda b: b.by_term(b["weight"] * b.linear(vector)), len(vector))
+        return np.append(0.0, sums[1:]) + ridge * vector
+
+    diagonal = pairs.counts + ridge
+    residual = np.append(0.0, (pairs.totals - pairs.mean_response * pairs.counts)[1:])
+    effects, direction, changes = np.zeros(len(residual)), residual / diagonal, []
+    # The system's diagonal exceeds the rest of its row by the ridge. So no effect is further from
+    # its exact value than the largest residual divided by the ridge.
+    while not (converged := bool(np.abs(residual).max() <= tolerance * ridge)):
+        if len(changes) == max_iterations:
+            break
+        image, before = times_system(direction), residual @ (residual / diagonal)
+        length = before / (direction @ image)
+        effects, residual = effects + length * direction, residual - length * image
+        changes.append(float(np.abs(length * direction).max()))
+        log.info("iteration %d changed an effect by up to %g", len(changes), changes[-1])
+        direction = residual / diagonal + residual @ (residual / diagonal) / before * direction
+    return effects, changes, converged

@@ -1,13 +1,9 @@
 """How well predictions meet held-out outcomes, next to predicting one constant."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.local import fetch, local_table
-
-# Probabilities closer than one part in this many count as tied in the area under the ROC curve.
-ROC_STEPS = 100_000
+from stratafit.operators.quantiles import Histogram
 
 
 def regression_quality(df: DataFrame, prediction: str, outcome: str, baseline: float) -> DataFrame:
@@ -26,26 +22,30 @@ def regression_quality(df: DataFrame, prediction: str, outcome: str, baseline: f
 def classifier_quality(df: DataFrame, probability: str, label: str, baseline: float) -> DataFrame:
     """One row: ``n_test``, ``log_loss``, ``baseline_log_loss`` and ``auc``, for labels 0 and 1.
 
-    One scan counts the labels per step of probability, so the predictions are never sorted.
+    The area under the ROC curve is exact. It comes from the ranks of the distinct probabilities,
+    which are spread over tasks, and is null unless both labels occur.
     """
+    is_one = F.col(label) == 1
 
     def loss(p: Column) -> Column:
-        return F.sum(-F.log(F.when(F.col(label) == 1, p).otherwise(1 - p)))
-
-    steps = (
-        df.where(F.isnotnull(label))
-        .groupBy(F.floor(F.col(probability) * ROC_STEPS).alias("step"))
-        .agg(
-            F.count_if(F.col(label) == 1).alias("ones"),
-            F.count_if(F.col(label) != 1).alias("zeros"),
-            loss(F.col(probability)).alias("loss"),
-            loss(F.lit(baseline)).alias("baseline_loss"),
-        )
+        return F.sum(-F.log(F.when(is_one, p).otherwise(1 - p)))
+
+    scores = Histogram(
+        df.where(F.isnotnull(label)).withColumn("_all", F.lit(0)),
+        ["_all"],
+        probability,
+        F.count_if(is_one).alias("_ones"),
+        loss(F.col(probability)).alias("_loss"),
+        loss(F.lit(baseline)).alias("_baseline"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("_ones", "_loss", "_baseline")]
+    totals = scores.agg(
+        scores.n_rows().alias("_n"), scores.rank_sum("_ones").alias("_ranks"), *sums
+    )
+    n, ones = F.sum("_n"), F.sum("_ones").cast("double")
+    return totals.agg(
+        F.coalesce(n, F.lit(0)).alias("n_test"),
+        (F.sum("_loss") / n).alias("log_loss"),
+        (F.sum("_baseline") / n).alias("baseline_log_loss"),
+        F.try_divide(F.sum("_ranks") - ones * (ones + 1) / 2, ones * (n - ones)).alias("auc"),
     )
-    curve = fetch(steps, ROC_STEPS + 1).sort_by("step").drop_columns("step")
-    ones, zeros, *losses = (column.to_numpy().astype(float) for column in curve.columns)
-    n, n_pairs = int(ones.sum() + zeros.sum()), ones.sum() * zeros.sum()
-    auc = ones @ (np.cumsum(zeros) - zeros / 2) / n_pairs if n_pairs else None
-    row = n, *(each.sum() / n if n else None for each in losses), auc
-    schema = "n_test bigint, log_loss double, baseline_log_loss double, auc double"
-    return local_table(df.sparkSession, schema, [row])

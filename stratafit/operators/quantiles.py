@@ -52,6 +52,10 @@ class Histogram:
     def mean(self) -> Column:
         return F.sum(self._value * F.col("_count")) / F.sum("_valid")
 
+    def rank_sum(self, partial: str) -> Column:
+        """The summed ranks, from 1, of the rows that a partial counts. Ties share their ranks."""
+        return F.sum(F.col(partial) * (F.col("_through") - (F.col("_valid") - 1) / 2))
+
     def median(self) -> Column:
         return self.quantile(0.5)
 

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from stratafit import airline
 from stratafit.airline import LATE_DESIGN, ROUTE, WEEKDAY, with_late_label
 from stratafit.local import local_table
-from stratafit.models.additive import ESTIMATES_SCHEMA, AdditiveModel, fit_additive
+from stratafit.models.additive import AdditiveModel, fit_additive
 from stratafit.models.crossed import CrossedFit, fit_crossed_effects
 from stratafit.models.evaluation import classifier_quality, regression_quality
+from stratafit.models.indicators import ESTIMATES_SCHEMA
 from stratafit.models.least_squares import covariance_table
-from stratafit.models.logistic import LogisticFit, fit_logistic
+from stratafit.models.logistic import fit_logistic
 from stratafit.models.quadratic import Penalty
+from stratafit.models.screened_lasso import fit_logistic_lasso
+from stratafit.models.trace import LikelihoodFit
 from stratafit.plans.tables import read_table
 
 LAST_TRAINING_YEAR = 2005
-# A forecast learns an effect only for values on more than this share of the training flights.
-MIN_VALUE_SHARE = 0.001
 
 SELECTION_FACTORS = ("carrier", "origin", "flight_month", "day_of_week")
 SELECTION_PENALTY = Penalty(0.001, mixing=0.99)
@@ -91,7 +92,6 @@ def forecast(flights: DataFrame, target: Target, last_year: int = LAST_TRAINING_
         target.logistic,
         Penalty(target.ridge, mixing=0.0),
         per_row=False,
-        min_share=MIN_VALUE_SHARE,
     )
     if fit is None:
         model, baseline, scored = None, 0.0, later.limit(0).withColumn(target.name, F.lit(0.0))
@@ -118,7 +118,7 @@ def logistic_late_departure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each iteration of that fit, which shows the terms that run away when it does not converge."""
+    """The coefficients after each iteration of that fit, their change, and whether it converged."""
     fit = _late_fit_of_lines(spark, data_dir)
     converged = F.lit(fit.converged).alias("converged")
     history = fit.trace.table(spark, LATE_DESIGN.terms)
@@ -137,9 +137,8 @@ def logistic_lasso(
 ) -> DataFrame:
     """Which airlines, airports, months and weekdays bear on leaving late; the others get 0."""
     flights = with_late_label(read_table(spark, data_dir, "flights"))
-    fit = fit_additive(flights, SELECTION_FACTORS, "late", logistic=True, penalty=penalty)
-    both_labels = fit is not None and 0.0 < fit.mean_response < 1.0
-    return fit.estimates() if both_labels else local_table(spark, ESTIMATES_SCHEMA)
+    fit = fit_logistic_lasso(flights, SELECTION_FACTORS, "late", penalty)
+    return fit.estimates(spark) if fit else local_table(spark, ESTIMATES_SCHEMA)
 
 
 def route_aircraft_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +170,6 @@ def arrival_delay_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(read_table(spark, data_dir, "flights"), ARRIVAL_DELAY).quality()
 
 
-def _late_fit_of_lines(spark: SparkSession, data_dir: str) -> LogisticFit:
+def _late_fit_of_lines(spark: SparkSession, data_dir: str) -> LikelihoodFit:
     kept = airline.screened_records(read_table(spark, data_dir, "flight_lines"), also=["dep_delay"])
     return fit_logistic(with_late_label(kept), LATE_DESIGN)

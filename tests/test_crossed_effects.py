@@ -34,25 +34,23 @@ def test_route_and_aircraft_effects_are_within_the_tolerance(spark, filled_dir):
     assert_effects(route_aircraft_effects(spark, filled_dir).collect(), expected, 0.005)
 
 
-def test_joins_take_the_same_steps_as_the_broadcast(spark):
+def test_null_is_a_level_and_one_aircraft_may_fly_every_route(spark):
     flights = [*samples.random_flights(300), samples.flight(origin=None, tail_num=None)]
+    flights += [
+        samples.flight(dest=str(n), tail_num="UNKNOWN", arr_delay=n % 90) for n in range(900)
+    ]
     table = spark.createDataFrame(samples.arrow_table("flights", samples.numbered(flights)))
     frame = pd.DataFrame(flights)
     expected = backfit([*zip(frame.origin, frame.dest)], [*zip(frame.tail_num)], frame.arr_delay, 2)
-    broadcast, joined = (
-        fit_crossed_effects(table, ["origin", "dest"], ["tail_num"], "arr_delay", 2.0, **limit)
-        for limit in ({}, {"max_broadcast_levels": 3})
-    )
-    assert broadcast.converged and joined.converged
-    assert joined.changes == pytest.approx(broadcast.changes, rel=1e-6)
-    for fit in broadcast, joined:
-        assert_effects(fit.first.collect() + fit.second.collect(), expected, 0.005)
+    fit = fit_crossed_effects(table, ["origin", "dest"], ["tail_num"], "arr_delay", 2.0)
+    assert fit.converged
+    assert_effects(fit.first.collect() + fit.second.collect(), expected, 0.005)
 
 
-def test_joins_stay_workable_over_many_iterations(spark):
+def test_the_fit_stays_exact_over_many_iterations(spark):
     # A chain of levels passes news on by one link per iteration.
     chain = spark.range(30).selectExpr("id DIV 2 AS a", "(id + 1) DIV 2 AS b", "id * id % 17 AS y")
-    fit = fit_crossed_effects(chain, ["a"], ["b"], "y", 0.01, 1e-6, max_broadcast_levels=0)
+    fit = fit_crossed_effects(chain, ["a"], ["b"], "y", 0.01, 1e-6)
     assert fit.converged and len(fit.changes) >= 14
     rows = chain.toPandas()
     x = pd.get_dummies(rows[["a", "b"]], columns=["a", "b"]).to_numpy(float)
