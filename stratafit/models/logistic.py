@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.models.design import Design
+from stratafit.models.common_slope import LOGISTIC, fit_common_slope, has_common_slope
+from stratafit.models.design import Design, VectorDesign
+from stratafit.models.moments import column_moments
 from stratafit.models.quadratic import NO_PENALTY, NoUniqueFit, Penalty, invert
-from stratafit.models.trace import Trace
-from stratafit.operators.blocks import reduce_blocks
+from stratafit.models.trace import LikelihoodFit, Trace
+from stratafit.operators.blocks import cached_blocks, reduce_blocks
 from stratafit.operators.layout import working_set
 
 log = logging.getLogger(__name__)
@@ -37,34 +39,21 @@ class Expansion:
     def pack(self) -> np.ndarray:
         return np.vstack([np.full_like(self.pull, self.loss), self.pull, self.hessian])
 
+    @classmethod
+    def unpack(cls, packed: np.ndarray) -> "Expansion":
+        return cls(packed[0, 0], packed[1], packed[2:])
+
     @classmethod
     def over(
         cls, cells: DataFrame, summarise: Callable[[pa.RecordBatch], "Expansion"], size: int, n: int
     ) -> "Expansion":
         """Average the sums that ``summarise`` finds in each block over the ``n`` rows."""
         means = reduce_blocks(cells, lambda batch: summarise(batch).pack(), (size + 2, size)) / n
-        return cls(means[0, 0], means[1], means[2:])
-
-
-@dataclass(frozen=True)
-class LogisticFit:
-    """The iterations on ``n`` rows. Only a fit that converged has a ``covariance``."""
-
-    n: int
-    trace: Trace
-    covariance: np.ndarray | None = None
-
-    @property
-    def converged(self) -> bool:
-        return self.trace.converged
-
-    @property
-    def coefficients(self) -> np.ndarray:
-        return self.trace.coefficients
+        return cls.unpack(means)
 
 
 def binomial_terms(
-    log_odds: np.ndarray, trials: np.ndarray, successes: np.ndarray
+    log_odds: np.ndarray, trials: np.ndarray | float, successes: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The summed log loss, and each cell's residual and working weight, exact in both tails."""
     cost_of_success, cost_of_failure = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
@@ -108,23 +97,26 @@ def newton(
 
 def fit_logistic(
     df: DataFrame, design: Design, tolerance: float = 1e-9, max_iterations: int = 100
-) -> LogisticFit:
+) -> LikelihoodFit:
     """The unpenalised maximum-likelihood fit of a response that is 0 or 1.
 
     There is none, and the fit does not converge, if the design is rank deficient or if the
-    predictors separate the two labels.
+    predictors separate the two labels. For one slope and one factor that is decided exactly;
+    for other designs it shows in the iterations.
     """
     patterns = (
         design.usable(df)
         .groupBy(*(predictor.column for predictor in design.predictors))
-        .agg(F.count("*").alias("_trials"), F.sum(design.response).alias("_successes"))
-        .select(*design.columns(), "_trials", "_successes")
+        .agg(F.count("*").alias("_trials"), F.sum(design.response).alias(design.response))
     )
+    if has_common_slope(design):
+        return fit_common_slope(patterns, design, "_trials", LOGISTIC, tolerance, max_iterations)
+    patterns = patterns.select(*design.columns(), "_trials", design.response)
     start = np.zeros(len(design.terms))
-    with working_set(patterns, "_trials", "_successes") as (cells, n, successes):
+    with working_set(patterns, "_trials", design.response) as (cells, n, successes):
         if successes in (0, n):
             log.warning("no logistic fit on %d rows: only one label occurs", n)
-            return LogisticFit(n, Trace(start))
+            return LikelihoodFit(n, Trace(start))
         start[0] = np.log(successes / (n - successes))
 
         def expand(coefficients: np.ndarray) -> Expansion:
@@ -142,5 +134,51 @@ def fit_logistic(
         trace, last = newton(expand, reweighted_fit, start, tolerance, max_iterations)
     if not trace.converged:
         log.warning("no logistic fit after %d iterations: no unique finite maximum", len(trace))
-        return LogisticFit(n, trace)
-    return LogisticFit(n, trace, invert(last.hessian * n))
+        return LikelihoodFit(n, trace)
+    return LikelihoodFit(n, trace, invert(last.hessian * n))
+
+
+def fit_vector_logistic(
+    df: DataFrame,
+    design: VectorDesign,
+    ridge: float = 0.0,
+    tolerance: float = 1e-8,
+    max_iterations: int = 100,
+) -> tuple[LikelihoodFit, float | None]:
+    """A fit on an array of predictors, on their original scale, and its mean log loss.
+
+    It minimises the summed log loss plus ``ridge`` times half the summed squared coefficients of
+    the standardised predictors; 0 gives the maximum likelihood. Constant predictors get 0.
+    """
+    rows = design.usable(df).select(design.features, design.response)
+    moments = column_moments(rows, design)
+    n, rate, size = moments.n, moments.mean[-1], design.width + 1
+    if moments.squares[-1] == 0:
+        log.warning("no logistic fit on %d rows: only one label occurs", n)
+        return LikelihoodFit(n, Trace(np.zeros(size))), None
+    # Any ridge holds the coefficient of a constant predictor at 0.
+    ridges = np.append(0.0, np.where(moments.scale > 0, ridge / n, 1.0))
+
+    def reweighted_fit(position: np.ndarray, here: Expansion) -> np.ndarray:
+        return position + invert(here.hessian + np.diag(ridges)) @ (here.pull - ridges * position)
+
+    with cached_blocks(rows, n * design.width) as blocks:
+
+        def expand(coefficients: np.ndarray) -> Expansion:
+            def summarise(batch: pa.RecordBatch) -> np.ndarray:
+                matrix = design.matrix(batch)
+                x = np.c_[np.ones(len(matrix)), (matrix - moments.mean)[:, :-1] * moments.scale]
+                loss, residual, weight = binomial_terms(x @ coefficients, 1.0, matrix[:, -1])
+                return Expansion(loss, residual @ x, (x.T * weight) @ x).pack()
+
+            return Expansion.unpack(blocks.reduce(summarise, (size + 2, size)) / n)
+
+        start = np.append(np.log(rate / (1 - rate)), np.zeros(design.width))
+        penalty = Penalty(ridges, mixing=0.0)
+        steps, last = newton(expand, reweighted_fit, start, tolerance, max_iterations, penalty)
+    trace = Trace(start, converged=steps.converged)
+    for step in steps.iterations:
+        trace.record(moments.unstandardise(step.coefficients[1:], step.coefficients[0]))
+    if not trace.converged:
+        log.warning("no logistic fit after %d iterations: no unique finite optimum", len(trace))
+    return LikelihoodFit(n, trace), float(last.loss)

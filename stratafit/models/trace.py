@@ -58,3 +58,20 @@ class Trace:
             for position, (term, estimate) in enumerate(zip(terms, it.coefficients, strict=True))
         ]
         return local_table(spark, _SCHEMA, rows)
+
+
+@dataclass(frozen=True)
+class LikelihoodFit:
+    """The iterations on ``n`` rows. Only a fit that converged has a ``covariance``."""
+
+    n: int
+    trace: Trace
+    covariance: np.ndarray | None = None
+
+    @property
+    def converged(self) -> bool:
+        return self.trace.converged
+
+    @property
+    def coefficients(self) -> np.ndarray:
+        return self.trace.coefficients

@@ -6,11 +6,13 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from stratafit.airline import LATE_DESIGN, with_late_label
+from stratafit.airline import DISTANCE, LATE_DESIGN, with_late_label
 from stratafit.models.additive import AdditiveModel, fit_additive
-from stratafit.models.logistic import fit_logistic
+from stratafit.models.design import Design, VectorDesign
+from stratafit.models.evaluation import classifier_quality
+from stratafit.models.logistic import fit_logistic, fit_vector_logistic
 from stratafit.models.quadratic import Penalty
-from stratafit.plans import prediction
+from stratafit.plans import cancellations, prediction, wide
 from stratafit.plans.tables import read_table
 from tests import brute, samples
 from tests.brute import TERMS, by_term, history
@@ -88,6 +90,79 @@ def test_an_absurd_distance_does_not_derail_the_fit(spark, dep_delay):
     assert_allclose(x.T @ (y - probability(x @ fit.coefficients)), 0, atol=1e-6)
 
 
+def test_a_maximum_is_found_where_a_weekdays_chances_are_beyond_double_precision(spark):
+    week = [
+        each | {"dep_delay": each["dep_delay"] + each["distance"] // 100, "arr_delay": 0}
+        for each in samples.random_flights(300)
+        if each["day_of_week"] < 7
+    ]
+    sunday = [
+        samples.flight(day_of_week=7, distance=d, dep_delay=d - 500) for d in (500, 999_999_500)
+    ]
+    fit = fit_logistic(with_late_label(as_table(spark, week + sunday)), LATE_DESIGN)
+    x, y = brute.late_matrix(pd.DataFrame(week))
+    b = newton_on_rows(x[:, :-1], y)[0]
+    assert fit.converged
+    # Sunday's odds are even halfway between its two flights.
+    assert_allclose(fit.coefficients, [*b, -500_000 * b[1] - b[0]], rtol=1e-8)
+
+
+def test_other_designs_are_fitted_by_reweighted_least_squares(spark):
+    flights = [each for each in samples.random_flights(300) if each["arr_delay"] > -30]
+    fit = fit_logistic(with_late_label(as_table(spark, flights)), Design("late", (DISTANCE,)))
+    x, y = brute.late_matrix(pd.DataFrame(flights))
+    for found, expected in zip((fit.coefficients, fit.covariance), newton_on_rows(x[:, :2], y)):
+        assert_allclose(found, expected, rtol=1e-6)
+
+
+def test_the_wide_logistic_fit_balances_its_gradient_and_its_ridge(spark, filled_dir):
+    x, y, _ = brute.wide_matrix(filled_dir)
+    result = wide.logistic_wide(spark, filled_dir)
+    b = by_term(result, terms=brute.WIDE_TERMS)
+    p = probability(b[0] + x @ b[1:])
+    pull = ((y > 0) - p) @ np.c_[np.ones(len(y)), brute.standardised(x)]
+    assert_allclose(pull, [0, *(b[1:] * x.std(axis=0))], atol=1e-6)
+    assert result.first()[2:] == pytest.approx((len(y), -np.log(np.where(y > 0, p, 1 - p)).mean()))
+
+
+def test_without_a_ridge_separable_vectors_do_not_converge(spark):
+    rows, design = spark.range(20).selectExpr(
+        "array(id * 1d, 3d) AS x", "id"
+    ), VectorDesign("y", "x", 2)
+    mixed, _ = fit_vector_logistic(
+        rows.selectExpr("x", "double(id * id % 7 < id / 3) AS y"), design
+    )
+    ids = np.arange(20)
+    assert_allclose(
+        mixed.coefficients, [*newton_on_rows(np.c_[ids**0, ids], ids**2 % 7 < ids / 3)[0], 0]
+    )
+    split, _ = fit_vector_logistic(
+        rows.selectExpr("x", "double(id > 9) AS y"), design, max_iterations=15
+    )
+    assert mixed.converged and not split.converged
+
+
+def test_cancellations_follow_the_poisson_fit_of_the_airport_days(spark, filled_dir):
+    flights = brute.table(filled_dir, "flights").query(
+        "cancelled in (0, 1) and 1 <= day_of_week <= 7"
+    )
+    grouped = flights.dropna(subset="distance").groupby([*cancellations.AIRPORT_DAY], dropna=False)
+    days = grouped.agg(
+        n=("cancelled", "size"), k=("cancelled", "sum"), distance=("distance", "mean")
+    )
+    x, _ = brute.delay_matrix(days.reset_index().assign(arr_delay=0))
+    result = cancellations.cancellation_count_study(spark, filled_dir)
+    k, m = days.k.to_numpy(), days.n.to_numpy() * np.exp(x @ by_term(result))
+    assert_allclose((k - m) @ x, 0, atol=1e-8)
+    assert_allclose(by_term(result, "std_error") ** 2, np.diag(np.linalg.inv(x.T * m @ x)))
+    assert result.first()[3:] == pytest.approx((len(k), ((k - m) ** 2 / m).sum() / (len(k) - 8)))
+
+
+def test_the_area_under_the_curve_tells_the_smallest_chances_apart(spark):
+    rows = spark.createDataFrame([(9e-6, 1), (1e-6, 0), (1e-6, 0), (0.5, None)], "p double, y int")
+    assert classifier_quality(rows, "p", "y", 0.5).first().auc == 1.0
+
+
 def test_logistic_lasso_meets_the_conditions_of_the_optimum(spark, filled_dir):
     flights = brute.table(filled_dir, "flights").dropna(subset="dep_delay").convert_dtypes()
     rows = prediction.logistic_lasso(spark, filled_dir).collect()
@@ -119,7 +194,7 @@ def test_linear_additive_model_equals_ridge_regression_on_indicators(spark):
     flights = [*samples.random_flights(200), samples.flight(carrier=None)]
     factors = ["carrier", "day_of_week"]
     table, ridge = as_table(spark, flights), Penalty(7.0, mixing=0.0)
-    fit = fit_additive(table, factors, "arr_delay", False, ridge, per_row=False)
+    fit = fit_additive(table, factors, "arr_delay", False, ridge, per_row=False, tolerance=0)
     frame = pd.DataFrame(flights)
     x = np.c_[np.ones(len(frame)), pd.get_dummies(frame[factors], columns=factors)]
     b = np.linalg.solve(x.T @ x + np.diag([0] + [7] * 10), x.T @ frame.arr_delay)
@@ -145,7 +220,7 @@ def test_late_departure_forecast_beats_the_training_rate(spark, data_dir):
     auc = (test.p_late.rank()[late].mean() - (late.sum() + 1) / 2) / (~late).sum()
     assert auc >= 0.62 and loss <= 0.98 * baseline
     reported = prediction.late_departure_holdout(spark, data_dir).first()
-    assert tuple(reported) == pytest.approx((len(test), loss, baseline, auc), rel=1e-4)
+    assert tuple(reported) == pytest.approx((len(test), loss, baseline, auc), rel=1e-9)
 
 
 def test_arrival_delay_forecast_beats_the_training_mean(spark, data_dir):
