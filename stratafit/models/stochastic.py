@@ -1,26 +1,56 @@
-"""Stochastic gradient descent for squared error, in batch and online.
+"""Stochastic gradient descent, in batch and online.
 
-The gradient on a subset of the rows is a function of that subset's moments, and these do not
-depend on the coefficients. One scan can therefore prepare many updates, where evaluating each
-gradient on the rows would scan the table for every one.
+An update is one pass over cached rows that costs one product per predictor and row of its subset.
+Nothing grows with the square of the number of predictors.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 
 from stratafit.functions.draws import DEFAULT_SEED, random_words, row_seed
 from stratafit.models.design import VectorDesign
-from stratafit.models.moments import ColumnMoments, Moments, pooled, subset_moments
+from stratafit.models.indicators import Block, indicators
+from stratafit.models.logistic import binomial_terms
+from stratafit.models.moments import ColumnMoments, column_moments
 from stratafit.models.trace import Trace
+from stratafit.operators.blocks import CachedBlocks, cached_blocks, reduce_blocks
+from stratafit.operators.layout import cached
 
-# The memory that a task may spend on the subsets of one scan.
-SCAN_BYTES = 32 << 20
-MOMENTUM = 0.5
+# The momentum is the best one for a least curvature of this size; 1 is that of a lone predictor.
+LOW_CURVATURE = 0.3
+# Passes that estimate the largest curvature before the first update; later ones refine it.
+WARM_UP_PASSES = 2
+
+
+@dataclass(frozen=True)
+class Subsets:
+    """Which rows each update uses. That depends only on the seed and a row's ``key`` column.
+
+    In every epoch the rows are dealt anew into as many subsets of the given ``fraction`` as fit.
+    Using each row once per epoch lets the sampling errors of its updates cancel.
+    """
+
+    key: str
+    fraction: float
+    updates: int
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        if not 0.0 < self.fraction <= 1.0 or self.updates < 1:
+            raise ValueError("fraction must be above 0 and at most 1, and updates at least 1")
+
+    def row_seed(self) -> Column:
+        return row_seed(self.key, self.seed, "sgd").alias("seed")
+
+    def members(self, row_seeds: np.ndarray, update: int) -> np.ndarray:
+        epoch, turn = divmod(update, int(1 / self.fraction))
+        draws = (random_words(row_seeds, 1, skip=epoch)[:, 0] >> np.uint64(11)) / 2.0**53
+        return draws // self.fraction == turn
 
 
 @dataclass(frozen=True)
@@ -33,56 +63,78 @@ class StochasticFit:
     trace: Trace
 
 
-def fit_sgd(
-    df: DataFrame,
-    design: VectorDesign,
-    key: str,
-    fraction: float = 0.1,
-    updates: int = 100,
-    seed: int = DEFAULT_SEED,
-) -> StochasticFit | None:
-    """Take ``updates`` gradient steps, each on a fresh random ``fraction`` of the usable rows.
-
-    Subsets depend only on the seed and the ``key`` column. The result averages the second half of
-    the iterates, which cancels most of the sampling noise. Without rows it is None.
+def fit_sgd(df: DataFrame, design: VectorDesign, subsets: Subsets) -> StochasticFit | None:
+    """Least squares by one gradient step with momentum per subset; None without usable rows.
+
+    Steps are taken on standardised predictors. Their size is the inverse of a subset's largest
+    curvature, which a power iteration tracks alongside, so there is nothing to tune. The result
+    averages the last third of the iterates.
     """
-    if not 0.0 < fraction <= 1.0 or updates < 1:
-        raise ValueError("fraction must be above 0 and at most 1, and updates at least 1")
-    summaries = _table_then_subsets(df, design, key, fraction, updates, seed)
-    table = next(summaries)
-    if table.n == 0:
+    rows = design.usable(df).select(design.features, design.response, subsets.row_seed())
+    moments = column_moments(rows, design)
+    if moments.n == 0:
         return None
-    trace = descend(summaries, table, table.mean_only())
-    averaged = np.mean([it.coefficients for it in trace.iterations[updates // 2 :]], axis=0)
-    return StochasticFit(table.n, averaged, table.rmse(averaged), trace)
-
-
-def descend(
-    subsets: Iterable[Moments], scaling: ColumnMoments, start: np.ndarray, rate: float = 1.0
-) -> Trace:
-    """One gradient step with momentum per subset. Coefficients are on the original scale.
-
-    Steps are taken on predictors standardised by ``scaling``. Their size is ``rate`` over the
-    subset's largest curvature, so there is nothing to tune and no step overshoots.
+    trace, slopes, velocity = Trace(moments.mean_only()), *np.zeros((2, design.width))
+    probe, largest = np.random.default_rng(0).standard_normal(design.width), 1.0
+    with cached_blocks(rows, moments.n * design.width) as blocks:
+        for update in range(-WARM_UP_PASSES, subsets.updates):
+            probe = probe / (np.linalg.norm(probe) or 1.0)
+            if update <= 0:
+                momentum = 1 - 2 / (1 + math.sqrt(largest / LOW_CURVATURE))
+            ahead = slopes + momentum * velocity
+            seen = _survey(blocks, design, moments, ahead, probe, subsets, update)
+            largest = max(largest, probe @ seen.image)
+            probe = seen.image + probe * largest * (update >= 0)
+            if update >= 0:
+                step_size = 1 / (largest + seen.row_length / max(seen.n, 1))
+                velocity = momentum * velocity + step_size * seen.pull
+                slopes = slopes + velocity
+                trace.record(moments.unstandardise(slopes), step_size=step_size, n_rows=seen.n)
+        averaged = np.mean([it.coefficients for it in trace.iterations[2 * len(trace) // 3 :]], 0)
+        final = _survey(blocks, design, moments, averaged[1:] * moments.sd[:-1], probe, subsets, -1)
+    return StochasticFit(moments.n, averaged, math.sqrt(final.error), trace)
+
+
+def fit_indicator_sgd(
+    df: DataFrame, factors: Mapping[str, Column], label: Column, ridge: float, subsets: Subsets
+) -> tuple[pa.Table, Trace] | None:
+    """The terms and the updates of a logistic model of all values of some factors.
+
+    It approaches the minimum of the summed log loss plus ``ridge`` times half the summed squared
+    effects. Each term's step is divided by its own curvature, so rare values learn as fast as
+    common ones, and steps shrink so that all subsets end up with about the same weight. The result
+    is None unless both labels occur.
     """
-    trace, velocity = Trace(start), np.zeros(len(start))
-    position = np.append(start[0] + start[1:] @ scaling.mean[:-1], start[1:] * scaling.sd[:-1])
-    for subset in subsets:
-        step_size = 0.0
-        if subset.n:
-            problem = subset.problem(scaling)
-            step_size = rate / np.linalg.eigvalsh(problem.xx)[-1]
-            ahead = position + MOMENTUM * velocity
-            velocity = MOMENTUM * velocity + step_size * problem.pull(ahead)
-            position = position + velocity
-        original = scaling.unstandardise(position[1:], position[0])
-        trace.record(original, step_size=step_size, n_rows=subset.n)
-    return trace
+    with indicators(df, factors, label, seed=subsets.row_seed()) as rows:
+        rate, shares = rows.mean_response, rows.counts[1:] / max(rows.n, 1)
+        if rate in (0.0, 1.0):
+            return None
+        trace = Trace(np.append(math.log(rate / (1 - rate)), np.zeros(len(shares))))
+        curvatures = rows.counts * rate * (1 - rate)
+        for update in range(subsets.updates):
+            position = trace.coefficients
+
+            def summarise(block: Block, position=position, update=update) -> np.ndarray:
+                chosen = block.where(subsets.members(block["seed"], update))
+                _, *of_rows = binomial_terms(chosen.linear(position), 1.0, chosen["response"])
+                return np.array([np.append(chosen.by_term(x), len(x)) for x in of_rows])
+
+            sums = rows.sum(summarise, 2, len(position) + 1)
+            pulls, bends = sums[:, :-1] / subsets.fraction
+            curvatures = curvatures + (bends - curvatures) * subsets.fraction
+            step_size = 1.5 / (update + 2)
+            # The effects move as those of centred indicators, which leaves the mean level alone.
+            slopes = pulls[1:] - shares * pulls[0] - ridge * position[1:]
+            moves = np.append(pulls[0], slopes) / (curvatures + ridge)
+            moves = (step_size * moves).clip(-1.0, 1.0)
+            moves[0] -= shares @ moves[1:]
+            trace.record(position + moves, step_size=step_size, n_rows=int(sums[0, -1]))
+    return rows.terms, trace
 
 
 @dataclass(frozen=True)
 class OnlineModel:
-    """A linear model that learns batch by batch and never looks at a row twice.
+    """A linear model that learns batch by batch and never returns to an earlier batch.
 
     ``seen`` holds the running means and spreads that scale its steps. ``forecast_rmse`` is its
     error on the latest batch before it learnt from it, and ``batch_rmse`` the error afterwards.
@@ -98,34 +150,78 @@ class OnlineModel:
     def untrained(cls, design: VectorDesign) -> "OnlineModel":
         return cls(np.zeros(design.width + 1), ColumnMoments.empty(design.width + 1))
 
-    def learn(
-        self, batch: DataFrame, design: VectorDesign, key: str, steps: int, seed: int = DEFAULT_SEED
-    ) -> "OnlineModel":
-        """Deal the batch into ``steps`` random parts and take a gradient step on each.
+    def learn(self, batch: DataFrame, design: VectorDesign, patience: int = 16) -> "OnlineModel":
+        """Take one gradient step on the batch.
 
-        Steps shrink with the batch's share of all rows so far, so the model settles over time.
+        The step goes to the batch's least error along the gradient. After about ``patience``
+        updates it is cut shorter and shorter, so that the model settles.
         """
-        part = F.pmod(row_seed(key, seed, "online"), F.lit(steps))
-        parts = [each for each in subset_moments(batch, design, part, steps) if each.n]
-        if not parts:
-            return self
-        whole = pooled(parts)
-        seen = self.seen + whole.by_column()
-        start = self.coefficients if self.updates else seen.mean_only()
-        learnt = descend(parts, seen, start, rate=math.sqrt(whole.n / seen.n)).coefficients
-        forecast = whole.rmse(start) if self.updates else None
-        return OnlineModel(learnt, seen, self.updates + len(parts), forecast, whole.rmse(learnt))
-
-
-def _table_then_subsets(
-    df: DataFrame, design: VectorDesign, key: str, fraction: float, updates: int, seed: int
-) -> Iterator[Moments]:
-    """The moments of all rows and then of each subset, with as many per scan as memory allows."""
-    per_scan = max(1, SCAN_BYTES // (8 * (design.width + 1) ** 2))
-    for first in range(0, updates + 1, per_scan):
-        shares = np.where(np.arange(first, min(first + per_scan, updates + 1)), fraction, 1.0)
-
-        def members(row_seeds: np.ndarray, first=first, shares=shares) -> np.ndarray:
-            return (random_words(row_seeds, len(shares), first) <= shares * 2.0**64).T
-
-        yield from subset_moments(df, design, row_seed(key, seed, "sgd"), len(shares), members)
+        with cached(design.usable(batch).select(design.features, design.response)) as rows:
+            arrived = column_moments(rows, design)
+            if arrived.n == 0:
+                return self
+            seen, slopes = self.seen + arrived, self.coefficients[1:]
+            start = self.coefficients if self.updates else seen.mean_only()
+            level = np.append(seen.mean[-1] - slopes @ seen.mean[:-1], slopes)
+
+            def residuals(matrix: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+                return matrix @ np.append(-coefficients[1:], 1.0) - coefficients[0]
+
+            def pull(block: pa.RecordBatch) -> np.ndarray:
+                matrix = design.matrix(block)
+                return residuals(matrix, level) @ (matrix - seen.mean)[:, :-1]
+
+            direction = seen.unstandardise(
+                reduce_blocks(rows, pull, slopes.shape) * seen.scale, 0.0
+            )
+
+            def products(block: pa.RecordBatch) -> np.ndarray:
+                matrix = design.matrix(block)
+                change = matrix[:, :-1] @ direction[1:] + direction[0]
+                columns = np.array([residuals(matrix, start), residuals(matrix, level), change])
+                return columns @ columns.T
+
+            means = reduce_blocks(rows, products, (3, 3)) / arrived.n
+        (error, gain), bend = means[1, 1:], means[2, 2]
+        length = gain / bend / math.sqrt(1 + self.updates / patience) if bend else 0.0
+        after = math.sqrt(max(error - 2 * length * gain + length**2 * bend, 0.0))
+        forecast = math.sqrt(means[0, 0]) if self.updates else None
+        return OnlineModel(level + length * direction, seen, self.updates + 1, forecast, after)
+
+
+@dataclass(frozen=True)
+class _Survey:
+    """Means over the ``n`` rows of a subset, with z a row's standardised predictors.
+
+    They are of the squared residual, of z'z, of z times the residual and of zz' times the probe.
+    """
+
+    n: int
+    error: float
+    row_length: float
+    pull: np.ndarray
+    image: np.ndarray
+
+
+def _survey(
+    blocks: CachedBlocks,
+    design: VectorDesign,
+    moments: ColumnMoments,
+    slopes: np.ndarray,
+    probe: np.ndarray,
+    subsets: Subsets,
+    update: int,
+) -> _Survey:
+    """One pass over the subset of an update, or over all rows if ``update`` is negative."""
+
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        if update >= 0:
+            batch = batch.filter(subsets.members(batch[2].to_numpy(), update))
+        centred = design.matrix(batch) - moments.mean
+        z = centred[:, :-1] * moments.scale
+        residuals = centred[:, -1] - z @ slopes
+        return np.r_[len(z), residuals @ residuals, np.vdot(z, z), residuals @ z, (z @ probe) @ z]
+
+    sums = blocks.reduce(summarise, (3 + 2 * design.width,))
+    means = sums / max(sums[0], 1)
+    return _Survey(int(sums[0]), means[1], means[2], *means[3:].reshape(2, -1))

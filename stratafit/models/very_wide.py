@@ -4,6 +4,9 @@ The iterates equal those of ``descent`` on the standardised predictors. The usab
 for the duration of a fit and are standardised on the fly.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,8 +16,7 @@ from stratafit.models.design import VectorDesign
 from stratafit.models.moments import ColumnMoments, column_moments
 from stratafit.models.quadratic import NO_PENALTY, Penalty, sweep
 from stratafit.models.trace import Trace
-from stratafit.operators.blocks import reduce_blocks
-from stratafit.operators.layout import cached
+from stratafit.operators.blocks import CachedBlocks, cached_blocks
 
 
 def coordinate_descent_by_blocks(
@@ -30,19 +32,33 @@ def coordinate_descent_by_blocks(
     The pass returns the block's products with itself and with the residual, which is enough to
     update its coefficients one after another.
     """
-    trace = Trace(np.zeros(design.width))
-    strengths = np.broadcast_to(penalty.strength, design.width)
-    with cached(design.usable(df).select(design.features, design.response)) as rows:
-        moments = column_moments(rows, design)
-        while moments.n and len(trace) < sweeps and not trace.converged:
-            slopes = trace.coefficients.copy()
-            for first in range(0, design.width, block_width):
-                block = slice(first, min(first + block_width, design.width))
-                products = _block_products(rows, design, moments, slopes, block)
-                own_penalty = Penalty(strengths[block], penalty.mixing)
-                slopes[block] = sweep(products[:, :-1], products[:, -1], slopes[block], own_penalty)
-            trace.converged = trace.record(slopes).change < tolerance
-    return trace
+    return path_by_blocks(df, design, [penalty], sweeps, block_width, tolerance)[0]
+
+
+def path_by_blocks(
+    df: DataFrame,
+    design: VectorDesign,
+    penalties: Sequence[Penalty],
+    max_sweeps: int = 100,
+    block_width: int = 2000,
+    tolerance: float = 1e-6,
+    start: np.ndarray | None = None,
+) -> list[Trace]:
+    """Such sweeps for each penalty in turn, from ``start`` and then from the solution before."""
+    slopes, traces = np.zeros(design.width) if start is None else start, []
+    with _cached_rows(df, design) as (rows, moments):
+        for penalty in penalties:
+            trace, strengths = Trace(slopes), np.broadcast_to(penalty.strength, design.width)
+            while moments.n and len(trace) < max_sweeps and not trace.converged:
+                slopes = slopes.copy()
+                for first in range(0, design.width, block_width):
+                    block = slice(first, min(first + block_width, design.width))
+                    products = _block_products(rows, design, moments, slopes, block)
+                    own = Penalty(strengths[block], penalty.mixing)
+                    slopes[block] = sweep(products[:, :-1], products[:, -1], slopes[block], own)
+                trace.converged = trace.record(slopes).change < tolerance
+            traces.append(trace)
+    return traces
 
 
 def gradient_descent_by_passes(
@@ -54,8 +70,7 @@ def gradient_descent_by_passes(
     tolerance: float = 0.0,
 ) -> Trace:
     """Move all coefficients at once, with one pass per step however often a step is halved."""
-    with cached(design.usable(df).select(design.features, design.response)) as rows:
-        moments = column_moments(rows, design)
+    with _cached_rows(df, design) as (rows, moments):
 
         def products_with(slopes: np.ndarray, response_weight: float) -> np.ndarray:
             weights = np.append(slopes * moments.scale, response_weight)
@@ -64,7 +79,7 @@ def gradient_descent_by_passes(
                 centred = design.matrix(batch) - moments.mean
                 return (centred @ weights) @ centred
 
-            sums = reduce_blocks(rows, summarise, weights.shape)
+            sums = rows.reduce(summarise, weights.shape)
             return sums[:-1] * moments.scale / max(moments.n, 1)
 
         def times_xx(direction: np.ndarray) -> np.ndarray:
@@ -74,8 +89,22 @@ def gradient_descent_by_passes(
         return follow_gradient(moments, pull, times_xx, steps, step_size, downhill_only, tolerance)
 
 
+@contextmanager
+def _cached_rows(
+    df: DataFrame, design: VectorDesign
+) -> Iterator[tuple[CachedBlocks, ColumnMoments]]:
+    rows = design.usable(df).select(design.features, design.response)
+    moments = column_moments(rows, design)
+    with cached_blocks(rows, moments.n * design.width) as blocks:
+        yield blocks, moments
+
+
 def _block_products(
-    rows: DataFrame, design: VectorDesign, moments: ColumnMoments, slopes: np.ndarray, block: slice
+    rows: CachedBlocks,
+    design: VectorDesign,
+    moments: ColumnMoments,
+    slopes: np.ndarray,
+    block: slice,
 ) -> np.ndarray:
     """Mean products of some standardised predictors with each other and with the residual."""
     mean, scale = moments.mean, moments.scale
@@ -89,4 +118,4 @@ def _block_products(
         return standardised.T @ np.column_stack([standardised, residual])
 
     size = block.stop - block.start
-    return reduce_blocks(rows, summarise, (size, size + 1)) / moments.n
+    return rows.reduce(summarise, (size, size + 1)) / moments.n

@@ -23,16 +23,18 @@ from stratafit.plans.summaries import DELAY_TOTALS, count_routes, stratum_delays
 from stratafit.plans.tables import FLIGHT_COLUMNS, SCHEMAS, WIDE_DESIGN, read_table, stream_table
 from stratafit.session import scratch_folder
 from stratafit.streaming import jobs
-from stratafit.streaming.inputs import once_per_key
+from stratafit.streaming.inputs import once_per_key, parquet_stream
 from stratafit.streaming.jobs import StreamingJob, current_table, table_folder
 from stratafit.streaming.models import online_descent, running_least_squares
 
-ONLINE_STEPS_PER_BATCH = 32
 
+def load_feed(feed: DataFrame, folder: str, many_copies: bool = False) -> StreamingJob:
+    """Append each message once to the typed table or to the quarantine, in one atomic write.
 
-def load_feed(feed: DataFrame, folder: str) -> StreamingJob:
-    """Append each message once to the typed table or to the quarantine, in one atomic write."""
-    parsed = parse(once_per_key(feed, "message_id"), FLIGHT).where(F.col("status") != HEADER)
+    Set ``many_copies`` if single messages can make up much of a batch.
+    """
+    messages = once_per_key(feed, "message_id", thin_first=many_copies)
+    parsed = parse(messages, FLIGHT).where(F.col("status") != HEADER)
     rows = parsed.withColumn("line", F.when(F.col("status") != VALID, F.col("line")))
     return jobs.append_files(rows, folder, "parquet", by="status")
 
@@ -89,8 +91,8 @@ def track_delay_regression(flights: DataFrame, folder: str) -> StreamingJob:
 
 
 def learn_wide_model(observations: DataFrame, folder: str) -> StreamingJob:
-    """Keep a model of the wide table that takes gradient steps on every arriving batch."""
-    return online_descent(observations, WIDE_DESIGN, "obs_id", folder, ONLINE_STEPS_PER_BATCH)
+    """Keep a model of the wide table that takes a gradient step on every arriving batch."""
+    return online_descent(observations, WIDE_DESIGN, folder)
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +132,12 @@ def stream_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(spark, folder, "term string, estimate double, n_used bigint, rmse double")
 
 
-def stream_online_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The online model after all observations have arrived, with its error on the last batch."""
-    folder = _drain(spark, data_dir, "observations", learn_wide_model)
+def learn_from_files(
+    spark: SparkSession, inbox: str, folder: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Update the wide model in ``folder`` with the new Parquet files in ``inbox``; return it."""
+    arriving = parquet_stream(spark, inbox, SCHEMAS["observations"], files_per_batch)
+    learn_wide_model(arriving, folder).drain()
     schema = "term string, estimate double, n_used bigint, n_updates bigint, batch_rmse double"
     return current_table(spark, folder, schema)
 

@@ -4,6 +4,7 @@ Rows count only if the response and all predictors are finite. Without any, quer
 """
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,13 @@ from stratafit.functions.draws import DEFAULT_SEED
 from stratafit.local import local_table
 from stratafit.models import lasso, least_squares, very_wide
 from stratafit.models.descent import coordinate_descent, gradient_descent
+from stratafit.models.influence import MEASURES, with_influence
+from stratafit.models.logistic import fit_vector_logistic
 from stratafit.models.moments import Moments, column_moments, subset_moments, vector_moments
 from stratafit.models.products import vector_crossproduct
 from stratafit.models.quadratic import Penalty
 from stratafit.models.scaling import standardise
-from stratafit.models.stochastic import fit_sgd
+from stratafit.models.stochastic import Subsets, fit_sgd
 from stratafit.models.trace import Trace
 from stratafit.operators.selection import element_medians
 from stratafit.plans.tables import WIDE_DESIGN, read_table
@@ -29,6 +32,8 @@ TERMS = WIDE_DESIGN.terms
 PENALTY = 0.5
 MIXING = 0.99
 PENALTY_PATH = tuple(4 / 2**step for step in range(10))
+SGD_FRACTION = 0.25
+SGD_UPDATES = 24
 
 
 def predictor_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +75,22 @@ def ols_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("term", "estimate", "std_error", "n_used")
 
 
+def regression_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leverage, standardised residual and Cook's distance of every row in that fit."""
+    return with_influence(_observations(spark, data_dir), WIDE_DESIGN).select("obs_id", *MEASURES)
+
+
+def logistic_wide(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """The log odds of a positive response, by a logistic regression with a ridge ``penalty``."""
+    response = F.col(WIDE_DESIGN.response)
+    label = F.when(F.abs(response) < math.inf, (response > 0).cast("double"))
+    rows = _observations(spark, data_dir).withColumn(WIDE_DESIGN.response, label)
+    fit, loss = fit_vector_logistic(rows, WIDE_DESIGN, penalty)
+    estimates = zip(TERMS, fit.coefficients) if fit.converged else []
+    schema = "term string, estimate double, n_used bigint, log_loss double"
+    return local_table(spark, schema, [(*pair, fit.n, loss) for pair in estimates])
+
+
 def gradient_descent_downhill(
     spark: SparkSession, data_dir: str, step_size: float = 0.4, steps: int = 50
 ) -> DataFrame:
@@ -80,7 +101,7 @@ def gradient_descent_downhill(
 
 
 def gradient_descent_by_passes(
-    spark: SparkSession, data_dir: str, step_size: float = 0.4, steps: int = 10
+    spark: SparkSession, data_dir: str, step_size: float = 0.4, steps: int = 50
 ) -> DataFrame:
     """The same steps by passes over the rows, the way for many thousand predictors."""
     rows = _observations(spark, data_dir)
@@ -91,12 +112,13 @@ def gradient_descent_by_passes(
 def ols_sgd(
     spark: SparkSession,
     data_dir: str,
-    fraction: float = 0.1,
-    updates: int = 100,
+    fraction: float = SGD_FRACTION,
+    updates: int = SGD_UPDATES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The model that stochastic gradient descent finds, with its error on all rows."""
-    fit = fit_sgd(_observations(spark, data_dir), WIDE_DESIGN, "obs_id", fraction, updates, seed)
+    subsets = Subsets("obs_id", fraction, updates, seed)
+    fit = fit_sgd(_observations(spark, data_dir), WIDE_DESIGN, subsets)
     rows = [(*pair, fit.rmse, fit.n) for pair in zip(TERMS, fit.coefficients)] if fit else []
     return local_table(spark, "term string, estimate double, rmse double, n_used bigint", rows)
 
@@ -104,12 +126,13 @@ def ols_sgd(
 def sgd_updates(
     spark: SparkSession,
     data_dir: str,
-    fraction: float = 0.1,
-    updates: int = 100,
+    fraction: float = SGD_FRACTION,
+    updates: int = SGD_UPDATES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Subset size, step size and coefficient change of each update of ``ols_sgd``."""
-    fit = fit_sgd(_observations(spark, data_dir), WIDE_DESIGN, "obs_id", fraction, updates, seed)
+    subsets = Subsets("obs_id", fraction, updates, seed)
+    fit = fit_sgd(_observations(spark, data_dir), WIDE_DESIGN, subsets)
     steps = enumerate(fit.trace.iterations, 1) if fit else []
     rows = [(number, step.n_rows, step.step_size, step.change) for number, step in steps]
     return local_table(spark, "step int, n_rows bigint, step_size double, abs_change double", rows)

@@ -32,13 +32,16 @@ def parquet_stream(
     return reader.parquet(address)
 
 
-def once_per_key(messages: DataFrame, key: str) -> DataFrame:
+def once_per_key(messages: DataFrame, key: str, thin_first: bool = True) -> DataFrame:
     """Drop redeliveries, however late they come.
 
     A watermark would bound the state but let late copies through or drop late originals. So every
     key is remembered: keys only, spread by their hash, and on disk. Spark would shuffle all copies
-    of a key to one task, so copies that arrive together are dropped before that.
+    of a key to one task, so with ``thin_first`` the copies that arrive together are dropped before
+    that. It sends the rows through Python, which pays if they are narrow or if copies are many.
     """
+    if not thin_first:
+        return messages.dropDuplicates([key])
 
     def drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -32,14 +32,12 @@ def running_least_squares(stream: DataFrame, design: Design, folder: str) -> Str
     return replace(job, settings={STATE_PARTITIONS: "1"}) if has_few_cells(design) else job
 
 
-def online_descent(
-    stream: DataFrame, design: VectorDesign, key: str, folder: str, steps_per_batch: int = 1
-) -> StreamingJob:
+def online_descent(stream: DataFrame, design: VectorDesign, folder: str) -> StreamingJob:
     """Improve an ``OnlineModel`` with each batch. The published table is all its state."""
 
     def learn(batch: DataFrame, table: SnapshotTable, version: int) -> None:
         model = _load(table.read(), design) if table.exists() else OnlineModel.untrained(design)
-        learnt = model.learn(batch, design, key, steps_per_batch)
+        learnt = model.learn(batch, design)
         if learnt is not model:
             table.commit(_as_table(table.spark, learnt, design).coalesce(1), version)
 

@@ -10,6 +10,7 @@ from stratafit.airline import DELAY_DESIGN, screened_flights
 from stratafit.functions.draws import normal, random_words, row_seed, uniform
 from stratafit.models import stochastic
 from stratafit.models.bootstrap import bootstrap
+from stratafit.models.design import VectorDesign
 from stratafit.operators.screening import sample_rows
 from stratafit.plans import enrichment, regression, wide
 from stratafit.plans.tables import WIDE_DESIGN, read_table
@@ -95,26 +96,32 @@ def test_each_update_follows_the_gradient_on_the_rows_of_its_subset(spark, awkwa
     z = np.c_[np.ones(len(y)), brute.standardised(x)]
     rows = read_table(spark, awkward_dir, "observations")
     seeds = dict(rows.select("obs_id", row_seed("obs_id", 5, "sgd")).collect())
-    subsets = random_words(np.array([seeds[i] for i in ids]), 8, skip=1).T < 0.3 * 2.0**64
-    fit = stochastic.fit_sgd(rows, WIDE_DESIGN, "obs_id", fraction=0.3, updates=8, seed=5)
-    b, velocity = np.append(y.mean(), np.zeros(100)), np.zeros(101)
-    for chosen, update in zip(subsets, fit.trace.iterations, strict=True):
-        residual = y[chosen] - z[chosen] @ (b + 0.5 * velocity)
-        velocity = 0.5 * velocity + z[chosen].T @ residual / np.linalg.norm(z[chosen], 2) ** 2
+    plan = stochastic.Subsets("obs_id", fraction=0.25, updates=8, seed=5)
+    subsets = np.array([plan.members(np.array([seeds[i] for i in ids]), k) for k in range(8)])
+    assert (subsets.sum(axis=0) == 2).all() and len(np.unique(subsets, axis=0)) == 8
+    b, velocity = np.zeros(100), np.zeros(100)
+    for chosen, update in zip(
+        subsets, stochastic.fit_sgd(rows, WIDE_DESIGN, plan).trace.iterations
+    ):
+        part, size = z[chosen, 1:], update.step_size / chosen.sum()
+        plain = size * (y[chosen] - y.mean() - part @ b) @ part
+        carried = velocity - size * (part @ velocity) @ part
+        velocity = update.coefficients[1:] * x.std(axis=0) - b
+        momentum = (velocity - plain) @ carried / (carried @ carried or 1)
+        assert 0 <= momentum < 1
+        assert_allclose(velocity, plain + momentum * carried, atol=1e-9)
         b = b + velocity
-        assert_allclose(update.coefficients[0] + x @ update.coefficients[1:], z @ b, atol=1e-8)
-    reported = sorted(wide.sgd_updates(spark, awkward_dir, 0.3, 8, 5).collect())
+    reported = sorted(wide.sgd_updates(spark, awkward_dir, 0.25, 8, 5).collect())
     assert [row.n_rows for row in reported] == subsets.sum(axis=1).tolist()
 
 
-def test_stochastic_descent_depends_on_the_seed_alone(spark, data_dir, monkeypatch):
+def test_stochastic_descent_depends_on_the_seed_alone(spark, data_dir):
     rows = read_table(spark, data_dir, "observations")
 
     def fit(df, seed):
-        return stochastic.fit_sgd(df, WIDE_DESIGN, "obs_id", fraction=0.25, updates=12, seed=seed)
+        return stochastic.fit_sgd(df, WIDE_DESIGN, stochastic.Subsets("obs_id", 0.25, 12, seed))
 
     first, other = fit(rows, 1), fit(rows, 2)
-    monkeypatch.setattr(stochastic, "SCAN_BYTES", 5 * 8 * 101**2)
     assert_allclose(fit(rows.repartition(5), 1).coefficients, first.coefficients, atol=1e-9)
     assert not np.allclose(other.coefficients, first.coefficients)
     sizes = [update.n_rows for update in first.trace.iterations]
@@ -123,6 +130,15 @@ def test_stochastic_descent_depends_on_the_seed_alone(spark, data_dir, monkeypat
     assert all(update.change > 0 for update in first.trace.iterations)
 
 
+def test_stochastic_descent_takes_more_predictors_than_a_matrix_could(spark):
+    x, y = samples.random_observations(200, width=5001)
+    rows = spark.createDataFrame(samples.arrow_table("observations", samples.observed(x, y)))
+    design = VectorDesign("response", "features", 5001)
+    assert stochastic.fit_sgd(
+        rows, design, stochastic.Subsets("obs_id", 0.5, 12)
+    ).rmse < 0.2 * y.std()
+
+
 def test_bootstrap_errors_agree_with_the_sandwich_formula(spark, data_dir):
     x, y = brute.delay_matrix(brute.table(data_dir, "flights"))
     b = np.linalg.lstsq(x, y)[0]

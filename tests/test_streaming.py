@@ -100,7 +100,10 @@ def test_each_line_is_appended_to_its_origin_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(written.drop("n_files"), live_sql.STREAM_EXPORT_BY_ORIGIN, awkward_dir)
 
 
-def test_lines_are_also_appended_on_storage_that_only_spark_reaches(spark, tiny_dir, tmp_path):
+def test_lines_are_also_appended_on_storage_that_only_spark_reaches(
+    spark, tiny_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(jobs, "is_reachable", lambda *_: False)
     with session_settings(spark, {"fs.viewfs.mounttable.live.link./data": tmp_path.as_uri()}):
         folder = "viewfs://live/data/job"
         live.split_by_origin(stream_table(spark, tiny_dir, "flight_lines"), folder).drain()
@@ -153,8 +156,11 @@ def excess_error(model, data_dir):
     return (found - best) / (y.var() - best)
 
 
-def test_online_learning_explains_most_of_what_least_squares_does(spark, data_dir):
-    assert excess_error(live.stream_online_sgd(spark, data_dir), data_dir) < 0.03
+def test_online_learning_explains_most_of_what_least_squares_does(spark, data_dir, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    spark.read.parquet(f"{data_dir}/observations.parquet").repartition(8).write.parquet(inbox)
+    model = live.learn_from_files(spark, inbox, str(tmp_path / "job"))
+    assert model.first().n_updates == 8 and excess_error(model, data_dir) < 0.03
 
 
 def test_online_learning_resumes_from_its_coefficients(spark, data_dir, tmp_path):
@@ -164,11 +170,13 @@ def test_online_learning_resumes_from_its_coefficients(spark, data_dir, tmp_path
     )
     for start in range(0, len(rows), 600):
         for deliveries in steady, stopped:
-            deliveries.arrive(rows.slice(start, 600))
+            for part in range(start, min(start + 600, len(rows)), 200):
+                # The time stamp fixes the order of the batches.
+                os.utime(deliveries.arrive(rows.slice(part, 200)), (1e9 + part, 1e9 + part))
             deliveries.run()
         stopped.forget_last_commit()
     first, second = (each.table().read() for each in (steady, stopped))
     assert_allclose(*(brute.by_term(df, terms=brute.WIDE_TERMS) for df in (first, second)))
     assert excess_error(second, data_dir) < 0.03
-    assert second.first().n_updates == 3 * live.ONLINE_STEPS_PER_BATCH
+    assert second.first().n_updates == len(range(0, len(rows), 200))
     assert second.first().forecast_rmse < 0.5 * brute.wide_matrix(data_dir)[1].std()
