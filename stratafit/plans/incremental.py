@@ -7,7 +7,7 @@ from stratafit.airline import DELAY_DESIGN, FLIGHT, STRATUM, screened_flights
 from stratafit.local import local_table
 from stratafit.models.moments import cell_moments
 from stratafit.models.periods import expanding_fits
-from stratafit.operators.joins import without_keys
+from stratafit.operators.layout import cached
 from stratafit.operators.records import records
 from stratafit.operators.summaries import mean_by, merge_means
 from stratafit.plans.summaries import DELAY_TOTALS
@@ -31,32 +31,45 @@ class StratumSummary:
             self.table.commit(mean_by(flights, STRATUM, "arr_delay"), files=no_files)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Add the raw lines of every ``file_name`` that has not been merged before."""
-        merged_files = self.table.read("files", _FILES)
-        lines = without_keys(delivery, merged_files, ["file_name"])
-        if lines.isEmpty():
-            return
-        added = mean_by(records(lines, FLIGHT, typed=[*STRATUM, "arr_delay"]), STRATUM, "arr_delay")
-        self.table.commit(
-            merge_means(self.table.read().unionByName(added), STRATUM),
-            files=merged_files.union(lines.select("file_name")).distinct(),
-        )
+        """Add the raw lines of every ``file_name`` that has not been merged before.
+
+        One scan of the names alone finds the new files, and only their lines are read.
+        """
+        merged_files, name = self.table.read("files", _FILES), F.col("file_name")
+        with cached(delivery.select(name).subtract(merged_files)) as new_files:
+            n_new, first, last = new_files.agg(F.count("*"), F.min(name), F.max(name)).first()
+            if n_new == 0:
+                return
+            # The range reaches the scan, which so skips what was delivered before or after.
+            in_range = delivery.where(name.between(first, last) | F.isnull(name))
+            is_new = name.eqNullSafe(F.col("_new"))
+            lines = in_range.join(new_files.toDF("_new"), is_new, "left_semi")
+            delays = records(lines, FLIGHT, typed=[*STRATUM, "arr_delay"])
+            both = self.table.read().unionByName(mean_by(delays, STRATUM, "arr_delay"))
+            self.table.commit(merge_means(both, STRATUM), files=merged_files.union(new_files))
 
     def read(self) -> DataFrame:
         return self.table.read().withColumnsRenamed(DELAY_TOTALS)
 
 
 class YearlyStatistics:
-    """The sufficient statistics of the delay regression, stored by year."""
+    """The sufficient statistics of the delay regression, stored by delivery and year."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = SnapshotTable(spark, folder)
 
-    def deliver(self, flights: DataFrame) -> None:
-        """Add or replace the entries of the years in ``flights``, which holds those years whole."""
-        dated = flights.where(F.isnotnull("flight_year"))
-        cells = cell_moments(screened_flights(dated), DELAY_DESIGN, ["flight_year"])
-        self.table.upsert(cells, ["flight_year"], replaced=dated)
+    def deliver(self, name: str, flights: DataFrame) -> None:
+        """Store the entries of a delivery, such as one filing year, in place of any of that name.
+
+        A flight counts in its own year, so one that is filed late adds to an earlier year's fit.
+        """
+        dated = screened_flights(flights.where(F.isnotnull("flight_year")))
+        cells = cell_moments(
+            dated, DELAY_DESIGN, ["flight_year"]
+        ).withColumn("delivery", F.lit(name))
+        if self.table.exists():
+            cells = cells.unionByName(self.table.read().where(F.col("delivery") != name))
+        self.table.commit(cells)
 
     def fits(self) -> DataFrame:
         """For each stored ``through_year``, the regression on it and all earlier years."""
@@ -75,5 +88,9 @@ def merge_stratum_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ols_yearly_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the delay regression moves as years are added; null estimates while it is not unique."""
     statistics = YearlyStatistics(spark, scratch_folder(spark, "yearly-statistics"))
-    statistics.deliver(read_table(spark, data_dir, "flights"))
+    flights = read_table(spark, data_dir, "flights")
+    # Ids follow the order of filing, so the later half also holds late reports of earlier years.
+    is_earlier = F.col("flight_id") <= flights.agg(F.floor(F.avg("flight_id"))).first()[0]
+    statistics.deliver("earlier filings", flights.where(is_earlier))
+    statistics.deliver("later filings", flights.where(~is_earlier))
     return statistics.fits()

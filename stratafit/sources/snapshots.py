@@ -57,17 +57,10 @@ class SnapshotTable:
         if len(self._written) > self.keep:
             self._written.pop(0).delete()
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        version: int | None = None,
-        replaced: DataFrame | None = None,
-    ) -> None:
-        """Add ``rows``, dropping the stored rows with their keys or with those of ``replaced``."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
+        """Add ``rows``, dropping the stored rows with their keys."""
         if self.exists():
-            outdated = rows if replaced is None else replaced
-            rows = rows.unionByName(without_keys(self.read(), outdated, keys)).hint("rebalance")
+            rows = rows.unionByName(without_keys(self.read(), rows, keys)).hint("rebalance")
         self.commit(rows, version)
 
     def _folder(self, version: int) -> str:

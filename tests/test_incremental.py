@@ -8,6 +8,7 @@ from stratafit.plans import incremental_sql
 from stratafit.plans.incremental import StratumSummary, YearlyStatistics
 from stratafit.plans.tables import read_table
 from stratafit.sources.snapshots import SnapshotTable
+from tests import samples
 from tests.compare import assert_matches_sql
 
 
@@ -44,14 +45,25 @@ def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path):
     assert sorted(int(path.name[-2:]) for path in tmp_path.iterdir()) == [0, 2, 3]
 
 
-def test_a_delivered_year_replaces_only_its_own_entry(spark, awkward_dir, tmp_path):
+def test_a_delivery_replaces_only_its_own_entries(spark, awkward_dir, tmp_path):
     flights, year = read_table(spark, awkward_dir, "flights"), F.col("flight_year")
     mistaken = flights.where(year == 2003).withColumn("arr_delay", F.lit(500))
-    withdrawn = mistaken.withColumn("flight_year", F.lit(1950))
     statistics = YearlyStatistics(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         statistics.fits()
-    statistics.deliver(flights.where(year > 2003).union(mistaken).union(withdrawn))
-    statistics.deliver(flights.where(year <= 2003))
-    statistics.deliver(withdrawn.withColumn("arr_delay", F.lit(9999)))
+    statistics.deliver("early", mistaken.union(mistaken.withColumn("flight_year", F.lit(1950))))
+    statistics.deliver("late", flights.where(year > 2003))
+    statistics.deliver("early", flights.where(year <= 2003))
     assert_matches_sql(statistics.fits(), incremental_sql.OLS_YEARLY_REFIT, awkward_dir)
+
+
+def test_a_flight_filed_late_adds_to_its_own_year_once(spark, tmp_path):
+    def delivery(*years):
+        flights = samples.numbered(samples.flight(flight_year=year) for year in years)
+        return spark.createDataFrame(samples.arrow_table("flights", flights))
+
+    statistics = YearlyStatistics(spark, str(tmp_path))
+    statistics.deliver("2003", delivery(2003, 2003, 2003))
+    for _ in range(2):
+        statistics.deliver("2004", delivery(2004, 2003))
+    assert dict(statistics.fits().select("through_year", "n_used").collect()) == {2003: 4, 2004: 5}
