@@ -81,7 +81,7 @@ def reduce_blocks(
 
 @dataclass(frozen=True)
 class CachedBlocks:
-    """Rows packed into Arrow blocks, so that a pass hands them to Python without converting them."""
+    """Rows packed into Arrow blocks, which a pass hands to Python without converting them."""
 
     packed: DataFrame
 

@@ -1,9 +1,9 @@
 """Order statistics of every element of a vector column, without sorting or shuffling the values.
 
 Each pass cuts the range in which a wanted rank can still lie into cells, and Spark counts the
-values per cell. The first cuts come from a few rows and only affect how soon the search ends.
+values per cell. The first cuts come from an even draw among all rows, in a pass of its own.
 Later cuts divide the 64-bit patterns of the remaining range evenly, so seven more passes reach
-any double. One or two passes are the rule.
+any double. One or two counting passes are the rule.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from stratafit.operators.blocks import as_matrix, reduce_blocks
 
 CUTS = 2048
-GUIDE_ROWS = 4096
+GUIDE_ROWS = 2048
 
 _MAGNITUDE = np.int64(2**63 - 1)
 
@@ -63,7 +63,7 @@ def select_ranks(
 ) -> Selection:
     """The values at ``ranks(n)``, counted from 0, among the ascending values of each element."""
     vectors = df.select(column)
-    guide = np.array([row[0] for row in vectors.take(GUIDE_ROWS)], dtype=float)
+    guide = _drawn_vectors(vectors, width)
     if len(guide) == 0:
         return Selection(0, np.empty((0, 0)))
     stride = -(-len(guide) // n_cuts)
@@ -81,6 +81,26 @@ def select_ranks(
     return Selection(n, np.array([found[j] for j in range(width)]))
 
 
+def _drawn_vectors(vectors: DataFrame, width: int) -> np.ndarray:
+    """The ``GUIDE_ROWS`` distinct vectors with the lowest hashes, wherever they lie."""
+    n_rows = GUIDE_ROWS
+
+    def lowest(*candidates: np.ndarray) -> np.ndarray:
+        """Each row is a negative hash and its vector; rows of zeros fill up."""
+        rows = np.vstack(candidates)
+        chosen = rows[np.unique(rows[:, 0], return_index=True)[1][:n_rows]]
+        return np.pad(chosen, ((0, n_rows - len(chosen)), (0, 0)))
+
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        return lowest(np.c_[batch.column(1).to_numpy(), as_matrix(batch.column(0), width)])
+
+    hashed = vectors.withColumn(
+        "_hash", -1 - F.shiftrightunsigned(F.xxhash64(*vectors.columns), 12)
+    )
+    rows = reduce_blocks(hashed, summarise, (n_rows, 1 + width), lowest)
+    return rows[rows[:, 0] < 0, 1:]
+
+
 def _count_cells(
     vectors: DataFrame, width: int, cuts: dict[int, np.ndarray]
 ) -> dict[int, np.ndarray]:
