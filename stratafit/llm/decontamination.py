@@ -1,8 +1,8 @@
 """Find the documents that quote items of an evaluation set. Only built-in functions are used.
 
 1. Every document is covered with windows of about the sizes that the items have, and each window
-   gets a SimHash fingerprint of its word pairs. Windows start every few words. In return, an item is
-   fingerprinted from each of its first few words, so one of its windows lines up with any quotation.
+   gets a SimHash fingerprint. Windows start every few words. In return, an item is fingerprinted
+   from each of its first few words, so one of its windows lines up with any quotation.
 2. A multi-index of the items' fingerprints finds all that lie within a Hamming radius.
 3. Each such candidate is verified on the stretch of the document that has exactly the item's
    length. The similarity is the weighted share of the item's shingles that this stretch has. A
@@ -25,9 +25,12 @@ from stratafit.llm.corpus import look_up, texts_of, without_documents
 from stratafit.local import local_table
 from stratafit.session import Scratch, stored
 
-# Window sizes in word pairs. An item gets the largest that fits, a long one several end to end.
+# Window sizes in words. An item gets the largest that fits, a long one several end to end.
 WINDOW_SIZES = (1, 2, 4, 6, 9, 12, 16, 20, 25, 32, 40, 48, simhash.MAX_WINDOW)
 MAX_STRIDE = 5
+# The index also turns up most fingerprints just beyond the radius. Up to here they are verified.
+SPARE_BITS = 2
+SHORT_WORD_BYTES = 3
 # An index of this many keys takes about 90 MB as a broadcast. A larger one is joined by a shuffle.
 MAX_BROADCAST_KEYS = 1 << 20
 
@@ -79,7 +82,9 @@ def find_quotations(docs: DataFrame, items: DataFrame, rule: Quotation = Quotati
         return stored(matches.select("doc_id", "item_id", "similarity", "first_word", "distance"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Quotation = Quotation()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rule: Quotation = Quotation()
+) -> DataFrame:
     """The rows of the documents that quote no item."""
     return without_documents(docs, find_quotations(docs, items, rule))
 
@@ -94,41 +99,53 @@ def _stride(size: Column) -> Column:
 
 def _window_size() -> Column:
     """The largest window that fits into an item's ``words`` from each start within one stride."""
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _stride(size) <= F.size("words"))
-    return F.array_max(fitting)
+    sizes = F.lit(list(WINDOW_SIZES))
+    return F.array_max(F.filter(sizes, lambda size: size + _stride(size) <= F.size("words")))
 
 
-def _word_pairs() -> Column:
-    return _shingles(F.col("words"), F.lit(0), F.size("words"), 2).alias("pairs")
+def _features() -> Column:
+    """A hash for each of the ``words`` but the last.
+
+    Short words are so common that they would make all fingerprints alike, so each is hashed
+    together with the word after it.
+    """
+    all_words = F.col("words")
+
+    def hashed(at: Column) -> Column:
+        word = all_words[at]
+        return F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD_BYTES, all_words[at + 1]))
+
+    last = F.size(all_words) - 2
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), hashed)).alias("features")
 
 
 def _windows(rows: DataFrame, starts: Column, longest: int) -> DataFrame:
-    """In place of each row's ``pairs``, the ``fingerprint`` of ``size`` of them from each start."""
-    others = [name for name in rows.columns if name != "pairs"]
+    """In place of each row's ``features``, the ``fingerprint`` of ``size`` from each start."""
+    others = [name for name in rows.columns if name != "features"]
     started = rows.withColumn("start", F.explode(starts))
-    cut = started.withColumn("pairs", F.slice("pairs", F.col("start") + 1, "size"))
-    fingerprint = simhash.fingerprint(F.col("pairs"), longest)
+    cut = started.withColumn("features", F.slice("features", F.col("start") + 1, "size"))
+    fingerprint = simhash.fingerprint(F.col("features"), longest)
     return cut.select(*others, "start", fingerprint.alias("fingerprint"))
 
 
 def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
     size, length = F.col("size"), F.size("words").alias("length")
-    sized = items.select("item", length, _word_pairs(), _window_size().alias("size"))
-    every_start = F.sequence(F.lit(0), F.size("pairs") - size)
+    sized = items.select("item", length, _features(), _window_size().alias("size"))
+    every_start = F.sequence(F.lit(0), F.size("features") - size)
     starts = F.filter(every_start, lambda start: start % size < _stride(size))
     windows = _windows(sized, starts, max(sizes))
     return windows.withColumnsRenamed({"start": "offset", "fingerprint": "wanted"})
 
 
 def _document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    paired = texts.withColumn("words", words(F.col("text"))).select("doc_id", _word_pairs())
-    last = F.size("pairs") - F.col("size")
+    paired = texts.withColumn("words", words(F.col("text"))).select("doc_id", _features())
+    last = F.size("features") - F.col("size")
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, _stride(F.col("size"))))
     return _windows(paired.withColumn("size", F.explode(F.lit(sizes))), starts, max(sizes))
 
 
 def _near_windows(windows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
-    """The words at which items would start, going by each pair of windows within the radius."""
+    """The words at which items would start, going by each pair of near windows."""
     size, fingerprint, wanted = F.col("size"), F.col("fingerprint"), F.col("wanted")
     index = known.select(F.explode(simhash.index_keys(wanted, size, radius)).alias("key"), wanted)
     n_keys = known.count() * simhash.N_BLOCKS * len(simhash.bit_flips(radius))
@@ -136,7 +153,7 @@ def _near_windows(windows: DataFrame, known: DataFrame, radius: int) -> DataFram
     probes = windows.withColumn("key", F.explode(simhash.probe_keys(fingerprint, size)))
     met = probes.join(index.hint(strategy), "key")
     near = met.withColumn("distance", simhash.hamming_distance(fingerprint, wanted))
-    hits = near.where(F.col("distance") <= radius).join(known, ["size", "wanted"])
+    hits = near.where(F.col("distance") <= radius + SPARE_BITS).join(known, ["size", "wanted"])
     first_word = (F.col("start") - F.col("offset")).alias("first_word")
     return hits.select("doc_id", "item", "length", first_word, "distance")
 
