@@ -40,5 +40,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    nodes = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

@@ -68,7 +68,7 @@ def look_up(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Null is an id like any other."""
+    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Null counts as an id."""
     marks = unwanted.select("doc_id").distinct().withColumn("unwanted", F.lit(True))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return look_up(rows, marks, ["doc_id"]).where(F.isnull("unwanted")).select("row.*")

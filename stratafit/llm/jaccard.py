@@ -125,7 +125,8 @@ def _distinct_rows(
             (F.sum(F.floor(16 * F.log2("n_rows"))) / size).alias("typicality"),
         )
     )
-    matrix = scratch.store(ordered.where(100 * F.size("columns").cast("long") >= rule.percent * size))
+    shares_enough = 100 * F.size("columns").cast("bigint") >= rule.percent * size
+    matrix = scratch.store(ordered.where(shares_enough))
     scratch.discard(shared)
     return members, matrix
 
@@ -194,7 +195,7 @@ def _tiled_product(entries: DataFrame, rule: Similarity, scratch: Scratch) -> Da
 
 
 def _completed(pairs: DataFrame, matrix: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs that link, once the rest of their rows is multiplied. A null rest is a whole row."""
+    """The pairs that link once the rest of their rows, or for null all of them, is multiplied."""
     for side in "ab":
         rows = matrix.select("doc_id", "size", "columns").toDF(f"doc_{side}", f"size_{side}", "all")
         length = F.coalesce(F.col(f"rest_{side}").cast("int"), F.size("all"))

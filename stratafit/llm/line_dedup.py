@@ -22,7 +22,10 @@ _TEXT_KEY = ["doc_id", "text_hash"]
 
 
 def deduplicate_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, n_batches: int = N_BATCHES
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_docs: int = MIN_DOCS,
+    n_batches: int = N_BATCHES,
 ) -> DataFrame:
     """For every input ``row``, as a struct: ``n_lines``, ``n_dropped`` and the ``kept`` text.
 

@@ -37,7 +37,7 @@ class Run:
 
     @property
     def name(self) -> str:
-        return f"run_{self.first}_{self.last}_level_{self.level}_buckets_{self.buckets}_{self.token}"
+        return "run_{first}_{last}_level_{level}_buckets_{buckets}_{token}".format_map(vars(self))
 
 
 class LineIndex(AbstractContextManager):
@@ -136,7 +136,7 @@ class LineIndex(AbstractContextManager):
 
 
 def _merge(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """A merge join and not an aggregate of the union, which Spark 4.1 gets wrong for bucketed scans."""
+    """A merge join, as Spark 4.1 gets the aggregate of a union of bucketed scans wrong."""
     both = older.alias("old").join(newer.hint("merge").alias("new"), LINE_HASH, "full")
     n_docs = F.zeroifnull("old.n_docs") + F.zeroifnull("new.n_docs")
     keeper = F.greatest("old.keeper", "new.keeper")

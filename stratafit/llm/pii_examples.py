@@ -20,7 +20,8 @@ from stratafit.llm.pii_patterns import Span
 CUES = {
     "name": (
         "Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "name is", "Name:", "Author:", "signed",
-        "Herr", "Frau", "heiße", "Monsieur", "Madame", "Mme", "m'appelle", "Señor", "Señora", "llamo",
+        "Herr", "Frau", "heiße", "Monsieur", "Madame", "Mme", "m'appelle",
+        "Señor", "Señora", "llamo",
     ),
     "number": (
         "phone", "Phone:", "Tel.", "call", "fax", "mobile", "SSN", "passport", "account", "card",

@@ -29,7 +29,8 @@ def pattern_spans(text: str) -> Iterator[Span]:
     if _DIGIT.search(text):
         checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
         for kind, pattern, check in checks:
-            yield from (Span(kind, *found.span()) for found in pattern.finditer(text) if check(found))
+            for found in filter(check, pattern.finditer(text)):
+                yield Span(kind, *found.span())
 
 
 def _is_ip(found: re.Match) -> bool:

@@ -139,7 +139,7 @@ def term_counts(block: pa.Array) -> np.ndarray:
 
 
 def _distance_counts(block: pa.Array) -> np.ndarray:
-    """Per text, how many words are new, and how many last came 1, 2 to 3, 4 to 7... words before."""
+    """Per text, the words that are new, and those last seen 1, 2 to 3, 4 to 7... words before."""
     words, sizes = lower_words(block)
     codes = words.dictionary_encode().indices.to_numpy().astype(np.int64)
     codes, places = np.divmod(np.sort((codes << 32) + np.arange(len(codes))), 1 << 32)

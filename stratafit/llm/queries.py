@@ -27,7 +27,9 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again, with the SHA-256 of its ids and of that text."""
     vocabulary = Vocabulary.load(BYTE_VOCABULARY, tokenizer_dir)
     return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
@@ -45,7 +47,9 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     classifier = fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
     predicted = (F.col("score") >= threshold).cast("int")
     scored = classifier.score(docs)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +94,8 @@ def benchmark_quotations(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, of=4)
-    identifier = fit_languages(docs.where(~held_out))
-    return identifier.predict(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    predicted = fit_languages(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def nearest_embeddings(
@@ -124,7 +128,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(
     spark: SparkSession, data_dir: str, limit: int = 2048, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Count every document's bytes and tokens, and mark those too long for a context of ``limit``."""
+    """Count every document's bytes and tokens, and mark those with more tokens than ``limit``."""
     vocabulary = Vocabulary.load(WORD_VOCABULARY, tokenizer_dir)
     counts = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)

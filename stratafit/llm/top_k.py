@@ -48,10 +48,13 @@ class VectorIndex:
     n_shards: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, shard_rows: int = 8192, leaf_rows: int = 64) -> "VectorIndex":
+    def build(
+        cls, vectors: DataFrame, shard_rows: int = 8192, leaf_rows: int = 64
+    ) -> "VectorIndex":
         n_shards = max(1, math.ceil(vectors.count() / shard_rows))
         rows = vectors.select("vec_id", "vector").dropna()
-        dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), n_shards)).repartition("shard")
+        shard = F.pmod(F.xxhash64("vec_id"), n_shards)
+        dealt = rows.withColumn("shard", shard).repartition("shard")
         shards = dealt.groupBy("shard", "vec_id").agg(F.max("vector").alias("vector"))
         trees = shards.groupBy("shard").applyInArrow(_tree_builder(leaf_rows), _TREES)
         return cls(stored(trees), n_shards)
@@ -64,6 +67,7 @@ class VectorIndex:
         """
         spark = queries.sparkSession
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank, floor = F.row_number().over(by_score), F.col("score").alias("floor")
         with Scratch(spark) as scratch:
             named = queries.select(F.col("vec_id").alias("query_id"), "vector").dropna()
             asked = scratch.store(named.groupBy("query_id").agg(F.max("vector").alias("vector")))
@@ -71,15 +75,15 @@ class VectorIndex:
             best, visited = local_table(spark, f"{_HITS}, rank int"), 0
             while visited < self.n_shards:
                 wave = range(visited, min(self.n_shards, max(1, visited * WAVE_GROWTH)))
-                kth = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+                kth = best.where(F.col("rank") == k).select("query_id", floor)
                 hits = self._visit(asked.join(kth, "query_id", "left"), wave, n_blocks, k)
-                ranked = best.drop("rank").union(hits).withColumn("rank", F.row_number().over(by_score))
+                ranked = best.drop("rank").union(hits).withColumn("rank", rank)
                 keep = stored if wave.stop == self.n_shards else scratch.store
                 best, visited = keep(ranked.where(F.col("rank") <= k)), wave.stop
         return best.select("query_id", "rank", "vec_id", "score")
 
     def _visit(self, queries: DataFrame, wave: range, n_blocks: int, k: int) -> DataFrame:
-        """Search the shards of a wave. They count from a block's own, so that all shards have work."""
+        """Search a wave's shards, counted from each block's own so that all of them have work."""
         steps = F.sequence(F.lit(wave.start), F.lit(wave.stop - 1))
 
         def tiles(rows: DataFrame) -> DataFrame:
@@ -111,7 +115,9 @@ def _tree_searcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             trees[name][0].values.to_numpy() for name in ("ids", "vectors", "centres", "radii")
         )
         width = len(vectors) // len(ids)
-        tree = BallTree(ids, vectors.reshape(len(ids), width), centres.reshape(len(radii), width), radii)
+        tree = BallTree(
+            ids, vectors.reshape(len(ids), width), centres.reshape(len(radii), width), radii
+        )
         query_ids = queries["query_id"].to_numpy()
         floors = queries["floor"].fill_null(NO_SCORE).to_numpy()
         best = tree.search(query_ids, _padded(queries["vector"], width)[:, :width], floors, k)

@@ -100,8 +100,8 @@ class BlockEncoder:
 
 
 def _is_byte_level(spec: dict) -> bool:
-    splitter = spec["pre_tokenizer"] or {}
-    marks = spec["model"].get("end_of_word_suffix") or spec["model"].get("continuing_subword_prefix")
+    splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
+    marks = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
     by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     return by_pattern and not (splitter["add_prefix_space"] or spec["normalizer"] or marks)
 
