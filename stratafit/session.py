@@ -99,5 +99,8 @@ class Scratch(AbstractContextManager):
 
 
 def _written(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+    # The table takes the place of the shuffles behind it, whose files would otherwise linger.
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with session_defaults(df.sparkSession, cleanup):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
