@@ -90,7 +90,7 @@ def fit_common_slope(
         if len(levels["level"]) < len(factor.levels) or not _has_maximum(levels):
             log.warning("no %s fit on %d rows: no unique finite maximum", family.name, n)
             return LikelihoodFit(n, Trace(np.zeros(len(design.terms))))
-        _, rising, falling, _ = family.terms(0 * levels["x"], levels["exposure"], levels["events"])
+        _, rising, falling, _ = family.terms(0.0, levels["exposure"], levels["events"])
         with cached_blocks(rows, 4 * int(levels["n_cells"].sum())) as blocks:
             here = _Point.at(blocks, family, rising - falling, 0.0)
             trace = Trace(to_terms @ np.append(here.levels, here.slope))
@@ -105,10 +105,11 @@ def fit_common_slope(
 
 def _level_ranges(rows: DataFrame, family: Family) -> dict[str, np.ndarray]:
     """Per level, its totals and the range of x among cells that resist falling, and rising."""
-    sides = {"events": F.when(F.col("events") > 0, F.col("x")), "resists": F.when(family.resists(), F.col("x"))}
+    conditions = {"events": F.col("events") > 0, "resists": family.resists()}
+    sides = {side: F.when(condition, F.col("x")) for side, condition in conditions.items()}
     table = rows.groupBy("level").agg(
         F.count("*").alias("n_cells"),
-        *(F.sum(name).alias(name) for name in ("x", "exposure", "events")),
+        *(F.sum(name).alias(name) for name in ("exposure", "events")),
         *(F.min(x).alias(f"{side} from") for side, x in sides.items()),
         *(F.max(x).alias(f"{side} to") for side, x in sides.items()),
     )
