@@ -78,6 +78,13 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return decoded(ids)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """As ``encode``, with the SHA-256 of the ids and of the text that they decode to."""
+    decoded = decode(F.col("ids"), vocabulary)
+    digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2(decoded, 256)}
+    return encode(docs, vocabulary).withColumns(digests)
+
+
 def halves(text: str, leaf_chars: int) -> list[str]:
     """The leaves of a text from left to right."""
     if len(text) <= leaf_chars:

@@ -32,12 +32,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again, with the SHA-256 of its ids and of that text."""
     vocabulary = Vocabulary.load(BYTE_VOCABULARY, tokenizer_dir)
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
-    )
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary).drop("ids")
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
