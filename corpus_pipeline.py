@@ -54,8 +54,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the packed ``ids`` of every row; a null text has no tokens."""
-    return bpe.encode(docs, Vocabulary.load(BYTE_VOCABULARY))
+    """The packed token ``ids`` of every row, with digests of them and of their decoded text.
+
+    A null or empty text has no tokens, and repeated rows are each encoded.
+    """
+    return bpe.round_trip(docs, Vocabulary.load(BYTE_VOCABULARY))
 
 
 STAGES = [
