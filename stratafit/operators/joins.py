@@ -1,6 +1,7 @@
 """Join a large table to a lookup of any size, without sending a heavy key to one task."""
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -83,7 +84,8 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Data
     def salted(df: DataFrame, salt: Column) -> DataFrame:
         return _join(df, F.broadcast(heavy), on, "left").withColumn("_salt", salt).drop("_slices")
 
-    drawn = facts.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *facts.columns))
+    hashable = [name for name, kind in facts.dtypes if not re.search(r"map<|\bvariant\b", kind)]
+    drawn = facts.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *hashable))
     left = salted(drawn, F.pmod("_salt", slices))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return _join(left, right.hint("merge"), [*on, "_salt"], "left").drop("_salt")
