@@ -2,5 +2,5 @@
 
 For squared error, every iterate of every solver is a function of the data's means and
 cross-products. One pass therefore serves any number of sweeps, steps, penalties and folds.
-Logistic and very wide models have no such summary and make one pass per iteration.
+Logistic, stochastic and very wide models make one pass per iteration over cached blocks instead.
 """

@@ -103,9 +103,6 @@ class Moments(ColumnMoments):
     def squares(self) -> np.ndarray:
         return np.diag(self.scatter)
 
-    def by_column(self) -> ColumnMoments:
-        return ColumnMoments(self.n, self.mean, self.squares[None])
-
     def problem(self, scaling: ColumnMoments | None = None) -> Quadratic:
         """Least squares on an intercept and the predictors, standardised by any ``scaling``."""
         shift, scale = np.zeros_like(self.mean), np.ones_like(self.mean)

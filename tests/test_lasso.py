@@ -9,7 +9,7 @@ from stratafit.models.design import VectorDesign
 from stratafit.models.lasso import cross_validate, debiased_intervals, fit_lasso
 from stratafit.models.moments import Moments, column_moments, vector_moments
 from stratafit.models.quadratic import Penalty
-from stratafit.models.very_wide import coordinate_descent_by_blocks
+from stratafit.models.very_wide import coordinate_descent_by_blocks, path_by_blocks
 from stratafit.plans import wide
 from stratafit.plans.tables import read_table
 from tests import brute, samples
@@ -147,3 +147,15 @@ def test_uncertainty_is_reported_for_exactly_the_selected_predictors(spark, fill
     selected = dict(fit.select("term", "estimate").collect())
     assert {row.term: row.lasso_estimate for row in rows} == pytest.approx(selected)
     assert all(row.lower < row.estimate - 2 * row.std_error < row.upper for row in rows)
+
+
+def test_a_path_by_passes_starts_each_penalty_from_the_one_before(spark):
+    x, y = samples.random_observations(100, width=6)
+    rows = spark.createDataFrame(samples.arrow_table("observations", samples.observed(x, y)))
+    design, strengths = VectorDesign("response", "features", 6), [2.0, 1.0]
+    path = path_by_blocks(rows, design, list(map(Penalty, strengths)), tolerance=1e-4)
+    assert (path[1].start == path[0].coefficients).all()
+    for trace, strength in zip(path, strengths):
+        expected = brute.lasso_sweeps(brute.standardised(x), y, strength, 200)[-1]
+        assert trace.converged
+        assert_allclose(trace.coefficients, expected, atol=1e-3)
