@@ -57,5 +57,6 @@ def test_unwanted_documents_also_go_when_their_list_is_too_long_to_broadcast(spa
     docs = samples.with_clashing_columns(
         samples.table(spark, [(1, "a"), (2, "b"), (None, "c")] * 2)
     )
+    docs = docs.withColumn("notes", F.create_map("text", "doc_id"))
     kept = corpus.without_documents(docs, docs.where(F.col("doc_id") == 2))
     assert kept.columns == docs.columns and sorted(row.text for row in kept.collect()) == [*"aacc"]
