@@ -2,6 +2,8 @@
 
 import json
 import os
+import string
+import struct
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,7 +17,7 @@ ID_TYPE = np.dtype("<u4")
 # The most words, and bytes of words, whose ids a task remembers.
 MEMO_WORDS = 400_000
 MEMO_BYTES = 16 << 20
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 256
 
 # The split pattern of tokenizers that drop white space and mark the ends of words instead.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -28,6 +30,10 @@ _WORD_NORMALIZERS = [
 _OPENS_WORD = np.array(
     [bytes([byte]).isalnum() or 0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte in range(256)]
 )
+_CLOSERS = b".,;:!?\n"
+_CLOSES_WORD = np.isin(np.arange(256), list(_CLOSERS))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
 
 
 @dataclass(frozen=True)
@@ -77,26 +83,41 @@ class BlockEncoder:
     def encode(self, block: pa.Array) -> pa.Array:
         """The ids of each text as little-endian 32-bit integers, without added special tokens."""
         data, bounds = text_bytes(block)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        # Both families of tokenizers start afresh at a space that a word follows.
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[_OPENS_WORD[data[spaces + 1]]]] = is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_starts(data, bounds)
         words = cut(data, cuts).dictionary_encode()
-        ids, ends = text_bytes(self._ids(words.dictionary.to_pylist()).take(words.indices))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids, ends = text_bytes(self._ids(distinct).take(words.indices))
         return cut(ids, ends[np.searchsorted(cuts, bounds)], pa.large_binary()).cast(pa.binary())
 
     def _ids(self, words: list[str]) -> pa.Array:
         if len(self._memo) > MEMO_WORDS or self._memo_bytes > MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        memo = self._memo
-        unknown = [word for word in words if word not in memo]
-        self._memo_bytes += sum(map(len, unknown))
+        packed = list(map(self._memo.get, words))
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
         for start in range(0, len(unknown), WORDS_PER_CALL):
-            some = unknown[start : start + WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            memo.update(zip(some, (np.array(found.ids, ID_TYPE).tobytes() for found in encodings)))
-        return pa.array([memo[word] for word in words], pa.large_binary())
+            places = unknown[start : start + WORDS_PER_CALL]
+            asked = [words[place] for place in places]
+            self._memo_bytes += sum(map(len, asked))
+            encodings = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
+            for place, word, encoding in zip(places, asked, encodings):
+                ids = encoding.ids
+                packed[place] = self._memo[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return pa.array(packed, pa.large_binary())
+
+
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and places in them where both families of tokenizers start afresh.
+
+    These lie before a space that a word follows, between an ASCII letter and the punctuation or
+    line end after it, and between a lone line end and a word.
+    """
+    is_start = np.zeros(len(data) + 1, bool)
+    opens_word = _OPENS_WORD[data]
+    is_start[:-2] = (data[:-1] == ord(" ")) & opens_word[1:]
+    is_start[1:-1] |= _IS_LETTER[data[:-1]] & _CLOSES_WORD[data[1:]]
+    is_start[2:-1] |= _IS_VISIBLE[data[:-2]] & (data[1:-1] == ord("\n")) & opens_word[2:]
+    is_start[bounds] = True
+    return np.flatnonzero(is_start)
 
 
 def _is_byte_level(spec: dict) -> bool:
@@ -118,11 +139,11 @@ def _is_word_level(spec: dict) -> bool:
 
 
 def _has_plain_specials(spec: dict) -> bool:
-    """Whether no special token holds or swallows white space, or starts like a word."""
+    """Whether no special token swallows white space, or could be cut like ordinary words."""
     return not any(
         token["lstrip"]
         or token["rstrip"]
-        or " " in token["content"]
+        or set(token["content"].encode()) & set(b" " + _CLOSERS)
         or _OPENS_WORD[token["content"].encode()[0]]
         for token in spec["added_tokens"]
     )
