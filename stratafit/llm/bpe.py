@@ -10,7 +10,7 @@ enough of the text around it. A short text is a tree of one leaf and is never sh
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 
@@ -32,27 +32,40 @@ _ENCODED_LEAVES = "doc_id bigint, digest binary, leaf int, ids binary"
 _ENCODED = "doc_id bigint, ids binary"
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS, decoded: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) for every row.
 
     No special tokens are added, and those that a text spells out get their own id. A null or empty
-    text has no tokens. Rows with a null or repeated ``doc_id`` are encoded like any other.
+    text has no tokens. Rows with a null or repeated ``doc_id`` are encoded like any other. On
+    request the ids are also ``decoded`` again, which here takes no second Python worker per task.
     """
     _require_lossless(vocabulary)
     texts, is_long = texts_of(docs), F.octet_length("text") > leaf_chars
     encode_leaves = partial(_encode_leaves, vocabulary)
-    long = (
+    spell = _decoder(vocabulary) if decoded else None
+
+    def finished(rows: DataFrame, step: Callable) -> DataFrame:
+        def with_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.append_column("decoded", spell(batch["ids"])) for batch in step(batches))
+
+        if decoded:
+            return rows.mapInArrow(with_texts, f"{_ENCODED}, decoded string")
+        return rows.mapInArrow(step, _ENCODED)
+
+    leaves = (
         texts.where(is_long)
         .mapInArrow(partial(_cut_leaves, leaf_chars, arrow_schema(_LEAVES)), _LEAVES)
         .repartition("doc_id", "digest", "leaf")
         .mapInArrow(encode_leaves, _ENCODED_LEAVES)
         .repartition("doc_id", "digest")
         .sortWithinPartitions("doc_id", "digest", "leaf")
-        .mapInArrow(partial(_join_leaves, vocabulary, arrow_schema(_ENCODED)), _ENCODED)
     )
-    encoded = texts.where(~is_long).mapInArrow(encode_leaves, _ENCODED).union(long)
+    long = finished(leaves, partial(_join_leaves, vocabulary, arrow_schema(_ENCODED)))
+    encoded = finished(texts.where(~is_long), encode_leaves).union(long)
     n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("bigint")
-    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), *encoded.columns[1:])
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -62,27 +75,13 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     the empty text.
     """
     _require_lossless(vocabulary)
-    spellings = pa.array([*_spellings(vocabulary), b""], pa.large_binary())
-
-    def spell(packed: pa.Array) -> pa.Array:
-        data, bounds = text_bytes(packed.fill_null(b"").cast(pa.large_binary()))
-        spelled, ends = text_bytes(spellings.take(data.view(ID_TYPE).clip(max=len(spellings) - 1)))
-        raw = cut(spelled, ends[bounds // ID_TYPE.itemsize], pa.large_binary())
-        return pa.array([text.decode(errors="replace") for text in raw.to_pylist()], pa.string())
-
-    @F.arrow_udf("string")
-    def decoded(packed: pa.Array) -> pa.Array:
-        starts = range(0, len(packed), DECODED_ROWS)
-        return pa.concat_arrays([spell(packed.slice(start, DECODED_ROWS)) for start in starts])
-
-    return decoded(ids)
+    return F.arrow_udf(_decoder(vocabulary), "string")(ids)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """As ``encode``, with the SHA-256 of the ids and of the text that they decode to."""
-    decoded = decode(F.col("ids"), vocabulary)
-    digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2(decoded, 256)}
-    return encode(docs, vocabulary).withColumns(digests)
+    digests = {f"{name}_sha256": F.sha2(name, 256) for name in ("ids", "decoded")}
+    return encode(docs, vocabulary, decoded=True).withColumns(digests).drop("decoded")
 
 
 def halves(text: str, leaf_chars: int) -> list[str]:
@@ -134,6 +133,22 @@ def _require_lossless(vocabulary: Vocabulary) -> None:
         raise ValueError("only a byte-level vocabulary can be decoded and joined exactly")
 
 
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    spellings = pa.array([*_spellings(vocabulary), b""], pa.large_binary())
+
+    def spell(packed: pa.Array) -> pa.Array:
+        data, bounds = text_bytes(packed.fill_null(b"").cast(pa.large_binary()))
+        spelled, ends = text_bytes(spellings.take(data.view(ID_TYPE).clip(max=len(spellings) - 1)))
+        raw = cut(spelled, ends[bounds // ID_TYPE.itemsize], pa.large_binary())
+        return pa.array([text.decode(errors="replace") for text in raw.to_pylist()], pa.string())
+
+    def decoded(packed: pa.Array) -> pa.Array:
+        starts = range(0, len(packed), DECODED_ROWS)
+        return pa.concat_arrays([spell(packed.slice(start, DECODED_ROWS)) for start in starts])
+
+    return decoded
+
+
 def _spellings(vocabulary: Vocabulary) -> list[bytes]:
     """The bytes of each id. A file writes invisible bytes as the characters from U+0100 on."""
     tokenizer = vocabulary.tokenizer()
