@@ -64,6 +64,18 @@ def drop_repeated_lines(docs: DataFrame, **rule: int) -> DataFrame:
     return deduplicate_lines(docs, **rule).select(row.alias("row")).select("row.*")
 
 
+def with_remnants(passages: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Add a row for what this operator leaves of each passage if many documents quote it.
+
+    They lose its long inner lines, while its first and last line run on into their own text and
+    stay. A later search for the passages must know these remnants, unless they are shorter than a
+    line that would count.
+    """
+    remnant = F.regexp_replace("text", rf"(?<=\n)[^\n]{{{min_chars},}}\n", "")
+    cut = passages.where((remnant != F.col("text")) & (F.length(remnant) >= min_chars))
+    return passages.union(cut.withColumn("text", remnant))
+
+
 def hashed_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """The place and the ``LINE_HASH`` of every line whose key is long enough to be dropped."""
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))

@@ -4,7 +4,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from stratafit.llm.line_dedup import deduplicate_lines, drop_repeated_lines, hashed_lines
+from stratafit.llm.line_dedup import (
+    deduplicate_lines,
+    drop_repeated_lines,
+    hashed_lines,
+    with_remnants,
+)
 from stratafit.llm.line_index import LineIndex
 from tests.llm import samples
 
@@ -50,6 +55,12 @@ def test_short_and_rare_lines_stay_and_other_columns_follow(spark):
     ]
 
 
+def test_a_passage_gets_a_remnant_if_it_would_lose_inner_lines(spark):
+    texts = [f"{LINE}\n{LINE}\nshort\n{LINE}\nend", f"{LINE}\n{LINE}", f"a\n{LINE}\nb", None]
+    found = with_remnants(samples.table(spark, enumerate(texts))).collect()
+    assert found == [*enumerate(texts), (0, f"{LINE}\nshort\nend")]
+
+
 def test_the_index_compacts_resumes_and_sheds_settled_lines(spark, tmp_path):
     def batch(*ids):
         return hashed_lines(samples.table(spark, [(number, LINE) for number in ids]))
