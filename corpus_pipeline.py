@@ -15,7 +15,7 @@ from stratafit.llm.corpus import read_table
 from stratafit.llm.decontamination import drop_contaminated
 from stratafit.llm.jaccard import drop_near_duplicates
 from stratafit.llm.language import fit_languages
-from stratafit.llm.line_dedup import drop_repeated_lines
+from stratafit.llm.line_dedup import drop_repeated_lines, with_remnants
 from stratafit.llm.queries import BYTE_VOCABULARY
 from stratafit.llm.vocabulary import Vocabulary
 from stratafit.session import Scratch, build_session, stored
@@ -46,11 +46,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the table ``benchmark``.
+    """Drop the documents that quote an item of ``benchmark``, or did before they lost lines.
 
     Null and empty texts quote nothing and stay. Rows with one id share their fate.
     """
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, with_remnants(read_table(spark, sf_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
