@@ -82,16 +82,19 @@ def fit_sgd(df: DataFrame, design: VectorDesign, subsets: Subsets) -> Stochastic
             if update <= 0:
                 momentum = 1 - 2 / (1 + math.sqrt(largest / LOW_CURVATURE))
             ahead = slopes + momentum * velocity
-            seen = _survey(blocks, design, moments, ahead, probe, subsets, update)
+            seen = _measure(blocks, design, moments, ahead, probe, subsets, update)
             largest = max(largest, probe @ seen.image)
             probe = seen.image + probe * largest * (update >= 0)
             if update >= 0:
-                step_size = 1 / (largest + seen.row_length / max(seen.n, 1))
+                # A small subset curves more than the table does, and momentum amplifies that.
+                step_size = 1 / (largest + seen.row_length / max(seen.n, 1) / (1 - momentum**2))
                 velocity = momentum * velocity + step_size * seen.pull
                 slopes = slopes + velocity
                 trace.record(moments.unstandardise(slopes), step_size=step_size, n_rows=seen.n)
         averaged = np.mean([it.coefficients for it in trace.iterations[2 * len(trace) // 3 :]], 0)
-        final = _survey(blocks, design, moments, averaged[1:] * moments.sd[:-1], probe, subsets, -1)
+        final = _measure(
+            blocks, design, moments, averaged[1:] * moments.sd[:-1], probe, subsets, -1
+        )
     return StochasticFit(moments.n, averaged, math.sqrt(final.error), trace)
 
 
@@ -190,7 +193,7 @@ class OnlineModel:
 
 
 @dataclass(frozen=True)
-class _Survey:
+class _SubsetMeans:
     """Means over the ``n`` rows of a subset, with z a row's standardised predictors.
 
     They are of the squared residual, of z'z, of z times the residual and of zz' times the probe.
@@ -203,7 +206,7 @@ class _Survey:
     image: np.ndarray
 
 
-def _survey(
+def _measure(
     blocks: CachedBlocks,
     design: VectorDesign,
     moments: ColumnMoments,
@@ -211,7 +214,7 @@ def _survey(
     probe: np.ndarray,
     subsets: Subsets,
     update: int,
-) -> _Survey:
+) -> _SubsetMeans:
     """One pass over the subset of an update, or over all rows if ``update`` is negative."""
 
     def summarise(batch: pa.RecordBatch) -> np.ndarray:
@@ -224,4 +227,4 @@ def _survey(
 
     sums = blocks.reduce(summarise, (3 + 2 * design.width,))
     means = sums / max(sums[0], 1)
-    return _Survey(int(sums[0]), means[1], means[2], *means[3:].reshape(2, -1))
+    return _SubsetMeans(int(sums[0]), means[1], means[2], *means[3:].reshape(2, -1))
