@@ -31,8 +31,6 @@ MAX_STRIDE = 5
 # The index also turns up most fingerprints just beyond the radius. Up to here they are verified.
 SPARE_BITS = 2
 SHORT_WORD_BYTES = 3
-# An index of this many keys takes about 90 MB as a broadcast. A larger one is joined by a shuffle.
-MAX_BROADCAST_KEYS = 1 << 20
 
 # ASCII punctuation and white space, and the Unicode block of further spaces, dashes and quotes.
 _SEPARATORS = f"[{re.escape(string.punctuation + string.whitespace)}\u00a0\\u2000-\\u206f]+"
@@ -146,13 +144,7 @@ def _document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
 
 def _near_windows(windows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
     """The words at which items would start, going by each pair of near windows."""
-    size, fingerprint, wanted = F.col("size"), F.col("fingerprint"), F.col("wanted")
-    index = known.select(F.explode(simhash.index_keys(wanted, size, radius)).alias("key"), wanted)
-    n_keys = known.count() * simhash.N_BLOCKS * len(simhash.bit_flips(radius))
-    strategy = "broadcast" if n_keys <= MAX_BROADCAST_KEYS else "merge"
-    probes = windows.withColumn("key", F.explode(simhash.probe_keys(fingerprint, size)))
-    met = probes.join(index.hint(strategy), "key")
-    near = met.withColumn("distance", simhash.hamming_distance(fingerprint, wanted))
+    near = simhash.near_pairs(windows, known, radius)
     hits = near.where(F.col("distance") <= radius + SPARE_BITS).join(known, ["size", "wanted"])
     first_word = (F.col("start") - F.col("offset")).alias("first_word")
     return hits.select("doc_id", "item", "length", first_word, "distance")

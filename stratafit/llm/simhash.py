@@ -11,13 +11,15 @@ Hashing" (2012).
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # With more terms, the compiled code would outgrow the size that the JVM is willing to optimise.
 MAX_WINDOW = 60
 N_BLOCKS = 4
 BLOCK_BITS = 16
+# An index of this many keys takes about 90 MB as a broadcast.
+MAX_BROADCAST_KEYS = 1 << 20
 
 _SIGN = -(1 << 63)
 _EACH_NIBBLE = 0x1111111111111111
@@ -40,30 +42,37 @@ def fingerprint(hashes: Column, longest: int = MAX_WINDOW) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), map(F.shiftleft, majorities, range(8)))
 
 
-def probe_keys(fingerprint: Column, size: Column) -> Column:
-    """The keys under which a window looks for its neighbours, one for each block of its bits."""
-    return F.array(*(_block_key(fingerprint, size, block) for block in range(N_BLOCKS)))
+def near_pairs(windows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
+    """Pair each window's ``fingerprint`` with the ``wanted`` ones of its ``size`` that are near it.
 
-
-def index_keys(fingerprint: Column, size: Column, radius: int) -> Column:
-    """The keys under which to file a fingerprint so that all within ``radius`` bits will find it.
-
-    Two fingerprints that near differ in at most ``radius // N_BLOCKS`` bits of some block, so each
-    block is filed with every such change.
+    The result adds ``wanted`` and ``distance``. It has every pair within ``radius`` bits at least
+    once, and some beyond. Such a pair differs in at most ``radius // N_BLOCKS`` bits of some block,
+    so flipping that many bits makes their blocks equal. As many of the flips as fit in a broadcast
+    are made once, in the index, and the rest by each window. If none fit, the join is a shuffle.
     """
-    flips = F.lit(bit_flips(radius))
-    keys = probe_keys(fingerprint, size)
-    return F.flatten(F.transform(keys, lambda key: F.transform(flips, lambda f: key.bitwiseXOR(f))))
-
-
-def bit_flips(radius: int) -> list[int]:
-    """Every mask of at most ``radius // N_BLOCKS`` bits of a block."""
+    reach, n_blocks = radius // N_BLOCKS, N_BLOCKS * known.count()
+    fitting = [n for n in range(reach + 1) if n_blocks * len(_flips(n)) <= MAX_BROADCAST_KEYS]
+    in_index = max(fitting, default=reach)
+    index = _with_keys(known, "wanted", in_index).select("key", "wanted")
+    probes = _with_keys(windows, "fingerprint", reach - in_index)
+    met = probes.join(index.hint("broadcast" if fitting else "merge"), "key").drop("key")
+    return met.withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))))
+
+
+def _with_keys(rows: DataFrame, name: str, n_flips: int) -> DataFrame:
+    """A row with a ``key`` for each block of a fingerprint and each way to flip its bits."""
+    blocks = (_block_key(F.col(name), F.col("size"), block) for block in range(N_BLOCKS))
+    keyed = rows.withColumn("key", F.explode(F.array(*blocks)))
+    if n_flips == 0:
+        return keyed
+    flipped = keyed.withColumn("flip", F.explode(F.lit(_flips(n_flips))))
+    return flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
+
+
+def _flips(most: int) -> list[int]:
+    """Every mask of up to so many bits of a block."""
     bits = [1 << bit for bit in range(BLOCK_BITS)]
-    return [sum(some) for n in range(radius // N_BLOCKS + 1) for some in combinations(bits, n)]
-
-
-def hamming_distance(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b))
+    return [sum(some) for n in range(most + 1) for some in combinations(bits, n)]
 
 
 def _nibble_counts(hashes: list[Column], shift: int) -> Column:

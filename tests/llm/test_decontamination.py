@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stratafit.llm import decontamination, simhash
+from stratafit.llm import simhash
 from stratafit.llm.decontamination import Quotation, drop_contaminated, find_quotations
 from stratafit.local import local_table
 from stratafit.session import session_settings
@@ -39,15 +39,19 @@ def test_the_largest_fingerprint_compiles_to_code_that_the_jvm_optimises(spark,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 5000
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6, 11])
-def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius):
+@pytest.mark.parametrize(
+    "radius, max_keys", [(0, 10**6), (3, 10**6), (6, 10**6), *((11, 10**n) for n in (0, 3, 5, 6))]
+)
+def test_the_index_finds_every_fingerprint_within_the_radius(spark, monkeypatch, radius, max_keys):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_KEYS", max_keys)
     chance = random.Random(radius)
     changes = [signed(chance.sample(range(64), radius)) for _ in range(200)]
     changes.append(signed([16 * (bit % 4) + bit for bit in range(radius)]))
-    filed, size = F.xxhash64("change"), F.lit(20)
-    probes = simhash.probe_keys(filed.bitwiseXOR(F.col("change")), size)
-    meet = F.arrays_overlap(simhash.index_keys(filed, size, radius), probes)
-    assert local_table(spark, "change bigint", zip(changes)).where(~meet).isEmpty()
+    rows = local_table(spark, "id int, change bigint", enumerate(changes))
+    known = rows.selectExpr("20 AS size", "xxhash64(id) AS wanted")
+    windows = rows.selectExpr("id", "20 AS size", "xxhash64(id) ^ change AS fingerprint")
+    pairs = simhash.near_pairs(windows, known, radius).where(F.col("distance") == radius)
+    assert {row.id for row in pairs.collect()} == set(range(len(changes)))
 
 
 def test_verbatim_quotations_are_found_at_every_length_and_place(spark):
@@ -66,7 +70,7 @@ def test_verbatim_quotations_are_found_at_every_length_and_place(spark):
 
 
 def test_similarity_counts_shared_templates_less_also_without_a_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_KEYS", 0)
     template = samples.words(20, "template")
     questions = [template + samples.words(4, number) for number in range(4)]
     rows = [(1, ["other", *questions[0][1:]]), (2, template + samples.words(4, "unrelated"))]
