@@ -44,12 +44,14 @@ def reduce_blocks(
     summarise: Callable[[pa.RecordBatch], np.ndarray],
     shape: tuple[int, ...],
     merge: Merge = np.add,
+    most_tasks: int | None = None,
 ) -> np.ndarray:
     """Summarise each block of rows as an array of ``shape`` and merge these into one.
 
     ``merge`` must be associative and commutative. Each task emits a single array, and shuffles
     merge them level by level until few are left, so no process holds more than a fixed number
-    however many tasks there are. A table without rows gives zeros.
+    however many tasks there are. A table without rows gives zeros. ``most_tasks`` is a known bound
+    on the table's partitions, which saves asking Spark.
     """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +70,7 @@ def reduce_blocks(
     partials = df.mapInArrow(fold, "numbers binary")
     # Asking for the tasks runs the shuffles before them. Both ways below go on from that same plan,
     # whereas a further DataFrame step would get a plan of its own and run them again.
-    n_tasks = partials.rdd.getNumPartitions()
+    n_tasks = most_tasks or partials.rdd.getNumPartitions()
     fan_in = min(MERGE_PARTS, max(2, COLLECT_BYTES // max(1, 8 * math.prod(shape))))
     if n_tasks <= fan_in:
         total = reduce(merge_row, partials.collect(), None)
@@ -84,6 +86,7 @@ class CachedBlocks:
     """Rows packed into Arrow blocks, which a pass hands to Python without converting them."""
 
     packed: DataFrame
+    most_tasks: int
 
     def reduce(
         self,
@@ -97,7 +100,7 @@ class CachedBlocks:
             blocks = (pa.ipc.open_stream(data.as_buffer()).read_next_batch() for data in batch[0])
             return reduce(merge, map(summarise, blocks))
 
-        return reduce_blocks(self.packed, of_packed, shape, merge)
+        return reduce_blocks(self.packed, of_packed, shape, merge, self.most_tasks)
 
 
 @contextmanager
@@ -120,7 +123,8 @@ def cached_blocks(
 
     with cached(df.mapInArrow(pack, "block binary")) as packed:
         packed.write.format("noop").mode("append").save()
-        yield CachedBlocks(packed.coalesce(min(1 + n_numbers // NUMBERS_PER_TASK, MAX_TASKS)))
+        n_tasks = min(1 + n_numbers // NUMBERS_PER_TASK, MAX_TASKS)
+        yield CachedBlocks(packed.coalesce(n_tasks), n_tasks)
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
