@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from stratafit.llm.batches import GOLDEN, document_blocks, lower_words, owners, slots
 from stratafit.llm.corpus import texts_of
@@ -22,6 +23,8 @@ from stratafit.operators.layout import partitions_for
 
 # Stored bytes of text per block of the matrix, which come to about a million entries.
 BYTES_PER_BLOCK = 4 << 20
+# With more blocks than this, a task takes several, one after another.
+MAX_TASKS = 200_000
 
 # A record holds entries that may be alone in their column, entries that are not, or set sizes.
 _UNDECIDED, _SHARED, _SIZES = range(3)
@@ -46,14 +49,20 @@ def shared_incidence(docs: DataFrame, n_words: int, min_share: float) -> DataFra
         again = _repeats(columns[order])
         kept = order[again | np.roll(again, -1)]
         shared = pa.table(_pack(_SHARED, doc_ids[kept], columns[kept], n_blocks))
-        passing = records.filter(pc.field("kind") != _UNDECIDED).cast(shared.schema)
-        return pa.concat_tables([passing, shared])
+        passing = records.filter(pc.field("kind") != _UNDECIDED).select(shared.column_names)
+        return pa.concat_tables([passing.cast(shared.schema), shared])
 
     def assemble_rows(records: pa.Table) -> pa.Table:
         return _rows(records, min_share)
 
-    by_rows = entries.groupBy("block").applyInArrow(drop_lone_entries, _RECORDS)
-    return by_rows.groupBy("block").applyInArrow(assemble_rows, _ROWS)
+    def by_block(records: DataFrame) -> GroupedData:
+        """Blocks are dealt out in turn, as hashing so few keys would load the tasks unevenly."""
+        n_tasks = min(n_blocks, MAX_TASKS)
+        dealt = records.withColumn("task", (F.col("block") % n_tasks).cast("int"))
+        return dealt.repartitionById(n_tasks, "task").groupBy("task", "block")
+
+    shared_entries = by_block(entries).applyInArrow(drop_lone_entries, _RECORDS)
+    return by_block(shared_entries).applyInArrow(assemble_rows, _ROWS)
 
 
 def shingle_hashes(block: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
