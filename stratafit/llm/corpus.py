@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratafit.llm.batches import BLOCK_BYTES
 from stratafit.operators.joins import attach, with_group_size
 from stratafit.operators.layout import input_bytes
 
@@ -12,6 +13,10 @@ from stratafit.operators.layout import input_bytes
 BROADCAST_BYTES = 32 << 20
 # Spark does not cut files finer than this, so a smaller table can leave cores without work.
 SMALLEST_SPLIT_BYTES = 4 << 20
+# A batch ends just past this size, and should still fit in one block.
+BATCH_BYTES = BLOCK_BYTES * 15 // 16
+
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,8 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores ahead of heavy work. A large one stays where it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    """Deal a small table out to all cores ahead of heavy work. A large one stays where it is.
+
+    Spark would also hand Python up to 64 MB of text at once, and hold that several times over. So
+    a session that names no batch size gets a small one. It stays set, as results are lazy.
+    """
+    spark = rows.sparkSession
+    spark.conf.set(_BATCH_SIZE, spark.conf.get(_BATCH_SIZE, str(BATCH_BYTES)))
+    cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
 
 
