@@ -1,5 +1,7 @@
 """Array views of the texts in an Arrow batch, in blocks that bound a task's working memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,8 +18,20 @@ EDGE = 0xFF
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark reuses Python workers, and their allocators would each hold on to the peak of every
+    earlier task.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_blocks(texts: pa.Array, max_rows: int = BLOCK_ROWS) -> Iterator[pa.Array]:
     """Consecutive slices of at most ``BLOCK_BYTES``, or of one longer text. Null becomes empty."""
+    release_memory()
     texts = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_string())
     _, bounds = text_bytes(texts)
     start = 0

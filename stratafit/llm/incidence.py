@@ -17,7 +17,14 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stratafit.llm.batches import GOLDEN, document_blocks, lower_words, owners, slots
+from stratafit.llm.batches import (
+    GOLDEN,
+    document_blocks,
+    lower_words,
+    owners,
+    release_memory,
+    slots,
+)
 from stratafit.llm.corpus import texts_of
 from stratafit.operators.layout import partitions_for
 
@@ -132,6 +139,7 @@ def _pack(kind: int, doc_ids: np.ndarray, values: np.ndarray, n_blocks: int) ->
 
 
 def _unpack(records: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    release_memory()
     chosen = records.filter(pc.field("kind") == kind)
     return tuple(chosen[name].combine_chunks().flatten().to_numpy() for name in ("docs", "values"))
 

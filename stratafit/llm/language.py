@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.llm.batches import byte_grams, map_blocks, owners, slots, text_blocks
+from stratafit.llm.batches import byte_grams, map_blocks, owners, release_memory, slots, text_blocks
 from stratafit.llm.corpus import spread, texts_of, training_sample
 from stratafit.operators.blocks import reduce_blocks
 from stratafit.session import Scratch
@@ -90,16 +90,21 @@ def fit_languages(
         languages = sorted({row.label for row in sample.select("label").collect()})
         if not languages:
             return LanguageIdentifier((), np.zeros(0, int), np.zeros((0, 0)))
-        columns, landmarks = _landmarks(sample.orderBy("place").limit(n_landmarks))
-        m = len(landmarks)
+        columns, bitmaps = _landmarks(sample.orderBy("place").limit(n_landmarks))
+        m = len(bitmaps)
+
+        def landmark_rows() -> np.ndarray:
+            return unit_rows(np.unpackbits(bitmaps, axis=1).view(bool), np.arange(len(columns)))
 
         def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-            blocks = text_blocks(batch["text"], MATRIX_ROWS)
+            release_memory()
+            blocks, landmarks = text_blocks(batch["text"], MATRIX_ROWS), landmark_rows()
             kernel = np.vstack([unit_rows(presence(b), columns) @ landmarks.T for b in blocks])
             classes = pc.index_in(batch["label"], pa.array(languages)).to_numpy()
             return kernel.T @ np.hstack([kernel, np.eye(len(languages))[classes]])
 
         sums = reduce_blocks(sample, normal_equations, (m, m + len(languages)))
+    landmarks = landmark_rows()
     # The Nyström features are the kernel values whitened by the landmarks' own kernel matrix.
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     whiten = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
@@ -130,7 +135,7 @@ def unit_rows(present: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 
 def _landmarks(chosen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The columns that the chosen texts use, and their unit rows. Only bitmaps are collected."""
+    """The columns that the chosen texts use, and each one's bitmap of them."""
 
     def bitmaps(block: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in np.packbits(presence(block), axis=1)])
@@ -139,4 +144,4 @@ def _landmarks(chosen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = sorted(chosen.select("place", bitmap).collect())
     present = np.array([np.unpackbits(np.frombuffer(bits, np.uint8)) for _, bits in rows], bool)
     columns = np.flatnonzero(present.any(axis=0))
-    return columns, unit_rows(present, columns)
+    return columns, np.packbits(present[:, columns], axis=1)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from stratafit.llm.batches import cut, text_bytes
+from stratafit.llm.batches import cut, release_memory, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 # The most words, and bytes of words, whose ids a task remembers.
@@ -64,6 +64,7 @@ class Vocabulary:
         return cls(definition, lossless, special + 16)
 
     def tokenizer(self) -> Tokenizer:
+        release_memory()
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
