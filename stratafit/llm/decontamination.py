@@ -144,8 +144,7 @@ def _document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
 
 def _near_windows(windows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
     """The words at which items would start, going by each pair of near windows."""
-    near = simhash.near_pairs(windows, known, radius)
-    hits = near.where(F.col("distance") <= radius + SPARE_BITS).join(known, ["size", "wanted"])
+    hits = simhash.near_pairs(windows, known, radius, SPARE_BITS).join(known, ["size", "wanted"])
     first_word = (F.col("start") - F.col("offset")).alias("first_word")
     return hits.select("doc_id", "item", "length", first_word, "distance")
 

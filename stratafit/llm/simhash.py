@@ -42,21 +42,47 @@ def fingerprint(hashes: Column, longest: int = MAX_WINDOW) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), map(F.shiftleft, majorities, range(8)))
 
 
-def near_pairs(windows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
+def near_pairs(windows: DataFrame, known: DataFrame, radius: int, spare_bits: int = 0) -> DataFrame:
     """Pair each window's ``fingerprint`` with the ``wanted`` ones of its ``size`` that are near it.
 
-    The result adds ``wanted`` and ``distance``. It has every pair within ``radius`` bits at least
-    once, and some beyond. Such a pair differs in at most ``radius // N_BLOCKS`` bits of some block,
-    so flipping that many bits makes their blocks equal. As many of the flips as fit in a broadcast
-    are made once, in the index, and the rest by each window. If none fit, the join is a shuffle.
+    The result adds ``wanted`` and ``distance``, and has no pair twice. It has every pair within
+    ``radius`` bits, and those up to ``spare_bits`` further apart that the index turns up.
+
+    A pair within the radius differs in at most ``radius // N_BLOCKS`` bits of some block, so
+    flipping that many bits makes their blocks equal. As many of the flips as fit in a broadcast are
+    made once, in the index, and the rest by each window. If none fit, the join is a shuffle.
     """
     reach, n_blocks = radius // N_BLOCKS, N_BLOCKS * known.count()
     fitting = [n for n in range(reach + 1) if n_blocks * len(_flips(n)) <= MAX_BROADCAST_KEYS]
     in_index = max(fitting, default=reach)
-    index = _with_keys(known, "wanted", in_index).select("key", "wanted")
+    distinct = known.select("size", "wanted").distinct()
+    index = _with_keys(distinct, "wanted", in_index).select("key", "wanted")
     probes = _with_keys(windows, "fingerprint", reach - in_index)
-    met = probes.join(index.hint("broadcast" if fitting else "merge"), "key").drop("key")
-    return met.withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))))
+    met = probes.join(index.hint("broadcast" if fitting else "merge"), "key")
+    measured = met.withColumn("distance", F.bit_count(_differing()))
+    near = measured.where(F.col("distance") <= radius + spare_bits)
+    return near.where(F.col("key") == _meeting_key(reach, reach - in_index)).drop("key")
+
+
+def _differing() -> Column:
+    return F.col("fingerprint").bitwiseXOR(F.col("wanted"))
+
+
+def _meeting_key(reach: int, in_window: int) -> Column:
+    """The one key under which a pair is reported, of the many that close fingerprints share.
+
+    It lies in their first block within ``reach``. The window flips the lowest bits that differ
+    there, and the index the others.
+    """
+
+    def key_of(block: int) -> Column:
+        others = differing = _block_bits(_differing(), block)
+        for _ in range(in_window):
+            others = others.bitwiseAND(others - 1)
+        key = _block_key(F.col("wanted"), F.col("size"), block).bitwiseXOR(others)
+        return F.when(F.bit_count(differing) <= reach, key)
+
+    return F.coalesce(*map(key_of, range(N_BLOCKS)))
 
 
 def _with_keys(rows: DataFrame, name: str, n_flips: int) -> DataFrame:
@@ -81,6 +107,10 @@ def _nibble_counts(hashes: list[Column], shift: int) -> Column:
     return sum(rest, first.bitwiseXOR(_SIGN)).bitwiseXOR(_SIGN)
 
 
+def _block_bits(fingerprint: Column, block: int) -> Column:
+    return F.shiftrightunsigned(fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
+
+
 def _block_key(fingerprint: Column, size: Column, block: int) -> Column:
-    bits = F.shiftrightunsigned(fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
+    bits = _block_bits(fingerprint, block)
     return F.shiftleft(size.cast("bigint") * N_BLOCKS + block, BLOCK_BITS).bitwiseOR(bits)

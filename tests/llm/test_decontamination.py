@@ -54,6 +54,32 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, monkeypatch,
     assert {row.id for row in pairs.collect()} == set(range(len(changes)))
 
 
+@pytest.mark.parametrize("max_keys", [0, 10**4, 10**5, 10**6])
+def test_a_pair_comes_once_however_many_keys_and_items_share_it(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_KEYS", max_keys)
+    chance = random.Random(0)
+    flipped = [chance.sample(range(64), n_bits) for n_bits in range(16) for _ in range(20)]
+    rows = local_table(spark, "id int, change bigint", enumerate(map(signed, flipped)))
+    known = rows.selectExpr("20 AS size", "xxhash64(id) AS wanted", "explode(array(1, 2)) AS item")
+    windows = rows.selectExpr("id", "20 AS size", "xxhash64(id) ^ change AS fingerprint")
+    pairs = simhash.near_pairs(windows, known, radius=11, spare_bits=2).select("id", "distance")
+    assert sorted(pairs.collect()) == [
+        (i, len(bits))
+        for i, bits in enumerate(flipped)
+        if len(bits) <= 13 and any(sum(bit // 16 == b for bit in bits) <= 2 for b in range(4))
+    ]
+
+
+def test_fingerprints_and_their_search_compile_to_code_that_the_jvm_optimises(spark, capsys):
+    hashes = spark.range(9).select(F.explode(F.array(F.sequence("id", F.lit(50)))).alias("hashes"))
+    bits = simhash.fingerprint(F.col("hashes")).alias("fingerprint")
+    windows = hashes.select(F.size("hashes").alias("size"), bits)
+    known = spark.range(9).selectExpr("50 AS size", "id AS wanted")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        simhash.near_pairs(windows, known, Quotation().radius).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7000
+
+
 def test_verbatim_quotations_are_found_at_every_length_and_place(spark):
     items = {size: samples.prose(size, f"item {size}") for size in [*range(5, 70), 400]}
     planted = {1000 * size + before: (size, before) for size in items for before in range(6)}
