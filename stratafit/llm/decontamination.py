@@ -2,14 +2,16 @@
 
 1. Every document is covered with windows of about the sizes that the items have, and each window
    gets a SimHash fingerprint. Windows start every few words. In return, an item is fingerprinted
-   from each of its first few words, so one of its windows lines up with any quotation.
-2. A multi-index of the items' fingerprints finds all that lie within a Hamming radius.
+   from each of its first few words, so one of its windows lines up with any quotation. Such groups
+   of windows cover the item to its end.
+2. A multi-index of the items' fingerprints finds all that lie within a Hamming radius. It also
+   finds exact copies of further windows, which are so placed that every excerpt holds a group.
 3. Each such candidate is verified on the stretch of the document that has exactly the item's
    length. The similarity is the weighted share of the item's shingles that this stretch has. A
    shingle that k items have in common, such as one from a question template, weighs 1/k.
 
-A verbatim quotation is always found. An edited one is found if its fingerprint stays within the
-radius, which is likely but not certain.
+A verbatim quotation is always found, and so is any unbroken excerpt that is similar enough. An
+edited one is found if a fingerprint stays within the radius, which is likely but not certain.
 """
 
 import re
@@ -67,14 +69,15 @@ def find_quotations(docs: DataFrame, items: DataFrame, rule: Quotation = Quotati
         worded = worded.where(F.size("words") >= rule.n_words)
         named = scratch.store(worded.withColumn("item", F.xxhash64("words")).distinct())
         distinct, texts = named.select("item", "words").distinct(), texts_of(docs)
-        sizes = sorted(size for (size,) in distinct.select(_window_size()).distinct().collect())
+        shingled = scratch.store(_weighted_shingles(distinct, rule))
+        sized = scratch.store(_window_layouts(distinct.join(shingled, "item"), rule))
+        sizes = sorted(size for (size,) in sized.select("size").distinct().collect())
         if not sizes:
             return local_table(spark, _MATCHES)
-        known = scratch.store(_item_windows(distinct, sizes))
+        known = scratch.store(_item_windows(sized, sizes))
         near = _near_windows(_document_windows(texts, sizes), known, rule.radius)
         candidates = scratch.store(_per_document(near))
         stretches = _stretches(texts, candidates, rule.n_words)
-        shingled = scratch.store(_weighted_shingles(distinct, rule))
         verified = _verified(stretches, shingled, rule.min_similarity)
         matches = verified.join(named.select("item", "item_id"), "item")
         return stored(matches.select("doc_id", "item_id", "similarity", "first_word", "distance"))
@@ -95,10 +98,37 @@ def _stride(size: Column) -> Column:
     return F.least(F.shiftright(size + 1, 1), F.lit(MAX_STRIDE))
 
 
-def _window_size() -> Column:
-    """The largest window that fits into an item's ``words`` from each start within one stride."""
+def _window_size(length: Column) -> Column:
+    """The largest window that fits into so many words from each start within one stride."""
     sizes = F.lit(list(WINDOW_SIZES))
-    return F.array_max(F.filter(sizes, lambda size: size + _stride(size) <= F.size("words")))
+    return F.array_max(F.filter(sizes, lambda size: size + _stride(size) <= length))
+
+
+def _shortest_excerpt(rule: Quotation) -> Column:
+    """No fewer of an item's ``words`` are similar enough, even if their shingles weigh the most."""
+    heaviest = F.array_max(F.col("classes.weight"))
+    # The margin keeps a rounding error from asking for one shingle more.
+    n_shingles = F.ceil(rule.min_similarity * _weight_of(lambda own: own) / heaviest - 1e-6)
+    length = F.greatest(n_shingles, F.lit(1)) + rule.n_words - 1
+    return F.least(length, F.size("words")).cast("int")
+
+
+def _window_layouts(items: DataFrame, rule: Quotation) -> DataFrame:
+    """Two rows per item, each with a window ``size`` and the ``step`` between groups of windows.
+
+    The largest windows bear edits best. The ``verbatim`` ones are small and close enough that the
+    shortest excerpt holds a whole group, wherever in the item it starts.
+    """
+
+    def layout(verbatim: bool, size: Column, step: Column) -> Column:
+        return F.struct(F.lit(verbatim).alias("verbatim"), size.alias("size"), step.alias("step"))
+
+    excerpt = F.col("excerpt")
+    large, small = _window_size(F.size("words")), _window_size(excerpt)
+    slack = excerpt - small - _stride(small)
+    layouts = F.array(layout(False, large, large), layout(True, small, slack + 1))
+    measured = items.withColumn("excerpt", _shortest_excerpt(rule))
+    return measured.select("item", "words", F.inline(layouts))
 
 
 def _features() -> Column:
@@ -128,10 +158,14 @@ def _windows(rows: DataFrame, starts: Column, longest: int) -> DataFrame:
 
 def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
     size, length = F.col("size"), F.size("words").alias("length")
-    sized = items.select("item", length, _features(), _window_size().alias("size"))
-    every_start = F.sequence(F.lit(0), F.size("features") - size)
-    starts = F.filter(every_start, lambda start: start % size < _stride(size))
-    windows = _windows(sized, starts, max(sizes))
+    sized = items.select("item", length, _features(), "verbatim", "size", "step")
+    last = F.size("features") - size
+
+    def in_group(start: Column) -> Column:
+        return F.least(start % F.col("step"), last - start) < _stride(size)
+
+    starts = F.filter(F.sequence(F.lit(0), last), in_group)
+    windows = _windows(sized, starts, max(sizes)).drop("step")
     return windows.withColumnsRenamed({"start": "offset", "fingerprint": "wanted"})
 
 
@@ -144,7 +178,9 @@ def _document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
 
 def _near_windows(windows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
     """The words at which items would start, going by each pair of near windows."""
-    hits = simhash.near_pairs(windows, known, radius, SPARE_BITS).join(known, ["size", "wanted"])
+    tolerant, verbatim = known.where(~F.col("verbatim")), known.where("verbatim")
+    pairs = simhash.near_pairs(windows, tolerant, radius, SPARE_BITS, verbatim)
+    hits = pairs.join(known, ["size", "wanted"])
     first_word = (F.col("start") - F.col("offset")).alias("first_word")
     return hits.select("doc_id", "item", "length", first_word, "distance")
 
@@ -181,6 +217,15 @@ def _weighted_shingles(items: DataFrame, rule: Quotation) -> DataFrame:
     )
 
 
+def _weight_of(chosen: Callable[[Column], Column]) -> Column:
+    """The total weight of the shingles ``chosen`` from each of an item's ``classes``."""
+
+    def add(total: Column, group: Column) -> Column:
+        return total + group["weight"] * F.array_size(chosen(group["shingles"]))
+
+    return F.aggregate("classes", F.lit(0.0), add)
+
+
 def _stretches(texts: DataFrame, candidates: DataFrame, n_words: int) -> DataFrame:
     """One row per candidate, with the shingles ``seen`` in its stretch of the document."""
 
@@ -195,14 +240,8 @@ def _stretches(texts: DataFrame, candidates: DataFrame, n_words: int) -> DataFra
 
 def _verified(stretches: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
     """The best stretch of each document and item, if it is similar enough."""
-
-    def weight_of(chosen: Callable[[Column], Column]) -> Column:
-        def add(total: Column, group: Column) -> Column:
-            return total + group["weight"] * F.array_size(chosen(group["shingles"]))
-
-        return F.aggregate("classes", F.lit(0.0), add)
-
-    similarity = weight_of(lambda own: F.array_intersect(own, "seen")) / weight_of(lambda own: own)
+    shared = _weight_of(lambda own: F.array_intersect(own, "seen"))
+    similarity = shared / _weight_of(lambda own: own)
     scored = look_up(stretches, items, ["item"]).withColumn("similarity", similarity)
     ranked = F.struct("similarity", (-F.col("first_word")).alias("early"), "first_word", "distance")
     best = scored.groupBy("doc_id", "item").agg(F.max(ranked).alias("best"))

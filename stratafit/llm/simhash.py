@@ -42,21 +42,33 @@ def fingerprint(hashes: Column, longest: int = MAX_WINDOW) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), map(F.shiftleft, majorities, range(8)))
 
 
-def near_pairs(windows: DataFrame, known: DataFrame, radius: int, spare_bits: int = 0) -> DataFrame:
+def near_pairs(
+    windows: DataFrame,
+    known: DataFrame,
+    radius: int,
+    spare_bits: int = 0,
+    verbatim: DataFrame | None = None,
+) -> DataFrame:
     """Pair each window's ``fingerprint`` with the ``wanted`` ones of its ``size`` that are near it.
 
     The result adds ``wanted`` and ``distance``, and has no pair twice. It has every pair within
     ``radius`` bits, and those up to ``spare_bits`` further apart that the index turns up.
+    The fingerprints of ``verbatim`` take one key each, and are only sure to meet equal ones.
 
     A pair within the radius differs in at most ``radius // N_BLOCKS`` bits of some block, so
     flipping that many bits makes their blocks equal. As many of the flips as fit in a broadcast are
     made once, in the index, and the rest by each window. If none fit, the join is a shuffle.
     """
     reach, n_blocks = radius // N_BLOCKS, N_BLOCKS * known.count()
-    fitting = [n for n in range(reach + 1) if n_blocks * len(_flips(n)) <= MAX_BROADCAST_KEYS]
+    room = MAX_BROADCAST_KEYS - (0 if verbatim is None else verbatim.count())
+    fitting = [n for n in range(reach + 1) if n_blocks * len(_flips(n)) <= room]
     in_index = max(fitting, default=reach)
     distinct = known.select("size", "wanted").distinct()
     index = _with_keys(distinct, "wanted", in_index).select("key", "wanted")
+    if verbatim is not None:
+        others = verbatim.select("size", "wanted").subtract(distinct)
+        key = _block_key(F.col("wanted"), F.col("size"), 0)
+        index = index.union(others.select(key, "wanted"))
     probes = _with_keys(windows, "fingerprint", reach - in_index)
     met = probes.join(index.hint("broadcast" if fitting else "merge"), "key")
     measured = met.withColumn("distance", F.bit_count(_differing()))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,37 @@ def signed(bits):
     return sum(1 << bit for bit in bits) - (1 << 64) * (63 in bits)
 
 
+def shingles(words):
+    return set(zip(*(words[i:] for i in range(Quotation().n_words))))
+
+
+def plain_quotations(docs, items):
+    """The best similarity of each pair that meets the rule, by trying every stretch."""
+    held = {item: shingles(words) for item, words in items.items()}
+    holders = Counter(shingle for own in held.values() for shingle in own)
+    best = {}
+    for doc, words in docs.items():
+        anywhere = shingles(words)
+        for item in (item for item, own in held.items() if own & anywhere):
+            stretches = (words[at : at + len(items[item])] for at in range(len(words)))
+            most = max(sum(1 / holders[s] for s in held[item] & shingles(x)) for x in stretches)
+            best[doc, item] = most / sum(1 / holders[s] for s in held[item])
+    return {pair: share for pair, share in best.items() if share >= Quotation().min_similarity}
+
+
+def assert_finds_what_a_plain_search_does(spark, excerpts, items):
+    docs = {
+        i: [*samples.words(30 + i % 7, i), *excerpt, *samples.words(i % 2 * 30, f"after {i}")]
+        for i, excerpt in enumerate(excerpts)
+    }
+    docs |= {-1 - i: excerpt for i, excerpt in enumerate(excerpts)}
+    texts, exams = ([(i, " ".join(words)) for i, words in some.items()] for some in (docs, items))
+    found = find_quotations(samples.table(spark, texts), items_table(spark, exams)).collect()
+    expected = plain_quotations(docs, items)
+    assert len(expected) >= len(docs) / 2
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
+
+
 def test_a_fingerprint_is_the_majority_of_each_bit(spark):
     chance = random.Random(0)
     windows = [[chance.getrandbits(64) - 2**63 for _ in range(size)] for size in range(61)]
@@ -95,6 +127,26 @@ def test_verbatim_quotations_are_found_at_every_length_and_place(spark):
     assert sorted(found.collect()) == [(i, size, 1.0, at, 0) for i, (size, at) in planted.items()]
 
 
+def test_quotations_of_only_the_tail_of_a_long_item_are_found(spark):
+    items = {size: samples.words(size, f"item {size}") for size in range(80, 121)}
+    tails = [words[size // 5 :] for size, words in items.items() for _ in range(3)]
+    assert_finds_what_a_plain_search_does(spark, tails, items)
+
+
+def test_the_shortest_excerpts_are_found_from_every_part_of_an_item(spark):
+    items = {size: samples.words(size, f"item {size}") for size in [*range(5, 130, 3), 250]}
+    excerpts = [
+        words[first : first + length]
+        for size, words in items.items()
+        for length in range(size * 3 // 4 + 1, size * 3 // 4 + 3)
+        for first in range(size - length + 1)
+    ]
+    template = samples.words(60, "template")
+    questions = {1000 + number: template + samples.words(16, f"q{number}") for number in range(32)}
+    excerpts += [words[-21:] for words in questions.values()]
+    assert_finds_what_a_plain_search_does(spark, excerpts, items | questions)
+
+
 def test_similarity_counts_shared_templates_less_also_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(simhash, "MAX_BROADCAST_KEYS", 0)
     template = samples.words(20, "template")
