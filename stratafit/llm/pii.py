@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stratafit.llm.batches import map_blocks
 from stratafit.llm.pii_examples import Example
 from stratafit.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from stratafit.llm.pii_tokens import CUE_TRAITS, Tokens
+from stratafit.llm.pii_tokens import CUE_TRAITS, Tokens, cue_tokens
 from stratafit.llm.skip_chain import SkipChainField, fit_field
 
 LABELS = ("other", "name", "number")
@@ -38,10 +38,10 @@ class PersonalDataTagger:
     @classmethod
     def fit(cls, examples: Sequence[Example]) -> "PersonalDataTagger":
         """Learn from a bounded list of texts whose spans of kind name or number are marked."""
-        tokens = Tokens(pa.array([example.text for example in examples], pa.large_string()))
-        labels = np.zeros(len(tokens.texts), int)
-        for number, kind in enumerate(LABELS):
-            labels[_covered(tokens, [example.spans for example in examples], [kind])] = number
+        texts = pa.array([example.text for example in examples], pa.large_string())
+        all_words = Tokens(texts)
+        tokens = Tokens(texts, cue_tokens(all_words.vocabularies(_labels(all_words, examples))))
+        labels = _labels(tokens, examples)
         vocabularies = tokens.vocabularies(labels)
         sizes = [len(known) + 1 for known in vocabularies.values()]
         is_cue = np.repeat([trait in CUE_TRAITS for trait in vocabularies], sizes)
@@ -63,7 +63,7 @@ class PersonalDataTagger:
     def tag(self, block: pa.Array, min_probability: float) -> list[list[Span]]:
         """The spans of each text of a block."""
         spans = [list(pattern_spans(text)) for text in block.to_pylist()]
-        tokens = Tokens(block)
+        tokens = Tokens(block, cue_tokens(self.vocabularies))
         evidence = np.zeros((len(tokens.texts), len(LABELS)))
         is_number = _covered(tokens, spans, ("ip", "card", "phone"))
         evidence[is_number, LABELS.index("number")] = PATTERN_EVIDENCE
@@ -99,6 +99,13 @@ def _masked(text: str, spans: list[dict]) -> str:
     return "".join([*pieces, text[done:]])
 
 
+def _labels(tokens: Tokens, examples: Sequence[Example]) -> np.ndarray:
+    labels = np.zeros(len(tokens.texts), int)
+    for number, kind in enumerate(LABELS):
+        labels[_covered(tokens, [example.spans for example in examples], [kind])] = number
+    return labels
+
+
 def _covered(tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
     """Whether each node overlaps a span of one of these kinds in its text."""
     starts, ends = ((tokens.texts << 32) + offsets for offsets in (tokens.starts, tokens.ends))

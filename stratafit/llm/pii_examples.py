@@ -28,6 +28,11 @@ CUES = {
         "Telefon", "Konto", "téléphone", "compte", "teléfono", "cuenta",
     ),
 }
+# These announce a name even in lower case, which "Dear" or "signed" do not.
+FIRM_CUES = (
+    "Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "name is", "Name:", "Author:",
+    "ich heiße", "Mme", "m'appelle", "me llamo",
+)
 # Layouts of phone, social security and account numbers; # is a digit.
 NUMBER_FORMATS = ("###-####", "###-###-####", "###.###.####", "###-##-####", "#" * 9, "#" * 10)
 MAX_LINE_CHARS = 600
@@ -59,12 +64,14 @@ def _example(words: list[str], chance: random.Random) -> Example:
         mention, decoy = _mention(kind, chance), _mention(kind, chance)
         inserted = [(f"{chance.choice(CUES[kind])} ", mention, kind)]
         short = mention.split()[-1]
-        variants = (short, short, short, f"{short}'s", short.upper(), mention)
+        variants = (short, short, short, f"{short}'s", short.upper(), short.lower(), mention)
         inserted += [("", form, kind) for form in chance.choices(variants, k=chance.randint(0, 4))]
         inserted += [("", decoy, None)] * chance.randint(1, 4)
         inserted += [("", _random_code(chance), None), ("", _mention(kind, chance), None)]
         for phrase in inserted:
             phrases.insert(chance.randint(0, len(phrases)), phrase)
+    for phrase in _lower_case_phrases(chance):
+        phrases.insert(chance.randint(0, len(phrases)), phrase)
     text, spans = "", []
     for cue, word, kind in phrases:
         # Whatever follows a mention without a break and looks like one would be a part of it.
@@ -77,6 +84,17 @@ def _example(words: list[str], chance: random.Random) -> Example:
     return Example(text, spans)
 
 
+def _lower_case_phrases(chance: random.Random) -> list[tuple[str, str, str | None]]:
+    """A name after a firm cue, and an ordinary word after what is only a part of that cue."""
+    cue, name = chance.choice(FIRM_CUES), _random_word(chance)
+    phrases = [(f"{cue} ", name, "name")]
+    repeats = chance.choices((name, name.title()), k=chance.randint(0, 2))
+    phrases += [("", form, "name") for form in repeats]
+    if (part := cue.split()[-1].rstrip(string.punctuation)) != cue and not cue.endswith("."):
+        phrases.append((f"{part.lower()} ", _random_word(chance), None))
+    return phrases
+
+
 def _mention(kind: str, chance: random.Random) -> str:
     if kind == "name":
         return " ".join(_random_word(chance).title() for _ in range(chance.randint(1, 2)))

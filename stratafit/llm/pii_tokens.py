@@ -1,7 +1,8 @@
 """The tokens of a block of texts as the graph of a skip-chain field.
 
-A word in plain lower case is never part of a name or number. Its label is fixed, so it is no node
-and only shows in the features of its neighbours. That leaves about one token in eight.
+A word in plain lower case is a node if it follows a cue, or if its text has a node with the same
+word in any case. Nothing could speak for any other, so it only shows in its neighbours' features.
+Such words have no chain edges, as no capital tells where a name among them would end.
 """
 
 import string
@@ -12,12 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from stratafit.llm.batches import cut, owners, text_bytes
-from stratafit.llm.skip_chain import CHAIN, SKIP, Graph
+from stratafit.llm.skip_chain import CHAIN, NO_FEATURE, SKIP, Graph
 
 # A value becomes a feature if its chi-squared statistic against the labels is at least this.
 MIN_ASSOCIATION = 30.0
+# For a word in plain lower case, a cue's punctuation counts: "author: ann", but not "author wrote".
+PLAIN_CUE_TRAITS = ("token before", "two tokens before")
 # The traits that can announce personal data.
-CUE_TRAITS = ("word before", "two words before")
+CUE_TRAITS = ("word before", "two words before", *PLAIN_CUE_TRAITS)
 
 _PUNCTUATION = string.punctuation + string.whitespace + "«»‘’“”„…–—¿¡"
 # Applied in turn, these reduce "Smith," to "Aa," and "555-0134" to "000-0000".
@@ -36,10 +39,11 @@ class Tokens:
     """The nodes of a block: the ``texts`` they are in, and their ``starts`` and ``ends`` there.
 
     A token runs from white space to white space. Its word, to which the offsets in code points
-    refer, leaves out the punctuation at its ends.
+    refer, leaves out the punctuation at its ends. ``cues`` are the tokens after which a word in
+    plain lower case is a node. Without them, every word is one.
     """
 
-    def __init__(self, block: pa.Array):
+    def __init__(self, block: pa.Array, cues: pa.Array | None = None):
         data, bounds = text_bytes(block)
         is_space = _IS_SPACE[data]
         is_cut = np.zeros(len(data) + 1, bool)
@@ -47,15 +51,23 @@ class Tokens:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         tokens, firsts = cut(data, cuts), np.searchsorted(cuts, bounds)
-        is_open = ~pc.utf8_is_lower(tokens).to_numpy(zero_copy_only=False)
-        is_open[np.searchsorted(cuts, np.flatnonzero(_IS_DIGIT[data]), "right") - 1] = True
-        places = np.flatnonzero(is_open)
+        distinct, codes = _recoded(tokens, np.arange(len(tokens)))
+        is_plain = pc.utf8_is_lower(distinct).to_numpy(zero_copy_only=False)[codes]
+        is_plain[np.searchsorted(cuts, np.flatnonzero(_IS_DIGIT[data]), "right") - 1] = False
+        texts = owners(np.diff(firsts))
+        keys = (texts << 32) + _word_keys(distinct, codes)
+        places = np.arange(len(tokens))
+        if cues is not None:
+            is_cue = pc.is_in(_folded(distinct), cues).to_numpy(zero_copy_only=False)[codes]
+            is_open = ~is_plain | (np.roll(is_cue, 1) & (np.diff(texts, prepend=-1) == 0))
+            places = places[pc.is_in(keys, pa.array(keys[is_open])).to_numpy(zero_copy_only=False)]
         from_word = pc.utf8_ltrim(tokens.take(places), _PUNCTUATION)
         word_lengths = _lengths(pc.utf8_rtrim(from_word, _PUNCTUATION))
         is_node = word_lengths > 0
 
         self._places = places[is_node]
-        self.texts = owners(np.diff(firsts))[self._places]
+        self.texts, self._is_plain = texts[self._places], is_plain[self._places]
+        self._skips = _similar_pairs(keys[self._places])
         offsets = np.concatenate([[0], np.cumsum(_lengths(tokens))])
         token_ends = offsets[self._places + 1] - offsets[firsts[self.texts]]
         self.starts = token_ends - _lengths(from_word)[is_node]
@@ -67,24 +79,27 @@ class Tokens:
 
         Chance associations are left out, since skip edges would add them up over a word's repeats.
         """
-        truth = labels[:, None] == np.unique(labels)
         telling = {}
         for trait, (values, codes) in self._traits.items():
+            truth = (labels[:, None] == np.unique(labels)) & self._holders[trait][:, None]
             seen = np.array([np.bincount(codes, column, len(values)) for column in truth.T]).T
-            expected = seen.sum(axis=1, keepdims=True) * truth.mean(axis=0)
+            expected = seen.sum(axis=1, keepdims=True) * seen.sum(axis=0) / max(seen.sum(), 1)
             statistic = ((seen - expected) ** 2 / (expected + 1)).sum(axis=1)
             telling[trait] = values.filter(statistic >= MIN_ASSOCIATION)
         return telling
 
     def graph(self, vocabularies: Mapping[str, pa.Array]) -> Graph:
-        """Each trait has a feature for every value of its vocabulary, and one for all others."""
+        """Each trait has a feature for every value of its vocabulary, and one for all others.
+
+        A node without the trait gets ``NO_FEATURE``.
+        """
         features, first = [], 0
         for trait, known in vocabularies.items():
             values, codes = self._traits[trait]
             numbers = pc.index_in(values, known).fill_null(len(known)).to_numpy()
-            features.append(first + numbers[codes])
+            features.append(np.where(self._holders[trait], first + numbers[codes], NO_FEATURE))
             first += len(known) + 1
-        chained = np.flatnonzero(self.follows_previous())
+        chained = np.flatnonzero(self._is_chained())
         edges = {CHAIN: np.column_stack([chained - 1, chained]), SKIP: self._skips}
         kinds = np.repeat(list(edges), [len(pairs) for pairs in edges.values()])
         return Graph(np.column_stack(features), np.vstack(list(edges.values())), kinds)
@@ -93,38 +108,70 @@ class Tokens:
         """Whether only one blank lies between each node's word and that of the node before it."""
         return (np.diff(self.texts, prepend=-1) == 0) & (self.starts == np.roll(self.ends, 1) + 1)
 
+    def _is_chained(self) -> np.ndarray:
+        return self.follows_previous() & ~self._is_plain & ~np.roll(self._is_plain, 1)
+
     def _describe(self, tokens: pa.Array, low: np.ndarray, high: np.ndarray) -> None:
         """Find the traits of the nodes, each as its distinct values and their number per node."""
         reached = self._places + np.arange(-2, 2)[:, None]
         outside = (reached < low) | (reached >= high)
         near = tokens.take(pa.array(reached.ravel(), mask=outside.ravel())).fill_null("")
         distinct, codes = _recoded(near, np.arange(reached.size).reshape(reached.shape))
-        words, word_at = _recoded(pc.utf8_lower(pc.utf8_trim(distinct, _PUNCTUATION)), codes)
+        words, word_at = _recoded(_folded(distinct, _PUNCTUATION), codes)
+        whole, whole_at = _recoded(_folded(distinct), codes)
         shapes, shape_at = distinct, codes
         for rule in _SHAPE_RULES:
             shapes, shape_at = _recoded(pc.replace_substring_regex(shapes, *rule), shape_at)
-        blank = pa.scalar(" ", words.type)
-        phrases = pc.binary_join_element_wise(words.take(word_at[0]), words.take(word_at[1]), blank)
-        self._skips = self._similar_pairs(words, word_at[2])
-        roles = self.follows_previous().astype(int)
+        roles = self._is_chained().astype(int)
         roles[self._skips[:, 1]] = 2
-        self._traits = {
+        of_plain = {
+            "token before": (whole, whole_at[1]),
+            "two tokens before": _phrases(whole, *whole_at[:2]),
+        }
+        of_others = {
             "word before": (words, word_at[1]),
-            "two words before": _recoded(phrases, np.arange(len(phrases))),
+            "two words before": _phrases(words, *word_at[:2]),
             "word": (words, word_at[2]),
             "shape before": (shapes, shape_at[1]),
             "shape": (shapes, shape_at[2]),
             "shape after": (shapes, shape_at[3]),
-            "role": (pa.array(["opens", "continues", "repeats"]), roles),
         }
+        role = {"role": (pa.array(["opens", "continues", "repeats"]), roles)}
+        self._traits = of_plain | of_others | role
+        self._holders = {
+            **dict.fromkeys(of_plain, self._is_plain),
+            **dict.fromkeys(of_others, ~self._is_plain),
+            "role": np.ones(len(roles), bool),
+        }
+
+
+def cue_tokens(vocabularies: Mapping[str, pa.Array]) -> pa.Array:
+    """The tokens that end a phrase which tells something about a plain word after it."""
+    phrases = (phrase for trait in PLAIN_CUE_TRAITS for phrase in vocabularies[trait].to_pylist())
+    return pa.array(sorted({phrase.rpartition(" ")[2] for phrase in phrases}), pa.large_string())
+
+
+def _folded(tokens: pa.Array, trimmed: str = string.whitespace) -> pa.Array:
+    return pc.utf8_lower(pc.utf8_trim(tokens, trimmed))
+
+
+def _word_keys(tokens: pa.Array, codes: np.ndarray) -> np.ndarray:
+    """Numbers that are equal for the same word, ignoring case, punctuation and an 's."""
+    bare = pc.replace_substring_regex(_folded(tokens, _PUNCTUATION), r"['’]s$|[[:punct:]]", "")
+    return _recoded(bare, codes)[1]
+
+
+def _similar_pairs(keys: np.ndarray) -> np.ndarray:
+    """The first node of each key with every later one."""
+    _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
+    repeats = np.flatnonzero(firsts[groups] != np.arange(len(keys)))
+    return np.column_stack([firsts[groups[repeats]], repeats])
+
 
-    def _similar_pairs(self, words: pa.Array, codes: np.ndarray) -> np.ndarray:
-        """Each word's first node in a text with every later one, ignoring punctuation and an 's."""
-        _, keys = _recoded(pc.replace_substring_regex(words, r"['’]s$|[[:punct:]]", ""), codes)
-        keys = (self.texts << 32) + keys
-        _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
-        repeats = np.flatnonzero(firsts[groups] != np.arange(len(keys)))
-        return np.column_stack([firsts[groups[repeats]], repeats])
+def _phrases(words: pa.Array, first: np.ndarray, second: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    blank = pa.scalar(" ", words.type)
+    phrases = pc.binary_join_element_wise(words.take(first), words.take(second), blank)
+    return _recoded(phrases, np.arange(len(phrases)))
 
 
 def _recoded(values: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -11,6 +11,8 @@ from functools import reduce
 import numpy as np
 
 CHAIN, SKIP = range(2)
+# This fills the row of a node that has fewer features than others.
+NO_FEATURE = -1
 MAX_SWEEPS = 30
 TOLERANCE = 1e-3
 FIRST_STEP = 0.6
@@ -42,7 +44,8 @@ class SkipChainField:
         nodes whose belief moved in the one before, so each document stops on its own and its result
         does not depend on the others in the block.
         """
-        beliefs = sum((self.node_weights.take(row, axis=0) for row in graph.features.T), evidence)
+        weights = np.pad(self.node_weights, ((0, 1), (0, 0)))
+        beliefs = sum((weights.take(row, axis=0) for row in graph.features.T), evidence)
         n_edges, potentials = len(graph.kinds), np.exp(self.edge_weights)
         # Message e runs along edge e, and message e + n_edges runs against it.
         senders, receivers = graph.ends.T.ravel(), graph.ends[:, ::-1].T.ravel()
@@ -88,10 +91,11 @@ def fit_field(
     weights, trend, spread = np.zeros((3, n_features + 2 * n_labels, n_labels))
     field = SkipChainField(weights[:n_features], weights[n_features:].reshape(2, n_labels, -1))
     true_pairs = truth[graph.ends[:, 0], :, None] * truth[graph.ends[:, 1], None, :]
-    fired, per_node = graph.features.ravel(), graph.features.shape[1]
+    holders, places = np.nonzero(graph.features != NO_FEATURE)
+    fired = graph.features[holders, places]
 
     def by_feature(of_nodes: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(fired, x.repeat(per_node), n_features) for x in of_nodes.T]).T
+        return np.array([np.bincount(fired, x[holders], n_features) for x in of_nodes.T]).T
 
     seen, ceilings = by_feature(truth) * is_cue[:, None], np.zeros_like(weights)
     ceilings[:n_features][seen > TELLING_SHARE * seen.sum(axis=1, keepdims=True)] = np.inf

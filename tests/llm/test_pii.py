@@ -86,6 +86,21 @@ def test_a_name_is_carried_to_its_distant_bare_mentions(tagger):
     assert found == [("name", "Okafor"), ("name", "Okafor's"), ("name", "Okafor")]
 
 
+@pytest.mark.parametrize("n_repeats", [1, 200])
+def test_a_name_is_carried_to_its_mentions_in_lower_case(tagger, n_repeats):
+    story, repeats = "then okafor left and " * n_repeats, [("name", "okafor")] * n_repeats
+    assert mentions(tagger, f"{story} so Okafor came") == []
+    assert mentions(tagger, f"Dr. Okafor came, {story}") == [("name", "Okafor"), *repeats]
+    assert mentions(tagger, f"{story} Dr. Okafor came") == [*repeats, ("name", "Okafor")]
+
+
+def test_a_firm_cue_announces_a_name_in_lower_case(tagger):
+    assert mentions(tagger, "my name is anna") == [("name", "anna")]
+    found = mentions(tagger, "ask dr. okafor about it, as Okafor knows")
+    assert found == [("name", "okafor"), ("name", "Okafor")]
+    assert mentions(tagger, "it is late, dear friend, the author signed the card so call me") == []
+
+
 def test_a_full_name_is_one_span(tagger):
     found = mentions(tagger, "my name is Anna Brandt, and later Brandt left")
     assert found == [("name", "Anna Brandt"), ("name", "Brandt")]
