@@ -5,12 +5,15 @@ These writers fill a folder that does not exist yet. Jobs call them through
 
 Where one file must hold more than a task should, many tasks write its parts and these are then
 joined as plain bytes. So no task receives, sorts, encodes or compresses all lines of a large file.
+On a mounted file system, ``write_lines`` lets each part be put in its place by a task of its own.
+HDFS and object stores cannot be written at an offset, so there one task copies each file's parts.
 On storage that only Spark itself can reach, one task writes each file instead, with a warning.
 """
 
+import logging
 import math
 from collections import Counter
-from itertools import chain
+from itertools import accumulate, chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -23,7 +26,15 @@ from stratafit.operators.joins import attach
 from stratafit.operators.layout import even_rebalancing
 from stratafit.session import session_defaults
 from stratafit.sources.outputs import staging_folder
-from stratafit.sources.task_files import Tree, for_each_name, is_reachable, writable_tree
+from stratafit.sources.task_files import (
+    Tree,
+    WritableTree,
+    for_each_name,
+    is_reachable,
+    writable_tree,
+)
+
+log = logging.getLogger(__name__)
 
 # Datasets split by key consist of folders called ``key=<name>``.
 FOLDER = "key"
@@ -121,13 +132,42 @@ def _whole_files(df: DataFrame) -> DataFrameWriter:
 def _join_into_files(spark: SparkSession, source: str, target: str, n_files: int) -> None:
     """Deal the parts out to ``n_files``. Compressed streams stay valid when put end to end."""
     parts = Tree.at(spark, source)
+    names = _part_files(parts, "")
+    files = [names[number::n_files] for number in range(min(n_files, len(names)))]
     with writable_tree(spark, target) as joined:
 
         def join(number: int) -> None:
-            if pieces := _part_files(parts, "")[number::n_files]:
-                joined.write(pieces[0], chain.from_iterable(map(parts.read, pieces)))
+            joined.write(files[number][0], chain.from_iterable(map(parts.read, files[number])))
+
+        if joined.can_write_at_offsets():
+            _place_parts(spark, parts, files, joined)
+        else:
+            log.warning("%s cannot be written at an offset, so %s", target, _ONE_TASK_EACH)
+            for_each_name(_task_numbers(spark, len(files)), join)
+
+
+def _place_parts(
+    spark: SparkSession, parts: Tree, files: list[list[str]], joined: WritableTree
+) -> None:
+    """Let one task per part copy it into its file, after as many bytes as the earlier ones have."""
+    sizes = {name: size for name, _, size in parts.children("")}
+    drafts, places = {}, []
+    for pieces in files:
+        *offsets, total = accumulate((sizes[piece] for piece in pieces), initial=0)
+        draft = drafts[pieces[0]] = joined.shared_draft(total)
+        places += [(piece, draft, offset) for piece, offset in zip(pieces, offsets)]
+
+    def place(number: int) -> None:
+        piece, draft, offset = places[number]
+        joined.write_at(draft, offset, parts.read(piece))
+
+    for_each_name(_task_numbers(spark, len(places)), place)
+    for name, draft in drafts.items():
+        joined.adopt(name, draft)
+
 
-        for_each_name(spark.range(n_files, numPartitions=n_files).toDF("name"), join)
+def _task_numbers(spark: SparkSession, count: int) -> DataFrame:
+    return spark.range(count, numPartitions=max(count, 1)).toDF("name")
 
 
 def _join_in_each_folder(spark: SparkSession, source: str, target: str) -> None:

@@ -102,7 +102,7 @@ class WritableTree(Tree):
     drafts: str
 
     def write(self, name: str, chunks: Iterable[bytes]) -> None:
-        draft = posixpath.join(self.drafts, uuid.uuid4().hex)
+        draft = self._new_draft()
         with self.files.open_output_stream(draft, compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)
@@ -113,6 +113,25 @@ class WritableTree(Tree):
         self.files.create_dir(posixpath.dirname(self.path(name)))
         self.files.move(path, self.path(name))
 
+    def can_write_at_offsets(self) -> bool:
+        return isinstance(self.files, fs.LocalFileSystem)
+
+    def shared_draft(self, size: int) -> str:
+        """A draft that many tasks fill by ``write_at``. It is adopted when all have finished."""
+        draft = self._new_draft()
+        with open(draft, "xb") as stream:
+            stream.truncate(size)
+        return draft
+
+    def write_at(self, draft: str, offset: int, chunks: Iterable[bytes]) -> None:
+        """Fill a stretch of a shared draft. Attempts may overlap, as they write the same bytes."""
+        with open(draft, "r+b") as stream:
+            stream.seek(offset)
+            stream.writelines(chunks)
+
+    def _new_draft(self) -> str:
+        return posixpath.join(self.drafts, uuid.uuid4().hex)
+
 
 def s3_arguments(settings: Mapping[str, str], bucket: str) -> dict[str, str]:
     """Translate the settings below ``fs.s3a.``, of which those for the bucket come first."""

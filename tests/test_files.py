@@ -16,11 +16,11 @@ from stratafit.plans.tables import read_table
 from stratafit.session import session_settings
 from stratafit.sources import text
 from stratafit.sources.bulk_copy import balanced, copy_tree
-from stratafit.sources.exports import read_by_key, write_by_key
+from stratafit.sources.exports import read_by_key, write_by_key, write_lines
 from stratafit.sources.listing import FileSet
 from stratafit.sources.outputs import write_once
 from stratafit.sources.storage import Location
-from stratafit.sources.task_files import s3_arguments, writable_tree
+from stratafit.sources.task_files import WritableTree, for_each_name, s3_arguments, writable_tree
 from tests import samples
 from tests.samples import HEADER, line, write_files
 
@@ -241,6 +241,38 @@ def test_a_subset_can_be_saved_as_one_file(spark, data_dir, tmp_path):
     assert len(lines_in(only)) == saved.size > 0
 
 
+@pytest.mark.parametrize(
+    "n_lines, n_files, compression", [(999, 1, None), (999, 2, "bzip2"), (0, 1, None)]
+)
+def test_each_part_of_a_file_is_placed_by_its_own_task(
+    spark, tmp_path, monkeypatch, n_lines, n_files, compression
+):
+    n_tasks = []
+
+    def twice(names, action):
+        n_tasks.append(names.select(F.spark_partition_id()).distinct().count())
+        for_each_name(names.union(names), action)
+
+    monkeypatch.setattr("stratafit.sources.exports.for_each_name", twice)
+    lines = spark.range(n_lines).selectExpr("concat(repeat('é', id % 7), id) AS line")
+    write_lines(lines, str(tmp_path / "out"), compression, n_files)
+    files = data_files(tmp_path)
+    assert n_tasks == [spark.sparkContext.defaultParallelism if n_lines else 1]
+    assert len(files) == n_files and [path.name for path in tmp_path.iterdir()] == ["out"]
+    written = sorted(text for path in files for text in lines_in(path))
+    assert written == sorted(f"{'é' * (number % 7)}{number}" for number in range(n_lines))
+
+
+def test_parts_are_copied_in_turn_where_offsets_cannot_be_written(
+    spark, tmp_path, monkeypatch, caplog
+):
+    monkeypatch.setattr(WritableTree, "can_write_at_offsets", lambda _: False)
+    write_lines(spark.range(99).selectExpr("string(id) AS line"), str(tmp_path / "out"), n_files=1)
+    (path,) = data_files(tmp_path)
+    assert sorted(map(int, lines_in(path))) == list(range(99))
+    assert "a single task writes each file" in caplog.text
+
+
 def test_each_origin_gets_one_file_of_its_unchanged_lines(spark, tmp_path):
     texts = [line(origin=code, flight_num=n) for code in samples.ODD_CODES for n in range(3)]
     lines = spark.createDataFrame(zip([HEADER, "short", *texts]), "line string")
