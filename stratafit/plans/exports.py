@@ -2,6 +2,7 @@
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,20 +66,35 @@ def read_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     return read_by_key(spark, folder, "origin", FLIGHT.text("origin"))
 
 
-def save_sorted_by_origin(lines: DataFrame, target: str) -> DataFrame:
+def save_sorted_by_origin(lines: DataFrame, target: str, read_once: bool = False) -> DataFrame:
     """Save the records in files that, taken by name, run in the order of their origin.
 
     Ties go by ``line_id`` if the table has one, and else by ``line``. Returns that column with each
     record's ``origin`` and ``sort_position``.
+
+    A sort passes over its input twice: to choose the ranges, and to fill them. For lines that are
+    costly to read, ``read_once`` keeps the records on the executors' disks between the two.
     """
     order = ["origin", "line_id" if "line_id" in lines.columns else "line"]
     # The partition that a line comes from lets the ranges cut through a mass of equal lines.
     keys = {"origin": FLIGHT.text("origin"), "source": F.spark_partition_id()}
     keyed = records(lines, FLIGHT).withColumns(keys).select(sorted({*order, "source", "line"}))
     signature = job_signature(lines, "sorted by origin")
-    with cached(in_ranges(keyed, [*order, "source"])) as ordered:
-        write_once(lines.sparkSession, target, signature, lambda to: write_lines(ordered, to))
-        return stored(with_positions(ordered.select(*reversed(order)), "sort_position"))
+    ordered = in_ranges(keyed, [*order, "source"])
+
+    def write(folder: str) -> None:
+        write_lines(ordered, folder)
+        # The sorted records are cached by now, so the unsorted ones can make room for the result.
+        keyed.unpersist()
+
+    if read_once:
+        keyed.persist(StorageLevel.DISK_ONLY)
+    try:
+        with cached(ordered):
+            write_once(lines.sparkSession, target, signature, write)
+            return stored(with_positions(ordered.select(*reversed(order)), "sort_position"))
+    finally:
+        keyed.unpersist()
 
 
 def keep_rebalanced(lines: DataFrame, n_partitions: int = N_PARTITIONS) -> Partitioned:

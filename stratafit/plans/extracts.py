@@ -48,7 +48,7 @@ class Archive:
         """Save all records by origin and then by line; return them with their ``sort_position``."""
         lines = lines_of(self.files, literal=True)
         with even_scanning(lines):
-            return save_sorted_by_origin(lines, target)
+            return save_sorted_by_origin(lines, target, read_once=True)
 
 
 def stage_and_extract(

@@ -90,6 +90,63 @@ def test_extracts_come_straight_from_a_copy_of_the_files(spark, tmp_path):
     assert archive.first_records(9) == [c, b, a, a]
 
 
+@pytest.fixture
+def lines_read(spark, monkeypatch):
+    """A count of the lines that archives take from their files."""
+    total = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            total.add(len(batch))
+            yield batch
+
+    def counted_lines(files, **details):
+        lines = text.lines_of(files, **details)
+        return lines.mapInArrow(count, lines.schema)
+
+    monkeypatch.setattr(extracts, "lines_of", counted_lines)
+    return total
+
+
+def test_sorting_an_archive_reads_each_line_once_and_leaves_no_cache(spark, tmp_path, lines_read):
+    lines = [line(origin="ORD", flight_num=n) for n in range(100, 400)]
+    folder = write_files(tmp_path / "in", {"1.bz2": lines[::2], "2.bz2": lines[1::2]})
+    archive = extracts.Archive(FileSet.at(spark, folder))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for n_runs in 1, 2:
+        found = archive.save_sorted(f"{tmp_path}/sorted").orderBy("sort_position")
+        assert [row.line for row in found.collect()] == lines
+        assert lines_read.value == n_runs * len(lines)
+        assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_extracts_keep_repeats_marks_and_blank_origins_and_skip_other_lines(spark, tmp_path):
+    sfo, blank, missing = (line(origin=origin) for origin in ("SFO", "", "NA"))
+    marked = f"\ufeff{sfo}"
+    # The damaged lines are made up for the test.
+    files = {
+        "1.bz2": [],
+        "2.bz2": [marked, "", f"{sfo},", HEADER, missing, blank],
+        "_3.bz2": [sfo] * 50,
+    }
+    source = write_files(tmp_path / "in", files)
+    subset = [*[sfo] * 50, marked]
+    expected = {"first": [marked, missing], "sorted": [blank, missing, *subset], "subset": subset}
+    assert sorted(extracts.stage_and_extract(spark, source, f"{tmp_path}/work").collect()) == [
+        (k, *x) for k, v in expected.items() for x in enumerate(v, 1)
+    ]
+    assert sum(map(lines_in, data_files(tmp_path / "work/sorted")), []) == expected["sorted"]
+
+
+@pytest.mark.parametrize("read_once", [False, True])
+def test_sorting_skips_null_lines_and_keeps_null_and_repeated_ids(spark, tmp_path, read_once):
+    rows = [(2, line(origin="ORD")), (1, None), (None, line(origin="SFO")), (2, line(origin="SFO"))]
+    lines = spark.createDataFrame(rows, "line_id bigint, line string")
+    found = exports.save_sorted_by_origin(lines, f"{tmp_path}/sorted", read_once)
+    expected = [(2, "ORD", 1), (None, "SFO", 2), (2, "SFO", 3)]
+    assert found.orderBy("sort_position").collect() == expected
+
+
 def test_a_copy_uses_the_same_storage_settings_as_the_readers(spark, tmp_path):
     write_files(tmp_path / "source", {"a/b": b"x"})
     mount = {"fs.viewfs.mounttable.copies.link./data": tmp_path.as_uri()}
