personal_data_spans: take each distinct token apart only once

Symptom: Finding personal data took 370 CPU seconds a GB at best, 347 of them in the Python workers.
Evidence: The tagging stage ran for 180 task seconds with 5 s of JVM CPU; a profile put the largest part in copying, trimming and hashing the strings around every node again.
Fix: Dictionary-encode a block's tokens once, derive words and shapes from the distinct ones, look neighbours up by code, and build a trait only for the nodes that hold it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 281 -> 218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2671 -> 1572 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 67 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 207 -> 169 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -31,8 +31,7 @@ _SHAPE_RULES = (
     (r"[0-9]", "0"),
     (r"[ \t\r\v\f]+", ""),
 )
-_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
-_IS_DIGIT = np.isin(np.arange(256), list(string.digits.encode()))
+_ASCII_CASES = bytes.maketrans(string.ascii_letters.encode(), b"a" * 26 + b"A" * 26)
 
 
 class Tokens:
@@ -44,35 +43,30 @@ class Tokens:
     """
 
     def __init__(self, block: pa.Array, cues: pa.Array | None = None):
-        data, bounds = text_bytes(block)
-        is_space = _IS_SPACE[data]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = is_space[:-1] & ~is_space[1:]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        tokens, firsts = cut(data, cuts), np.searchsorted(cuts, bounds)
-        distinct, codes = _recoded(tokens, np.arange(len(tokens)))
-        is_plain = pc.utf8_is_lower(distinct).to_numpy(zero_copy_only=False)[codes]
-        is_plain[np.searchsorted(cuts, np.flatnonzero(_IS_DIGIT[data]), "right") - 1] = False
+        # Strings are handled once per distinct token; its occurrences look the results up by code.
+        distinct, codes, firsts = _coded_tokens(block)
+        words, word_lengths, lengths_from_word = _words(distinct)
         texts = owners(np.diff(firsts))
-        keys = (texts << 32) + _word_keys(distinct, codes)
-        places = np.arange(len(tokens))
+        keys = _word_keys(words, codes) + (texts << 32)
+        whole, is_plain = _folded(distinct), _is_plain(distinct).take(codes)
+        is_node = (word_lengths > 0).take(codes)
         if cues is not None:
-            is_cue = pc.is_in(_folded(distinct), cues).to_numpy(zero_copy_only=False)[codes]
-            is_open = ~is_plain | (np.roll(is_cue, 1) & (np.diff(texts, prepend=-1) == 0))
-            places = places[pc.is_in(keys, pa.array(keys[is_open])).to_numpy(zero_copy_only=False)]
-        from_word = pc.utf8_ltrim(tokens.take(places), _PUNCTUATION)
-        word_lengths = _lengths(pc.utf8_rtrim(from_word, _PUNCTUATION))
-        is_node = word_lengths > 0
-
-        self._places = places[is_node]
-        self.texts, self._is_plain = texts[self._places], is_plain[self._places]
-        self._skips = _similar_pairs(keys[self._places])
-        offsets = np.concatenate([[0], np.cumsum(_lengths(tokens))])
-        token_ends = offsets[self._places + 1] - offsets[firsts[self.texts]]
-        self.starts = token_ends - _lengths(from_word)[is_node]
-        self.ends = self.starts + word_lengths[is_node]
-        self._describe(tokens, firsts[self.texts], firsts[self.texts + 1])
+            is_cue = _flags(pc.is_in(whole, cues)).take(codes)
+            is_open = ~is_plain
+            is_open[1:] |= is_cue[:-1] & (texts[1:] == texts[:-1])
+            is_node &= _flags(pc.is_in(keys, pa.array(keys[is_open])))
+
+        places = np.flatnonzero(is_node)
+        self.texts, self._is_plain = texts[places], is_plain[places]
+        self._skips = _similar_pairs(keys[places])
+        offsets = np.concatenate([[0], np.cumsum(_lengths(distinct).take(codes))])
+        token_ends = offsets[places + 1] - offsets[firsts[self.texts]]
+        self.starts = token_ends - lengths_from_word.take(codes[places])
+        self.ends = self.starts + word_lengths.take(codes[places])
+        reached = places + np.arange(-2, 2)[:, None]
+        outside = (reached < firsts[self.texts]) | (reached >= firsts[self.texts + 1])
+        near = np.where(outside, len(distinct) - 1, codes.take(reached, mode="clip"))
+        self._describe(distinct, words, whole, near)
 
     def vocabularies(self, labels: np.ndarray) -> dict[str, pa.Array]:
         """For each trait, the values that tell something about the nodes' ``labels``.
@@ -81,7 +75,8 @@ class Tokens:
         """
         telling = {}
         for trait, (values, codes) in self._traits.items():
-            truth = (labels[:, None] == np.unique(labels)) & self._holders[trait][:, None]
+            values, codes = _recoded(values, codes)
+            truth = labels[self._holders[trait], None] == np.unique(labels)
             seen = np.array([np.bincount(codes, column, len(values)) for column in truth.T]).T
             expected = seen.sum(axis=1, keepdims=True) * seen.sum(axis=0) / max(seen.sum(), 1)
             statistic = ((seen - expected) ** 2 / (expected + 1)).sum(axis=1)
@@ -93,16 +88,16 @@ class Tokens:
 
         A node without the trait gets ``NO_FEATURE``.
         """
-        features, first = [], 0
-        for trait, known in vocabularies.items():
+        features, first = np.full((len(vocabularies), len(self.texts)), NO_FEATURE), 0
+        for row, (trait, known) in zip(features, vocabularies.items()):
             values, codes = self._traits[trait]
             numbers = pc.index_in(values, known).fill_null(len(known)).to_numpy()
-            features.append(np.where(self._holders[trait], first + numbers[codes], NO_FEATURE))
+            row[self._holders[trait]] = first + numbers.take(codes)
             first += len(known) + 1
         chained = np.flatnonzero(self._is_chained())
         edges = {CHAIN: np.column_stack([chained - 1, chained]), SKIP: self._skips}
         kinds = np.repeat(list(edges), [len(pairs) for pairs in edges.values()])
-        return Graph(np.column_stack(features), np.vstack(list(edges.values())), kinds)
+        return Graph(features.T, np.vstack(list(edges.values())), kinds)
 
     def follows_previous(self) -> np.ndarray:
         """Whether only one blank lies between each node's word and that of the node before it."""
@@ -111,17 +106,17 @@ class Tokens:
     def _is_chained(self) -> np.ndarray:
         return self.follows_previous() & ~self._is_plain & ~np.roll(self._is_plain, 1)
 
-    def _describe(self, tokens: pa.Array, low: np.ndarray, high: np.ndarray) -> None:
-        """Find the traits of the nodes, each as its distinct values and their number per node."""
-        reached = self._places + np.arange(-2, 2)[:, None]
-        outside = (reached < low) | (reached >= high)
-        near = tokens.take(pa.array(reached.ravel(), mask=outside.ravel())).fill_null("")
-        distinct, codes = _recoded(near, np.arange(reached.size).reshape(reached.shape))
-        words, word_at = _recoded(_folded(distinct, _PUNCTUATION), codes)
-        whole, whole_at = _recoded(_folded(distinct), codes)
-        shapes, shape_at = distinct, codes
-        for rule in _SHAPE_RULES:
-            shapes, shape_at = _recoded(pc.replace_substring_regex(shapes, *rule), shape_at)
+    def _describe(
+        self, distinct: pa.Array, words: pa.Array, whole: pa.Array, near: np.ndarray
+    ) -> None:
+        """Find the traits, each as some values and their number for each node that holds it.
+
+        ``words`` and ``whole`` are the ``distinct`` tokens in lower case, without and with their
+        punctuation. ``near`` has a row of codes for each token from two before a node to one after.
+        """
+        plain, others = np.flatnonzero(self._is_plain), np.flatnonzero(~self._is_plain)
+        whole_at, word_at = near[:2].take(plain, axis=1), near.take(others, axis=1)
+        shapes, shape_at = _shapes(*_used(distinct, word_at[1:]))
         roles = self._is_chained().astype(int)
         roles[self._skips[:, 1]] = 2
         of_plain = {
@@ -132,16 +127,16 @@ class Tokens:
             "word before": (words, word_at[1]),
             "two words before": _phrases(words, *word_at[:2]),
             "word": (words, word_at[2]),
-            "shape before": (shapes, shape_at[1]),
-            "shape": (shapes, shape_at[2]),
-            "shape after": (shapes, shape_at[3]),
+            "shape before": (shapes, shape_at[0]),
+            "shape": (shapes, shape_at[1]),
+            "shape after": (shapes, shape_at[2]),
         }
         role = {"role": (pa.array(["opens", "continues", "repeats"]), roles)}
         self._traits = of_plain | of_others | role
         self._holders = {
-            **dict.fromkeys(of_plain, self._is_plain),
-            **dict.fromkeys(of_others, ~self._is_plain),
-            "role": np.ones(len(roles), bool),
+            **dict.fromkeys(of_plain, plain),
+            **dict.fromkeys(of_others, others),
+            "role": np.arange(len(roles)),
         }
 
 
@@ -151,14 +146,52 @@ def cue_tokens(vocabularies: Mapping[str, pa.Array]) -> pa.Array:
     return pa.array(sorted({phrase.rpartition(" ")[2] for phrase in phrases}), pa.large_string())
 
 
-def _folded(tokens: pa.Array, trimmed: str = string.whitespace) -> pa.Array:
-    return pc.utf8_lower(pc.utf8_trim(tokens, trimmed))
+def _coded_tokens(block: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens, the code of each token in turn, and the texts' bounds in those codes.
+
+    A token includes the white space after it. The last distinct one is empty, and stands for
+    whatever lies before or after a text.
+    """
+    data, bounds = text_bytes(block)
+    is_space = (data == ord(" ")) | _is_between(data, "\t", "\r")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_space[:-1] & ~is_space[1:]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    coded = cut(data, cuts).dictionary_encode()
+    distinct = pa.concat_arrays([coded.dictionary, pa.array([""], pa.large_string())])
+    return distinct, coded.indices.to_numpy(), np.searchsorted(cuts, bounds)
+
+
+def _is_between(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (data >= ord(first)) & (data <= ord(last))
+
+
+def _words(tokens: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each token's word in lower case, its length, and its length with the rest of the token."""
+    from_word = pc.utf8_ltrim(tokens, _PUNCTUATION)
+    words = pc.utf8_rtrim(from_word, _PUNCTUATION)
+    return pc.utf8_lower(words), _lengths(words), _lengths(from_word)
+
 
+def _is_plain(tokens: pa.Array) -> np.ndarray:
+    """Whether each token is in lower case and has no digit."""
+    data, bounds = text_bytes(tokens)
+    digits = np.flatnonzero(_is_between(data, "0", "9"))
+    is_plain = _flags(pc.utf8_is_lower(tokens))
+    is_plain[np.searchsorted(bounds, digits, "right") - 1] = False
+    return is_plain
 
-def _word_keys(tokens: pa.Array, codes: np.ndarray) -> np.ndarray:
-    """Numbers that are equal for the same word, ignoring case, punctuation and an 's."""
-    bare = pc.replace_substring_regex(_folded(tokens, _PUNCTUATION), r"['’]s$|[[:punct:]]", "")
-    return _recoded(bare, codes)[1]
+
+def _folded(tokens: pa.Array) -> pa.Array:
+    return pc.utf8_lower(pc.ascii_trim_whitespace(tokens))
+
+
+def _word_keys(words: pa.Array, codes: np.ndarray) -> np.ndarray:
+    """Numbers that are equal for the same word in lower case, ignoring punctuation and an 's."""
+    has_marks = pc.invert(pc.utf8_is_alnum(words))
+    bare = pc.replace_substring_regex(words.filter(has_marks), r"['’]s$|[[:punct:]]", "")
+    return _recoded(pc.replace_with_mask(words, has_marks, bare), codes)[1]
 
 
 def _similar_pairs(keys: np.ndarray) -> np.ndarray:
@@ -171,14 +204,36 @@ def _similar_pairs(keys: np.ndarray) -> np.ndarray:
 def _phrases(words: pa.Array, first: np.ndarray, second: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     blank = pa.scalar(" ", words.type)
     phrases = pc.binary_join_element_wise(words.take(first), words.take(second), blank)
-    return _recoded(phrases, np.arange(len(phrases)))
+    return phrases, np.arange(len(phrases))
+
+
+def _shapes(tokens: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct shapes of the tokens, and ``codes`` changed to point at these."""
+    data, bounds = text_bytes(tokens)
+    # With each ASCII letter reduced to its case, far fewer distinct strings are left for the rules.
+    cases = np.frombuffer(_ASCII_CASES, np.uint8).take(data)
+    shapes, codes = _recoded(cut(cases, bounds), codes)
+    for rule in _SHAPE_RULES:
+        shapes, codes = _recoded(pc.replace_substring_regex(shapes, *rule), codes)
+    return shapes, codes
+
+
+def _used(values: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The values that ``codes`` point at, and the codes changed to point at these."""
+    is_used = np.zeros(len(values), bool)
+    is_used[codes] = True
+    return values.filter(is_used), (np.cumsum(is_used) - 1).take(codes)
 
 
 def _recoded(values: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct values, and ``codes`` changed to point at these."""
     coded = values.dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy()[codes]
+    return coded.dictionary, coded.indices.to_numpy().take(codes)
 
 
 def _lengths(values: pa.Array) -> np.ndarray:
     return pc.utf8_length(values).to_numpy()
+
+
+def _flags(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)

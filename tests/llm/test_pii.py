@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,8 @@ from stratafit.llm import pii
 from stratafit.llm.corpus import read_table
 from stratafit.llm.pii_examples import made_up_examples
 from stratafit.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from stratafit.llm.skip_chain import CHAIN, SKIP, Graph, SkipChainField
+from stratafit.llm.pii_tokens import Tokens
+from stratafit.llm.skip_chain import CHAIN, NO_FEATURE, SKIP, Graph, SkipChainField
 from tests import brute
 from tests.llm import samples
 
@@ -79,6 +81,45 @@ def test_message_passing_agrees_with_summing_over_all_labellings(n_edges, tolera
     assert_allclose(field.marginals(graph)[0], exact / exact[0].sum(), atol=tolerance)
 
 
+def test_repeats_of_a_token_are_not_taken_apart_again(monkeypatch):
+    n_trimmed, trim = [], pc.utf8_ltrim
+
+    def counted_trim(tokens, characters):
+        n_trimmed.append(len(tokens))
+        return trim(tokens, characters)
+
+    monkeypatch.setattr(pc, "utf8_ltrim", counted_trim)
+    for n_repeats in 1, 500:
+        tokens = Tokens(pa.array(["Dr. Okafor met (okafor) " * n_repeats], pa.large_string()))
+        assert len(tokens.texts) == 4 * n_repeats
+    once, repeated = n_trimmed
+    assert repeated == once
+
+
+def test_cues_neighbours_and_edges_stay_within_a_text():
+    texts = ["Ann\vLee, is", "", "bo is\f«cy» -- ann's", " \t", "İz 7a"]
+    tokens = Tokens(pa.array(texts, pa.large_string()), pa.array(["is"], pa.large_string()))
+    words = [texts[t][start:end] for t, start, end in zip(tokens.texts, tokens.starts, tokens.ends)]
+    assert words == ["Ann", "Lee", "cy", "İz", "7a"]
+    expected = {
+        "word before": ["", "ann", None, "", "iz"],
+        "two tokens before": [None, None, "bo is", None, None],
+        "shape after": ["Aa,", "a", None, "0a", ""],
+    }
+    for trait, values in expected.items():
+        known = sorted(set(values) - {None})
+        graph = tokens.graph({trait: pa.array(known, pa.large_string())})
+        assert [None if k == NO_FEATURE else known[k] for (k,) in graph.features] == values
+        assert graph.ends.tolist() == [[0, 1], [3, 4]] and graph.kinds.tolist() == [CHAIN] * 2
+
+
+def test_null_empty_and_repeated_rows_are_each_tagged_on_their_own(spark, tagger):
+    rows = [(1, "Dr. Okafor"), (1, "Dr. Okafor"), (2, None), (3, ""), (None, "Dr."), (1, "Okafor")]
+    tagged = samples.table(spark, rows).coalesce(1).select("doc_id", tagger.spans(F.col("text")))
+    named = (1, [("name", 4, 10)])
+    assert tagged.collect() == [named, named, (2, []), (3, []), (None, []), (1, [])]
+
+
 def test_a_name_is_carried_to_its_distant_bare_mentions(tagger):
     story = f"nobody met Okafor there, and Lagos was far. {samples.prose(500, 1)} was Okafor's hat"
     assert mentions(tagger, story) == []
