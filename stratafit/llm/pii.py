personal_data_spans: make message passing cheaper

Symptom: With cheaper tokens, the Python workers still took about nine tenths of the query's CPU.
Evidence: The tagging stage ran for 182 task seconds with 7 s of JVM CPU; a profile showed belief propagation working on many rows of three numbers, adding them up one by one, and computing pair probabilities that tagging throws away.
Fix: Keep beliefs and messages in one long row per label, sum incoming messages with bincount, and work out pair probabilities only on request.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 281 -> 218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2671 -> 1572 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 67 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 207 -> 169 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -67,7 +67,8 @@ class PersonalDataTagger:
         evidence = np.zeros((len(tokens.texts), len(LABELS)))
         is_number = _covered(tokens, spans, ("ip", "card", "phone"))
         evidence[is_number, LABELS.index("number")] = PATTERN_EVIDENCE
-        beliefs, _ = self.field.marginals(tokens.graph(self.vocabularies), evidence)
+        graph = tokens.graph(self.vocabularies)
+        beliefs, _ = self.field.marginals(graph, evidence, with_pairs=False)
         is_free = ~_covered(tokens, spans, PATTERN_KINDS)
         for number, kind in enumerate(LABELS[1:], start=1):
             marked = is_free & (beliefs[:, number] >= min_probability)

@@ -6,7 +6,6 @@ belief propagation, and training follows the likelihood gradient that those marg
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 
@@ -36,9 +35,9 @@ class SkipChainField:
     edge_weights: np.ndarray
 
     def marginals(
-        self, graph: Graph, evidence: np.ndarray | float = 0.0
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each node's labels and of each edge's label pairs.
+        self, graph: Graph, evidence: np.ndarray | float = 0.0, with_pairs: bool = True
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The probability of each node's labels and, ``with_pairs``, of each edge's label pairs.
 
         ``evidence`` is added to the nodes' log potentials. A sweep renews only the messages out of
         nodes whose belief moved in the one before, so each document stops on its own and its result
@@ -46,36 +45,51 @@ class SkipChainField:
         """
         weights = np.pad(self.node_weights, ((0, 1), (0, 0)))
         beliefs = sum((weights.take(row, axis=0) for row in graph.features.T), evidence)
+        # From here on each label has one long row, as NumPy is slow on many rows of a few numbers.
+        beliefs = np.ascontiguousarray(beliefs.T)
+        n_labels, n_nodes = beliefs.shape
         n_edges, potentials = len(graph.kinds), np.exp(self.edge_weights)
         # Message e runs along edge e, and message e + n_edges runs against it.
         senders, receivers = graph.ends.T.ravel(), graph.ends[:, ::-1].T.ravel()
-        tables = np.concatenate([potentials, potentials.transpose(0, 2, 1)])
+        tables = np.concatenate([potentials, potentials.transpose(0, 2, 1)]).transpose(1, 2, 0)
         table_of = np.concatenate([graph.kinds, graph.kinds + len(potentials)])
-        messages = np.zeros((2 * n_edges, beliefs.shape[1]))
+        messages = np.zeros((n_labels, 2 * n_edges))
 
         def deliver(sent: np.ndarray, change: np.ndarray) -> None:
-            messages[sent] += change
-            for label in range(1, beliefs.shape[1]):
-                np.add.at(beliefs[:, label], receivers[sent], change[:, label])
+            reached = receivers[sent]
+            for row, step in zip(messages, change):
+                row[sent] += step
+            for label in range(1, n_labels):
+                beliefs[label] += np.bincount(reached, change[label], n_nodes)
 
         def without_reply(sent: np.ndarray) -> np.ndarray:
-            return _softmax(beliefs[senders[sent]] - messages[sent - n_edges])
+            scores = beliefs.take(senders[sent], axis=1)
+            scores -= messages.take(sent - n_edges, axis=1)
+            return _softmax(scores)
+
+        def renewed(sent: np.ndarray) -> np.ndarray:
+            own_table = table_of[sent]
+            by_label = zip(without_reply(sent), tables)
+            logs = np.log(sum(share * rows.take(own_table, axis=1) for share, rows in by_label))
+            return logs - logs[0]
 
         due = np.arange(2 * n_edges)
         # The first messages take every sender to have label 0, which is nearly always right.
-        deliver(due, np.log(tables[table_of, 0]))
+        deliver(due, np.log(tables[0]).take(table_of, axis=1))
         for _ in range(MAX_SWEEPS):
-            renewed = np.log(np.einsum("ea,eab->eb", without_reply(due), tables[table_of[due]]))
-            change = renewed - renewed[:, :1] - messages[due]
+            change = renewed(due) - messages.take(due, axis=1)
             deliver(due, change)
-            moved = np.zeros(len(beliefs), bool)
-            moved[receivers[due[np.einsum("eb->e", np.abs(change)) > TOLERANCE]]] = True
+            moved = np.zeros(n_nodes, bool)
+            moved[receivers[due[np.abs(change).sum(axis=0) > TOLERANCE]]] = True
             due = np.flatnonzero(moved[senders])
             if not len(due):
                 break
-        along, against = without_reply(np.arange(2 * n_edges)).reshape(2, n_edges, beliefs.shape[1])
-        pairs = along[:, :, None] * potentials[graph.kinds] * against[:, None, :]
-        return _softmax(beliefs), pairs / np.einsum("eab->e", pairs)[:, None, None]
+        nodes = _softmax(beliefs).T
+        if not with_pairs:
+            return nodes, None
+        along, against = np.split(without_reply(np.arange(2 * n_edges)), 2, axis=1)
+        pairs = along[:, None] * tables.take(graph.kinds, axis=2) * against
+        return nodes, (pairs / pairs.sum(axis=(0, 1))).transpose(2, 0, 1)
 
 
 def fit_field(
@@ -112,5 +126,7 @@ def fit_field(
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - reduce(np.maximum, scores.T)[:, None])
-    return odds / np.einsum("nl->n", odds)[:, None]
+    """The probabilities for log potentials that have a row per label."""
+    odds = np.exp(scores - scores.max(axis=0))
+    odds /= odds.sum(axis=0)
+    return odds

@@ -81,6 +81,28 @@ def test_message_passing_agrees_with_summing_over_all_labellings(n_edges, tolera
     assert_allclose(field.marginals(graph)[0], exact / exact[0].sum(), atol=tolerance)
 
 
+def test_pair_probabilities_are_worked_out_only_on_request():
+    chance = np.random.default_rng(1)
+    field = SkipChainField(chance.normal(size=(4, 3)), chance.normal(size=(2, 3, 3)))
+    graph = Graph(np.arange(4)[:, None], np.array([[0, 2], [1, 3]]), np.array([SKIP, CHAIN]))
+    first, second = field.node_weights[graph.ends.T]
+    exact = np.exp(first[:, :, None] + field.edge_weights[graph.kinds] + second[:, None, :])
+    nodes, pairs = field.marginals(graph)
+    assert_allclose(pairs, exact / exact.sum(axis=(1, 2), keepdims=True))
+    nodes_alone, no_pairs = field.marginals(graph, with_pairs=False)
+    assert no_pairs is None and np.array_equal(nodes_alone, nodes)
+
+
+@pytest.mark.parametrize("n_nodes", [0, 2])
+def test_nodes_without_edges_or_features_follow_their_evidence(n_nodes):
+    field = SkipChainField(np.ones((1, 3)), np.ones((2, 3, 3)))
+    graph = Graph(np.full((n_nodes, 1), NO_FEATURE), np.zeros((0, 2), int), np.zeros(0, int))
+    shares = np.tile([0.5, 0.3, 0.2], (n_nodes, 1))
+    nodes, pairs = field.marginals(graph, np.log(shares))
+    assert_allclose(nodes, shares)
+    assert pairs.shape == (0, 3, 3)
+
+
 def test_repeats_of_a_token_are_not_taken_apart_again(monkeypatch):
     n_trimmed, trim = [], pc.utf8_ltrim
 
